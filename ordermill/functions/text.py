@@ -13,7 +13,6 @@ NULL_TOKENS = (
 
 WHOLE_NUMBER = r"\A-?[0-9]+(\.0+)?\z"
 PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
-SCIENTIFIC_NUMBER = r"\A[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]{1,3})?\z"
 
 INTEGER_TYPES = ("smallint", "int", "bigint")
 
@@ -26,18 +25,19 @@ def null_if_token(text: Column) -> Column:
     return F.when((F.octet_length(text) > _LONGEST_NULL_TOKEN) | ~text.rlike(_NULL_TOKEN_PATTERN), text)
 
 
-def parse_value(text: Column, data_type: str, number_pattern: str = SCIENTIFIC_NUMBER) -> Column:
+def parse_value(text: Column, data_type: str) -> Column:
     """Read text as ``data_type``.
 
-    Integers and decimals must match ``number_pattern``. They are rounded exactly to the type's scale, halves
-    away from zero, so '10.0' is a valid integer; a number that then overflows the type gives null.
+    Integers and decimals are rounded exactly to the type's scale, halves away from zero, so '10.0' is a valid
+    integer; a number that then overflows the type gives null.
     """
-    if data_type == "string":
-        return text
     if data_type in ("date", "timestamp_ntz"):
         return parse_time(text).cast(data_type)
     if data_type in INTEGER_TYPES:
-        return F.when(text.rlike(number_pattern), text.try_cast("decimal(19,0)").try_cast(data_type))
-    if data_type.startswith("decimal"):
-        return F.when(text.rlike(number_pattern), text.try_cast(data_type))
+        return text.try_cast("decimal(19,0)").try_cast(data_type)
     return text.try_cast(data_type)
+
+
+def parse_number(text: Column, data_type: str, pattern: str) -> Column:
+    """Read a number only if it is spelt as ``pattern`` demands; Spark alone would also take ' 1' and '1e3'."""
+    return F.when(text.rlike(pattern), parse_value(text, data_type))

@@ -8,7 +8,7 @@ from ordermill.functions.values import ColumnOrName, as_column
 SECONDS_PER_DAY = 86_400
 
 # yyyy-MM-dd, optionally followed by HH:mm:ss. There is no year 0.
-TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+TIME_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)?+\z"
 
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()

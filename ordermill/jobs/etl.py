@@ -18,7 +18,6 @@ from ordermill.storage import Scratch
 from ordermill.warehouse.catalog import Warehouse
 from ordermill.warehouse.loading import LoadReport, load_star
 from ordermill.warehouse.model import FACT_SALES, TABLES
-from ordermill.warehouse.rules import stored_value
 
 
 def run_etl(
@@ -33,8 +32,9 @@ def run_etl(
     Run it again after a failure or with a larger extract: only keys that aren't stored yet are added.
     """
     with Scratch(spark) as scratch:
-        star = _checked_star(spark, source_dir, file_names, scratch)
-        return load_star(Warehouse(spark, warehouse_dir, namespace), star, all_or_nothing=False)
+        tables = csv.land_sources(scratch, source_dir, STAR_SOURCES, file_names)
+        warehouse = Warehouse(spark, warehouse_dir, namespace)
+        return load_star(warehouse, build_star(tables), all_or_nothing=False, lines=tables["order_items"])
 
 
 def transform(
@@ -50,7 +50,10 @@ def transform(
     'overwrite' to replace the outputs of an earlier run.
     """
     with Scratch(spark) as scratch:
-        csv.write_tables(with_surrogate_keys(_checked_star(spark, source_dir, file_names, scratch)), output_dir, mode)
+        tables = csv.land_sources(scratch, source_dir, STAR_SOURCES, file_names)
+        star = build_star(tables)
+        require_grain(star[FACT_SALES.name], tables["order_items"])
+        csv.write_tables(with_surrogate_keys(star), output_dir, mode)
 
 
 def read_processed(spark: SparkSession, processed_dir: str) -> Tables:
@@ -74,7 +77,7 @@ def describe_processed(spark: SparkSession, processed_dir: str) -> DataFrame:
     def describe(name: str, rows: DataFrame) -> DataFrame:
         table = TABLES[name]
         key = [table.surrogate_key] if table.surrogate_key else table.key
-        sales = money_total(stored_value(table, rows, "price")) if table is FACT_SALES else F.lit(None)
+        sales = money_total(F.col("price").try_cast(MONEY_TOTAL)) if table is FACT_SALES else F.lit(None)
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
@@ -86,14 +89,3 @@ def describe_processed(spark: SparkSession, processed_dir: str) -> DataFrame:
 
     processed = read_processed(spark, processed_dir)
     return union_all(describe(name, rows.drop(csv.FILE_ORDER)) for name, rows in processed.items())
-
-
-def _checked_star(
-    spark: SparkSession, source_dir: str, file_names: Mapping[str, str] | None, scratch: Scratch
-) -> Tables:
-    """Parse each export once, into Parquet, since the checks and builders that follow each need only a few columns."""
-    exports = csv.read_sources(spark, source_dir, STAR_SOURCES, file_names)
-    tables = for_each(spark, exports, lambda name: scratch.store(exports[name]))
-    star = build_star(tables)
-    require_grain(star[FACT_SALES.name], tables["order_items"])
-    return star

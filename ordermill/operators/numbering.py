@@ -37,6 +37,12 @@ def with_dense_key(rows: DataFrame, id_column: str, key_column: str, after: int
     return lookup(rows, keys, id_column).select(or_zero(key_column).alias(key_column), *rows.columns)
 
 
+def number_after(members: DataFrame, stored: DataFrame, id_column: str, key_column: str) -> DataFrame:
+    """Give new members consecutive keys, in id order, after the highest one in ``stored``."""
+    highest = stored.agg(F.max(key_column)).first()[0]
+    return with_dense_key(members, id_column, key_column, after=highest or 0)
+
+
 def _split_points(ids: DataFrame) -> list:
     """Ascending ids that cut the table into similar ranges, from a sample whose size doesn't grow with it."""
     total = ids.count()

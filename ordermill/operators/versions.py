@@ -14,6 +14,15 @@ def first_per_key(rows: DataFrame, on: Keys, order_by: Sequence[str] = ()) -> Da
     return _one_per_key(rows, key_list(on), order_by, F.min)
 
 
+def first_per_new_key(rows: DataFrame, stored: DataFrame, on: Keys, order_by: Sequence[str] = ()) -> DataFrame:
+    """Keep the earliest row of each key that ``stored`` lacks.
+
+    Once each key has one row, none is hot, so the join can reuse the partitioning and ``rows`` is shuffled once.
+    """
+    keys = key_list(on)
+    return first_per_key(rows, keys, order_by).join(stored.select(*keys), keys, "left_anti").select(*rows.columns)
+
+
 def last_per_key(rows: DataFrame, on: Keys, order_by: Sequence[str]) -> DataFrame:
     """Keep each key's latest row by ``order_by``, whole, nulls included."""
     return _one_per_key(rows, key_list(on), order_by, F.max)

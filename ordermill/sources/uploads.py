@@ -8,7 +8,7 @@ quantifiers are possessive: matching takes linear time and constant stack, howev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import PLAIN_NUMBER, WHOLE_NUMBER, null_if_token, parse_value
+from ordermill.functions.text import PLAIN_NUMBER, WHOLE_NUMBER, null_if_token, parse_number
 from ordermill.functions.values import names_where
 from ordermill.sources.schemas import COLUMNS
 from ordermill.storage import save_table
@@ -102,7 +102,7 @@ def text_records(files: DataFrame, table: str) -> DataFrame:
 def typed_records(files: DataFrame, table: str, number_pattern: str = PLAIN_NUMBER) -> DataFrame:
     """The records of ``table`` in its declared types; ``bad_columns`` names the values that had to become null."""
     typed = {
-        column: parse_value(F.col(column), data_type, number_pattern)
+        column: parse_number(F.col(column), data_type, number_pattern)
         for column, data_type in COLUMNS[table].items()
         if data_type != "string"
     }

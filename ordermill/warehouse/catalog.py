@@ -6,9 +6,6 @@ the published partitions. A load that fails or is killed is thus never seen and
 at a time per warehouse.
 """
 
-from datetime import datetime, timezone
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +15,12 @@ from ordermill.plans.views import VIEWS
 from ordermill.sources.parquet import Tables
 from ordermill.sources.schemas import ddl
 from ordermill.warehouse import layout
-from ordermill.warehouse.audit import REASONS
 from ordermill.warehouse.model import FACT_SALES, TABLES, Table
 
 LOAD_LOG = "published_loads"
 MODEL_OBJECTS = {**dict.fromkeys(TABLES, "table"), **dict.fromkeys(VIEWS, "view")}
 
 
-def new_load_id() -> str:
-    """A load id that sorts by starting time and is never used twice, not even by the retry of a failed load."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-
-
 class Warehouse:
     """The star schema stored at ``location`` and offered in the catalog under ``namespace``."""
 
@@ -104,20 +95,17 @@ class Warehouse:
         entry.write.insertInto(self._name(LOAD_LOG))
 
     def set_aside(self, table: Table, rejected: DataFrame, load_id: str) -> None:
-        """Keep a load's rejected rows, as they were offered and with their reasons."""
-        offered = [column for column in rejected.columns if column in table.columns]
-        rejected.select(*offered, *REASONS).write.parquet(self._rejected_folder(table.name, load_id))
+        """Keep a load's rejected rows with their reasons."""
+        rejected.write.parquet(f"{self.location}/rejected/{table.name}/load_id={load_id}")
 
-    def rejected(self, name: str, load_id: str) -> DataFrame:
-        """The rows of a table that a load set aside."""
-        return self.spark.read.parquet(self._rejected_folder(name, load_id))
+    def rejected(self, name: str) -> DataFrame | None:
+        """The rows of a table that loads have set aside, each with its ``load_id``; None if there are none."""
+        folder = f"{self.location}/rejected/{name}"
+        return self.spark.read.parquet(folder) if storage.exists(self.spark, folder) else None
 
     def _name(self, name: str) -> str:
         return f"{self.namespace}.{name}"
 
-    def _rejected_folder(self, name: str, load_id: str) -> str:
-        return f"{self.location}/rejected/{load_id}/{name}"
-
     def _catalog_names(self) -> set[str]:
         if not self.spark.catalog.databaseExists(self.namespace):
             return set()

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import month_of
 from ordermill.operators.joins import matching
+from ordermill.operators.numbering import number_after
 from ordermill.operators.reshape import one_row_each
 from ordermill.operators.unique_keys import insertable_rows, without_clashes
-from ordermill.operators.versions import first_per_key, last_per_key, not_yet_stored
+from ordermill.operators.versions import first_per_new_key, last_per_key
 from ordermill.plans import dimensions
 from ordermill.sources.increments import INCREMENT, IncrementalTable
 from ordermill.sources.schemas import COLUMNS
 from ordermill.storage import Scratch
-from ordermill.warehouse.loading import number_after
 from ordermill.warehouse.model import DIM_CUSTOMER
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ class CustomerDimension:
     def _append_month(self, rows: DataFrame, month: date) -> int:
         stored = self.read()
         with Scratch(rows.sparkSession) as scratch:
-            newcomers = first_per_key(not_yet_stored(rows, stored, "customer_id"), "customer_id", ["feed_seq"])
+            newcomers = first_per_new_key(rows, stored, "customer_id", ["feed_seq"])
             members = scratch.store(dimensions.customer_members(newcomers).withColumn("load_month", F.lit(month)))
             inserted = members.count()
             if inserted:

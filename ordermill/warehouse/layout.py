@@ -1,6 +1,6 @@
 """A file layout for line-grain facts that stands in for a database's indexes.
 
-Each purchase month has its own folder, so a lookup by date opens only that period's files. Within a month the
+Each purchase month has its own folder, so a lookup by date opens only that period's files. Within a file the
 rows are sorted by status, seller and product, so that Parquet's minimum and maximum statistics skip most of a
 lookup on the first two; Bloom filters do the same for products and customers.
 """
@@ -14,7 +14,6 @@ from ordermill.functions.times import date_key
 from ordermill.functions.values import money_total
 from ordermill.operators.reshape import stack_measures, union_all
 from ordermill.operators.versions import top_per_key
-from ordermill.sources.schemas import LINE_KEY
 
 MONTH = "purchase_month"
 
@@ -26,13 +25,9 @@ PARQUET_OPTIONS = {
 
 
 def clustered(fact: DataFrame) -> DataFrame:
-    """Add the month column and put the rows in file order.
-
-    The ranges run down to the line key, so a busy month, status or seller is spread over as many tasks as it needs.
-    """
-    order = [MONTH, "order_status", "seller_id", "product_id", *LINE_KEY]
+    """Add the month column and put the rows in file order. Rebalancing cuts a busy month into file-sized tasks."""
     by_month = fact.withColumn(MONTH, (F.col("purchase_date_key") / 100).cast("int"))
-    return by_month.repartitionByRange(*order).sortWithinPartitions(*order)
+    return by_month.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "order_status", "seller_id", "product_id")
 
 
 def store_clustered(fact: DataFrame, location: str) -> DataFrame:

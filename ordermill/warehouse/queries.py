@@ -16,6 +16,7 @@ from ordermill.sources.parquet import ParquetTables
 from ordermill.storage import Scratch
 from ordermill.warehouse import audit, feeds, layout, violations
 from ordermill.warehouse.database import DEFAULT_BATCH_SIZE, Database
+from ordermill.warehouse.loading import load_star
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def database_load(
     with Scratch(spark) as scratch:
         star = audit.accepted_star(build_star(ParquetTables(spark, data_dir)), scratch)
         for run_no in (1, 2):
-            report = database.load(star).to_frame(spark).withColumn("run_no", F.lit(run_no))
+            report = load_star(database, star).to_frame(spark).withColumn("run_no", F.lit(run_no))
             runs.append(report.join(database.totals(), "table_name"))
     return union_all(runs).select("run_no", "table_name", "rows_offered", "rows_inserted", "rows_stored", "sales_value")
 

@@ -10,45 +10,40 @@ from ordermill.operators.joins import aligned_counts
 from ordermill.operators.reshape import constant_rows, summary_rows, union_all
 from ordermill.plans.facts import require_grain
 from ordermill.sources.parquet import Tables, session_of
-from ordermill.warehouse import rules
 from ordermill.warehouse.audit import foreign_key_usage
-from ordermill.warehouse.model import FACT_SALES, TABLES, Table
-from ordermill.warehouse.rules import Rule
+from ordermill.warehouse.model import FACT_SALES, TABLES
+from ordermill.warehouse.rules import Offer, Rule
 
 
-def _count_per_rule(
-    star: Tables, family: Callable[[Table, DataFrame], list[Rule]], describe: Callable[[Rule], dict]
-) -> DataFrame:
+def _count_per_rule(star: Tables, family: Callable[[Offer], list[Rule]], describe: Callable[[Rule], dict]) -> DataFrame:
     """Count the rows that break each rule of a family, in one scan per table."""
+    offers = {name: Offer(TABLES[name], rows) for name, rows in star.items()}
     return union_all(
         summary_rows(
-            rows,
-            (
-                {"table_name": name, **describe(rule), "violations": F.count_if(rule.broken)}
-                for rule in family(TABLES[name], rows)
-            ),
+            offer.rows,
+            ({"table_name": name, **describe(rule), "violations": F.count_if(rule.broken)} for rule in family(offer)),
         )
-        for name, rows in star.items()
+        for name, offer in offers.items()
     )
 
 
 def null_counts(star: Tables) -> DataFrame:
     """The nulls in each column that must be filled."""
     return _count_per_rule(
-        star, rules.not_null_rules, lambda rule: {"column_name": rule.name, "rows_checked": F.count("*")}
+        star, Offer.not_null_rules, lambda rule: {"column_name": rule.name, "rows_checked": F.count("*")}
     )
 
 
 def check_counts(star: Tables) -> DataFrame:
     """The rows outside each range or list."""
-    return _count_per_rule(star, rules.check_rules, lambda rule: {"rule_name": rule.name, "rows_checked": F.count("*")})
+    return _count_per_rule(star, Offer.check_rules, lambda rule: {"rule_name": rule.name, "rows_checked": F.count("*")})
 
 
 def type_counts(star: Tables) -> DataFrame:
     """The values that are too long, too large or unreadable for their column."""
     return _count_per_rule(
         star,
-        rules.type_rules,
+        Offer.type_rules,
         lambda rule: {"column_name": rule.name, "kind": rule.kind, "rows_checked": F.count(rule.name)},
     )
 
