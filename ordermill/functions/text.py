@@ -11,6 +11,7 @@ NULL_TOKENS = (
     "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
 WHOLE_NUMBER = r"\A-?[0-9]+(\.0+)?\z"
 PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -25,6 +26,15 @@ def null_if_token(text: Column) -> Column:
     return F.when((F.octet_length(text) > _LONGEST_NULL_TOKEN) | ~text.rlike(_NULL_TOKEN_PATTERN), text)
 
 
+def narrowest_type(text: Column) -> Column:
+    """The first of 'bigint', 'double' and 'string' that holds a value; null for null.
+
+    The names sort in that order too, so their maximum over a column is the type that holds all its values.
+    """
+    numeric_type = F.when(text.rlike(SHORT_INTEGER), "bigint").when(text.rlike(PLAIN_NUMBER), "double")
+    return numeric_type.when(text.isNotNull(), "string")
+
+
 def parse_value(text: Column, data_type: str) -> Column:
     """Read text as ``data_type``.
 

@@ -73,6 +73,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def not_null(*columns: ColumnOrName) -> Column:
+    """True if all the columns have a value. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return all_of(map(F.isnotnull, columns))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas; null if none does."""
     names = F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

@@ -12,23 +12,13 @@ from ordermill.plans.orders import items_by_order
 from ordermill.quality import anomalies, keys, profiles
 from ordermill.reports import delivery, distributions, freight, sales, satisfaction
 from ordermill.session import for_each
-from ordermill.sources.parquet import ParquetTables, Tables, session_of
-from ordermill.sources.schemas import DECLARED_KEYS, LINE_AMOUNTS, RELATIONSHIPS, SNAPSHOT_TABLES, STAR_SOURCES
-from ordermill.storage import Scratch, save_table
+from ordermill.sources.parquet import Tables, session_of
+from ordermill.sources.schemas import DECLARED_KEYS, LINE_AMOUNTS, RELATIONSHIPS
+from ordermill.storage import save_table
 
 SAMPLE_ORDERS = 5
 
 
-def data_quality_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Run the quality study on a folder of Parquet exports; the reports go to ``report_dir`` or scratch space."""
-    return quality_study(ParquetTables(spark, data_dir, SNAPSHOT_TABLES), report_dir or Scratch(spark).path)
-
-
-def business_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Run the business study on a folder of Parquet exports; the reports go to ``report_dir`` or scratch space."""
-    return business_study(ParquetTables(spark, data_dir, STAR_SOURCES), report_dir or Scratch(spark).path)
-
-
 def quality_study(tables: Tables, report_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Save the nine profiling and quality reports as Parquet, and return a scorecard with one row per table."""
     items = tables["order_items"]

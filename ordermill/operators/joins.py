@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.errors import RepeatedKeyError
-from ordermill.functions.values import all_of
+from ordermill.functions.values import all_of, not_null
 from ordermill.operators.reshape import union_all
 
 Keys = str | Sequence[str]
@@ -28,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match
     """
     keys = key_list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    right = (table if match_nulls else table.dropna(subset=keys)).withColumnsRenamed(aliases)
+    right = (table if match_nulls else table.where(not_null(*keys))).withColumnsRenamed(aliases)
     same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return rows.join(right, same_key, how).drop(*aliases.values())
 

@@ -1,3 +1,3 @@
-SELECT geolocation_zip_code_prefix AS prefix, nullif(geolocation_lat, 'NaN'::DOUBLE) AS lat,
-       nullif(geolocation_lng, 'NaN'::DOUBLE) AS lng
+SELECT geolocation_zip_code_prefix AS prefix, if(isnan(geolocation_lat), NULL, geolocation_lat) AS lat,
+       if(isnan(geolocation_lng), NULL, geolocation_lng) AS lng
 FROM geolocation

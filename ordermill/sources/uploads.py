@@ -8,7 +8,7 @@ quantifiers are possessive: matching takes linear time and constant stack, howev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import PLAIN_NUMBER, WHOLE_NUMBER, null_if_token, parse_number
+from ordermill.functions.text import PLAIN_NUMBER, WHOLE_NUMBER, narrowest_type, null_if_token, parse_number
 from ordermill.functions.values import names_where
 from ordermill.sources.schemas import COLUMNS
 from ordermill.storage import save_table
@@ -21,8 +21,6 @@ _WELL_QUOTED_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
 _FIELD_AND_COMMA = rf"({_FIELD}),"
 
-_BIGINT = r"\A-?[0-9]{1,18}\z"
-
 
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
@@ -117,29 +115,28 @@ def review_records(files: DataFrame) -> DataFrame:
 
 def infer_types(files: DataFrame) -> DataFrame:
     """Infer the type of every column from all well-formed files of its table, and count the evidence."""
-    value = F.col("value")
-    kind = (
-        F.when(F.col("index") == 0, "files")
-        .when(null_if_token(value).isNull(), "null_values")
-        .when(value.rlike(_BIGINT), "integer_values")
-        .when(value.rlike(PLAIN_NUMBER), "decimal_values")
-        .otherwise("text_values")
-    )
     # The header goes along as line 0, so that files without records are counted in the same pass.
     lines = F.when(F.col("well_formed"), F.array_prepend("records", F.col("header")))
-    kinds = ("files", "null_values", "integer_values", "decimal_values", "text_values")
-    evidence = (
-        _parsed(files)
-        .select("source_table", "header", F.posexplode(lines).alias("index", "fields"))
-        .select("source_table", "index", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "value"))
-        .withColumn("kind", kind)
-        .groupBy("source_table", "column_name")
-        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
-    )
-    inferred = (
+    is_record, value_type = F.col("index") > 0, F.col("value_type")
+    inferred_type = (
         F.when(F.col("text_values") > 0, "string")
         .when(F.col("decimal_values") > 0, "double")
         .when(F.col("integer_values") > 0, "bigint")
         .otherwise("string")
     )
-    return evidence.withColumn("inferred_type", inferred)
+    return (
+        _parsed(files)
+        .select("source_table", "header", F.posexplode(lines).alias("index", "fields"))
+        .select("source_table", "index", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "value"))
+        .withColumn("value", F.when(is_record, null_if_token(F.col("value"))))
+        .withColumn("value_type", narrowest_type(F.col("value")))
+        .groupBy("source_table", "column_name")
+        .agg(
+            F.count_if(~is_record).alias("files"),
+            F.count_if(is_record & value_type.isNull()).alias("null_values"),
+            F.count_if(value_type == "bigint").alias("integer_values"),
+            F.count_if(value_type == "double").alias("decimal_values"),
+            F.count_if(value_type == "string").alias("text_values"),
+        )
+        .withColumn("inferred_type", inferred_type)
+    )

@@ -31,6 +31,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and their total size."""
+    file_system, hadoop_path = _locate(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a path in full, with its scheme, so that two spellings can be compared."""
     file_system, hadoop_path = _locate(spark, path)
