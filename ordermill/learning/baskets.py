@@ -28,15 +28,12 @@ def frequent_sets(baskets: DataFrame, min_orders: int = 5, min_support: float =
     found = FPGrowth(minSupport=min(1.0, (needed - 0.5) / total)).fit(baskets).freqItemsets
     found = materialize(found.where(F.col("freq") >= needed)).withColumn("support", F.col("freq") / total)
     singles = found.where(F.size("items") == 1).select(F.col("items")[0], "support").toDF("member", "own_support")
-    members = found.where(F.size("items") > 1).select(
+    members = found.where(F.size("items") > 1).withColumn("member", F.explode("items"))
+    by_chance = lookup(members, singles, "member").groupBy(*found.columns).agg(F.product("own_support").alias("chance"))
+    return by_chance.select(
         F.array_join(F.sort_array("items"), "|").alias("categories"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("orders"),
         "support",
-        F.explode("items").alias("member"),
-    )
-    return (
-        lookup(members, singles, "member")
-        .groupBy("categories", "set_size", "orders", "support")
-        .agg((F.col("support") / F.product("own_support")).alias("lift"))
+        (F.col("support") / F.col("chance")).alias("lift"),
     )

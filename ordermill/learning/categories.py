@@ -2,16 +2,16 @@
 
 Products are dealt into folds by their id, and each fold is scored by a model of the other folds. No product's own
 category reaches the model that scores it, so the categorised products show how good the proposals are. The model
-is only counts and moments: all folds are trained in one aggregate, and a missing measure is simply left out.
+is only counts and moments, a few numbers per fold and category: one aggregate trains all folds, scoring needs no
+shuffle, and a missing measure is simply left out.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.values import or_zero
-from ordermill.operators.joins import lookup
 from ordermill.sources.schemas import PRODUCT_MEASURES
-from ordermill.storage import materialize
 
 CATEGORY = "product_category_name"
 FOLDS = 10
@@ -25,50 +25,52 @@ def propose_categories(products: DataFrame) -> DataFrame:
     """Every product with its own category and a ``predicted_category``; null only if no other product has one."""
     measures = (F.when(F.col(name) > 0, F.log(name)).alias(name) for name in PRODUCT_MEASURES)
     points = products.select("product_id", CATEGORY, F.pmod(F.xxhash64("product_id"), FOLDS).alias("fold"), *measures)
-    scores = F.transform("classes", lambda known: F.struct(_log_posterior(known), known[CATEGORY].alias("category")))
-    best = F.array_max(scores)["category"]
-    return lookup(points, materialize(_model_per_fold(points)), "fold").select(
-        "product_id", CATEGORY, F.coalesce(best, _any_other_category(products)).alias("predicted_category")
-    )
+    models = {fold: _fit(moments) for fold, moments in _training_moments(points).toPandas().groupby("fold")}
+
+    @F.pandas_udf("string")
+    def most_likely(folds: pd.Series, values: pd.DataFrame) -> pd.Series:
+        filled = values.fillna(0.0)
+        terms = np.c_[np.ones(len(values)), values.notna(), filled, filled**2]
+        proposals = np.full(len(values), None)
+        for fold, (names, weights) in models.items():
+            proposals[folds == fold] = names[(terms[folds == fold] @ weights.T).argmax(axis=1)]
+        return pd.Series(proposals)
+
+    proposal = F.coalesce(most_likely("fold", F.struct(*PRODUCT_MEASURES)), _any_other_category(products))
+    return points.select("product_id", CATEGORY, proposal.alias("predicted_category"))
 
 
-def _model_per_fold(points: DataFrame) -> DataFrame:
-    """One row per fold, with the size, means and variances of each category in all the other folds."""
+def _training_moments(points: DataFrame) -> DataFrame:
+    """For each fold and category, the counts, sums and sums of squares of the measures in all the other folds."""
     sums = {"products": F.count("*")}
     for name in PRODUCT_MEASURES:
         sums |= {f"n_{name}": F.count(name), f"sum_{name}": F.sum(name), f"squares_{name}": F.sum(F.col(name) ** 2)}
-    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)).cast("array<bigint>"), F.col("fold"))
-    moments = (
+    other_folds = F.array_remove(F.lit(list(range(FOLDS))), F.col("fold").cast("int"))
+    return (
         points.dropna(subset=CATEGORY)
         .groupBy("fold", CATEGORY)
         .agg(*(total.alias(name) for name, total in sums.items()))
         .withColumn("fold", F.explode(other_folds))
         .groupBy("fold", CATEGORY)
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in sums))
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .fillna(0)
     )
 
-    def pooled(numerator: Column, denominator: Column) -> Column:
-        fold = Window.partitionBy("fold")
-        return F.try_divide(F.sum(numerator).over(fold), F.sum(denominator).over(fold))
 
-    parameters = {}
-    for name in PRODUCT_MEASURES:
-        count, total = F.col(f"n_{name}"), F.col(f"sum_{name}")
-        scatter = or_zero(F.col(f"squares_{name}") - F.try_divide(total**2, count))
-        freedom = F.greatest(count - 1, F.lit(0))
-        variance = (scatter + PRIOR_PRODUCTS * or_zero(pooled(scatter, freedom))) / (freedom + PRIOR_PRODUCTS)
-        parameters[f"mean_{name}"] = F.coalesce(F.try_divide(total, count), pooled(total, count))
-        parameters[f"variance_{name}"] = variance + MIN_VARIANCE
-    described = moments.withColumns(parameters)
-    return described.groupBy("fold").agg(F.collect_list(F.struct(CATEGORY, "products", *parameters)).alias("classes"))
-
-
-def _log_posterior(known: Column) -> Column:
-    def misfit(name: str) -> Column:
-        distance, variance = F.col(name) - known[f"mean_{name}"], known[f"variance_{name}"]
-        return or_zero(distance * distance / variance + F.log(variance))
-
-    return F.log(known["products"]) - sum(map(misfit, PRODUCT_MEASURES)) / 2
+def _fit(moments: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The categories, and the log posterior of each as weights on 1 and on a measure's presence, value and square."""
+    moments = moments.sort_values(CATEGORY)
+    count, total, squares = (
+        moments[[f"{moment}_{name}" for name in PRODUCT_MEASURES]].to_numpy(float) for moment in ("n", "sum", "squares")
+    )
+    common_mean = total.sum(axis=0) / count.sum(axis=0).clip(min=1)
+    mean = np.where(count > 0, total / count.clip(min=1), common_mean)
+    scatter, freedom = squares - total * mean, (count - 1).clip(min=0)
+    common_variance = scatter.sum(axis=0) / freedom.sum(axis=0).clip(min=1)
+    variance = (scatter + PRIOR_PRODUCTS * common_variance) / (freedom + PRIOR_PRODUCTS) + MIN_VARIANCE
+
+    presence = -(mean**2 / variance + np.log(variance)) / 2
+    return moments[CATEGORY].to_numpy(), np.c_[np.log(moments["products"]), presence, mean / variance, -0.5 / variance]
 
 
 def _any_other_category(products: DataFrame) -> Column:

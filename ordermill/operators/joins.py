@@ -11,6 +11,8 @@ from ordermill.operators.reshape import union_all
 
 Keys = str | Sequence[str]
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def key_list(keys: Keys) -> list[str]:
     """Accept one key column or several."""
@@ -34,10 +36,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match
 
 
 def matching(table: DataFrame, rows: DataFrame, on: Keys) -> DataFrame:
-    """The part of ``table`` whose key occurs in ``rows``; for a small batch this shuffles none of ``table``."""
+    """The part of ``table`` whose key occurs in ``rows``."""
     return lookup(table, rows.select(*key_list(on)).distinct(), on, "left_semi")
 
 
+def narrowed(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """A part of ``table`` that holds every match of a stored ``batch``, to keep the rest out of the join's shuffle.
+
+    A small batch is broadcast as 8-byte hashes of its keys and filters the scan. A large one filters nothing.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return table
+    key_hash = F.xxhash64(*key_list(on))
+    return table.join(F.broadcast(batch.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
+
+
 def require_unique(table: DataFrame, on: Keys, name: str) -> None:
     """Fail, naming an example, if any key occurs twice in ``table``. Null counts as a key."""
     keys = key_list(on)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.values import ColumnOrName
-from ordermill.operators.joins import Keys, key_list, lookup, matching
+from ordermill.operators.joins import Keys, key_list
 
 
 def first_per_key(rows: DataFrame, on: Keys, order_by: Sequence[str] = ()) -> DataFrame:
@@ -43,9 +43,3 @@ def top_per_key(rows: DataFrame, on: Keys, order_by: Sequence[ColumnOrName], cou
     """
     position = F.row_number().over(Window.partitionBy(*key_list(on)).orderBy(*order_by))
     return rows.withColumn("position", position).where(F.col("position") <= count)
-
-
-def not_yet_stored(rows: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key is absent from ``stored``, which may be far larger than they are."""
-    keys = key_list(on)
-    return lookup(rows, matching(stored.select(*keys), rows, keys), keys, "left_anti")

@@ -6,7 +6,8 @@ WITH sold AS (
     SELECT product_category, "month", coalesce(sales, 0)::DECIMAL(24, 2) AS sales_value
     FROM (
         SELECT DISTINCT product_category,
-               unnest((SELECT generate_series(min(s.month), max(s.month), INTERVAL 1 MONTH) FROM sold s))::DATE AS "month"
+               unnest((SELECT generate_series(min(s.month), max(s.month), INTERVAL 1 MONTH) FROM sold s))::DATE
+                   AS "month"
         FROM sold
     )
     LEFT JOIN sold USING (product_category, "month")

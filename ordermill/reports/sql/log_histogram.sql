@@ -6,7 +6,8 @@ WITH logs AS (
            unnest(generate_series(1, 60))::INTEGER AS bin
     FROM logs GROUP BY column_name
 ), edges AS (
-    SELECT column_name, bin, lo + (hi - lo) * (bin - 1) / 60 AS bin_start, lo + (hi - lo) * bin / 60 AS bin_end FROM bins
+    SELECT column_name, bin, lo + (hi - lo) * (bin - 1) / 60 AS bin_start, lo + (hi - lo) * bin / 60 AS bin_end
+    FROM bins
 )
 SELECT edges.*, count(*) FILTER (y >= bin_start AND (y < bin_end OR bin = 60)) AS value_count
 FROM edges JOIN logs USING (column_name)

@@ -12,9 +12,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No result depends on any of these settings; they decide how well the jobs run. The first ones can be changed in
-# a running session. The JVM never compiles a method over 8000 bytes, which auditing a wide row would generate.
+# a running session.
 JOB_SETTINGS = {
+    # Skew is measured in compressed bytes, and the rows of one key compress far better than the rest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and auditing a wide row would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 SETTINGS = {

@@ -2,16 +2,16 @@
 
 A line may be sent again after any time, so no watermark could bound the keys to remember. Instead of an ever
 growing state store, these jobs check each batch against the key columns of the table they are writing anyway.
-The batch's keys are broadcast while they are small, so neither that table nor the lookup tables are shuffled.
+A small batch filters the scans of that table and of the lookup tables, so only their matching rows are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.values import MONEY_TOTAL, all_of
-from ordermill.operators.joins import lookup, matching
+from ordermill.operators.joins import lookup, narrowed
 from ordermill.operators.reshape import union_all
-from ordermill.operators.versions import first_per_key, not_yet_stored
+from ordermill.operators.versions import first_per_new_key
 from ordermill.plans.lines import distinct_lines, with_category, with_purchase_date
 from ordermill.plans.orders import timed_orders
 from ordermill.session import together
@@ -43,10 +43,11 @@ class UploadIngest(StreamJob):
         has_key = all_of(F.col(column).isNotNull() for column in LINE_KEY)
         with Scratch(self.spark) as scratch:
             records = scratch.store(uploads.typed_records(rows, "order_items"))
-            unseen = not_yet_stored(records.where(has_key), self._lines.read(), LINE_KEY)
+            stored = narrowed(self._lines.read(), records, LINE_KEY)
+            new_lines = first_per_new_key(records.where(has_key), stored, LINE_KEY, ["file_id", "record_no"])
             together(
                 self.spark,
-                lambda: self._lines.append(first_per_key(unseen, LINE_KEY, ["file_id", "record_no"]), number),
+                lambda: self._lines.append(new_lines, number),
                 lambda: self._keyless.append(records.where(~has_key), number),
                 lambda: self._refused.append(uploads.check_files(rows).where(F.col("status") != "ok"), number),
             )
@@ -75,15 +76,17 @@ class FactAppend(StreamJob):
 
     def apply_batch(self, rows: DataFrame, number: int) -> None:
         seen = union_all(table.read(before=number) for table in (self._fact, self._held))
+        new_lines = rows.distinct().join(narrowed(seen, rows, LINE_KEY), list(LINE_KEY), "left_anti")
         with Scratch(self.spark) as scratch:
-            arrivals = scratch.store(_resolve(not_yet_stored(rows.distinct(), seen, LINE_KEY), self.tables))
+            arrivals = scratch.store(_resolve(scratch.store(new_lines), self.tables))
             held = self._held.append(arrivals.where(~F.col("resolved")), number)
             # The fact takes whatever wasn't held, so a replay loses no line even if the tables changed meanwhile.
-            self._fact.append(lookup(arrivals, held.select(*LINE_KEY), LINE_KEY, "left_anti"), number)
+            self._fact.append(arrivals.join(held, list(LINE_KEY), "left_anti"), number)
 
     def release(self, tables: Tables) -> int:
         """Move the pending lines that newer ``tables`` resolve into the fact, and return their number."""
-        return self._released.append(_resolve(self.pending(), tables).where("resolved")).count()
+        with Scratch(self.spark) as scratch:
+            return self._released.append(_resolve(scratch.store(self.pending()), tables).where("resolved")).count()
 
     def fact(self) -> DataFrame:
         """The lines whose order, product and seller are known."""
@@ -91,7 +94,7 @@ class FactAppend(StreamJob):
 
     def pending(self) -> DataFrame:
         """The lines that are still held back."""
-        return not_yet_stored(self._held.read(), self._released.read(), LINE_KEY).drop(INCREMENT)
+        return self._held.read().join(self._released.read(), list(LINE_KEY), "left_anti").drop(INCREMENT)
 
 
 def _resolve(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -103,7 +106,7 @@ def _resolve(lines: DataFrame, tables: Tables) -> DataFrame:
     }
     widened = lines.select(*LINE_COLUMNS)
     for key, parent in parents.items():
-        widened = lookup(widened, matching(parent, lines, key).withColumn(f"has_{key}", F.lit(True)), key)
+        widened = lookup(widened, narrowed(parent, lines, key).withColumn(f"has_{key}", F.lit(True)), key)
     return widened.withColumn("resolved", all_of(F.col(f"has_{key}").isNotNull() for key in parents))
 
 
@@ -122,18 +125,18 @@ class DailySales(StreamJob):
         self._summary = self._table("summary", {**group, **figures})
 
     def apply_batch(self, rows: DataFrame, number: int) -> None:
-        earlier = self._counted.read(before=number)
+        earlier = narrowed(self._counted.read(before=number), rows, "order_id")
         catalogue = {
-            "products": matching(self.tables["products"], rows, "product_id"),
+            "products": narrowed(self.tables["products"], rows, "product_id"),
             "category_translation": self.tables["category_translation"],
         }
-        lines = not_yet_stored(distinct_lines(rows, "product_id", *LINE_AMOUNTS), earlier, LINE_KEY)
-        lines = with_purchase_date(lines, matching(self.tables["shop_orders"], rows, "order_id"))
+        lines = distinct_lines(rows, "product_id", *LINE_AMOUNTS).join(earlier, list(LINE_KEY), "left_anti")
+        lines = with_purchase_date(lines, narrowed(self.tables["shop_orders"], rows, "order_id"))
         fresh = self._counted.append(with_category(lines, catalogue, known_products_only=True), number)
 
         # An order has one date, so it is new to a group unless an earlier line of it had the same category.
         orders = fresh.select("order_id", *self.GROUP).distinct()
-        counted_orders = matching(earlier, fresh, "order_id").select("order_id", "product_category").distinct()
+        counted_orders = earlier.select("order_id", "product_category").distinct()
         new_orders = lookup(orders, counted_orders, counted_orders.columns, "left_anti")
         additions = union_all(
             [

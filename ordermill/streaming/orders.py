@@ -72,6 +72,7 @@ class StatusCounts(StreamJob):
         # in the future from pushing the other ahead, which would drop the timely rows behind it.
         changes = watermarked("changed_at").where(~F.col("late"))
         changes = changes.dropDuplicates(["order_id", "changed_at", "order_status", "clock"])
+        # Naming the clock keeps this filter above its watermark, so that timely rows advance it too.
         late = watermarked("received_at").where(F.col("late") | F.col("clock").isNull())
         return changes.drop("clock").unionByName(late.drop("clock"))
 

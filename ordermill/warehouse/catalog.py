@@ -6,12 +6,15 @@ the published partitions. A load that fails or is killed is thus never seen and
 at a time per warehouse.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import storage
 from ordermill.operators.reshape import union_all
 from ordermill.plans.views import VIEWS
+from ordermill.session import for_each
 from ordermill.sources.parquet import Tables
 from ordermill.sources.schemas import ddl
 from ordermill.warehouse import layout
@@ -78,8 +81,11 @@ class Warehouse:
 
     def snapshot(self) -> Tables:
         """The five tables as published now, with their partition columns; later loads don't change them."""
-        published = F.col("load_id").isin(self.published_loads())
-        return {name: self.read(_files_of(name)).where(published) for name in TABLES}
+        published = self.published_loads()
+        if published:
+            # A load may have come from an application that doesn't share this catalog.
+            for_each(self.spark, TABLES, lambda name: self.spark.catalog.recoverPartitions(self._name(_files_of(name))))
+        return {name: self.read(_files_of(name)).where(F.col("load_id").isin(published)) for name in TABLES}
 
     def stage(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
         """Write a load's new rows where no reader sees them yet, and return them as written."""
@@ -109,9 +115,9 @@ class Warehouse:
     def _catalog_names(self) -> set[str]:
         if not self.spark.catalog.databaseExists(self.namespace):
             return set()
-        described = dict(self.spark.sql(f"DESCRIBE DATABASE {self.namespace}").collect())
-        if storage.qualified(self.spark, described["Location"]) != self.location:
-            raise ValueError(f"Namespace {self.namespace} belongs to the warehouse at {described['Location']}")
+        registered = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
+        if storage.qualified(self.spark, registered) != self.location:
+            raise ValueError(f"Namespace {self.namespace} belongs to the warehouse at {registered}")
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
         return {row["tableName"] for row in listed if not row["isTemporary"]}
 

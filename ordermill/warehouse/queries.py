@@ -1,7 +1,6 @@
 """Audits and loads run on a folder of Parquet exports. Whatever they store goes to scratch space."""
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from ordermill.plans.star import ENTITIES, build_star, with_surrogate_keys
 from ordermill.sources.parquet import ParquetTables
 from ordermill.storage import Scratch
 from ordermill.warehouse import audit, feeds, layout, violations
-from ordermill.warehouse.database import DEFAULT_BATCH_SIZE, Database
+from ordermill.warehouse.database import DEFAULT_BATCH_SIZE, embedded_database
 from ordermill.warehouse.loading import load_star
 
 
@@ -67,16 +66,10 @@ def fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.answer_lookups(stored, lookups)
 
 
-def database_load(
-    spark: SparkSession, data_dir: str, url: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE
-) -> DataFrame:
-    """Rehearse the database load: offer the valid rows twice and report what each run inserted and left stored.
-
-    Without a ``url`` it uses an in-memory Derby database, which only a local session's own process can see.
-    """
-    database = Database(spark, url or f"jdbc:derby:memory:{uuid4().hex};create=true", batch_size=batch_size)
+def database_load(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Rehearse the database load in memory: offer the valid rows twice, and report what each run left stored."""
     runs = []
-    with Scratch(spark) as scratch:
+    with embedded_database(spark, batch_size) as database, Scratch(spark) as scratch:
         star = audit.accepted_star(build_star(ParquetTables(spark, data_dir)), scratch)
         for run_no in (1, 2):
             report = load_star(database, star).to_frame(spark).withColumn("run_no", F.lit(run_no))

@@ -1,6 +1,13 @@
-"""One Spark session for all tests, and the folders of tables that they read."""
+"""One Spark session for all tests, and the folders of tables that they read.
 
+On tables this small, Spark spends its time planning and waiting rather than computing. So the tests that need no
+fixtures but ``spark``, ``data_dirs`` and ``tmp_path`` get a head start on a few threads, and each reports its
+outcome when its turn comes.
+"""
+
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +15,8 @@ import pytest
 from ordermill.session import build_session
 from tests import samples
 
+TEST_THREADS = 5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,14 +26,14 @@ def spark(tmp_path_factory):
         "tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-            f"-Dderby.stream.error.file={home}/derby.log",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={home}/derby.log",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.checkpoint.dir": str(home / "shared"),
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -42,3 +51,30 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
         "awkward": samples.write_parquet(samples.AWKWARD, tmp_path_factory.mktemp("awkward")),
         "empty": samples.write_parquet({}, tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request, spark, data_dirs, tmp_path_factory):
+    """Start every selected test that can run beside the others; yield their futures by test id."""
+    with ThreadPoolExecutor(TEST_THREADS) as pool:
+        started = {}
+        for item in request.session.items:
+            needed = inspect.signature(item.function).parameters
+            known = {"spark": spark, "data_dirs": data_dirs}
+            if hasattr(item, "callspec"):
+                known |= item.callspec.params
+            if "tmp_path" in needed:
+                known["tmp_path"] = tmp_path_factory.mktemp("test")
+            if known.keys() >= needed.keys():
+                started[item.nodeid] = pool.submit(item.function, **{name: known[name] for name in needed})
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Wait for a test that has been started already, instead of running it again."""
+    future = pyfuncitem.funcargs["head_start"].get(pyfuncitem.nodeid)
+    if future is None:
+        return None
+    future.result()
+    return True

@@ -81,7 +81,7 @@ AWKWARD = {
         order("a_second_late", "c10", delivery="2023-01-10 00:00:01", handover="2023-01-11"),
         order("half_way", "", delivery="2023-01-01 10:01:48"),
         order("backwards", "\U0001f600", approval="2022-12-30", delivery="2023-01-01 09:58:12", estimate="2022-12-31"),
-        order("clock_change", "c2", purchase="2024-03-10 02:30:00", delivery="2024-11-03 01:30:00", estimate="2024-04-01"),
+        order("summer", "c2", purchase="2024-03-10 02:30:00", delivery="2024-11-03 01:30:00", estimate="2024-04-01"),
         order("leap_day", "C1", None, "2024-02-29", estimate="2024-03-01"),
         order("peak", "c1", "s" * 21, "2024-11-30 23:59:59", estimate="2024-12-30"),
         order("bad_times", None, purchase="2023-02-30 00:00:00", approval="2023-1-1", delivery="2023-01-05T10:00:00"),
@@ -97,8 +97,8 @@ AWKWARD = {
         line("a_second_late", -40000, None, "gone", "999999999999.99"),
         line("half_way", 1, "p6"),
         line("backwards", 1, "p7", "s4"),
-        line("clock_change", 1, deadline="2024-03-10 02:30:00"),
-        line("clock_change", 2, "p8", LONG_ID),
+        line("summer", 1, deadline="2024-03-10 02:30:00"),
+        line("summer", 2, "p8", LONG_ID),
         line("leap_day", 1, "gone"),
         line("peak", 1),
         line("bad_times", 1, LONG_ID),

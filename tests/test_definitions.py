@@ -1,7 +1,5 @@
 """Every query that SQL can state must return what its SQL definition returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from ordermill.definitions import Definitions
@@ -9,29 +7,15 @@ from ordermill.queries import QUERIES
 from tests.sql_comparison import assert_same_rows, run_sql
 
 DEFINITIONS = Definitions()
-DEFINED = [name for name in QUERIES if name in DEFINITIONS]
 
 # Plan nodes that pair every row with every other, or send rows through Python one at a time.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, data_dirs):
-    """Start the selected comparisons together; on tables this small, most of the time goes to planning."""
-
-    def compare(name: str, data: str) -> None:
-        result = QUERIES[name](spark, data_dirs[data])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in UNSCALABLE_NODES if node in plan]
-        assert_same_rows(result, run_sql(DEFINITIONS[name], data_dirs[data]))
-
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(comparisons, name, data):
-    comparisons[name, data].result()
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
+def test_query_equals_its_definition(spark, data_dirs, name, data):
+    result = QUERIES[name](spark, data_dirs[data])
+    assert_same_rows(result, run_sql(DEFINITIONS[name], data_dirs[data]))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in UNSCALABLE_NODES if node in plan]

@@ -12,11 +12,7 @@ from ordermill.queries import QUERIES
 from tests.samples import rows_of
 from tests.sql_comparison import run_sql, sorted_rows
 
-
-@pytest.fixture(params=["medium", "awkward", "empty"])
-def data_dir(request, data_dirs):
-    """Each folder of tables in turn."""
-    return data_dirs[request.param]
+on_all_tables = pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
 
 
 def exact(name: str, data_dir: str) -> list[tuple]:
@@ -31,7 +27,9 @@ def near_rank(estimate, ascending: list, p: float, error: float) -> bool:
     return ascending[low - 1] <= estimate <= ascending[high - 1]
 
 
-def test_distinct_values(spark, data_dir):
+@on_all_tables
+def test_distinct_values(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     assert rows_of(QUERIES["approx_profile_distinct"](spark, data_dir)) == [
         (table, column, rows, nulls, pytest.approx(unique, rel=0.05))
         for table, column, _, rows, nulls, _, unique in exact("profile_columns", data_dir)
@@ -43,13 +41,17 @@ def test_distinct_values_of_a_column_that_outgrows_its_sketch(spark):
     assert profiles.sketched_profile({"numbers": numbers}).first()["unique_estimate"] == pytest.approx(4e5, rel=0.03)
 
 
-def test_orders_from_daily_sketches(spark, data_dir):
+@on_all_tables
+def test_orders_from_daily_sketches(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     assert rows_of(QUERIES["approx_orders_rollup"](spark, data_dir)) == [
         (*group, pytest.approx(orders, rel=0.05, abs=2)) for *group, orders in exact("exact_orders_rollup", data_dir)
     ]
 
 
-def test_delivery_quantiles(spark, data_dir):
+@on_all_tables
+def test_delivery_quantiles(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     days = {(region, month): values for region, month, values in exact("sorted_delivery_days", data_dir)}
     estimates = rows_of(QUERIES["approx_delivery_quantiles"](spark, data_dir))
     assert [row[:3] for row in estimates] == [(*group, len(values)) for group, values in days.items()]
@@ -58,7 +60,9 @@ def test_delivery_quantiles(spark, data_dir):
         assert all(near_rank(value, days[region, month], p, 0.005) for value, p in zip(quantiles, (0.5, 0.9, 0.99)))
 
 
-def test_outliers_are_counted_exactly_against_sketched_fences(spark, data_dir):
+@on_all_tables
+def test_outliers_are_counted_exactly_against_sketched_fences(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     amounts = exact("line_amounts", data_dir)
     report = rows_of(QUERIES["approx_iqr_outliers"](spark, data_dir))
     assert [row[0] for row in report] == ["freight_value", "price"]

@@ -10,7 +10,8 @@ from tests.samples import AWKWARD, TIDY, customer, frame, order, rows_of
 
 def test_each_month_is_reported_and_repeating_the_feed_changes_nothing(spark, tmp_path):
     dimension = feeds.CustomerDimension(spark, str(tmp_path))
-    customers, feed = frame(spark, "customers", TIDY["customers"]), frame(spark, "customer_feed", AWKWARD["customer_feed"])
+    customers = frame(spark, "customers", TIDY["customers"])
+    feed = frame(spark, "customer_feed", AWKWARD["customer_feed"])
     dimension.start(customers)
     assert dimension.append_feed(feed) == [(date(2025, 1, 1), 1, 2), (date(2025, 2, 1), 1, 2), (date(2025, 4, 1), 0, 1)]
 
@@ -32,7 +33,8 @@ def test_accounts_clash_with_earlier_deliveries_and_a_repeat_inserts_nothing(spa
 def test_the_generated_feed_is_judged_as_if_inserted_row_by_row(spark, data_dirs):
     feed = ParquetTables(spark, data_dirs["medium"])["customer_feed"]
     expected = brute_force.insert_one_by_one(rows_of(feed, "feed_seq", *feeds.ACCOUNT_KEYS))
-    assert dict(rows_of(queries.append_two_unique_keys(spark, data_dirs["medium"]), "feed_seq", "blocked_by")) == expected
+    verdicts = queries.append_two_unique_keys(spark, data_dirs["medium"])
+    assert dict(rows_of(verdicts, "feed_seq", "blocked_by")) == expected
 
 
 def test_neither_a_repeated_nor_an_older_version_changes_an_order(spark, tmp_path):

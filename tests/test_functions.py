@@ -40,7 +40,8 @@ def test_day_counts_round_half_away_from_zero_although_they_are_doubles(spark):
 def test_late_means_strictly_after_and_is_never_null(spark):
     deadline = times.parse_time(F.lit("2023-01-10"))
     deliveries = ["2023-01-10 00:00:00", "2023-01-10 00:00:01", "unknown"]
-    assert evaluate(spark, lambda at: times.is_after(times.parse_time(at), deadline), deliveries) == [False, True, False]
+    late = evaluate(spark, lambda at: times.is_after(times.parse_time(at), deadline), deliveries)
+    assert late == [False, True, False]
 
 
 def test_calendar_pairs_the_calendar_year_with_the_iso_week(spark):
@@ -56,7 +57,8 @@ def test_every_state_has_one_region_and_nothing_else_has_any(spark):
 
 
 def test_distance_covers_opposite_and_missing_points(spark):
-    distances = evaluate(spark, lambda lng: places.great_circle_km(F.lit(8.0), F.lit(0.0), F.lit(-8.0), lng), [0, 180, None])
+    north, south, greenwich = F.lit(8.0), F.lit(-8.0), F.lit(0.0)
+    distances = evaluate(spark, lambda lng: places.great_circle_km(north, greenwich, south, lng), [0, 180, None])
     assert distances == [pytest.approx(1779.12, abs=0.01), pytest.approx(20015.09, abs=0.01), None]
 
 
@@ -66,10 +68,10 @@ def test_null_tokens_match_exactly(spark):
 
 
 def test_numbers_round_exactly_and_overflow_to_null(spark):
-    integers = {"10.0": 10, "7.5": 8, "-7.5": -8, "2147483647.4": 2147483647, "2147483647.5": None, "1e3": None, " 1": None}
-    assert evaluate(spark, lambda value: text.parse_number(value, "int", text.PLAIN_NUMBER), [*integers]) == [
-        *integers.values()
-    ]
+    integers = {"10.0": 10, "7.5": 8, "-7.5": -8, "2147483647.4": 2147483647}
+    integers |= dict.fromkeys(["2147483647.5", "1e3", " 1"])
+    read = evaluate(spark, lambda value: text.parse_number(value, "int", text.PLAIN_NUMBER), [*integers])
+    assert read == [*integers.values()]
     decimals = {"1.005": Decimal("1.01"), "1.004" + "9" * 60: Decimal("1.00"), "99999999.995": None, "9" * 60: None}
     assert evaluate(spark, lambda value: text.parse_value(value, "decimal(10,2)"), [*decimals]) == [*decimals.values()]
 

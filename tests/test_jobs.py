@@ -21,10 +21,10 @@ def run(*arguments) -> int:
     return main([str(argument) for argument in arguments])
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    """A place for a warehouse."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid4().hex}")
+def new_warehouse(spark, folder: Path) -> tuple[Warehouse, list[str]]:
+    """A place for a warehouse, and the arguments that name it."""
+    warehouse = Warehouse(spark, str(folder / "warehouse"), f"test_{uuid4().hex}")
+    return warehouse, [warehouse.location, "--namespace", warehouse.namespace]
 
 
 @pytest.fixture(scope="module")
@@ -45,11 +45,12 @@ def with_sellers(processed: Path, folder: Path, content: str) -> Path:
     return folder
 
 
-def test_etl_loads_the_valid_rows_once_and_keeps_the_others(spark, tmp_path, warehouse):
+def test_etl_loads_the_valid_rows_once_and_keeps_the_others(spark, tmp_path):
+    warehouse, into_warehouse = new_warehouse(spark, tmp_path)
     exports = frames(spark, TIDY, order_items=[line("o1", 3, seller="gone"), TIDY["order_items"][0]])
     exports["shops"] = exports.pop("sellers")
     csv.write_tables(exports, str(tmp_path))
-    assert run("etl", tmp_path, warehouse.location, "--namespace", warehouse.namespace, "--file", "sellers", "shops.csv") == 0
+    assert run("etl", tmp_path, *into_warehouse, "--file", "sellers", "shops.csv") == 0
     assert rows_of(warehouse.read("fact_sales"), "order_id", "item_count") == [("o1", 4), ("o1", 4), ("o2", 1)]
     assert rows_of(warehouse.rejected("fact_sales"), "order_item_id", "broken_foreign_key") == [(3, "seller_id")]
     assert warehouse.rejected("dim_seller") is None
@@ -59,8 +60,8 @@ def test_etl_loads_the_valid_rows_once_and_keeps_the_others(spark, tmp_path, war
     assert again.tables["fact_sales"].rows_existing == 4
 
 
-def test_a_missing_export_stops_the_job_before_anything_is_created(tmp_path, warehouse, capsys):
-    assert run("etl", tmp_path, warehouse.location) == 1
+def test_a_missing_export_stops_the_job_before_anything_is_created(tmp_path, capsys):
+    assert run("etl", tmp_path, tmp_path / "warehouse") == 1
     assert "shop_orders.csv" in capsys.readouterr().err
     assert list(tmp_path.iterdir()) == []
 
@@ -80,10 +81,11 @@ def test_transform_writes_nothing_if_an_order_repeats(spark, tmp_path):
     assert not (tmp_path / "processed").exists()
 
 
-def test_load_converts_text_drops_extra_columns_and_lets_the_first_row_win(processed, tmp_path, warehouse):
+def test_load_converts_text_drops_extra_columns_and_lets_the_first_row_win(spark, processed, tmp_path):
+    warehouse, into_warehouse = new_warehouse(spark, tmp_path)
     sellers = SELLER_HEADER + "x,7,s2,1.0,Zebra,SP,Sudeste\nx,8,s2,0,Abaete,SP,Sudeste\nx,9,s1,3,Ita,SP,Sudeste\n"
     folder = with_sellers(processed, tmp_path, sellers)
-    assert run("load", folder, warehouse.location, "--namespace", warehouse.namespace) == 0
+    assert run("load", folder, *into_warehouse) == 0
     assert rows_of(warehouse.read("dim_seller").drop("seller_state", "seller_region")) == [
         (1, "s1", 3, "Ita"),
         (2, "s2", 1, "Zebra"),
@@ -102,10 +104,11 @@ def test_load_converts_text_drops_extra_columns_and_lets_the_first_row_win(proce
     ],
     ids=["missing columns", "invalid values"],
 )
-def test_load_refuses_damaged_files(processed, tmp_path, warehouse, capsys, sellers, complaint):
-    assert run("create-model", warehouse.location, "--namespace", warehouse.namespace) == 0
+def test_load_refuses_damaged_files(spark, processed, tmp_path, capsys, sellers, complaint):
+    warehouse, into_warehouse = new_warehouse(spark, tmp_path)
+    assert run("create-model", *into_warehouse) == 0
     folder = with_sellers(processed, tmp_path, sellers)
-    assert run("load", folder, warehouse.location, "--namespace", warehouse.namespace) == 1
+    assert run("load", folder, *into_warehouse) == 1
     assert complaint in capsys.readouterr().err
     assert warehouse.published_loads() == []
 
@@ -122,7 +125,8 @@ def test_every_saved_report_equals_its_definition(spark, data_dirs, tmp_path, co
     assert len(list(tmp_path.iterdir())) == reports
     for report in tmp_path.iterdir():
         sample = " ORDER BY order_id LIMIT 5" if report.name == "items_per_order" else ""
-        assert_same_rows(spark.read.parquet(str(report)), run_sql(Definitions()[report.name] + sample, data_dirs["small"]))
+        expected = run_sql(Definitions()[report.name] + sample, data_dirs["small"])
+        assert_same_rows(spark.read.parquet(str(report)), expected)
 
 
 def test_a_query_is_saved_whole_and_any_file_can_be_profiled(spark, data_dirs, processed, tmp_path, capsys):

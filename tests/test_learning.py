@@ -17,32 +17,21 @@ from tests.samples import TIDY, frame, frames, product, rows_of, table
 from tests.sql_comparison import assert_same_rows, run_sql
 
 
-@pytest.fixture(scope="module")
-def tables(spark, data_dirs):
-    """Tables large enough to learn from."""
-    return ParquetTables(spark, data_dirs["medium"])
-
-
-@pytest.fixture(scope="module")
-def late_risk(tables):
-    """The scored orders, by id."""
-    return rows_of(delivery.score_late_risk(tables, TRAINING_CUTOFF))
-
-
-def test_late_orders_get_higher_probabilities(late_risk):
-    late, punctual = (np.array([risk for _, is_late, risk in late_risk if is_late == side]) for side in (True, False))
-    assert all(0 <= risk <= 1 for *_, risk in late_risk)
+def test_late_orders_get_higher_probabilities_and_their_own_outcome_plays_no_part(spark, data_dirs):
+    tables = ParquetTables(spark, data_dirs["medium"])
+    risks = rows_of(delivery.score_late_risk(tables, TRAINING_CUTOFF))
+    late, punctual = (np.array([risk for _, is_late, risk in risks if is_late == side]) for side in (True, False))
+    assert all(0 <= risk <= 1 for *_, risk in risks)
     assert (late[:, None] > punctual).mean() > 0.75
 
-
-def test_the_outcome_of_a_scored_order_does_not_reach_its_prediction(tables, late_risk):
-    scored = F.col("order_id").isin([order_id for order_id, *_ in late_risk[::10]])
+    scored = F.col("order_id").isin([order_id for order_id, *_ in risks[::10]])
     altered = tables["shop_orders"].withColumn(DELIVERY, F.when(scored, "2030-01-01").otherwise(F.col(DELIVERY)))
     again = delivery.score_late_risk({**tables, "shop_orders": altered}, TRAINING_CUTOFF)
-    assert [risk for *_, risk in rows_of(again)] == pytest.approx([risk for *_, risk in late_risk], abs=1e-6)
+    assert [risk for *_, risk in rows_of(again)] == pytest.approx([risk for *_, risk in risks], abs=1e-6)
 
 
-def test_predicted_days_beat_the_training_median(tables):
+def test_predicted_days_beat_the_training_median(spark, data_dirs):
+    tables = ParquetTables(spark, data_dirs["medium"])
     orders = timed_orders(tables["shop_orders"]).dropna(subset="delivery_days")
     training = F.col(PURCHASE).cast("date") < TRAINING_CUTOFF
     median = orders.where(training).agg(F.median("delivery_days")).first()[0]
@@ -52,16 +41,17 @@ def test_predicted_days_beat_the_training_median(tables):
     assert np.abs(actual - predicted).mean() < 0.75 * np.abs(actual - median).mean()
 
 
-@pytest.mark.parametrize("cutoff", [date(2020, 1, 1), TRAINING_CUTOFF], ids=["nothing to learn", "little to learn"])
-def test_delivery_models_score_every_order_however_incomplete(spark, data_dirs, cutoff):
+@pytest.mark.parametrize("cutoff, scored", [(date(2020, 1, 1), 6), (date(2024, 1, 1), 1)], ids=["untrained", "barely"])
+def test_delivery_models_score_every_order_however_incomplete(spark, data_dirs, cutoff, scored):
     awkward = ParquetTables(spark, data_dirs["awkward"])
     risks = rows_of(delivery.score_late_risk(awkward, cutoff))
     days = rows_of(delivery.predict_delivery_days(awkward, cutoff))
-    assert len(risks) == len(days) == (1 if cutoff == TRAINING_CUTOFF else 6)
+    assert len(risks) == len(days) == scored
     assert all(0 <= risk <= 1 for *_, risk in risks) and all(0 <= predicted < 100 for *_, predicted in days)
 
 
-def test_the_tariff_equals_least_squares_on_the_joined_lines(tables):
+def test_the_tariff_equals_least_squares_on_the_joined_lines(spark, data_dirs):
+    tables = ParquetTables(spark, data_dirs["medium"])
     lines = tables["order_items"].distinct().toPandas()
     for name in ("shop_orders", "products", "sellers", "customers"):
         lines = lines.merge(tables[name].toPandas())
@@ -76,13 +66,15 @@ def test_the_tariff_equals_least_squares_on_the_joined_lines(tables):
     ]
 
 
-def test_a_tariff_that_is_not_unique_is_null(tables):
+def test_a_tariff_that_is_not_unique_is_null(spark, data_dirs):
+    tables = ParquetTables(spark, data_dirs["medium"])
     all_from_abroad = {**tables, "sellers": tables["sellers"].withColumn("seller_state", F.lit("abroad"))}
     fit = tariff.fit_tariff(all_from_abroad)
     assert rows_of(fit.where("item_lines > 1000"), "coefficient", "rmse") == [(None, None)] * 4
 
 
-def test_proposals_beat_the_most_common_category_and_ignore_the_products_own(tables):
+def test_proposals_beat_the_most_common_category_and_ignore_the_products_own(spark, data_dirs):
+    tables = ParquetTables(spark, data_dirs["medium"])
     proposals = rows_of(categories.propose_categories(tables["products"]))
     known = Counter(own for _, own, _ in proposals if own is not None)
     assert {proposed for *_, proposed in proposals} <= set(known)
@@ -100,7 +92,8 @@ def test_a_proposal_is_null_only_if_no_other_product_has_a_category(spark):
     assert Counter(rows_of(proposals.drop("product_id"))) == {("toys", None): 1, (None, "toys"): 30}
 
 
-def test_the_forecast_beats_repeating_the_last_week_and_ignores_later_purchases(tables):
+def test_the_forecast_beats_repeating_the_last_week_and_ignores_later_purchases(spark, data_dirs):
+    tables = ParquetTables(spark, data_dirs["medium"])
     sold = {(category, day): lines for category, day, lines in demand.daily_lines(tables).collect()}
     forecast = rows_of(demand.forecast_lines(tables, FORECAST_START))
     known = sorted({category for category, day in sold if day < FORECAST_START})
@@ -145,9 +138,10 @@ def test_sets_on_the_threshold_count_and_those_below_do_not(spark):
     ]
 
 
-def test_recommendations_find_held_out_purchases_far_more_often_than_best_sellers(spark, tables):
-    owned = defaultdict(list)
-    for buyer, product_id in recommendations.purchases(tables).orderBy(F.hash("*")).collect():
+def test_recommendations_find_held_out_purchases_far_more_often_than_best_sellers(spark, data_dirs):
+    tables = ParquetTables(spark, data_dirs["medium"])
+    bought, owned = recommendations.purchases(tables), defaultdict(list)
+    for buyer, product_id in bought.orderBy(F.hash(*bought.columns)).collect():
         owned[buyer].append(product_id)
     held_out = {(buyer, owned[buyer].pop()) for buyer in sorted(owned)[::3] if len(owned[buyer]) > 1}
     known = [(buyer, product_id) for buyer, products in owned.items() for product_id in products]
@@ -173,8 +167,9 @@ def test_shortlists_hide_nothing_even_from_a_buyer_who_has_all_the_best_sellers(
 
     expected = []
     for buyer in sorted({buyer for buyer, _ in pairs}):
-        new = sorted({(-score(buyer, product_id), product_id) for _, product_id in pairs if (buyer, product_id) not in pairs})
-        expected += [(buyer, position, product_id, -minus) for position, (minus, product_id) in enumerate(new[:3], 1)]
+        new = {product_id: score(buyer, product_id) for _, product_id in pairs if (buyer, product_id) not in pairs}
+        best = sorted(new.items(), key=lambda offer: (-offer[1], offer[0]))[:3]
+        expected += [(buyer, position, *offer) for position, offer in enumerate(best, start=1)]
     assert rows_of(recommendations.recommend(bought, count=3)) == expected
 
 

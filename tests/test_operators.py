@@ -24,6 +24,13 @@ def test_lookup_matches_nulls_only_when_asked_and_never_confuses_them_with_empty
     assert rows_of(joins.lookup(rows, names, "k", match_nulls=True)) == [(None, 2), ("", None), ("a", 1), ("a", 1)]
 
 
+@pytest.mark.parametrize("limit, kept", [(2, [("a", 1)]), (1, [("a", 1), ("b", 2)])])
+def test_only_a_small_batch_is_broadcast_to_narrow_a_table(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    stored, batch = table(spark, "k string, v int", [("a", 1), ("b", 2)]), table(spark, "k string", [("a",), ("a",)])
+    assert rows_of(joins.narrowed(stored, batch, "k")) == kept
+
+
 def test_validated_joins_fail_on_a_repeated_key_even_if_it_is_unmatched(spark):
     unique = table(spark, "k string, v int", [("a", 1)])
     repeated = table(spark, "k string", [("a",), ("z",), ("z",)])
@@ -72,7 +79,8 @@ def test_quantiles_equal_numpy_whatever_the_cell_width(spark, cell_width):
     }
     rows = [(group, value) for group, values in groups.items() for value in [*values, None, float("nan")]]
     wanted = {"least": 0, "q1": 0.25, "median": 0.5, "p90": 0.9, "most": 1}
-    result = exact_quantiles(table(spark, "g string, x double", [*rows, ("no values", None)]), "g", "x", wanted, cell_width)
+    measured = table(spark, "g string, x double", [*rows, ("no values", None)])
+    result = exact_quantiles(measured, "g", "x", wanted, cell_width)
     assert {group: figures for group, *figures in result.collect()} == {
         group: pytest.approx([len(values), *np.quantile(values, list(wanted.values()))], rel=1e-12)
         for group, values in groups.items()
@@ -103,7 +111,8 @@ def test_components_of_chains_stars_and_random_links(spark):
     ]
     with Scratch(spark) as scratch:
         found = connected_components(table(spark, "a bigint, b bigint", [*edges, *edges[:9], (None, 7)]), scratch)
-        assert rows_of(found) == sorted(pair for pair in brute_force.component_roots(edges).items() if pair[0] != pair[1])
+        roots = brute_force.component_roots(edges)
+        assert rows_of(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
 def _chain(length):

@@ -43,9 +43,10 @@ def test_fact_repeats_order_measures_without_multiplying_lines(star):
 
 
 def test_order_metrics_count_a_payment_once_and_are_offered_as_a_view(spark):
-    views.order_metrics(frames(spark, TIDY))
+    session = spark.newSession()
+    views.order_metrics(frames(session, TIDY))
     figures = ["sales_value", "payment_value_total", "review_score_average", "estimated_days"]
-    assert rows_of(spark.table("v_order_metrics"), "order_id", *figures) == [
+    assert rows_of(session.table("v_order_metrics"), "order_id", *figures) == [
         ("o1", 160, 176, Decimal("4.33"), Decimal("8.5833")),
         ("o2", 65, None, None, Decimal("18.3333")),
     ]

@@ -29,7 +29,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_job_settings_respect_and_restore_the_session(spark):
-    session, (chosen, free) = spark.newSession(), JOB_SETTINGS
+    session = spark.newSession()
+    chosen, free = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.codegen.hugeMethodLimit"
     session.conf.set(chosen, "false")
     session.conf.unset(free)
     with job_settings(session):

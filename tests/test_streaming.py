@@ -1,9 +1,11 @@
 """Streaming jobs. Each test makes Spark replay a batch that has already been written, as a crash would."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.streaming.job import StreamJob, arriving
 from ordermill.streaming.lines import DailySales, FactAppend, UploadIngest
@@ -13,27 +15,25 @@ from tests.samples import AWKWARD, TIDY, frame, frames, line, order, rows_of
 HEADER = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
 
 
-@pytest.fixture
-def deliver(spark, tmp_path, monkeypatch):
+def deliver(job: StreamJob, crash: bool = False, **tables: list[tuple]) -> StreamingQuery:
     """Drop rows into the inboxes and run the job dry; with ``crash``, it first dies just before committing."""
+    for name, rows in tables.items():
+        frame(job.spark, name, rows).write.parquet(f"{job.location}/inbox/{name}", mode="append")
+    streams = [arriving(job.spark, f"{job.location}/inbox/{name}", name) for name in tables]
 
-    def run(job: StreamJob, crash: bool = False, **tables: list[tuple]):
-        for name, rows in tables.items():
-            frame(spark, name, rows).write.parquet(str(tmp_path / "inbox" / name), mode="append")
-        streams = [arriving(spark, str(tmp_path / "inbox" / name), name) for name in tables]
-        if crash:
-            apply_batch = job.apply_batch
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-                patch.setattr(job, "apply_batch", lambda rows, number: (apply_batch(rows, number), 1 / 0))
-                job.start(*streams).awaitTermination()
-        query = job.start(*streams)
-        query.awaitTermination()
-        return query
+    def apply_and_die(rows, number):
+        type(job).apply_batch(job, rows, number)
+        raise RuntimeError("power cut")
 
-    return run
+    if crash:
+        with patch.object(job, "apply_batch", apply_and_die), pytest.raises(StreamingQueryException, match="power cut"):
+            job.start(*streams).awaitTermination()
+    query = job.start(*streams)
+    query.awaitTermination()
+    return query
 
 
-def test_uploads_store_the_first_record_of_each_key(spark, tmp_path, deliver):
+def test_uploads_store_the_first_record_of_each_key(spark, tmp_path):
     # The broken files are made up for the test.
     files = [
         (1, "2025-01-01", "order_items", HEADER + "o1,1,p,s,,1.005,x\no1,1.0,p,s,,2,2\nNA,1\no2,first\n"),
@@ -45,15 +45,13 @@ def test_uploads_store_the_first_record_of_each_key(spark, tmp_path, deliver):
     job = UploadIngest(spark, str(tmp_path))
     deliver(job, csv_files=files[:3], crash=True)
     deliver(job, csv_files=files[3:])
-    assert rows_of(job.lines().selectExpr("order_id", "order_item_id", "string(price)", "freight_value", "file_id")) == [
-        ("o1", 1, "1.01", None, 1),
-        ("o1", 2, "4.00", 4, 4),
-    ]
+    stored = job.lines().selectExpr("order_id", "order_item_id", "string(price)", "freight_value", "file_id")
+    assert rows_of(stored) == [("o1", 1, "1.01", None, 1), ("o1", 2, "4.00", 4, 4)]
     assert rows_of(job.refused_files(), "file_id", "status") == [(2, "malformed"), (5, "missing_columns")]
     assert rows_of(job.keyless_records(), "file_id", "record_no") == [(1, 3), (1, 4)]
 
 
-def test_lines_reach_the_fact_once_or_wait_until_their_parents_are_known(spark, tmp_path, deliver):
+def test_lines_reach_the_fact_once_or_wait_until_their_parents_are_known(spark, tmp_path):
     job = FactAppend(spark, str(tmp_path), frames(spark, TIDY))
     deliver(job, order_items=[line("o1"), line("o1"), line("o9"), line("o2", seller=None)])
     deliver(job, order_items=[line("o1"), line("o9"), line("o1", 2), line("o2", 2, "gone")], crash=True)
@@ -69,7 +67,7 @@ def test_lines_reach_the_fact_once_or_wait_until_their_parents_are_known(spark,
     assert job.pending().count() == 2
 
 
-def test_an_order_counts_once_per_category_although_its_lines_come_apart(spark, tmp_path, deliver):
+def test_an_order_counts_once_per_category_although_its_lines_come_apart(spark, tmp_path):
     job = DailySales(spark, str(tmp_path), frames(spark, TIDY, shop_orders=[order("o3")]))
     deliver(job, order_items=[line("o1"), line("o9"), line("o2", product="gone")])
     deliver(job, order_items=[line("o1"), line("o1", 2), line("o1", 3, "p2", price=None), line("o3")], crash=True)
@@ -79,7 +77,7 @@ def test_an_order_counts_once_per_category_although_its_lines_come_apart(spark,
     ]
 
 
-def test_an_older_version_never_replaces_the_state(spark, tmp_path, deliver):
+def test_an_older_version_never_replaces_the_state(spark, tmp_path):
     job = OrderState(spark, str(tmp_path))
     deliver(job, order_feed=AWKWARD["order_feed"][2:4])
     deliver(job, order_feed=AWKWARD["order_feed"][:2] + AWKWARD["order_feed"][4:], crash=True)
@@ -89,7 +87,7 @@ def test_an_older_version_never_replaces_the_state(spark, tmp_path, deliver):
     ]
 
 
-def test_status_counts_lose_nothing_to_a_future_version_and_forget_old_ones(spark, tmp_path, deliver):
+def test_status_counts_lose_nothing_to_a_future_version_and_forget_old_ones(spark, tmp_path):
     def version(order_id, received_at, changed_at, status="shipped"):
         return (0, received_at, changed_at, *order(order_id, status=status))
 
@@ -104,7 +102,7 @@ def test_status_counts_lose_nothing_to_a_future_version_and_forget_old_ones(spar
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
-def test_reviews_and_deliveries_match_whichever_comes_first(spark, tmp_path, deliver):
+def test_reviews_and_deliveries_match_whichever_comes_first(spark, tmp_path):
     def delivered(order_id):
         return order(order_id, delivery="2023-01-05 23:00:00")
 
