@@ -80,6 +80,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return save_table(result, args.output) if args.output else result
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of at least 1")
+    return int(text)
+
+
 def _exports(spark: SparkSession, args: argparse.Namespace, tables: Sequence[str]) -> Tables:
     if args.format == "parquet":
         return ParquetTables(spark, args.source, tables)
@@ -104,7 +110,7 @@ ARGUMENTS = {
     },
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "format of the exports"},
     "--mode": {"choices": ["errorifexists", "overwrite"], "default": "errorifexists", "help": "Spark's save mode"},
-    "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per insert (default: %(default)s)"},
+    "--batch-size": {"type": _positive, "default": DEFAULT_BATCH_SIZE, "help": "rows per batch (default: %(default)s)"},
     "--rejected": {"help": "load the valid rows and keep the others in this folder"},
     "--output": {"help": "save the whole result as Parquet in this new folder"},
 }

@@ -6,10 +6,11 @@ which offers the best-sellers to those who resemble nobody. A product's score fo
 any of their groups that bought it. The work is linear in the purchases: no pairs of buyers or products are formed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
+from ordermill.operators.numbering import with_position_in_group
 from ordermill.operators.versions import top_per_key
 from ordermill.sources.parquet import Tables
 from ordermill.storage import Scratch
@@ -21,6 +22,8 @@ EVERYONE = 0
 # Shares are taken as if each group had this many more members, so that a single peer doesn't count as certainty.
 PRIOR_MEMBERS = 5
 
+FIRST_PAGE = 16
+
 
 def purchases(tables: Tables) -> DataFrame:
     """The distinct pairs of a buyer and a listed product that they bought."""
@@ -34,20 +37,17 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     scratch = Scratch(bought.sparkSession)
     bought = scratch.store(bought)
     members = scratch.store(peer_groups(bought))
-    shares = scratch.store(_group_shares(bought, members))
-    best_first = [F.desc("score"), "product_id"]
-
-    # A buyer's best new products are among the best new ones of each of their groups, so a shortlist is enough
-    # unless the buyer has most of it already. Those few read on through the group's whole list.
-    depth = 3 * count
-    shortlists = scratch.store(top_per_key(shares, "peer_group", best_first, depth))
-    needed = members.join(shortlists, "peer_group").where(F.col("position") <= F.col("owned") + count)
-    read_on = _exhausted(members, shortlists, bought, depth - count).join(shares, "peer_group")
-
-    offers = needed.select(BUYER, "product_id", "score").union(read_on.select(BUYER, "product_id", "score"))
-    scored = offers.groupBy(BUYER, "product_id").agg(F.max("score").alias("score"))
+    lists = scratch.store(_ranked_lists(bought, members, scratch))
+
+    # A buyer's best new products are sure to be among the first ``owned + count`` of one of their groups' lists.
+    # Joining page by page lets each buyer read just that far, however long a list is.
+    depth = F.col("owned") + count
+    readers = members.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
+    offers = readers.join(lists.withColumn("page", _page_of(F.col("position"))), ["peer_group", "page"])
+    scored = offers.where(F.col("position") <= depth).groupBy(BUYER, "product_id").agg(F.max("score").alias("score"))
     new = scored.join(bought, [BUYER, "product_id"], "left_anti")
-    return top_per_key(new, BUYER, best_first, count).select(BUYER, "position", "product_id", "score")
+    best = top_per_key(new, BUYER, [F.desc("score"), "product_id"], count)
+    return best.select(BUYER, "position", "product_id", "score")
 
 
 def peer_groups(bought: DataFrame) -> DataFrame:
@@ -58,16 +58,15 @@ def peer_groups(bought: DataFrame) -> DataFrame:
     return buyers.select(BUYER, "owned", F.explode(F.array_distinct("groups")).alias("peer_group"))
 
 
-def _group_shares(bought: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``score`` of each product in each peer group: the share of its members that bought it."""
+def _ranked_lists(bought: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each peer group's products by ``position``, with their ``score``: the share of its members that bought them."""
     sizes = members.groupBy("peer_group").agg(F.count("*").alias("members"))
     counts = bought.join(members, BUYER).groupBy("peer_group", "product_id").agg(F.count("*").alias("buyers"))
+    ranked = with_position_in_group(counts, "peer_group", [-F.col("buyers"), "product_id"], scratch)
     score = F.col("buyers") / (F.col("members") + PRIOR_MEMBERS)
-    return lookup(counts, sizes, "peer_group").select("peer_group", "product_id", score.alias("score"))
+    return lookup(ranked, sizes, "peer_group").select("peer_group", "position", "product_id", score.alias("score"))
 
 
-def _exhausted(members: DataFrame, shortlists: DataFrame, bought: DataFrame, spare: int) -> DataFrame:
-    """The memberships where the buyer has more than ``spare`` products of the group's shortlist."""
-    listed = members.where(F.col("owned") > spare).join(shortlists, "peer_group")
-    overlap = listed.join(bought, [BUYER, "product_id"], "left_semi").groupBy(BUYER, "peer_group").count()
-    return overlap.where(F.col("count") > spare).drop("count")
+def _page_of(position: Column) -> Column:
+    """Each page is twice as long as the one before, so that even the longest list has only a few dozen."""
+    return F.floor(F.log2((position - 1) / FIRST_PAGE + 1))

@@ -11,7 +11,7 @@ from ordermill.operators.reshape import union_all
 
 Keys = str | Sequence[str]
 
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def key_list(keys: Keys) -> list[str]:

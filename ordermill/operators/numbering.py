@@ -1,13 +1,16 @@
-"""Dense, sorted surrogate keys without sending a table through one task."""
+"""Dense, sorted keys and positions, without sending a table or a group through one task."""
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from ordermill.functions.values import or_zero
-from ordermill.operators.joins import lookup
+from ordermill.functions.values import ColumnOrName, or_zero
+from ordermill.operators.joins import Keys, key_list, lookup
+from ordermill.storage import Scratch
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 20_000
@@ -22,7 +25,7 @@ def with_dense_key(rows: DataFrame, id_column: str, key_column: str, after: int
     of the plan, so a retried task gives the same keys; they decide the balance of the work but never a key.
     ``rows`` is scanned more than once, so store it first if it is costly to compute.
     """
-    ranged = rows.withColumn("_range", _range_index(F.col(id_column), _split_points(rows.select(id_column))))
+    ranged = rows.withColumn("_range", _range_index(F.col(id_column), *_split_points(rows, id_column)))
     sizes = (
         ranged.groupBy("_range").agg(F.count_distinct(id_column).alias("ids"), F.count("*").alias("rows")).collect()
     )
@@ -43,22 +46,30 @@ def number_after(members: DataFrame, stored: DataFrame, id_column: str, key_colu
     return with_dense_key(members, id_column, key_column, after=highest or 0)
 
 
-def _split_points(ids: DataFrame) -> list:
-    """Ascending ids that cut the table into similar ranges, from a sample whose size doesn't grow with it."""
-    total = ids.count()
-    cores = ids.sparkSession.sparkContext.defaultParallelism
+def with_position_in_group(rows: DataFrame, by: Keys, order_by: Sequence[ColumnOrName], scratch: Scratch) -> DataFrame:
+    """Add ``position``, each row's number from 1 within its group by ascending ``order_by``, for groups of any size."""
+    keys = key_list(by)
+    sortable = scratch.store(rows.withColumn("_order", F.struct(*keys, *order_by)))
+    numbered = scratch.store(with_dense_key(sortable, "_order", "_overall").drop("_order"))
+    starts = numbered.groupBy(*keys).agg(F.min("_overall").alias("_start"))
+    position = F.col("_overall") - F.col("_start") + 1
+    return lookup(numbered, starts, keys, match_nulls=True).select(*rows.columns, position.alias("position"))
+
+
+def _split_points(rows: DataFrame, id_column: str) -> tuple[Column, int]:
+    """A constant array of ascending ids that cut the table into similar ranges, and its length."""
+    total = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(math.ceil(total / ROWS_PER_RANGE), cores), MAX_RANGES)
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(total, 1))
-    sample = sorted({row[0] for row in ids.sample(fraction, seed=1).dropna().collect()})
-    return sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE] or sample[-1:]
+    sample = rows.select(id_column).sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(total, 1)), seed=1)
+    points = F.filter(F.sort_array(F.collect_set(id_column)), lambda _, index: index % SAMPLES_PER_RANGE == 0)
+    as_json, length = sample.agg(F.to_json(points), F.size(points)).first()
+    return F.from_json(F.lit(as_json), ArrayType(rows.schema[id_column].dataType)), length
 
 
-def _range_index(value: Column, split_points: list) -> Column:
+def _range_index(value: Column, points: Column, length: int) -> Column:
     """The number of split points at or below ``value``, found by binary search."""
-    if not split_points:
-        return F.lit(0)
-    points = F.lit(split_points)
-    strides = F.lit([2**power for power in reversed(range(len(split_points).bit_length()))])
+    strides = F.lit([2**power for power in range(length.bit_length(), -1, -1)])
     return F.aggregate(
         strides,
         F.lit(0),

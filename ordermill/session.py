@@ -11,8 +11,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on any of these settings; they decide how well the jobs run. The first ones can be changed in
-# a running session.
+# No result depends on any of these settings; they decide how well the jobs run.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 JOB_SETTINGS = {
     # Skew is measured in compressed bytes, and the rows of one key compress far better than the rest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -20,11 +24,7 @@ JOB_SETTINGS = {
     # The JVM never compiles a longer method, and auditing a wide row would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
-SETTINGS = {
-    **JOB_SETTINGS,
-    "spark.ui.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,22 +36,29 @@ MAX_CONCURRENT_JOBS = 12
 
 def build_session(app_name: str = "ordermill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` add to them or override them."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, JOB_SETTINGS | STREAM_SETTINGS)
+    return spark
 
 
 @contextmanager
 def job_settings(spark: SparkSession) -> Iterator[None]:
     """Inside the block, apply those of ``JOB_SETTINGS`` that the session's owner hasn't chosen a value for."""
-    unset = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, JOB_SETTINGS[key])
+    applied = _set_where_unset(spark, JOB_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> dict[Item, Result]:
     """Submit ``job`` for all items at once, so that small tables don't leave the cluster idle.
 

@@ -153,7 +153,7 @@ def test_recommendations_find_held_out_purchases_far_more_often_than_best_seller
     assert len(recommended & held_out) > 3 * sum(product_id in best_sellers for _, product_id in held_out)
 
 
-def test_shortlists_hide_nothing_even_from_a_buyer_who_has_all_the_best_sellers(spark):
+def test_recommendations_equal_brute_force_even_for_a_buyer_who_has_all_the_best_sellers(spark):
     pairs = [(f"buyer{size}", f"p{number:02}") for size in (1, 2, 5, 9, 20, 28, 30) for number in range(size)]
     bought = table(spark, "customer_unique_id string, product_id string", pairs)
     members = defaultdict(set)

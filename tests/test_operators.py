@@ -68,6 +68,14 @@ def test_equal_ids_share_a_key_and_null_gets_zero(spark):
     assert rows_of(numbering.with_dense_key(rows, "id", "key")) == [(0, None), (1, "c10"), (2, "c2"), (2, "c2")]
 
 
+def test_positions_restart_in_every_group(spark):
+    rows = [("large", number) for number in range(500)] + [("small", 7), (None, 1), (None, 2)]
+    with Scratch(spark) as scratch:
+        ranked = numbering.with_position_in_group(table(spark, "g string, v int", rows), "g", [-F.col("v")], scratch)
+        large = [("large", number, 500 - number) for number in range(500)]
+        assert rows_of(ranked) == [(None, 1, 2), (None, 2, 1), *large, ("small", 7, 1)]
+
+
 @pytest.mark.parametrize("cell_width", [0.01, 7, 1e9])
 def test_quantiles_equal_numpy_whatever_the_cell_width(spark, cell_width):
     draw = random.Random(1)

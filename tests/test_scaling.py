@@ -18,7 +18,6 @@ def cluster(spark):
     settings = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     }
@@ -57,6 +56,10 @@ def test_no_step_gathers_a_table_in_one_task(cluster, data_dirs, name):
     assert "SinglePartition" not in executed_plan(QUERIES[name](cluster, data_dirs["small"]))
 
 
+def test_split_points_are_constants_of_the_plan(spark, data_dirs):
+    assert "from_json" not in executed_plan(QUERIES["dim_customer"](spark, data_dirs["small"]))
+
+
 def test_top_products_are_cut_down_before_the_shuffle(cluster, data_dirs):
     plan = executed_plan(QUERIES["top_products_by_category"](cluster, data_dirs["small"]))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

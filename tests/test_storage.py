@@ -32,7 +32,6 @@ def test_job_settings_respect_and_restore_the_session(spark):
     session = spark.newSession()
     chosen, free = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.codegen.hugeMethodLimit"
     session.conf.set(chosen, "false")
-    session.conf.unset(free)
     with job_settings(session):
         assert (session.conf.get(chosen), session.conf.get(free)) == ("false", JOB_SETTINGS[free])
     assert (session.conf.get(chosen), session.conf.get(free, None)) == ("false", None)
