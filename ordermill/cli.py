@@ -92,6 +92,8 @@ def _exports(spark: SparkSession, args: argparse.Namespace, tables: Sequence[str
     return csv.land_sources(Scratch(spark), args.source, tables, dict(args.file))
 
 
+_QUERY_LIST = "\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in QUERIES.items()).replace("%", "%%")
+
 ARGUMENTS = {
     "source": {"help": "folder of the marketplace's exports"},
     "processed": {"help": "folder of the five processed CSV tables"},
@@ -99,7 +101,7 @@ ARGUMENTS = {
     "reports": {"help": "folder for the reports"},
     "url": {"help": "JDBC URL; credentials are read from " + " and ".join(CREDENTIAL_VARIABLES.values())},
     "path": {"help": "a CSV file, or a folder of part files"},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: " + ", ".join(QUERIES)},
+    "name": {"choices": QUERIES, "metavar": "name", "help": _QUERY_LIST},
     "--namespace": {"default": "analytics", "help": "catalog database of the warehouse (default: %(default)s)"},
     "--file": {
         "nargs": 2,
@@ -131,9 +133,12 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], DataFrame
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show the start of its result. Returns 1, after saying why, if the input is at fault."""
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in COMMANDS.items():
-        command = subparsers.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+        about = inspect.getdoc(run)
+        command = commands.add_parser(
+            name, help=about, description=about, formatter_class=argparse.RawTextHelpFormatter
+        )
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
