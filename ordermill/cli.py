@@ -18,12 +18,17 @@ from ordermill.sources import csv
 from ordermill.sources.parquet import ParquetTables, Tables
 from ordermill.sources.schemas import SNAPSHOT_TABLES, STAR_SOURCES
 from ordermill.storage import Scratch, save_table
+from ordermill.streaming.lines import DailySales, FactAppend, UploadIngest
+from ordermill.streaming.orders import OrderState, ReviewMatch, StatusCounts
 from ordermill.warehouse.catalog import Warehouse
 from ordermill.warehouse.database import DEFAULT_BATCH_SIZE, Database
 from ordermill.warehouse.loading import load_star
 
 SHOWN_ROWS = 60
 
+STREAMS = {"uploads": UploadIngest, "order-state": OrderState, "status-counts": StatusCounts, "reviews": ReviewMatch}
+STREAMS_WITH_LOOKUPS = {"fact": FactAppend, "daily-sales": DailySales}
+
 # Credentials come from the environment, so that they stay out of the process list.
 CREDENTIAL_VARIABLES = {"user": "ORDERMILL_DB_USER", "password": "ORDERMILL_DB_PASSWORD"}
 
@@ -76,10 +81,25 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one query on Parquet exports."""
-    result = QUERIES[args.name](spark, args.source)
+    query = QUERIES[args.name]
+    if args.location and "location" not in inspect.signature(query).parameters:
+        raise argparse.ArgumentError(None, f"{args.name} stores no tables, so it takes no --location")
+    result = query(spark, args.source, **({"location": args.location} if args.location else {}))
     return save_table(result, args.output) if args.output else result
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start or resume a streaming job."""
+    if args.job in STREAMS:
+        job = STREAMS[args.job](spark, args.state)
+    elif args.lookups:
+        job = STREAMS_WITH_LOOKUPS[args.job](spark, args.state, ParquetTables(spark, args.lookups))
+    else:
+        raise argparse.ArgumentError(None, f"{args.job} needs --lookups")
+    job.watch(args.inbox, args.interval).awaitTermination()
+    return job.result()
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError("must be a whole number of at least 1")
@@ -102,6 +122,9 @@ ARGUMENTS = {
     "url": {"help": "JDBC URL; credentials are read from " + " and ".join(CREDENTIAL_VARIABLES.values())},
     "path": {"help": "a CSV file, or a folder of part files"},
     "name": {"choices": QUERIES, "metavar": "name", "help": _QUERY_LIST},
+    "job": {"choices": STREAMS | STREAMS_WITH_LOOKUPS},
+    "inbox": {"help": "folder in which Parquet files arrive, in one subfolder per table"},
+    "state": {"help": "folder for the job's checkpoint and tables"},
     "--namespace": {"default": "analytics", "help": "catalog database of the warehouse (default: %(default)s)"},
     "--file": {
         "nargs": 2,
@@ -115,6 +138,9 @@ ARGUMENTS = {
     "--batch-size": {"type": _positive, "default": DEFAULT_BATCH_SIZE, "help": "rows per batch (default: %(default)s)"},
     "--rejected": {"help": "load the valid rows and keep the others in this folder"},
     "--output": {"help": "save the whole result as Parquet in this new folder"},
+    "--location": {"help": "keep the tables that the query stores in this folder instead of scratch space"},
+    "--lookups": {"help": "folder of the Parquet exports in which lines find their order, product and seller"},
+    "--interval": {"help": "keep running with a batch this often, such as '5 minutes', instead of stopping when dry"},
 }
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], DataFrame], list[str]]] = {
@@ -126,7 +152,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], DataFrame
     "quality-report": (_quality_report, ["source", "reports", "--format", "--mode", "--file"]),
     "business-report": (_business_report, ["source", "reports", "--format", "--mode", "--file"]),
     "profile": (_profile, ["path"]),
-    "query": (_query, ["name", "source", "--output"]),
+    "query": (_query, ["name", "source", "--output", "--location"]),
+    "stream": (_stream, ["job", "inbox", "state", "--lookups", "--interval"]),
 }
 
 
@@ -148,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ordermill").setLevel(logging.INFO)
     try:
         args.run(build_session(), args).show(SHOWN_ROWS, truncate=False)
-    except (DataError, FileNotFoundError) as error:
+    except (argparse.ArgumentError, DataError, FileNotFoundError) as error:
         print(f"ordermill: {error}", file=sys.stderr)
         return 1
     return 0

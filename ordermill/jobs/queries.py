@@ -1,18 +1,18 @@
-"""The two studies, run on a folder of Parquet exports. Their reports go to ``report_dir`` or to scratch space."""
+"""The two studies, run on a folder of Parquet exports. Their reports go to ``location`` or to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.jobs.studies import business_study, quality_study
 from ordermill.sources.parquet import ParquetTables
 from ordermill.sources.schemas import SNAPSHOT_TABLES, STAR_SOURCES
-from ordermill.storage import Scratch
+from ordermill.storage import or_scratch
 
 
-def data_quality_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+def data_quality_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Save every profiling and quality report, and return a scorecard per table."""
-    return quality_study(ParquetTables(spark, data_dir, SNAPSHOT_TABLES), report_dir or Scratch(spark).path)
+    return quality_study(ParquetTables(spark, data_dir, SNAPSHOT_TABLES), or_scratch(spark, location))
 
 
-def business_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+def business_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Save every sales, freight, delivery and satisfaction report, and return the headline figures."""
-    return business_study(ParquetTables(spark, data_dir, STAR_SOURCES), report_dir or Scratch(spark).path)
+    return business_study(ParquetTables(spark, data_dir, STAR_SOURCES), or_scratch(spark, location))

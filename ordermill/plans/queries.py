@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.plans import dimensions, facts, lines, orders, views
 from ordermill.plans.star import require_unique_keys
 from ordermill.sources.parquet import ParquetTables
-from ordermill.storage import Scratch, save_table
+from ordermill.storage import or_scratch, save_table
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,10 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_payment(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """The payment fact, written as a table at ``location`` (by default in scratch space) and read from there."""
+    """Each distinct payment with its customer, purchase date and share of the order, stored as a table."""
     tables = ParquetTables(spark, data_dir)
     fact = facts.payment_fact(tables["order_payments"], tables["shop_orders"])
-    return save_table(fact, location or f"{Scratch(spark).path}/fact_payment")
+    return save_table(fact, or_scratch(spark, location))
 
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.reports import buyers, delivery, distributions, freight, sales, satisfaction
 from ordermill.sources.parquet import ParquetTables
-from ordermill.storage import materialize
+from ordermill.storage import or_scratch, save_table
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,10 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_cube(ParquetTables(spark, data_dir))
 
 
-def approx_orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_orders_rollup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Distinct orders per month and category, estimated from stored daily sketches."""
-    return sales.estimate_orders(materialize(sales.daily_order_sketches(ParquetTables(spark, data_dir))))
+    sketches = sales.daily_order_sketches(ParquetTables(spark, data_dir))
+    return sales.estimate_orders(save_table(sketches, or_scratch(spark, location)))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources import uploads
 from ordermill.sources.parquet import ParquetTables
-from ordermill.storage import Scratch
+from ordermill.storage import or_scratch
 
 
-def csv_conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_conform_columns(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Accept or refuse each upload by its form and columns; refused files are kept with their reason."""
-    verdicts = uploads.screen_files(ParquetTables(spark, data_dir)["csv_files"], f"{Scratch(spark).path}/verdicts")
+    verdicts = uploads.screen_files(ParquetTables(spark, data_dir)["csv_files"], or_scratch(spark, location))
     return verdicts.drop("received_at", "content")
 
 

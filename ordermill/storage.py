@@ -91,6 +91,11 @@ class Scratch:
         self._file_system.cancelDeleteOnExit(self._folder)
 
 
+def or_scratch(spark: SparkSession, location: str | None) -> str:
+    """The given location or, without one, an unused path that lasts as long as the application."""
+    return location or f"{Scratch(spark).path}/output"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Store a frame for the rest of the application, for plans that would otherwise compute it several times."""
     return Scratch(frame.sparkSession).store(frame)

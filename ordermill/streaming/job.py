@@ -27,6 +27,8 @@ class StreamJob(ABC):
     often and wherever the job is stopped, no row is lost or counted twice.
     """
 
+    # The source tables whose streams ``start`` takes, in that order.
+    inputs: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str):
@@ -39,6 +41,10 @@ class StreamJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.location}/checkpoint").foreachBatch(self._on_batch).start()
 
+    def watch(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+        """Start on the Parquet files that appear in ``<inbox>/<table>``, for each of the job's input tables."""
+        return self.start(*(arriving(self.spark, f"{inbox}/{name}", name) for name in self.inputs), interval=interval)
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan, which feeds ``apply_batch``."""
         return union_all(streams)
@@ -47,6 +53,10 @@ class StreamJob(ABC):
     def apply_batch(self, rows: DataFrame, number: int) -> None:
         """Apply one batch to the job's tables. Applying it again must change nothing."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The table that the job keeps current, as of its last finished batch."""
+
     def _table(self, name: str, columns: dict[str, str]) -> IncrementalTable:
         return IncrementalTable(self.spark, f"{self.location}/{name}", columns)
 

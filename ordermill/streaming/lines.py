@@ -28,6 +28,8 @@ LINE_COLUMNS = COLUMNS["order_items"]
 class UploadIngest(StreamJob):
     """Stores the lines of uploaded CSV files, each key once: the first record of the first file that has it."""
 
+    inputs = ("csv_files",)
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         stored_line = {**LINE_COLUMNS, "file_id": "bigint"}
@@ -52,7 +54,7 @@ class UploadIngest(StreamJob):
                 lambda: self._refused.append(uploads.check_files(rows).where(F.col("status") != "ok"), number),
             )
 
-    def lines(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The stored lines, each with the file it came from."""
         return self._lines.read().drop(INCREMENT)
 
@@ -68,6 +70,8 @@ class UploadIngest(StreamJob):
 class FactAppend(StreamJob):
     """Appends each line once to a fact, holding it back while its order, product or seller is not in ``tables``."""
 
+    inputs = ("order_items",)
+
     def __init__(self, spark: SparkSession, location: str, tables: Tables):
         super().__init__(spark, location)
         self.tables = tables
@@ -88,7 +92,7 @@ class FactAppend(StreamJob):
         with Scratch(self.spark) as scratch:
             return self._released.append(_resolve(scratch.store(self.pending()), tables).where("resolved")).count()
 
-    def fact(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The lines whose order, product and seller are known."""
         return union_all([self._fact.read(), self._released.read()]).drop(INCREMENT)
 
@@ -113,6 +117,7 @@ def _resolve(lines: DataFrame, tables: Tables) -> DataFrame:
 class DailySales(StreamJob):
     """Keeps orders, lines, sales and freight per purchase date and category, however late or often a line comes."""
 
+    inputs = ("order_items",)
     GROUP = ("date", "product_category")
 
     def __init__(self, spark: SparkSession, location: str, tables: Tables):
@@ -148,6 +153,6 @@ class DailySales(StreamJob):
         )
         add_to_summary(self._summary, additions, self.GROUP, number)
 
-    def summary(self) -> DataFrame:
-        """The figures as of the last finished batch."""
+    def result(self) -> DataFrame:
+        """One row per purchase date and category."""
         return self._summary.newest().drop(INCREMENT)

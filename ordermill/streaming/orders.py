@@ -23,6 +23,7 @@ class OrderState(StreamJob):
     Orders are sent again after years, so the state, one short row per order, has no watermark.
     """
 
+    inputs = ("order_feed",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str):
@@ -42,7 +43,7 @@ class OrderState(StreamJob):
     def apply_batch(self, rows: DataFrame, number: int) -> None:
         self._states.append(rows.select("*", "current.*"), number)
 
-    def states(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """One row per order."""
         return self._states.latest("order_id").drop(INCREMENT)
 
@@ -54,6 +55,7 @@ class StatusCounts(StreamJob):
     of it can still come, which keeps the state to about one day of changes.
     """
 
+    inputs = ("order_feed",)
     GROUP = ("day", "order_status")
 
     def __init__(self, spark: SparkSession, location: str):
@@ -86,7 +88,7 @@ class StatusCounts(StreamJob):
             lambda: add_to_summary(self._counts, additions, self.GROUP, number),
         )
 
-    def counts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The ``changes`` and ``late_rows`` of each day and status."""
         return self._counts.newest().drop(INCREMENT)
 
@@ -107,6 +109,8 @@ class ReviewMatch(StreamJob):
     and each batch recomputes just the orders that it touches.
     """
 
+    inputs = ("shop_orders", "order_reviews")
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         delivery = {"order_id": "string", "delivery_date": "date"}
@@ -139,6 +143,6 @@ class ReviewMatch(StreamJob):
         )
         self._matches.append(matches, number)
 
-    def matches(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """One row per delivered order, reviewed or not."""
         return self._matches.latest("order_id").drop(INCREMENT)

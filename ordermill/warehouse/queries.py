@@ -1,4 +1,4 @@
-"""Audits and loads run on a folder of Parquet exports. Whatever they store goes to scratch space."""
+"""Audits and loads run on a folder of Parquet exports. What they store goes to ``location`` or to scratch space."""
 
 from datetime import date
 
@@ -12,7 +12,7 @@ from ordermill.plans.facts import sales_fact
 from ordermill.plans.orders import timed_orders
 from ordermill.plans.star import ENTITIES, build_star, with_surrogate_keys
 from ordermill.sources.parquet import ParquetTables
-from ordermill.storage import Scratch
+from ordermill.storage import Scratch, or_scratch
 from ordermill.warehouse import audit, feeds, layout, violations
 from ordermill.warehouse.database import DEFAULT_BATCH_SIZE, embedded_database
 from ordermill.warehouse.loading import load_star
@@ -45,18 +45,18 @@ def fact_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.control_totals(sales_fact(tables), tables["order_items"], tables["products"])
 
 
-def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write accepted and rejected rows apart, and list the rejected ones with the kinds of rule they break."""
     star = with_surrogate_keys(build_star(ParquetTables(spark, data_dir)))
-    return audit.rejection_summary(audit.quarantine(star, Scratch(spark).path))
+    return audit.rejection_summary(audit.quarantine(star, or_scratch(spark, location)))
 
 
-def fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_layout(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the lines for cheap lookups, then look up the peak month, the cancellations and the busiest ids."""
     tables = ParquetTables(spark, data_dir)
     orders = timed_orders(tables["shop_orders"]).select("order_id", "customer_id", "order_status", "purchase_date_key")
     lines = lookup(tables["order_items"].distinct(), orders, "order_id")
-    stored = layout.store_clustered(lines, f"{Scratch(spark).path}/lines")
+    stored = layout.store_clustered(lines, or_scratch(spark, location))
     lookups = {
         ("date", "2024-11"): layout.purchased_between(date(2024, 11, 1), date(2024, 11, 30)),
         ("status", "canceled"): F.col("order_status") == "canceled",
@@ -77,27 +77,27 @@ def database_load(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_
     return union_all(runs).select("run_no", "table_name", "rows_offered", "rows_inserted", "rows_stored", "sales_value")
 
 
-def dim_customer_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer_append(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The customer dimension after the snapshot and then each month of the feed have been appended to it."""
     tables = ParquetTables(spark, data_dir)
-    dimension = feeds.CustomerDimension(spark, Scratch(spark).path)
+    dimension = feeds.CustomerDimension(spark, or_scratch(spark, location))
     dimension.start(tables["customers"])
     dimension.append_feed(tables["customer_feed"])
     return dimension.read()
 
 
-def append_two_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_two_unique_keys(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """For each customer feed row, whether a table with unique customer and buyer ids took it, or what blocked it."""
     feed = ParquetTables(spark, data_dir)["customer_feed"]
-    accounts = feeds.CustomerAccounts(spark, Scratch(spark).path)
+    accounts = feeds.CustomerAccounts(spark, or_scratch(spark, location))
     accounts.insert(feed)
     return blockers(feed.select("feed_seq", *feeds.ACCOUNT_KEYS), accounts.read(), feeds.ACCOUNT_KEYS, "feed_seq")
 
 
-def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every order after the feed has been merged into the stored snapshot, and what the merge did to it."""
     tables = ParquetTables(spark, data_dir)
-    orders = feeds.CurrentOrders(spark, Scratch(spark).path)
+    orders = feeds.CurrentOrders(spark, or_scratch(spark, location))
     orders.start(tables["shop_orders"])
     return orders.merge(tables["order_feed"])
 

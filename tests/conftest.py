@@ -7,7 +7,7 @@ outcome when its turn comes.
 
 import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,6 +16,7 @@ from ordermill.session import build_session
 from tests import samples
 
 TEST_THREADS = 5
+STARTED = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -53,28 +54,36 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     }
 
 
+def _parameters(item) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _runs_beside_others(item) -> bool:
+    return inspect.signature(item.function).parameters.keys() <= {"spark", "data_dirs", "tmp_path", *_parameters(item)}
+
+
+def pytest_collection_modifyitems(items):
+    """Put the other tests first, so that they too overlap with the threads."""
+    items.sort(key=_runs_beside_others)
+
+
 @pytest.fixture(scope="session", autouse=True)
 def head_start(request, spark, data_dirs, tmp_path_factory):
-    """Start every selected test that can run beside the others; yield their futures by test id."""
+    """Start every selected test that can run beside the others."""
     with ThreadPoolExecutor(TEST_THREADS) as pool:
-        started = {}
-        for item in request.session.items:
-            needed = inspect.signature(item.function).parameters
-            known = {"spark": spark, "data_dirs": data_dirs}
-            if hasattr(item, "callspec"):
-                known |= item.callspec.params
-            if "tmp_path" in needed:
-                known["tmp_path"] = tmp_path_factory.mktemp("test")
-            if known.keys() >= needed.keys():
-                started[item.nodeid] = pool.submit(item.function, **{name: known[name] for name in needed})
-        yield started
+        for item in filter(_runs_beside_others, request.session.items):
+            known = {"spark": spark, "data_dirs": data_dirs, "tmp_path": tmp_path_factory.mktemp("test")}
+            known |= _parameters(item)
+            arguments = {name: known[name] for name in inspect.signature(item.function).parameters}
+            if STARTED not in item.stash:
+                item.stash[STARTED] = pool.submit(item.function, **arguments)
+        yield
         pool.shutdown(cancel_futures=True)
 
 
 def pytest_pyfunc_call(pyfuncitem):
     """Wait for a test that has been started already, instead of running it again."""
-    future = pyfuncitem.funcargs["head_start"].get(pyfuncitem.nodeid)
-    if future is None:
+    if STARTED not in pyfuncitem.stash:
         return None
-    future.result()
+    pyfuncitem.stash[STARTED].result()
     return True

@@ -9,8 +9,10 @@ from ordermill.cli import main
 from ordermill.definitions import Definitions
 from ordermill.jobs import etl
 from ordermill.sources import csv
+from ordermill.streaming.lines import FactAppend
 from ordermill.warehouse.catalog import Warehouse
-from tests.samples import TIDY, frames, line, rows_of
+from ordermill.warehouse.feeds import CurrentOrders
+from tests.samples import AWKWARD, TIDY, frame, frames, line, rows_of
 from tests.sql_comparison import assert_same_rows, run_sql
 
 SELLER_HEADER = "note,seller_key,seller_id,seller_zip_code_prefix,seller_city,seller_state,seller_region\n"
@@ -45,12 +47,13 @@ def with_sellers(processed: Path, folder: Path, content: str) -> Path:
     return folder
 
 
-def test_etl_loads_the_valid_rows_once_and_keeps_the_others(spark, tmp_path):
+def test_etl_loads_the_valid_rows_once_and_keeps_the_others(spark, tmp_path, capsys):
     warehouse, into_warehouse = new_warehouse(spark, tmp_path)
     exports = frames(spark, TIDY, order_items=[line("o1", 3, seller="gone"), TIDY["order_items"][0]])
     exports["shops"] = exports.pop("sellers")
     csv.write_tables(exports, str(tmp_path))
     assert run("etl", tmp_path, *into_warehouse, "--file", "sellers", "shops.csv") == 0
+    assert "|fact_sales|5|1|3|" in capsys.readouterr().out.replace(" ", "")
     assert rows_of(warehouse.read("fact_sales"), "order_id", "item_count") == [("o1", 4), ("o1", 4), ("o2", 1)]
     assert rows_of(warehouse.rejected("fact_sales"), "order_item_id", "broken_foreign_key") == [(3, "seller_id")]
     assert warehouse.rejected("dim_seller") is None
@@ -119,9 +122,12 @@ def test_processed_files_load_into_a_database(spark, processed):
     assert spark.read.jdbc(url, "fact_sales").count() == 3
 
 
-@pytest.mark.parametrize("command, reports", [("quality-report", 9), ("business-report", 12)])
-def test_every_saved_report_equals_its_definition(spark, data_dirs, tmp_path, command, reports):
+@pytest.mark.parametrize(
+    "command, reports, headline", [("quality-report", 9, "null_cells"), ("business-report", 12, "top_category")]
+)
+def test_every_saved_report_equals_its_definition(spark, data_dirs, tmp_path, capsys, command, reports, headline):
     assert run(command, data_dirs["small"], tmp_path, "--format", "parquet") == 0
+    assert headline in capsys.readouterr().out
     assert len(list(tmp_path.iterdir())) == reports
     for report in tmp_path.iterdir():
         sample = " ORDER BY order_id LIMIT 5" if report.name == "items_per_order" else ""
@@ -134,3 +140,19 @@ def test_a_query_is_saved_whole_and_any_file_can_be_profiled(spark, data_dirs, p
     assert spark.read.parquet(str(tmp_path / "result")).count() == 120
     assert run("profile", processed / "dim_seller.csv") == 0
     assert "|seller_zip_code_prefix|bigint|" in capsys.readouterr().out
+
+
+def test_a_query_keeps_its_tables_at_a_given_location(spark, data_dirs, tmp_path, capsys):
+    assert run("query", "dim_date", data_dirs["awkward"], "--location", tmp_path) == 1
+    assert "stores no tables" in capsys.readouterr().err
+    assert run("query", "orders_upsert", data_dirs["awkward"], "--location", tmp_path) == 0
+    assert CurrentOrders(spark, str(tmp_path)).read().count() == len(AWKWARD["shop_orders"]) + 2
+
+
+def test_a_stream_works_off_its_inbox(spark, data_dirs, tmp_path, capsys):
+    frame(spark, "order_items", [line("o1"), line("unheard_of")]).write.parquet(str(tmp_path / "inbox/order_items"))
+    command = ["stream", "fact", tmp_path / "inbox", tmp_path / "state"]
+    assert run(*command) == 1
+    assert "needs --lookups" in capsys.readouterr().err
+    assert run(*command, "--lookups", data_dirs["awkward"]) == 0
+    assert rows_of(FactAppend(spark, str(tmp_path / "state"), {}).result(), "order_id") == [("o1",)]

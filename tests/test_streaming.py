@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.streaming.job import StreamJob, arriving
+from ordermill.streaming.job import StreamJob
 from ordermill.streaming.lines import DailySales, FactAppend, UploadIngest
 from ordermill.streaming.orders import OrderState, ReviewMatch, StatusCounts
 from tests.samples import AWKWARD, TIDY, frame, frames, line, order, rows_of
@@ -17,9 +17,9 @@ HEADER = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,
 
 def deliver(job: StreamJob, crash: bool = False, **tables: list[tuple]) -> StreamingQuery:
     """Drop rows into the inboxes and run the job dry; with ``crash``, it first dies just before committing."""
+    inbox = f"{job.location}/inbox"
     for name, rows in tables.items():
-        frame(job.spark, name, rows).write.parquet(f"{job.location}/inbox/{name}", mode="append")
-    streams = [arriving(job.spark, f"{job.location}/inbox/{name}", name) for name in tables]
+        frame(job.spark, name, rows).write.parquet(f"{inbox}/{name}", mode="append")
 
     def apply_and_die(rows, number):
         type(job).apply_batch(job, rows, number)
@@ -27,8 +27,8 @@ def deliver(job: StreamJob, crash: bool = False, **tables: list[tuple]) -> Strea
 
     if crash:
         with patch.object(job, "apply_batch", apply_and_die), pytest.raises(StreamingQueryException, match="power cut"):
-            job.start(*streams).awaitTermination()
-    query = job.start(*streams)
+            job.watch(inbox).awaitTermination()
+    query = job.watch(inbox)
     query.awaitTermination()
     return query
 
@@ -45,7 +45,7 @@ def test_uploads_store_the_first_record_of_each_key(spark, tmp_path):
     job = UploadIngest(spark, str(tmp_path))
     deliver(job, csv_files=files[:3], crash=True)
     deliver(job, csv_files=files[3:])
-    stored = job.lines().selectExpr("order_id", "order_item_id", "string(price)", "freight_value", "file_id")
+    stored = job.result().selectExpr("order_id", "order_item_id", "string(price)", "freight_value", "file_id")
     assert rows_of(stored) == [("o1", 1, "1.01", None, 1), ("o1", 2, "4.00", 4, 4)]
     assert rows_of(job.refused_files(), "file_id", "status") == [(2, "malformed"), (5, "missing_columns")]
     assert rows_of(job.keyless_records(), "file_id", "record_no") == [(1, 3), (1, 4)]
@@ -55,7 +55,7 @@ def test_lines_reach_the_fact_once_or_wait_until_their_parents_are_known(spark,
     job = FactAppend(spark, str(tmp_path), frames(spark, TIDY))
     deliver(job, order_items=[line("o1"), line("o1"), line("o9"), line("o2", seller=None)])
     deliver(job, order_items=[line("o1"), line("o9"), line("o1", 2), line("o2", 2, "gone")], crash=True)
-    assert rows_of(job.fact(), "order_id", "order_item_id", "purchase_date_key") == [
+    assert rows_of(job.result(), "order_id", "order_item_id", "purchase_date_key") == [
         ("o1", 1, 20230101),
         ("o1", 2, 20230101),
     ]
@@ -63,7 +63,7 @@ def test_lines_reach_the_fact_once_or_wait_until_their_parents_are_known(spark,
 
     newer = frames(spark, TIDY, shop_orders=[order("o9", "c10")])
     assert [job.release(newer), job.release(newer)] == [1, 0]
-    assert rows_of(job.fact(), "order_id", "customer_id") == [("o1", "c1"), ("o1", "c1"), ("o9", "c10")]
+    assert rows_of(job.result(), "order_id", "customer_id") == [("o1", "c1"), ("o1", "c1"), ("o9", "c10")]
     assert job.pending().count() == 2
 
 
@@ -71,7 +71,7 @@ def test_an_order_counts_once_per_category_although_its_lines_come_apart(spark,
     job = DailySales(spark, str(tmp_path), frames(spark, TIDY, shop_orders=[order("o3")]))
     deliver(job, order_items=[line("o1"), line("o9"), line("o2", product="gone")])
     deliver(job, order_items=[line("o1"), line("o1", 2), line("o1", 3, "p2", price=None), line("o3")], crash=True)
-    assert rows_of(job.summary()) == [
+    assert rows_of(job.result()) == [
         (date(2023, 1, 1), "books", 1, 1, None, 1),
         (date(2023, 1, 1), "toys", 2, 3, 30, 3),
     ]
@@ -81,8 +81,8 @@ def test_an_older_version_never_replaces_the_state(spark, tmp_path):
     job = OrderState(spark, str(tmp_path))
     deliver(job, order_feed=AWKWARD["order_feed"][2:4])
     deliver(job, order_feed=AWKWARD["order_feed"][:2] + AWKWARD["order_feed"][4:], crash=True)
-    assert job.states().count() == 4
-    assert rows_of(job.states().where("order_id = 'o2'")) == [
+    assert job.result().count() == 4
+    assert rows_of(job.result().where("order_id = 'o2'")) == [
         ("o2", 4, datetime(2025, 1, 1, 12), None, True, 3, datetime(2024, 12, 1))
     ]
 
@@ -97,7 +97,7 @@ def test_status_counts_lose_nothing_to_a_future_version_and_forget_old_ones(spar
     deliver(job, order_feed=on_the_limit + [version("a", "2025-01-02 00:00:01", "2025-01-01")] * 2, crash=True)
     query = deliver(job, order_feed=[version("b", "2025-02-01", "2031-01-01", None)])
 
-    assert rows_of(job.counts()) == [(date(2025, 1, 1), "shipped", 2, 2), (date(2031, 1, 1), None, 1, 0)]
+    assert rows_of(job.result()) == [(date(2025, 1, 1), "shipped", 2, 2), (date(2031, 1, 1), None, 1, 0)]
     assert rows_of(job.late_rows(), "order_id") == [("a",), ("a",)]
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
@@ -111,7 +111,7 @@ def test_reviews_and_deliveries_match_whichever_comes_first(spark, tmp_path):
     deliver(job, shop_orders=[delivered("a"), order("open")], order_reviews=early_reviews)
     later_reviews = [early_reviews[0], ("a", "r3", None, None, "2023-01-05"), ("c", None, 5, None, "2023-01-06")]
     deliver(job, shop_orders=[delivered("b"), delivered("c")], order_reviews=later_reviews, crash=True)
-    assert rows_of(job.matches().drop("delivery_date")) == [
+    assert rows_of(job.result().drop("delivery_date")) == [
         ("a", 1, None, date(2023, 1, 5)),
         ("b", 1, 4, date(2023, 1, 12)),
         ("c", 0, None, None),
