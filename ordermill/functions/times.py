@@ -31,9 +31,8 @@ def month_of(time: ColumnOrName) -> Column:
 
 
 def date_key(time: ColumnOrName) -> Column:
-    """The day of a time as the integer yyyyMMdd."""
-    day = date_of(time)
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    """The day of a time as the integer yyyyMMdd. It uses ``time`` once, so a filter on it parses only once."""
+    return F.replace(date_of(time).cast("string"), F.lit("-")).cast("int")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -52,10 +52,10 @@ def numbered(members: DataFrame, entity: str) -> DataFrame:
 
 
 def calendar(orders: DataFrame) -> DataFrame:
-    """Every day from the earliest to the latest valid order time, with or without orders."""
-    span = parse_order_times(orders).agg(
-        F.min(F.least(*ORDER_TIMES)).alias("first"), F.max(F.greatest(*ORDER_TIMES)).alias("last")
-    )
+    """Every day, with or without orders, from the earliest to the latest valid value of the order times given."""
+    columns = {name: F.col(name) for name in orders.columns if name in ORDER_TIMES}
+    times = stack_measures(parse_order_times(orders), columns)
+    span = times.agg(F.min("value").alias("first"), F.max("value").alias("last"))
     days = span.select(each_day("first", "last").alias("date"))
     return days.select(date_key("date").alias("date_key"), "date").withColumns(calendar_parts("date"))
 

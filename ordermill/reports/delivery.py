@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import SECONDS_PER_DAY, date_of, each_day, in_days, month_of, seconds_between
-from ordermill.functions.values import or_unknown, or_zero, percent, ratio
+from ordermill.functions.values import exact_mean, not_null, or_unknown, or_zero, percent
 from ordermill.operators.histograms import histograms
 from ordermill.operators.joins import lookup
 from ordermill.operators.quantiles import exact_quantiles
 from ordermill.operators.reshape import stack_measures, union_all
 from ordermill.plans.lines import customer_regions
-from ordermill.plans.orders import comparable_orders, parse_order_times, timed_orders
+from ordermill.plans.orders import parse_order_times, timed_orders
 from ordermill.reports.distributions import BINS
 from ordermill.sources.schemas import APPROVAL, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
 
@@ -20,23 +20,27 @@ STEPS = {"purchased": PURCHASE, "approved": APPROVAL, "handed_over": HANDOVER, "
 NEVER_OPEN_STATUSES = ("canceled", "unavailable")
 
 
-def _durations_in_seconds() -> dict[str, Column]:
-    return {"delivery_days": seconds_between(PURCHASE, DELIVERY), "estimated_days": seconds_between(PURCHASE, ESTIMATE)}
+def _comparable_seconds() -> dict[str, Column]:
+    """Seconds to delivery and to the estimate; both null unless both are known, as a filter would parse again."""
+    known = not_null(DELIVERY, ESTIMATE)
+    return {
+        "delivery_days": F.when(known, seconds_between(PURCHASE, DELIVERY)),
+        "estimated_days": F.when(known, seconds_between(PURCHASE, ESTIMATE)),
+    }
 
 
 def promise_kept(orders: DataFrame) -> DataFrame:
     """One row: mean and exact median of the actual and the promised days, and the percentage delivered late."""
-    comparable, durations = comparable_orders(orders), _durations_in_seconds()
-    totals = comparable.agg(
-        F.count("*").alias("orders"),
-        percent(F.count_if("is_late"), F.count("*")).alias("late_pct"),
-        *(
-            in_days(ratio(F.sum(seconds.cast("decimal(18,0)")), F.count("*"))).alias(f"mean_{name}")
-            for name, seconds in durations.items()
-        ),
+    orders, durations = parse_order_times(orders), _comparable_seconds()
+    late = durations["delivery_days"] > durations["estimated_days"]
+    means = {name: exact_mean(seconds.cast("decimal(18,0)")) for name, seconds in durations.items()}
+    totals = orders.agg(
+        F.count(late).alias("orders"),
+        percent(F.count_if(late), F.count(late)).alias("late_pct"),
+        *(in_days(mean).alias(f"mean_{name}") for name, mean in means.items()),
     )
     medians = exact_quantiles(
-        stack_measures(comparable, durations), "measure", "value", {"median": 0.5}, DURATION_CELL_SECONDS
+        stack_measures(orders, durations), "measure", "value", {"median": 0.5}, DURATION_CELL_SECONDS
     ).select(*(F.when(F.col("measure") == name, in_days("median")).alias(f"median_{name}") for name in durations))
     figures = ["orders", *(f"{statistic}_{name}" for name in durations for statistic in ("mean", "median")), "late_pct"]
     return union_all([totals, medians]).agg(*(F.max(figure).alias(figure) for figure in figures))
@@ -44,7 +48,7 @@ def promise_kept(orders: DataFrame) -> DataFrame:
 
 def duration_density(orders: DataFrame, bins: int = BINS) -> DataFrame:
     """Density histograms of the actual and the promised days, each over its own range."""
-    counts = histograms(comparable_orders(orders), _durations_in_seconds(), bins, unit=SECONDS_PER_DAY)
+    counts = histograms(parse_order_times(orders), _comparable_seconds(), bins, unit=SECONDS_PER_DAY)
     return counts.withColumnRenamed("value_count", "orders")
 
 
