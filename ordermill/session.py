@@ -59,6 +59,11 @@ def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[s
     return unset
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> dict[Item, Result]:
     """Submit ``job`` for all items at once, so that small tables don't leave the cluster idle.
 
