@@ -72,6 +72,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(first, append=len(columns[0]))
 
 
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs."""
+    values = np.sort(values)
+    first, counts = runs(values)
+    return values[first], counts
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence of items into slices whose sizes sum to less than ``limit`` plus their last item."""
     for first, length in zip(*runs(bounds_of(sizes)[:-1] // limit)):
@@ -100,6 +107,12 @@ class Spans(NamedTuple):
         opens[1:] |= starts[1:] > reach[:-1]
         return cls(starts[opens], reach[np.roll(opens, -1)], bounds)
 
+    @classmethod
+    def from_arrow(cls, lists: pa.Array, bounds: np.ndarray) -> "Spans":
+        """Read what ``to_arrow`` has written."""
+        spans, origin = lists.flatten(), np.repeat(bounds[:-1], lists.value_lengths().to_numpy())
+        return cls(spans.field("start").to_numpy() + origin, spans.field("end").to_numpy() + origin, bounds)
+
     def mask(self) -> np.ndarray:
         """Mark the positions inside the spans."""
         return covered(self.bounds[-1], self.starts, self.ends)

@@ -1,11 +1,11 @@
 """DataFrame plumbing that the operators share: vectorised columns, row identities and carried columns."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,13 +15,14 @@ from ordermill.llm.arrays import portions
 Columns = Sequence[np.ndarray | pa.Array | pa.ChunkedArray | list]
 
 SLICE_BYTES = 1 << 19
+ROW_OVERHEAD_BYTES = 16
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of whole documents with about ``slice_bytes`` of text, to bound a task's memory."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
-        for rows in portions(lengths + 1, slice_bytes):
+        for rows in portions(lengths + ROW_OVERHEAD_BYTES, slice_bytes):
             yield batch[rows]
 
 
@@ -35,6 +36,12 @@ def arrow_table(columns: Columns, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays(list(columns), schema=schema)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A DataFrame of rows that the application has worked out itself."""
+    schema = arrow_schema(ddl)
+    return spark.createDataFrame(arrow_table(list(zip(*rows)) or [[]] * len(schema), schema))
+
+
 def with_computed(
     docs: DataFrame, compute: Callable[[pa.RecordBatch], Columns], added: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

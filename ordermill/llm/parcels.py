@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import runs
+from ordermill.llm.frames import ROW_OVERHEAD_BYTES
 from ordermill.session import shuffle_partitions
 
 PARCELS = "address bigint, sender bigint, records bigint, payload binary"
 BLOCK_BYTES = 4 << 20
-ROW_OVERHEAD_BYTES = 16
 
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
