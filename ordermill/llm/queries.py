@@ -1,10 +1,17 @@
 """The operators with their production parameters, over a folder of Parquet tables, as compact per-document reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.decontamination import find_contamination
 from ordermill.llm.frames import span_total
+from ordermill.llm.language import fit_language_model, identify_language
+from ordermill.llm.mixing import cyclic_weights, plan_mix
+from ordermill.llm.pii import ENTITY_KINDS, sanitise
+from ordermill.llm.quality import judge_quality
 from ordermill.llm.recompression import remove_repeated_windows
+from ordermill.llm.sharding import shard_manifest
+from ordermill.llm.simhash import near_duplicate_groups
 from ordermill.llm.suffix_dedup import remove_later_repeats
 
 
@@ -31,3 +38,69 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 10-word windows of the benchmark, and which items they come from."""
+    docs, benchmark = read_table(spark, folder).select("doc_id", "text"), read_table(spark, folder, "benchmark")
+    return find_contamination(docs, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        span_total("hit").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it is within the thresholds of its language and source."""
+    judged = judge_quality(read_table(spark, folder).select("doc_id", "text", "lang", "source"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from each document, with the sources weighing 1, 2, 3 in turn."""
+    docs = read_table(spark, folder)
+    plan = plan_mix(docs, cyclic_weights(docs), share=1.0, max_repeats=3)
+    taken = F.col("size") * F.col("copies")
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document, and the terms that would give it away, as kind:start:end."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelt(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(read_table(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ENTITY_KINDS),
+        F.sha2(spelt(of_kind(*ENTITY_KINDS)), 256).alias("base_sha256"),
+        spelt(F.col("spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's nearest language, learned from four fifths of the corpus, and whether it is too far to trust."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    predicted = identify_language(docs.drop("lang"), fit_language_model(docs.where(~F.col("held_out"))))
+    return predicted.select("doc_id", "held_out", F.col("nearest_lang").alias("lang_pred"), "score", "language")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes. More shards mean a new schedule, so none is foreseen."""
+    manifest = shard_manifest(read_table(spark, folder), shards=16)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash of 3-word shingles, and the smallest id that steps of up to 3 bits lead to."""
+    groups = near_duplicate_groups(read_table(spark, folder), shingle=3, max_distance=3)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
