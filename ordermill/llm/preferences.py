@@ -73,7 +73,8 @@ def _side_by_side(chosen: DataFrame, rejected: DataFrame, turns_per_part: int) -
     key = F.struct("conv_id", section.alias("section")).alias("key")
     turn = F.struct(number.alias("number"), F.struct(role.alias("role"), text.alias("text")).alias("message"))
     first, second = (
-        turns.select(key, F.lit(side).alias("side"), turn.alias("turn")) for side, turns in zip(SIDES, (chosen, rejected))
+        turns.select(key, F.lit(side).alias("side"), turn.alias("turn"))
+        for side, turns in zip(SIDES, (chosen, rejected))
     )
     of_side = (F.collect_set(F.when(F.col("side") == side, F.col("turn"))) for side in SIDES)
     messages = (F.sort_array(turns).getField("message").alias(side) for side, turns in zip(SIDES, of_side))

@@ -97,7 +97,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch(measured: DataFrame) -> DataFrame:
-    """The sketches of the documents that pass the base rules, as (``lang``, ``source``, ``signal``, ``bucket``, ``docs``)."""
+    """Count the documents that pass the base rules per ``lang``, ``source``, ``signal`` and ``bucket``."""
     values = (F.greatest(signal.value(), F.lit(SMALLEST_VALUE)) for signal in SIGNALS)
     buckets = F.array(*(F.ceil(F.log(value) / math.log(BUCKET_GROWTH)) for value in values))
     entries = measured.where(~F.col("base_failed")).select("lang", "source", F.posexplode(buckets))
@@ -116,7 +116,8 @@ def fit_thresholds(measured: DataFrame, reach: float = 4.0, min_docs: int = 100)
         overall = _limits(sketches, [], reach, 0).select(F.to_json("limits")).first()[0]
         fallback = F.from_json(F.lit(overall).cast("string"), groups.schema["limits"].dataType)
         limits = F.coalesce("limits", "language_limits", fallback).alias("limits")
-        return materialize(balanced_lookup(groups, languages, "lang", match_nulls=True).select("lang", "source", limits))
+        with_languages = balanced_lookup(groups, languages, "lang", match_nulls=True)
+        return materialize(with_languages.select("lang", "source", limits))
 
 
 def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -57,11 +57,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it is within the thresholds of its language and source."""
     judged = judge_quality(read_table(spark, folder).select("doc_id", "text", "lang", "source"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes from each document, with the sources weighing 1, 2, 3 in turn."""
+    """The words that a mix as large as the corpus takes from each document, the sources weighing 1, 2, 3 in turn."""
     docs = read_table(spark, folder)
     plan = plan_mix(docs, cyclic_weights(docs), share=1.0, max_repeats=3)
     taken = F.col("size") * F.col("copies")
@@ -94,7 +95,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in 16 shards of nearly equal bytes. More shards mean a new schedule, so none is foreseen."""
+    """Each document's place in 16 shards of nearly equal bytes. Another shard would mean a new schedule."""
     manifest = shard_manifest(read_table(spark, folder), shards=16)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -105,7 +105,8 @@ def _deals(groups: DataFrame, shards: int) -> DataFrame:
     counted = groups.groupBy("size", "rows").count().select((F.col("size") * F.col("rows")).alias("bytes"), "*")
     shapes = counted.toArrow().sort_by([("bytes", "descending"), ("rows", "ascending")]).to_pydict()
     next_slots, planned = [0] * shards, []
-    for size, rows, dealt in zip(shapes["size"], shapes["rows"], schedule(zip(shapes["bytes"], shapes["count"]), shards)):
+    dealings = schedule(zip(shapes["bytes"], shapes["count"]), shards)
+    for size, rows, dealt in zip(shapes["size"], shapes["rows"], dealings):
         rank, deals = 0, []
         for shard, count in dealt.items():
             deals.append((rank, shard, next_slots[shard]))

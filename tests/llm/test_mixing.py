@@ -30,8 +30,8 @@ def test_no_flow_is_cheaper(seed):
     patterns = [(0,), (0, 1), (1, 2), (2,)]
     pools = [Pool(rng.randint(1, 4), {source: rng.randint(1, 4) for source in pattern}) for pattern in patterns]
     options = (
-        [dict(zip(pool.capacities, words)) for words in product(*(range(most + 1) for most in pool.capacities.values()))]
-        for pool in pools
+        [dict(zip(limits, words)) for words in product(*(range(most + 1) for most in limits.values()))]
+        for _, limits in pools
     )
     every_flow = list(product(*options))
     quotas = delivered(rng.choice(every_flow))

@@ -29,7 +29,7 @@ def found_plainly(text):
 
 def test_entities_match_the_plain_patterns():
     rng = random.Random(6)
-    parts = ["a", "é", "_", "@", "@x.y", ".", ".", ".1", ".255", ".256", "007", "+1", " ", "-", "(", "4111", "1111 1111"]
+    parts = [*"aé_@.. -(", "@x.y", ".1", ".255", ".256", "007", "+1", "4111", "1111 1111"]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(3000)]
     assert [find_entities(text) for text in texts] == [found_plainly(text) for text in texts]
     assert {span[0] for text in texts for span in find_entities(text)} == {"email", "ip", "card", "phone"}
@@ -64,7 +64,9 @@ def test_disclosure_matches_brute_force(spark):
 
     result = sanitise(frame(spark, enumerate(texts)), threshold=0.7).orderBy("doc_id").collect()
     masked = [[row.text[span.start : span.end] for span in row.spans if span.kind == "term"] for row in result]
-    expected = [[term for term in body if owner is not None and reveals(term, owner)] for body, owner in zip(bodies, owners)]
+    expected = [
+        [term for term in body if owner is not None and reveals(term, owner)] for body, owner in zip(bodies, owners)
+    ]
     assert masked == expected and any(masked)
 
 

@@ -45,7 +45,8 @@ def test_pairs_match_brute_force(spark, turns_per_part):
         rows, shared = parts[conv_id], len(commonprefix(pair))
         assert sum(row.shared_turns for row in rows) == shared
         assert "".join(row.prompt for row in rows) == rendered(pair[0][:shared])
-        assert all(row.parts == len(rows) and row.usable == all(replies(side[shared:]) for side in pair) for row in rows)
+        usable = all(replies(side[shared:]) for side in pair)
+        assert all((row.parts, row.usable) == (len(rows), usable) for row in rows)
         for side, whole in zip(("chosen", "rejected"), pair):
             assert "".join(row[side] for row in rows) == rendered(whole[shared:])
             trained = [row[side][span.start : span.end] for row in rows for span in row[f"{side}_mask"]]
