@@ -15,6 +15,17 @@ class MissingColumnsError(DataError):
         super().__init__(f"{source} lacks required columns: {', '.join(self.columns)}")
 
 
+class MalformedFileError(DataError):
+    """A CSV file can't be read without guessing where its records or fields end."""
+
+    def __init__(self, file: str, reason: str):
+        super().__init__(f"{file} is malformed: {reason}")
+
+
+class ModelError(DataError):
+    """Tables or views of a warehouse are missing, or their names belong to objects of another kind."""
+
+
 class RepeatedKeyError(DataError):
     """A key that must be unique repeats, so joining on it would multiply rows."""
 

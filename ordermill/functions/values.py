@@ -23,6 +23,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_string(text: str) -> str:
+    """Spell a text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def or_unknown(*choices: ColumnOrName) -> Column:
     """The first non-null choice, else the text 'unknown'."""
     return F.coalesce(*choices, F.lit(UNKNOWN))

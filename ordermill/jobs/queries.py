@@ -10,7 +10,7 @@ from ordermill.storage import or_scratch
 
 def data_quality_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Save every profiling and quality report, and return a scorecard per table."""
-    return quality_study(ParquetTables(spark, data_dir, SNAPSHOT_TABLES), or_scratch(spark, location))
+    return quality_study(ParquetTables(spark, data_dir, SNAPSHOT_TABLES, keep_extra=True), or_scratch(spark, location))
 
 
 def business_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

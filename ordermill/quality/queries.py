@@ -9,7 +9,7 @@ from ordermill.sources.schemas import DECLARED_KEYS, LINE_AMOUNTS, LOOKUPS, RELA
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> Tables:
-    return ParquetTables(spark, data_dir, SNAPSHOT_TABLES)
+    return ParquetTables(spark, data_dir, SNAPSHOT_TABLES, keep_extra=True)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

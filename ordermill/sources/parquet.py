@@ -4,25 +4,40 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.schemas import COLUMNS, ddl
+from ordermill.functions.values import named
+from ordermill.operators.reshape import conform_columns
+from ordermill.sources.schemas import COLUMNS
 
 Tables = Mapping[str, DataFrame]
 
 
 class ParquetTables(Tables):
-    """The tables ``<folder>/<name>.parquet``, by name. Each is opened on first use, with its declared schema."""
+    """The tables ``<folder>/<name>.parquet``, by name, in their declared columns and types.
 
-    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str] = tuple(COLUMNS)):
+    Each is opened on first use, which fails if it lacks a column. ``keep_extra`` adds its undeclared columns.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, names: Sequence[str] = tuple(COLUMNS), keep_extra: bool = False
+    ):
         self._spark = spark
         self._folder = folder
+        self._keep_extra = keep_extra
         self._opened: dict[str, DataFrame | None] = dict.fromkeys(names)
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._opened[name] is None:
-            reader = self._spark.read.schema(ddl(COLUMNS[name]))
-            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = self._open(f"{self._folder}/{name}.parquet", COLUMNS[name])
         return self._opened[name]
 
+    def _open(self, path: str, declared: Mapping[str, str]) -> DataFrame:
+        stored = self._spark.read.parquet(path)
+        if stored.dtypes == list(declared.items()):
+            return stored
+        extra = [column for column in stored.columns if column not in declared and self._keep_extra]
+        casts = {column: named(column).cast(data_type) for column, data_type in declared.items()}
+        return conform_columns(stored, [*declared, *extra], path).withColumns(casts)
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._opened)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources import uploads
 from ordermill.sources.parquet import ParquetTables
-from ordermill.storage import or_scratch
+from ordermill.storage import or_scratch, save_table
 
 
 def csv_conform_columns(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -26,3 +26,10 @@ def csv_conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that the uploads suggest for each column of each table."""
     return uploads.infer_types(ParquetTables(spark, data_dir)["csv_files"])
+
+
+def export_profile(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Nulls, distinct values and repeats in every column of the uploads; stores a list of the malformed files."""
+    files = ParquetTables(spark, data_dir)["csv_files"]
+    save_table(uploads.malformed_files(files), or_scratch(spark, location))
+    return uploads.profile_exports(files)

@@ -86,6 +86,7 @@ DECLARED_KEYS = {
 }
 
 SNAPSHOT_TABLES = tuple(DECLARED_KEYS)
+DELIVERY_TABLES = tuple(name for name in COLUMNS if name not in SNAPSHOT_TABLES)
 STAR_SOURCES = tuple(name for name in SNAPSHOT_TABLES if name != "geolocation")
 
 

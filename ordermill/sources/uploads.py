@@ -1,43 +1,29 @@
 """Uploaded CSV files, held one per row (``file_id``, ``source_table``, ``content``).
 
-Uploads come from outside and are judged file by file. Spark's CSV reader repairs stray quotes and can't refuse
-a whole file, so the dialect is stated here as regular expressions, which run in the JVM with no shuffle. All
-quantifiers are possessive: matching takes linear time and constant stack, however long a field is.
+Uploads come from outside and are judged file by file, in the JVM and with no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import PLAIN_NUMBER, WHOLE_NUMBER, narrowest_type, null_if_token, parse_number
-from ordermill.functions.values import names_where
+from ordermill.functions.values import any_of, names_where, or_zero, percent
+from ordermill.operators.joins import lookup
+from ordermill.sources.records import RECORD, WELL_QUOTED_FILE, fields_of
 from ordermill.sources.schemas import COLUMNS
 from ordermill.storage import save_table
 
 UPLOAD_TABLES = ("order_items", "products", "order_reviews")
 
-_QUOTED = r'(?:"[^"]*+")++'
-_FIELD = rf'(?>{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
-_WELL_QUOTED_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
-_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
-_FIELD_AND_COMMA = rf"({_FIELD}),"
-
-
-def _fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inside).otherwise(field)
-
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), unquote)
-
 
 def _parsed(files: DataFrame) -> DataFrame:
     """Add each file's ``header``, its ``records`` as arrays of fields, and whether it is ``well_formed``."""
     content, lines, header = F.col("content"), F.col("_lines"), F.col("header")
-    split = F.transform(F.regexp_extract_all(content, F.lit(_RECORD), 0), _fields)
+    split = F.transform(F.regexp_extract_all(content, F.lit(RECORD), 0), fields_of)
     names_differ = F.size(F.array_distinct(header)) == F.size(header)
     records_fit = F.forall(lines, lambda line: F.size(line) <= F.size(header))
     return (
-        files.withColumn("_lines", F.when(content.rlike(_WELL_QUOTED_FILE), split))
+        files.withColumn("_lines", F.when(content.rlike(WELL_QUOTED_FILE), split))
         .withColumns({"header": F.get(lines, 0), "records": F.slice(lines, 2, F.array_size(lines))})
         .withColumn("well_formed", header.isNotNull() & names_differ & records_fit)
         .drop("_lines")
@@ -113,10 +99,58 @@ def review_records(files: DataFrame) -> DataFrame:
     return typed_records(files, "order_reviews", WHOLE_NUMBER).drop("bad_columns")
 
 
+def malformed_files(files: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``source_table`` of the uploads that can't be read, whatever table they are for."""
+    return _parsed(files).where(~F.col("well_formed")).select("file_id", "source_table")
+
+
+def _cells(files: DataFrame) -> DataFrame:
+    """Each ``value`` of the well-formed files under its ``column_name``, with its record's ``index`` from 1.
+
+    The header goes along as index 0, with null values, so that files without records are seen in the same pass.
+    """
+    lines = F.when(F.col("well_formed"), F.array_prepend("records", F.col("header")))
+    return (
+        _parsed(files)
+        .select("source_table", "header", F.posexplode(lines).alias("index", "fields"))
+        .select("source_table", "index", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "value"))
+        .withColumn("value", F.when(F.col("index") > 0, null_if_token(F.col("value"))))
+    )
+
+
+def profile_exports(files: DataFrame) -> DataFrame:
+    """Profile every column that the well-formed uploads of each table have, whether it is declared or not.
+
+    Values are compared as text, and a column that a file lacks is null in its records. Column names are treated
+    as data, so any number of them can be profiled, and any name.
+    """
+    per_value = _cells(files).groupBy("source_table", "column_name", "value").agg(F.count("value").alias("cells"))
+    columns = per_value.groupBy("source_table", "column_name").agg(
+        F.sum("cells").alias("filled"), F.count("value").alias("values")
+    )
+    records = _parsed(files).select(
+        "source_table", "header", F.explode(F.when(F.col("well_formed"), F.col("records"))).alias("fields")
+    )
+    filled = F.filter(F.arrays_zip("header", "fields"), lambda cell: null_if_token(cell["fields"]).isNotNull())
+    per_record = records.groupBy("source_table", F.sort_array(filled)).count()
+    exports = per_record.groupBy("source_table").agg(F.sum("count").alias("records"), F.count("*").alias("unlike"))
+
+    nulls = or_zero("records") - F.col("filled")
+    declared = ((F.col("source_table") == name) & F.col("column_name").isin(*COLUMNS[name]) for name in UPLOAD_TABLES)
+    return lookup(columns, exports, "source_table", match_nulls=True).select(
+        "source_table",
+        "column_name",
+        any_of(declared).alias("declared"),
+        or_zero("records").alias("row_count"),
+        nulls.alias("null_count"),
+        percent(nulls, "records").alias("null_pct"),
+        (F.col("values") + (nulls > 0).cast("int")).alias("unique_count"),
+        or_zero(F.col("records") - F.col("unlike")).alias("exact_duplicate_rows"),
+    )
+
+
 def infer_types(files: DataFrame) -> DataFrame:
     """Infer the type of every column from all well-formed files of its table, and count the evidence."""
-    # The header goes along as line 0, so that files without records are counted in the same pass.
-    lines = F.when(F.col("well_formed"), F.array_prepend("records", F.col("header")))
     is_record, value_type = F.col("index") > 0, F.col("value_type")
     inferred_type = (
         F.when(F.col("text_values") > 0, "string")
@@ -125,10 +159,7 @@ def infer_types(files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        _parsed(files)
-        .select("source_table", "header", F.posexplode(lines).alias("index", "fields"))
-        .select("source_table", "index", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "value"))
-        .withColumn("value", F.when(is_record, null_if_token(F.col("value"))))
+        _cells(files)
         .withColumn("value_type", narrowest_type(F.col("value")))
         .groupBy("source_table", "column_name")
         .agg(

@@ -31,11 +31,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
-def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or under a path, and their total size."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
     file_system, hadoop_path = _locate(spark, path)
-    summary = file_system.getContentSummary(hadoop_path)
-    return summary.getFileCount(), summary.getLength()
+    file_system.createNewFile(hadoop_path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -123,3 +123,22 @@ def component_roots(edges: list[tuple]) -> dict:
         for a, b in edges:
             root[a] = root[b] = min(root[a], root[b])
     return root
+
+
+def export_profiles(files: list) -> list[tuple]:
+    """Per table and header name: whether it is declared, the records, nulls, distinct values and repeated records."""
+    names, records = defaultdict(set), defaultdict(list)
+    for file in files:
+        header, *lines = parse_csv(file["content"]) or [[]]
+        names[file["source_table"]].update(header)
+        for line in lines:
+            filled = {name: text for name, text in zip(header, line) if text not in NULL_TOKENS}
+            records[file["source_table"]].append(filled)
+    profiles = []
+    for table in sorted(names):
+        repeats = len(records[table]) - len({frozenset(record.items()) for record in records[table]})
+        for name in sorted(names[table]):
+            values = [record.get(name) for record in records[table]]
+            declared = table in ("order_items", "products", "order_reviews") and name in COLUMNS[table]
+            profiles.append((table, name, declared, len(values), values.count(None), len(set(values)), repeats))
+    return profiles

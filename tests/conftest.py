@@ -15,6 +15,7 @@ import pytest
 from ordermill.session import build_session
 from tests import samples
 
+GENERATED = {"small": "sf0.001", "medium": "sf0.01"}
 TEST_THREADS = 5
 STARTED = pytest.StashKey[Future]()
 
@@ -42,16 +43,20 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataDirs(dict):
+    """Folders of tables by name. The generated ones are looked up on use, so other tests need no TEST_DATA_DIR."""
+
+    def __missing__(self, size: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"], GENERATED[size]))
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
+def data_dirs(tmp_path_factory) -> DataDirs:
     """Folders of Parquet tables: two generated sizes, the awkward rows of ``samples``, and no rows at all."""
-    generated = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(generated / "sf0.001"),
-        "medium": str(generated / "sf0.01"),
-        "awkward": samples.write_parquet(samples.AWKWARD, tmp_path_factory.mktemp("awkward")),
-        "empty": samples.write_parquet({}, tmp_path_factory.mktemp("empty")),
-    }
+    return DataDirs(
+        awkward=samples.write_parquet(samples.AWKWARD, tmp_path_factory.mktemp("awkward")),
+        empty=samples.write_parquet({}, tmp_path_factory.mktemp("empty")),
+    )
 
 
 def _parameters(item) -> dict:

@@ -77,3 +77,13 @@ def test_type_evidence_is_counted_over_all_well_formed_files(files):
         for column, counts in brute_force.type_evidence(files.collect()).items()
     ]
     assert rows_of(uploads.infer_types(files)) == sorted(expected)
+
+
+def test_every_column_of_the_exports_is_profiled(spark, files):
+    extra = [("sellers", "a.b,A.B,\n"), ("notes", 'x,y\n1,NA\n"1"\n1,2\n'), ("notes", "y,z,x\n2,,1\n2,3,1\n")]
+    files = files.unionByName(frame(spark, "csv_files", [(0, "2025-01-01", *file) for file in extra]))
+    profile, uploaded = uploads.profile_exports(files), files.collect()
+    assert rows_of(profile.drop("null_pct")) == brute_force.export_profiles(uploaded)
+    assert rows_of(profile.where("column_name IN ('a.b', 'z')"), "null_pct") == [(None,), (80.0,)]
+    malformed = [(file["file_id"],) for file in uploaded if brute_force.parse_csv(file["content"]) is None]
+    assert rows_of(uploads.malformed_files(files), "file_id") == sorted(malformed)
