@@ -1,8 +1,11 @@
 """Joins and running totals that stay balanced by row count, however well the rows of a hot key compress."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.values import any_of
 from ordermill.operators.joins import Keys, key_list, lookup
 from ordermill.session import shuffle_partitions
 
@@ -10,35 +13,53 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
 
-def hot_key_test(rows: DataFrame, on: Keys) -> Column | None:
-    """A condition that holds for the keys with more rows than an average shuffle task, or None if there are none.
+def hot_key_tests(rows: DataFrame, *keys: Keys) -> list[Column | None]:
+    """For each key, a condition that holds for its values with more rows than an average shuffle task, or None.
+
+    A key can have no more such values than there are tasks. They are found in a sample and become constants of
+    the plan, so they decide how the work is spread and never what it returns.
+    """
+    tasks, schema = shuffle_partitions(rows.sparkSession), rows.schema
+    hashes = [F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in key_list(key))) for key in keys]
+    # The null that follows the hashes counts the whole sample.
+    sample = rows.sample(SAMPLE_FRACTION, seed=1).select(F.posexplode(F.array(*hashes, F.lit(None))))
+    frequent = sample.groupBy(*sample.columns).count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    counts = frequent.orderBy(F.desc("count")).take(tasks * len(keys) + 1)
+    limit = counts[0]["count"] / tasks if counts else 0
+    hot = ([value for at, value, count in counts if at == index and count > limit] for index in range(len(keys)))
+    return [key_hash.isin(values) if values else None for key_hash, values in zip(hashes, hot)]
+
+
+def balanced_lookups(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """``lookup`` in each table by its key, with the rows of hot keys spread over all tasks, identical copies too.
 
-    There can be no more such keys than tasks. They are found in a sample and become constants of the plan, so
-    they decide how the work is spread and never what it returns.
+    Those rows are dealt out in turn, which Spark repeats exactly when a task is retried, and are salted with the
+    hand they land in. The tables' rows for hot keys are copied once per hand. ``rows`` is scanned more often than
+    in a plain join, so store it first if it is costly to compute.
     """
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in key_list(on)))
     tasks = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(key_hash.alias("hash")).sample(SAMPLE_FRACTION, seed=1)
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
-    limit = max(counts.pop(None, 0) / tasks, MIN_SAMPLED_ROWS)
-    hot = [value for value, count in counts.items() if count >= limit]
-    return key_hash.isin(hot) if hot else None
+    tests = hot_key_tests(rows, *(on for _, on in tables))
+    if found := [is_hot for is_hot in tests if is_hot is not None]:
+        dealt = rows.where(any_of(found)).repartition(tasks).withColumn("_hand", F.spark_partition_id() % tasks)
+        rows = rows.where(~any_of(found)).withColumn("_hand", F.lit(0)).unionByName(dealt)
+
+    for (table, on), is_hot in zip(tables, tests):
+        if is_hot is None:
+            rows = lookup(rows, table, on, how, match_nulls)
+            continue
+        salted = rows.withColumn("_salt", F.when(is_hot, F.col("_hand")).otherwise(0))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+        rows = lookup(salted, copies, [*key_list(on), "_salt"], how, match_nulls)
+    return rows.drop("_hand", "_salt")
 
 
 def balanced_lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """``lookup``, with the rows of hot keys dealt evenly over all tasks, even if they are identical copies.
-
-    Those rows meet a broadcast of their own part of ``table``, which is at most one row per task. The keys of
-    ``rows`` are scanned once more than in a plain join, so store it first if it is costly to compute.
-    """
-    is_hot = hot_key_test(rows, on)
-    if is_hot is None:
-        return lookup(rows, table, on, how, match_nulls)
-    dealt = rows.where(is_hot).repartition(shuffle_partitions(rows.sparkSession))
-    hot = lookup(dealt, F.broadcast(table.where(is_hot)), on, how, match_nulls)
-    return lookup(rows.where(~is_hot), table, on, how, match_nulls).unionByName(hot)
+    """``balanced_lookups`` in a single table."""
+    return balanced_lookups(rows, [(table, on)], how, match_nulls)
 
 
 def with_total_before(rows: DataFrame, by: Keys, id_column: str, weight: Column, name: str) -> DataFrame:
@@ -49,7 +70,7 @@ def with_total_before(rows: DataFrame, by: Keys, id_column: str, weight: Column,
     """
     keys = key_list(by)
     order = F.xxhash64(id_column)
-    is_hot = hot_key_test(rows, keys)
+    (is_hot,) = hot_key_tests(rows, keys)
     if is_hot is None:
         return rows.withColumn(name, F.sum(weight).over(Window.partitionBy(*keys).orderBy(order, id_column)) - weight)
 

@@ -1,52 +1,77 @@
-"""The sales fact, at the grain of an order line, and the payment fact, at the grain of a payment."""
+"""The facts: sales at the grain of an order line, fulfilment at that of an order, and payments at their own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.errors import GrainError
-from ordermill.functions.values import ratio
-from ordermill.operators.joins import lookup
-from ordermill.plans.orders import payments_by_order, reviews_by_order, timed_orders
+from ordermill.functions.times import date_key, days_between
+from ordermill.functions.values import or_zero, ratio
+from ordermill.operators.joins import join_one_to_one, lookup
+from ordermill.operators.skew import balanced_lookup
+from ordermill.plans.orders import items_by_order, parse_order_times, payments_by_order, reviews_by_order, timed_orders
 from ordermill.session import together
 from ordermill.sources.parquet import Tables
-from ordermill.sources.schemas import COLUMNS
+from ordermill.sources.schemas import APPROVAL, COLUMNS, DELIVERY, HANDOVER, ORDER_TIMES, PURCHASE
 from ordermill.warehouse.model import FACT_SALES
 
+MILESTONES = dict(zip(("purchase", "approval", "carrier", "delivery", "estimated_delivery"), ORDER_TIMES))
+STAGES = {"approval": (PURCHASE, APPROVAL), "handling": (APPROVAL, HANDOVER), "transit": (HANDOVER, DELIVERY)}
 
-def order_measures(tables: Tables) -> DataFrame:
-    """One row per order that has lines, with everything that the sales fact repeats on each of them.
+
+def with_order_measures(per_order: DataFrame, tables: Tables) -> DataFrame:
+    """Add to one row per order the times, payments and reviews that the sales fact repeats on each of its lines.
 
     Every side has one row per order before it is joined, so nothing multiplies, no key is hot, and all four
     sides share one partitioning.
     """
     return (
-        tables["order_items"]
-        .groupBy("order_id")
-        .agg(F.count("*").alias("item_count"))
-        .join(timed_orders(tables["shop_orders"]), "order_id", "left")
+        per_order.join(timed_orders(tables["shop_orders"]), "order_id", "left")
         .join(payments_by_order(tables["order_payments"]), "order_id", "left")
         .join(reviews_by_order(tables["order_reviews"]), "order_id", "left")
     )
 
 
-def line_facts(lines: DataFrame, per_order: DataFrame) -> DataFrame:
-    """Put order-level columns on each line. The lines, by far the largest input, take part in this one join."""
-    return lookup(lines, per_order, "order_id").withColumns(
-        {"sales_value": F.col("price"), "freight_total": F.col("freight_value")}
-    )
-
-
 def sales_fact(tables: Tables) -> DataFrame:
-    """One row per ``order_items`` row, repeats and orphans included, before any warehouse rule applies."""
-    return line_facts(tables["order_items"], order_measures(tables)).select(*FACT_SALES.columns)
+    """One row per ``order_items`` row, repeats and orphans included, before any warehouse rule applies.
+
+    The lines, by far the largest input, take part in a single join, in which those of a huge order are spread out.
+    """
+    items = tables["order_items"]
+    per_order = with_order_measures(items.groupBy("order_id").agg(F.count("*").alias("item_count")), tables)
+    amounts = {"sales_value": F.col("price"), "freight_total": F.col("freight_value")}
+    return balanced_lookup(items, per_order, "order_id").withColumns(amounts).select(*FACT_SALES.columns)
 
 
 def require_grain(fact: DataFrame, items: DataFrame) -> int:
     """Fail unless the fact has exactly as many rows as there are order lines; return that number."""
     fact_rows, item_rows = together(fact.sparkSession, fact.count, items.count)
+    check_grain(fact_rows, item_rows)
+    return item_rows
+
+
+def check_grain(fact_rows: int, item_rows: int) -> None:
+    """``require_grain`` for counts that are already known."""
     if fact_rows != item_rows:
         raise GrainError(f"fact_sales has {fact_rows} rows, but order_items has {item_rows}")
-    return item_rows
+
+
+def fulfilment_fact(tables: Tables) -> DataFrame:
+    """One row per order, with its five dates as calendar keys, the days each stage took, its basket size and score.
+
+    Durations are signed, so times that are out of order show as negative. Fails if an order repeats.
+    """
+    baskets = items_by_order(tables["order_items"].dropna(subset="order_id"))
+    figures = baskets.join(reviews_by_order(tables["order_reviews"]), "order_id", "full")
+    orders = parse_order_times(tables["shop_orders"])
+    return join_one_to_one(orders, figures, "order_id", "shop_orders", "the order figures").select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        *(date_key(time).alias(f"{name}_date_key") for name, time in MILESTONES.items()),
+        *(days_between(*times).alias(f"{name}_days") for name, times in STAGES.items()),
+        or_zero("real_item_count").alias("item_count"),
+        "review_score_average",
+    )
 
 
 def payment_fact(payments: DataFrame, orders: DataFrame) -> DataFrame:

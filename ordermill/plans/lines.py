@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.places import region_of
 from ordermill.functions.times import date_of
 from ordermill.operators.joins import join_many_to_one, lookup
+from ordermill.operators.skew import balanced_lookups
 from ordermill.plans.dimensions import product_members, translated_products
 from ordermill.plans.orders import parse_order_times, purchased_orders, timed_orders
 from ordermill.plans.star import require_unique_keys
@@ -71,10 +72,8 @@ def enriched_items(tables: Tables) -> DataFrame:
     sellers = tables["sellers"].withColumn("seller_region", region_of("seller_state"))
     products = translated_products(tables["products"], tables["category_translation"])
 
-    widened = lookup(tables["order_items"], orders, "order_id")
-    widened = lookup(widened, sellers, "seller_id")
-    widened = lookup(widened, products, "product_id")
-    return widened.select(
+    parents = [(orders, "order_id"), (sellers, "seller_id"), (products, "product_id")]
+    return balanced_lookups(tables["order_items"], parents).select(
         *COLUMNS["order_items"],
         "customer_id",
         "customer_region",

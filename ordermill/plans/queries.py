@@ -51,15 +51,20 @@ def reviews_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.reviews_by_order(ParquetTables(spark, data_dir)["order_reviews"])
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact; fails if an order repeats or the fact gains or loses a line."""
+def fact_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The sales fact, stored as a table; fails if an order repeats or the fact gains or loses a line."""
     tables = ParquetTables(spark, data_dir)
     require_unique_keys(tables, ["shop_orders"])
-    fact = facts.sales_fact(tables)
+    fact = save_table(facts.sales_fact(tables), or_scratch(spark, location))
     facts.require_grain(fact, tables["order_items"])
     return fact
 
 
+def fact_fulfilment(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each order's five dates, the days between them, its basket size and its score, stored as a table."""
+    return save_table(facts.fulfilment_fact(ParquetTables(spark, data_dir)), or_scratch(spark, location))
+
+
 def fact_payment(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each distinct payment with its customer, purchase date and share of the order, stored as a table."""
     tables = ParquetTables(spark, data_dir)

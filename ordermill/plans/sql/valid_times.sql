@@ -6,7 +6,8 @@ FROM (
         SELECT unnest([order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
                        order_delivered_customer_date, order_estimated_delivery_date]) AS written
         FROM shop_orders
-        UNION SELECT unnest([order_delivered_customer_date, order_estimated_delivery_date]) FROM order_feed
+        UNION SELECT unnest([order_purchase_timestamp, order_delivered_customer_date, order_estimated_delivery_date])
+        FROM order_feed
         UNION SELECT shipping_limit_date FROM order_items
         UNION SELECT review_creation_date FROM order_reviews
     )

@@ -1,13 +1,15 @@
 """The physical plans that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.plans import facts
+from ordermill.plans import facts, lines
 from ordermill.queries import QUERIES
 from ordermill.sources.parquet import ParquetTables
+from ordermill.storage import materialize
 from ordermill.warehouse import layout
 
 
@@ -32,12 +34,24 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def test_an_order_with_half_of_all_lines_is_split_over_tasks(cluster, data_dirs):
+@pytest.mark.parametrize("widen", [facts.sales_fact, lines.enriched_items])
+def test_identical_copies_that_are_a_third_of_all_lines_are_spread_over_tasks(cluster, data_dirs, widen):
+    cluster.conf.set("spark.sql.adaptive.enabled", False)
+    cluster.conf.set("spark.sql.shuffle.partitions", 64)
     tables = ParquetTables(cluster, data_dirs["medium"])
     items = tables["order_items"]
-    skewed = items.union(items.withColumn("order_id", F.lit("hot"))).repartition(8)
-    plan = executed_plan(facts.sales_fact({**tables, "order_items": skewed}))
-    assert "skew=true" in plan and "Window" not in plan
+    copies = items.limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(items.count() // 2)))).drop("col")
+    skewed = materialize(items.union(copies))
+    widened = widen({**tables, "order_items": skewed}).withColumn("task", F.spark_partition_id())
+    per_task = Counter(widened.toArrow()["task"].to_pylist())
+    assert per_task.total() == skewed.count()
+    assert max(per_task.values()) < 3 * per_task.total() / 64
+
+
+def test_order_metrics_scan_the_lines_once_and_join_only_orders(cluster, data_dirs):
+    plan = executed_plan(QUERIES["v_order_metrics"](cluster, data_dirs["small"]))
+    assert len(re.findall(r"FileScan parquet \[order_id#\d+,order_item_id", plan)) == 1 and plan.count("FileScan") == 4
+    assert plan.count("SortMergeJoin") == 3 and plan.count("Exchange") == 5
 
 
 def test_a_busy_month_is_written_by_many_tasks(cluster, data_dirs, tmp_path):

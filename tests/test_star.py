@@ -83,3 +83,8 @@ def test_lines_are_not_enriched_if_a_lookup_key_repeats(spark, name):
 def test_a_changed_grain_is_reported_with_both_counts(spark, star):
     with pytest.raises(GrainError, match="has 2 rows, but order_items has 3"):
         facts.require_grain(star["fact_sales"].limit(2), frames(spark, TIDY)["order_items"])
+
+
+def test_the_fulfilment_fact_is_refused_if_an_order_repeats(spark):
+    with pytest.raises(RepeatedKeyError, match="shop_orders"):
+        facts.fulfilment_fact(frames(spark, TIDY, shop_orders=TIDY["shop_orders"][:1]))
