@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.values import ColumnOrName
+from ordermill.functions.values import ColumnOrName, all_of
 from ordermill.operators.joins import Keys, key_list
 
 
@@ -23,6 +23,18 @@ def first_per_new_key(rows: DataFrame, stored: DataFrame, on: Keys, order_by: Se
     return first_per_key(rows, keys, order_by).join(stored.select(*keys), keys, "left_anti").select(*rows.columns)
 
 
+def unless_preceded(rows: DataFrame, stored: DataFrame, on: Keys, order: str) -> DataFrame:
+    """The rows for whose key ``stored`` has no row that is as early by ``order``.
+
+    Appending them keeps each key's earliest row among the stored ones, in whatever order batches arrive.
+    """
+    same_key = all_of(F.col(f"offered.{key}") == F.col(f"stored.{key}") for key in key_list(on))
+    precedes = same_key & (F.col(f"stored.{order}") <= F.col(f"offered.{order}"))
+    # Spark would move an anti join below a repartitioning of ``rows``, and then shuffle a bucketed ``stored`` too.
+    paired = rows.alias("offered").join(stored.alias("stored"), precedes, "left")
+    return paired.where(F.isnull(f"stored.{order}")).select("offered.*")
+
+
 def last_per_key(rows: DataFrame, on: Keys, order_by: Sequence[str]) -> DataFrame:
     """Keep each key's latest row by ``order_by``, whole, nulls included."""
     return _one_per_key(rows, key_list(on), order_by, F.max)

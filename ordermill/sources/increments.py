@@ -1,13 +1,17 @@
-"""A Parquet table that grows by numbered increments, for feeds and streams that may deliver a batch twice."""
+"""Parquet tables that grow by numbered increments, for feeds and streams that may deliver a batch twice."""
 
-from uuid import uuid4
+from collections.abc import Sequence
+from functools import cached_property
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import storage
+from ordermill.functions.values import sql_string
 from ordermill.operators.joins import Keys, key_list, lookup
 from ordermill.operators.versions import last_per_key
+from ordermill.session import shuffle_partitions
 from ordermill.sources.schemas import ddl
 
 INCREMENT = "increment"
@@ -16,15 +20,16 @@ INCREMENT = "increment"
 class IncrementalTable:
     """The table at ``location`` with the given column types, plus the number of the increment behind each row.
 
-    Every attempt at an increment writes a new folder, and the folder counts once Spark has put its ``_SUCCESS``
-    marker there. Readers therefore see an increment whole or not at all, on object stores too, and nothing is
-    ever overwritten. Use one writer at a time.
+    Every attempt at an increment writes a new folder, and the folder counts once it has its ``_SUCCESS`` marker.
+    Readers therefore see an increment whole or not at all, on object stores too, and nothing is ever overwritten.
+    With ``partition_by``, a filter on that column skips the other values' files. Use one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, location: str, columns: dict[str, str]):
+    def __init__(self, spark: SparkSession, location: str, columns: dict[str, str], partition_by: str | None = None):
         self.spark = spark
         self.location = location
         self.columns = {**columns, INCREMENT: "bigint"}
+        self.partition_by = partition_by
 
     def next_number(self) -> int:
         """The number after that of the newest increment; 0 for a table that was never written."""
@@ -35,10 +40,10 @@ class IncrementalTable:
         number = self.next_number() if number is None else number
         folder = self._folders().get(number)
         if folder is None:
-            folder = f"{self.location}/{number:012d}-{uuid4().hex}"
+            folder = f"{self.location}/attempt={number:012d}_{uuid4().hex}"
             typed = (F.col(name).cast(data_type) for name, data_type in self.columns.items())
-            writer = rows.withColumn(INCREMENT, F.lit(number)).select(*typed).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+            self._write(rows.withColumn(INCREMENT, F.lit(number)).select(*typed), folder)
+            storage.touch(self.spark, f"{folder}/_SUCCESS")
         return self._read([folder])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -55,17 +60,65 @@ class IncrementalTable:
         The first increment, usually a snapshot that dwarfs the later ones, is only filtered, not aggregated.
         """
         folders = list(self._folders().values())
+        if len(folders) < 2:
+            return self._read(folders)
         first, later = self._read(folders[:1]), self._read(folders[1:])
         unchanged = lookup(first, later.select(*key_list(on)).distinct(), on, "left_anti", match_nulls=True)
         return unchanged.unionByName(last_per_key(later, on, [INCREMENT]))
 
     def _folders(self) -> dict[int, str]:
-        markers = storage.glob(self.spark, f"{self.location}/*/_SUCCESS")
+        markers = storage.glob(self.spark, f"{self.location}/attempt=*/_SUCCESS")
         folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+        return {int(_attempt_of(folder).partition("_")[0]): folder for folder in folders}
 
     def _read(self, folders: list[str]) -> DataFrame:
         if folders:
-            return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
+            return self._scan(folders).select(*self.columns)
         nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in self.columns.items())
         return self.spark.range(0).select(*nulls).limit(0)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(self.columns)).option("basePath", self.location).parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        arranged = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        arranged.write.parquet(folder, partitionBy=self.partition_by)
+
+
+class BucketedTable(IncrementalTable):
+    """An incremental table in Spark's buckets, so that joining or grouping it by ``key`` never shuffles it.
+
+    It gets as many buckets as the session that first writes it has shuffle partitions, and its folder's name keeps
+    that number for later sessions. Spark reads buckets only through its catalog, so the table registers itself there.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, columns: dict[str, str], key: Sequence[str]):
+        folders = storage.glob(spark, f"{location}/buckets-*") or [f"{location}/buckets-{shuffle_partitions(spark)}"]
+        super().__init__(spark, storage.qualified(spark, folders[0]), columns)
+        self._key, self._buckets = key, int(folders[0].rpartition("-")[2])
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Deal rows into this table's buckets. Were they in more partitions, a join would shuffle the table instead."""
+        return rows.repartition(self._buckets, *self._key)
+
+    @cached_property
+    def _name(self) -> str:
+        name = f"bucketed_{uuid5(NAMESPACE_URL, self.location).hex}"
+        storage.make_folder(self.spark, self.location)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.columns)}, attempt string) USING parquet "
+            f"PARTITIONED BY (attempt) CLUSTERED BY ({', '.join(self._key)}) INTO {self._buckets} BUCKETS "
+            f"LOCATION {sql_string(self.location)}"
+        )
+        self.spark.catalog.recoverPartitions(name)
+        return name
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.table(self._name).where(F.col("attempt").isin(*map(_attempt_of, folders)))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        self.aligned(rows).withColumn("attempt", F.lit(_attempt_of(folder))).write.insertInto(self._name)
+
+
+def _attempt_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

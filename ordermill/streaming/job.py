@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.functions.values import ColumnOrName
 from ordermill.operators.reshape import union_all
 from ordermill.sources.increments import IncrementalTable
 from ordermill.sources.schemas import COLUMNS, ddl
@@ -30,6 +31,7 @@ class StreamJob(ABC):
     # The source tables whose streams ``start`` takes, in that order.
     inputs: tuple[str, ...]
     output_mode = "append"
+    checkpoint = "checkpoint"
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -39,11 +41,15 @@ class StreamJob(ABC):
         """Work off what has arrived and stop; or, given an ``interval`` such as '5 minutes', keep running."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.location}/checkpoint").foreachBatch(self._on_batch).start()
+        return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.location}/{self.checkpoint}")
 
-    def watch(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Start on the Parquet files that appear in ``<inbox>/<table>``, for each of the job's input tables."""
-        return self.start(*(arriving(self.spark, f"{inbox}/{name}", name) for name in self.inputs), interval=interval)
+    def watch(self, inbox: str, interval: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES) -> StreamingQuery:
+        """Start on the Parquet files that appear in ``<inbox>/<table>``, for each of the job's input tables.
+
+        ``batch_bytes`` bounds the work that a failure can undo. No result depends on where batches are cut.
+        """
+        streams = (arriving(self.spark, f"{inbox}/{name}", name, batch_bytes) for name in self.inputs)
+        return self.start(*streams, interval=interval)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan, which feeds ``apply_batch``."""
@@ -57,8 +63,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The table that the job keeps current, as of its last finished batch."""
 
-    def _table(self, name: str, columns: dict[str, str]) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.location}/{name}", columns)
+    def _table(self, name: str, columns: dict[str, str], partition_by: str | None = None) -> IncrementalTable:
+        return IncrementalTable(self.spark, f"{self.location}/{name}", columns, partition_by)
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # Once stored, the batch is an ordinary table: its state is updated only once however often it is read, and
@@ -67,6 +73,11 @@ class StreamJob(ABC):
             self.apply_batch(scratch.store(rows), number)
 
 
+def periods_of(batch: DataFrame, period: ColumnOrName) -> list:
+    """The days or months that a batch touches, which the calendar bounds, as constants for a partition filter."""
+    return [value for (value,) in batch.select(period).dropna().distinct().collect()]
+
+
 def add_to_summary(summary: IncrementalTable, additions: DataFrame, keys: Sequence[str], number: int) -> None:
     """Store a new version of a small table of running totals, with a batch's ``additions`` added key by key."""
     figures = (F.sum(column).alias(column) for column in additions.columns if column not in keys)

@@ -1,32 +1,39 @@
 """Jobs over arriving order lines.
 
 A line may be sent again after any time, so no watermark could bound the keys to remember. Instead of an ever
-growing state store, these jobs check each batch against the key columns of the table they are writing anyway.
-A small batch filters the scans of that table and of the lookup tables, so only their matching rows are shuffled.
+growing state store, these jobs check each batch against the table they are writing anyway. Where a line has an
+order, that table is partitioned by purchase month and a batch reads only its own months, which presumes that a
+purchase time, once known, stays as it is. Uploads have no date, so their table is bucketed by key instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.values import MONEY_TOTAL, all_of
+from ordermill.functions.times import date_key
+from ordermill.functions.values import MONEY_TOTAL, all_of, not_null
 from ordermill.operators.joins import lookup, narrowed
 from ordermill.operators.reshape import union_all
-from ordermill.operators.versions import first_per_new_key
+from ordermill.operators.versions import first_per_key, unless_preceded
 from ordermill.plans.lines import distinct_lines, with_category, with_purchase_date
 from ordermill.plans.orders import timed_orders
 from ordermill.session import together
 from ordermill.sources import uploads
-from ordermill.sources.increments import INCREMENT
+from ordermill.sources.increments import INCREMENT, BucketedTable
 from ordermill.sources.parquet import Tables
 from ordermill.sources.schemas import COLUMNS, LINE_AMOUNTS, LINE_KEY
 from ordermill.storage import Scratch
-from ordermill.streaming.job import StreamJob, add_to_summary
+from ordermill.streaming.job import StreamJob, add_to_summary, periods_of
+from ordermill.warehouse.layout import MONTH, month_key
 
 LINE_COLUMNS = COLUMNS["order_items"]
+FACT_COLUMNS = {**LINE_COLUMNS, "customer_id": "string", "purchase_date_key": "int"}
 
 
 class UploadIngest(StreamJob):
-    """Stores the lines of uploaded CSV files, each key once: the first record of the first file that has it."""
+    """Stores the lines of uploaded CSV files, each key once: the first record of the lowest file id that has it.
+
+    A record is appended if its key is new, or if its file has been overtaken by one with a higher id.
+    """
 
     inputs = ("csv_files",)
 
@@ -34,7 +41,7 @@ class UploadIngest(StreamJob):
         super().__init__(spark, location)
         stored_line = {**LINE_COLUMNS, "file_id": "bigint"}
         verdict = {"status": "string", "missing_columns": "string"}
-        self._lines = self._table("lines", stored_line)
+        self._lines = BucketedTable(spark, f"{location}/lines", stored_line, LINE_KEY)
         self._keyless = self._table("keyless_records", {**stored_line, "record_no": "int"})
         self._refused = self._table("refused_files", {**COLUMNS["csv_files"], **verdict})
 
@@ -42,21 +49,21 @@ class UploadIngest(StreamJob):
         return files.where(F.col("source_table") == "order_items")
 
     def apply_batch(self, rows: DataFrame, number: int) -> None:
-        has_key = all_of(F.col(column).isNotNull() for column in LINE_KEY)
+        has_key = not_null(*LINE_KEY)
         with Scratch(self.spark) as scratch:
             records = scratch.store(uploads.typed_records(rows, "order_items"))
-            stored = narrowed(self._lines.read(), records, LINE_KEY)
-            new_lines = first_per_new_key(records.where(has_key), stored, LINE_KEY, ["file_id", "record_no"])
+            offered = self._lines.aligned(first_per_key(records.where(has_key), LINE_KEY, ["file_id", "record_no"]))
+            firsts = unless_preceded(offered, self._lines.read(), LINE_KEY, "file_id")
             together(
                 self.spark,
-                lambda: self._lines.append(new_lines, number),
+                lambda: self._lines.append(firsts, number),
                 lambda: self._keyless.append(records.where(~has_key), number),
                 lambda: self._refused.append(uploads.check_files(rows).where(F.col("status") != "ok"), number),
             )
 
     def result(self) -> DataFrame:
         """The stored lines, each with the file it came from."""
-        return self._lines.read().drop(INCREMENT)
+        return first_per_key(self._lines.read().drop(INCREMENT), LINE_KEY, ["file_id"])
 
     def keyless_records(self) -> DataFrame:
         """The records that lack an order id or a readable line number."""
@@ -67,22 +74,46 @@ class UploadIngest(StreamJob):
         return self._refused.read().drop(INCREMENT)
 
 
-class FactAppend(StreamJob):
-    """Appends each line once to a fact, holding it back while its order, product or seller is not in ``tables``."""
-
-    inputs = ("order_items",)
+class FactJob(StreamJob):
+    """A job on the fact at ``location``, whose lines are held back while their order, product or seller is unknown."""
 
     def __init__(self, spark: SparkSession, location: str, tables: Tables):
         super().__init__(spark, location)
         self.tables = tables
-        columns = {**LINE_COLUMNS, "customer_id": "string", "purchase_date_key": "int"}
-        self._fact, self._held, self._released = (self._table(name, columns) for name in ("fact", "held", "released"))
+        self._fact, self._held = (self._table(name, {**FACT_COLUMNS, MONTH: "int"}, MONTH) for name in ("fact", "held"))
+        self._released = self._table("released", FACT_COLUMNS)
+        self._released_by_feed = self._table("released_by_feed", {**FACT_COLUMNS, "released_by": "bigint"})
+
+    def result(self) -> DataFrame:
+        """The lines whose order, product and seller are known; ``released_by`` is the feed row that let one in."""
+        by_feed = first_per_key(self._released_by_feed.read(), LINE_KEY, ["released_by"])
+        return union_all([self._fact.read(), self._released.read(), by_feed]).select(*FACT_COLUMNS, "released_by")
+
+    def pending(self) -> DataFrame:
+        """The lines that are still held back."""
+        released = union_all([self._released.read(), self._released_by_feed.read()])
+        return self._held.read().join(released, list(LINE_KEY), "left_anti").select(*FACT_COLUMNS)
+
+    def all_lines(self) -> DataFrame:
+        """Every line that has arrived, with its ``destination``: 'fact' or 'pending'."""
+        outputs = {"fact": self.result(), "pending": self.pending()}
+        routed = union_all(lines.withColumn("destination", F.lit(name)) for name, lines in outputs.items())
+        return routed.select(*FACT_COLUMNS, "destination", "released_by")
+
+
+class FactAppend(FactJob):
+    """Appends each line once to the fact, holding it back if its order, product or seller is not in ``tables``."""
+
+    inputs = ("order_items",)
 
     def apply_batch(self, rows: DataFrame, number: int) -> None:
-        seen = union_all(table.read(before=number) for table in (self._fact, self._held))
-        new_lines = rows.distinct().join(narrowed(seen, rows, LINE_KEY), list(LINE_KEY), "left_anti")
         with Scratch(self.spark) as scratch:
-            arrivals = scratch.store(_resolve(scratch.store(new_lines), self.tables))
+            resolved = _resolve(scratch.store(rows.distinct()), self.tables)
+            lines = scratch.store(resolved.withColumn(MONTH, month_key("purchase_date_key")))
+            # A copy that came before its order was known is stored without a month.
+            in_reach = F.col(MONTH).isin(periods_of(lines, MONTH)) | F.isnull(MONTH)
+            seen = union_all(table.read(before=number).where(in_reach) for table in (self._fact, self._held))
+            arrivals = scratch.store(lines.join(narrowed(seen, lines, LINE_KEY), list(LINE_KEY), "left_anti"))
             held = self._held.append(arrivals.where(~F.col("resolved")), number)
             # The fact takes whatever wasn't held, so a replay loses no line even if the tables changed meanwhile.
             self._fact.append(arrivals.join(held, list(LINE_KEY), "left_anti"), number)
@@ -92,13 +123,31 @@ class FactAppend(StreamJob):
         with Scratch(self.spark) as scratch:
             return self._released.append(_resolve(scratch.store(self.pending()), tables).where("resolved")).count()
 
-    def result(self) -> DataFrame:
-        """The lines whose order, product and seller are known."""
-        return union_all([self._fact.read(), self._released.read()]).drop(INCREMENT)
 
-    def pending(self) -> DataFrame:
-        """The lines that are still held back."""
-        return self._held.read().join(self._released.read(), list(LINE_KEY), "left_anti").drop(INCREMENT)
+class PendingRelease(FactJob):
+    """Moves lines that ``FactAppend`` holds back at the same location into the fact, as the feed brings their orders.
+
+    A line takes its customer and purchase date from its order's row with the lowest ``feed_seq``, in whichever batch
+    that comes. Its product and seller must be in ``tables``.
+    """
+
+    inputs = ("order_feed",)
+    checkpoint = "release_checkpoint"
+
+    def apply_batch(self, rows: DataFrame, number: int) -> None:
+        firsts = first_per_key(rows, "order_id", ["feed_seq"])
+        done = narrowed(self._released_by_feed.read(), rows, "order_id").selectExpr("order_id", "released_by feed_seq")
+        undated = narrowed(self._held.read().where(F.isnull(MONTH)), rows, "order_id")
+        with Scratch(self.spark) as scratch:
+            orders, waiting = together(
+                self.spark,
+                lambda: scratch.store(unless_preceded(firsts, done.distinct(), "order_id", "feed_seq")),
+                lambda: scratch.store(undated.join(self._released.read(), list(LINE_KEY), "left_anti")),
+            )
+            parents = {"shop_orders": orders, "products": self.tables["products"], "sellers": self.tables["sellers"]}
+            releases = orders.selectExpr("order_id", "feed_seq released_by")
+            released = lookup(_resolve(waiting, parents).where("resolved"), releases, "order_id")
+            self._released_by_feed.append(released, number)
 
 
 def _resolve(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -126,18 +175,15 @@ class DailySales(StreamJob):
         group = {"date": "date", "product_category": "string"}
         line = {column: LINE_COLUMNS[column] for column in (*LINE_KEY, *LINE_AMOUNTS)}
         figures = {"orders": "bigint", "item_lines": "bigint", "sales_value": MONEY_TOTAL, "freight_value": MONEY_TOTAL}
-        self._counted = self._table("counted_lines", {**line, **group})
+        self._counted = self._table("counted_lines", {**line, **group, MONTH: "int"}, MONTH)
         self._summary = self._table("summary", {**group, **figures})
 
     def apply_batch(self, rows: DataFrame, number: int) -> None:
-        earlier = narrowed(self._counted.read(before=number), rows, "order_id")
-        catalogue = {
-            "products": narrowed(self.tables["products"], rows, "product_id"),
-            "category_translation": self.tables["category_translation"],
-        }
-        lines = distinct_lines(rows, "product_id", *LINE_AMOUNTS).join(earlier, list(LINE_KEY), "left_anti")
-        lines = with_purchase_date(lines, narrowed(self.tables["shop_orders"], rows, "order_id"))
-        fresh = self._counted.append(with_category(lines, catalogue, known_products_only=True), number)
+        with Scratch(self.spark) as scratch:
+            lines = scratch.store(self._placed(rows))
+            same_months = self._counted.read(before=number).where(F.col(MONTH).isin(periods_of(lines, MONTH)))
+            earlier = narrowed(same_months, rows, "order_id")
+            fresh = self._counted.append(lines.join(earlier, list(LINE_KEY), "left_anti"), number)
 
         # An order has one date, so it is new to a group unless an earlier line of it had the same category.
         orders = fresh.select("order_id", *self.GROUP).distinct()
@@ -156,3 +202,13 @@ class DailySales(StreamJob):
     def result(self) -> DataFrame:
         """One row per purchase date and category."""
         return self._summary.newest().drop(INCREMENT)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """A batch's distinct lines that have a purchase date and a known product, with their month and category."""
+        catalogue = {
+            "products": narrowed(self.tables["products"], rows, "product_id"),
+            "category_translation": self.tables["category_translation"],
+        }
+        lines = distinct_lines(rows, "product_id", *LINE_AMOUNTS)
+        dated = with_purchase_date(lines, narrowed(self.tables["shop_orders"], rows, "order_id"))
+        return with_category(dated, catalogue, known_products_only=True).withColumn(MONTH, month_key(date_key("date")))

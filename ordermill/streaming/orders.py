@@ -2,16 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import date_of, is_after, parse_time, seconds_between
+from ordermill.functions.times import date_of, is_after, month_of, parse_time
 from ordermill.operators.joins import lookup, matching
 from ordermill.operators.reshape import union_all
 from ordermill.session import together
 from ordermill.sources.increments import INCREMENT
 from ordermill.sources.schemas import COLUMNS, DELIVERY, ESTIMATE
-from ordermill.streaming.job import StreamJob, add_to_summary
+from ordermill.streaming.job import StreamJob, add_to_summary, periods_of
 
 TIMELY_HOURS = 24
 REVIEW_WINDOW_DAYS = 7
@@ -51,42 +51,36 @@ class OrderState(StreamJob):
 class StatusCounts(StreamJob):
     """Counts order changes per day and status, each version once, and sets aside rows that came over a day late.
 
-    The feed must arrive in ``received_at`` order. A version is then remembered only for as long as a timely copy
-    of it can still come, which keeps the state to about one day of changes.
+    The versions counted so far are stored by day, and a batch is checked against its own days only. There is no
+    watermark, so no row is ever dropped, in whatever order and batches the feed arrives.
     """
 
     inputs = ("order_feed",)
     GROUP = ("day", "order_status")
+    VERSION = ("order_id", "changed_at", "order_status")
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
+        version = {column: COLUMNS["order_feed"][column] for column in self.VERSION}
         counts = {"day": "date", "order_status": "string", "changes": "bigint", "late_rows": "bigint"}
+        self._counted = self._table("counted_versions", {**version, "day": "date"}, "day")
         self._late = self._table("late_rows", COLUMNS["order_feed"])
         self._counts = self._table("counts", counts)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        feed = feed.withColumn("late", F.col("received_at") - F.col("changed_at") > timedelta(hours=TIMELY_HOURS))
-
-        def watermarked(time: str) -> DataFrame:
-            return feed.withColumn("clock", _as_instant(time)).withWatermark("clock", f"{TIMELY_HOURS + 1} hours")
-
-        # Spark goes by the earlier of the two watermarks. The one on arrival time keeps a version that is dated
-        # in the future from pushing the other ahead, which would drop the timely rows behind it.
-        changes = watermarked("changed_at").where(~F.col("late"))
-        changes = changes.dropDuplicates(["order_id", "changed_at", "order_status", "clock"])
-        # Naming the clock keeps this filter above its watermark, so that timely rows advance it too.
-        late = watermarked("received_at").where(F.col("late") | F.col("clock").isNull())
-        return changes.drop("clock").unionByName(late.drop("clock"))
+        is_late = F.col("received_at") - F.col("changed_at") > timedelta(hours=TIMELY_HOURS)
+        return feed.withColumns({"day": date_of("changed_at"), "late": is_late})
 
     def apply_batch(self, rows: DataFrame, number: int) -> None:
-        additions = rows.groupBy(date_of("changed_at").alias("day"), "order_status").agg(
-            F.count_if(~F.col("late")).alias("changes"), F.count_if("late").alias("late_rows")
-        )
-        together(
-            self.spark,
-            lambda: self._late.append(rows.where("late"), number),
-            lambda: add_to_summary(self._counts, additions, self.GROUP, number),
+        timely, late = rows.where(~F.col("late")).select(*self.VERSION, "day"), rows.where("late")
+        earlier = self._counted.read(before=number).where(F.col("day").isin(periods_of(timely, "day")))
+        unseen = lookup(timely.distinct(), earlier, self.VERSION, "left_anti", match_nulls=True)
+        fresh, _ = together(
+            self.spark, lambda: self._counted.append(unseen, number), lambda: self._late.append(late, number)
         )
+        additions = union_all([fresh, late]).groupBy(*self.GROUP)
+        figures = F.count_if(F.isnull("late")).alias("changes"), F.count("late").alias("late_rows")
+        add_to_summary(self._counts, additions.agg(*figures), self.GROUP, number)
 
     def result(self) -> DataFrame:
         """The ``changes`` and ``late_rows`` of each day and status."""
@@ -97,16 +91,12 @@ class StatusCounts(StreamJob):
         return self._late.read().drop(INCREMENT)
 
 
-def _as_instant(wall_clock: str) -> Column:
-    """Watermarks need an instant. Reading the wall clock as UTC keeps daylight saving out of it."""
-    return F.timestamp_seconds(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), wall_clock))
-
-
 class ReviewMatch(StreamJob):
     """Matches delivered orders with the reviews written within a week of delivery, whichever arrives first.
 
     Neither stream is ordered, so both sides wait in tables rather than in the state of a stream-stream join,
-    and each batch recomputes just the orders that it touches.
+    and each batch recomputes just the orders that it touches. The tables are partitioned by month, and only the
+    months within reach of a batch's dates are read.
     """
 
     inputs = ("shop_orders", "order_reviews")
@@ -116,8 +106,8 @@ class ReviewMatch(StreamJob):
         delivery = {"order_id": "string", "delivery_date": "date"}
         review = {"order_id": "string", "review_id": "string", "review_score": "int", "review_date": "date"}
         outcome = {"reviews": "bigint", "lowest_score": "int", "first_review_date": "date"}
-        self._deliveries = self._table("deliveries", delivery)
-        self._reviews = self._table("reviews", review)
+        self._deliveries = self._table("deliveries", {**delivery, "month": "date"}, "month")
+        self._reviews = self._table("reviews", {**review, "month": "date"}, "month")
         self._matches = self._table("matches", {**delivery, **outcome})
 
     def prepare(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -125,7 +115,8 @@ class ReviewMatch(StreamJob):
         written = reviews.select(
             "order_id", "review_id", "review_score", date_of(parse_time("review_creation_date")).alias("review_date")
         )
-        return union_all([delivered, written.dropna(subset=["order_id", "review_id", "review_date"])])
+        both = union_all([delivered, written.dropna(subset=["order_id", "review_id", "review_date"])])
+        return both.withColumn("month", month_of(F.coalesce("delivery_date", "review_date")))
 
     def apply_batch(self, rows: DataFrame, number: int) -> None:
         together(
@@ -133,8 +124,12 @@ class ReviewMatch(StreamJob):
             lambda: self._deliveries.append(rows.dropna(subset="delivery_date"), number),
             lambda: self._reviews.append(rows.dropna(subset="review_id"), number),
         )
-        deliveries = matching(self._deliveries.read(), rows, "order_id").drop(INCREMENT).distinct()
-        reviews = lookup(self._reviews.read(), deliveries, "order_id", "inner")
+        month = F.col("month")
+        months = periods_of(rows, F.explode(F.array(month, month_of(F.date_sub("review_date", REVIEW_WINDOW_DAYS)))))
+        delivered_then = self._deliveries.read().where(month.isin(months))
+        reviewed_then_or_after = self._reviews.read().where(month.isin(months) | F.add_months(month, -1).isin(months))
+        deliveries = matching(delivered_then, rows, "order_id").select("order_id", "delivery_date").distinct()
+        reviews = lookup(reviewed_then_or_after, deliveries, "order_id", "inner")
         in_time = reviews.where(F.datediff("review_date", "delivery_date").between(0, REVIEW_WINDOW_DAYS))
         matches = union_all([deliveries, in_time]).groupBy("order_id", "delivery_date").agg(
             F.count_distinct("review_id").alias("reviews"),

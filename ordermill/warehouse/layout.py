@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import date_key
-from ordermill.functions.values import money_total
+from ordermill.functions.values import ColumnOrName, as_column, money_total
 from ordermill.operators.reshape import stack_measures, union_all
 from ordermill.operators.versions import top_per_key
 
@@ -24,9 +24,14 @@ PARQUET_OPTIONS = {
 }
 
 
+def month_key(day_key: ColumnOrName) -> Column:
+    """The month yyyyMM of a date key yyyyMMdd."""
+    return (as_column(day_key) / 100).cast("int")
+
+
 def clustered(fact: DataFrame) -> DataFrame:
     """Add the month column and put the rows in file order. Rebalancing cuts a busy month into file-sized tasks."""
-    by_month = fact.withColumn(MONTH, (F.col("purchase_date_key") / 100).cast("int"))
+    by_month = fact.withColumn(MONTH, month_key("purchase_date_key"))
     return by_month.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "order_status", "seller_id", "product_id")
 
 

@@ -5,17 +5,18 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.sources.increments import IncrementalTable
+from ordermill.sources.parquet import ParquetTables
 from ordermill.streaming.job import StreamJob
-from ordermill.streaming.lines import DailySales, FactAppend, UploadIngest
+from ordermill.streaming.lines import DailySales, FactAppend, PendingRelease, UploadIngest
 from ordermill.streaming.orders import OrderState, ReviewMatch, StatusCounts
 from tests.samples import AWKWARD, TIDY, frame, frames, line, order, rows_of
 
 HEADER = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
 
 
-def deliver(job: StreamJob, crash: bool = False, **tables: list[tuple]) -> StreamingQuery:
+def deliver(job: StreamJob, crash: bool = False, **tables: list[tuple]) -> None:
     """Drop rows into the inboxes and run the job dry; with ``crash``, it first dies just before committing."""
     inbox = f"{job.location}/inbox"
     for name, rows in tables.items():
@@ -28,9 +29,28 @@ def deliver(job: StreamJob, crash: bool = False, **tables: list[tuple]) -> Strea
     if crash:
         with patch.object(job, "apply_batch", apply_and_die), pytest.raises(StreamingQueryException, match="power cut"):
             job.watch(inbox).awaitTermination()
-    query = job.watch(inbox)
-    query.awaitTermination()
-    return query
+    job.watch(inbox).awaitTermination()
+
+
+def plans_written_to(table: IncrementalTable, job: StreamJob, **tables: list[tuple]) -> str:
+    """Deliver rows, and return the physical plans of what the job appends to one of its tables."""
+    plans = []
+
+    def append(rows, number):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return IncrementalTable.append(table, rows, number)
+
+    with patch.object(table, "append", append):
+        deliver(job, **tables)
+    return "\n".join(plans)
+
+
+def spoil(folder, pattern: str) -> None:
+    """Fill stored files with made-up bytes, so that a job fails if it reads them."""
+    files = list(folder.glob(f"*/*/{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
 
 
 def test_uploads_store_the_first_record_of_each_key(spark, tmp_path):
@@ -87,7 +107,7 @@ def test_an_older_version_never_replaces_the_state(spark, tmp_path):
     ]
 
 
-def test_status_counts_lose_nothing_to_a_future_version_and_forget_old_ones(spark, tmp_path):
+def test_status_counts_lose_nothing_to_a_future_version_and_read_only_their_own_days(spark, tmp_path):
     def version(order_id, received_at, changed_at, status="shipped"):
         return (0, received_at, changed_at, *order(order_id, status=status))
 
@@ -95,11 +115,11 @@ def test_status_counts_lose_nothing_to_a_future_version_and_forget_old_ones(spar
     deliver(job, order_feed=[version("a", "2025-01-01", "2025-01-01"), version("b", "2025-01-02", "2031-01-01", None)])
     on_the_limit = [version(order_id, "2025-01-02", "2025-01-01") for order_id in ("a", "c")]
     deliver(job, order_feed=on_the_limit + [version("a", "2025-01-02 00:00:01", "2025-01-01")] * 2, crash=True)
-    query = deliver(job, order_feed=[version("b", "2025-02-01", "2031-01-01", None)])
+    spoil(tmp_path, "day=2025-01-01")
+    deliver(job, order_feed=[version("b", "2025-02-01", "2031-01-01", None)])
 
     assert rows_of(job.result()) == [(date(2025, 1, 1), "shipped", 2, 2), (date(2031, 1, 1), None, 1, 0)]
     assert rows_of(job.late_rows(), "order_id") == [("a",), ("a",)]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
 def test_reviews_and_deliveries_match_whichever_comes_first(spark, tmp_path):
@@ -116,3 +136,65 @@ def test_reviews_and_deliveries_match_whichever_comes_first(spark, tmp_path):
         ("b", 1, 4, date(2023, 1, 12)),
         ("c", 0, None, None),
     ]
+
+
+def test_the_feed_releases_a_line_once_by_its_lowest_row(spark, tmp_path):
+    def version(feed_seq, order_id, customer_id):
+        return (feed_seq, "2025-01-01", "2025-01-01", *order(order_id, customer_id))
+
+    tables = frames(spark, TIDY)
+    fact, job = FactAppend(spark, str(tmp_path), tables), PendingRelease(spark, str(tmp_path), tables)
+    deliver(fact, order_items=[line("o1"), line("o8"), line("o8", 2, seller="gone"), line("o9"), line("never")])
+    deliver(job, order_feed=[version(5, "o8", None), version(6, "o8", "x"), version(7, "o9", "x")], crash=True)
+    deliver(job, order_feed=[version(8, "o8", "y"), version(2, "o9", "overtaken"), version(9, "o1", "y")])
+    assert rows_of(fact.all_lines(), "order_id", "destination", "customer_id", "released_by") == [
+        ("never", "pending", None, None),
+        ("o1", "fact", "c1", None),
+        ("o8", "fact", None, 5),
+        ("o8", "pending", None, None),
+        ("o9", "fact", "overtaken", 2),
+    ]
+
+
+@pytest.mark.parametrize("job_type", [UploadIngest, StatusCounts, ReviewMatch])
+def test_one_unordered_file_per_batch_gives_the_result_of_a_single_batch(spark, data_dirs, tmp_path, job_type):
+    for name in job_type.inputs:
+        ParquetTables(spark, data_dirs["medium"])[name].repartition(4).write.parquet(f"{tmp_path}/inbox/{name}")
+    whole, cut = job_type(spark, f"{tmp_path}/whole"), job_type(spark, f"{tmp_path}/cut")
+    whole.watch(f"{tmp_path}/inbox").awaitTermination()
+    query = cut.watch(f"{tmp_path}/inbox", batch_bytes=1)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 3
+    assert rows_of(cut.result()) == rows_of(whole.result()) != []
+
+
+@pytest.mark.parametrize("job_type", [FactAppend, DailySales])
+def test_a_batch_of_lines_reads_only_its_own_months(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path), frames(spark, TIDY))
+    deliver(job, order_items=[line("o1"), line("o2")])
+    spoil(tmp_path, "purchase_month=202301")
+    deliver(job, order_items=[line("o2"), line("o2", 2)])
+    february = [str(file) for file in tmp_path.glob("*/*/purchase_month=202302/*.parquet")]
+    assert rows_of(spark.read.parquet(*february), "order_item_id") == [(1,), (2,)]
+
+
+def test_a_batch_of_reviews_reads_only_the_months_within_reach(spark, tmp_path):
+    job = ReviewMatch(spark, str(tmp_path))
+    orders = [order("old", delivery="2023-01-05"), order("new", delivery="2023-03-31")]
+    reviews = [("old", "r1", 5, None, "2023-01-06"), ("new", "r2", 4, None, "2023-03-31")]
+    deliver(job, shop_orders=orders, order_reviews=reviews)
+    spoil(tmp_path, "month=2023-01-01")
+    deliver(job, order_reviews=[("new", "r3", 2, None, "2023-04-07"), ("old", "r4", 1, None, "2023-04-07")])
+    assert rows_of(job.result(), "order_id", "reviews", "lowest_score") == [("new", 2, 2), ("old", 1, 5)]
+
+
+def test_stored_uploads_are_never_shuffled_even_by_a_session_of_another_size(spark, tmp_path):
+    deliver(UploadIngest(spark, str(tmp_path)), csv_files=[(9, "2025-01-01", "order_items", HEADER + "o1,1\no2,1\n")])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 7)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    job = UploadIngest(session, str(tmp_path))
+    plan = plans_written_to(job._lines, job, csv_files=[(3, "2025-01-01", "order_items", HEADER + "o1,1\n")])
+    history = plan.rpartition("+- Sort ")[2]
+    assert "SortMergeJoin" in plan and "Bucketed: true" in history and "Exchange" not in history
+    assert rows_of(job.result(), "order_id", "file_id") == [("o1", 3), ("o2", 9)]
