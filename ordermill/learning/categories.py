@@ -1,80 +1,84 @@
-"""Proposing a category from a product's size, weight and listing, by Gaussian naive Bayes.
+"""Proposing a category from a product's size, weight and listing, by the votes of similar products.
 
-Products are dealt into folds by their id, and each fold is scored by a model of the other folds. No product's own
-category reaches the model that scores it, so the categorised products show how good the proposals are. The model
-is only counts and moments, a few numbers per fold and category: one aggregate trains all folds, scoring needs no
-shuffle, and a missing measure is simply left out.
+Several randomly shifted grids are laid over the logarithms of the measures (random binning; Rahimi and Recht,
+2007). In each, the cell of a product votes for the leading categories among its other products. The model is a
+table of counts per cell and is applied by a join, so the work is linear in the products however many categories
+there are. A product's own category is taken out of the counts before they vote, so the categorised products show
+how good the proposals are.
 """
 
-import numpy as np
-import pandas as pd
+import random
+from itertools import combinations, cycle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.skew import balanced_lookup
+from ordermill.operators.versions import first_per_key, top_per_key
 from ordermill.sources.schemas import PRODUCT_MEASURES
+from ordermill.storage import materialize
 
 CATEGORY = "product_category_name"
-FOLDS = 10
+PHYSICAL = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+LISTING = tuple(name for name in PRODUCT_MEASURES if name not in PHYSICAL)
 
-# A category's own spread counts as much as the spread common to all once it has this many products.
-PRIOR_PRODUCTS = 5
-MIN_VARIANCE = 1e-4
+# The measures of each grid. Those that leave a measure out still place a product that lacks it.
+GRIDS = (*[PHYSICAL] * 8, *combinations(PHYSICAL, 3), *((*PHYSICAL, name) for name in LISTING), LISTING)
+# The grids take turns in how many times larger a measure is at one side of a cell than at the other.
+CELL_RATIOS = (1.5, 2.0, 4.0)
+VOTES_PER_CELL = 2
 
 
 def propose_categories(products: DataFrame) -> DataFrame:
     """Every product with its own category and a ``predicted_category``; null only if no other product has one."""
-    measures = (F.when(F.col(name) > 0, F.log(name)).alias(name) for name in PRODUCT_MEASURES)
-    points = products.select("product_id", CATEGORY, F.pmod(F.xxhash64("product_id"), FOLDS).alias("fold"), *measures)
-    models = {fold: _fit(moments) for fold, moments in _training_moments(points).toPandas().groupby("fold")}
-
-    @F.pandas_udf("string")
-    def most_likely(folds: pd.Series, values: pd.DataFrame) -> pd.Series:
-        filled = values.fillna(0.0)
-        terms = np.c_[np.ones(len(values)), values.notna(), filled, filled**2]
-        proposals = np.full(len(values), None)
-        for fold, (names, weights) in models.items():
-            proposals[folds == fold] = names[(terms[folds == fold] @ weights.T).argmax(axis=1)]
-        return pd.Series(proposals)
-
-    proposal = F.coalesce(most_likely("fold", F.struct(*PRODUCT_MEASURES)), _any_other_category(products))
-    return points.select("product_id", CATEGORY, proposal.alias("predicted_category"))
-
-
-def _training_moments(points: DataFrame) -> DataFrame:
-    """For each fold and category, the counts, sums and sums of squares of the measures in all the other folds."""
-    sums = {"products": F.count("*")}
-    for name in PRODUCT_MEASURES:
-        sums |= {f"n_{name}": F.count(name), f"sum_{name}": F.sum(name), f"squares_{name}": F.sum(F.col(name) ** 2)}
-    other_folds = F.array_remove(F.lit(list(range(FOLDS))), F.col("fold").cast("int"))
-    return (
-        points.dropna(subset=CATEGORY)
-        .groupBy("fold", CATEGORY)
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .withColumn("fold", F.explode(other_folds))
-        .groupBy("fold", CATEGORY)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .fillna(0)
-    )
-
-
-def _fit(moments: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The categories, and the log posterior of each as weights on 1 and on a measure's presence, value and square."""
-    moments = moments.sort_values(CATEGORY)
-    count, total, squares = (
-        moments[[f"{moment}_{name}" for name in PRODUCT_MEASURES]].to_numpy(float) for moment in ("n", "sum", "squares")
-    )
-    common_mean = total.sum(axis=0) / count.sum(axis=0).clip(min=1)
-    mean = np.where(count > 0, total / count.clip(min=1), common_mean)
-    scatter, freedom = squares - total * mean, (count - 1).clip(min=0)
-    common_variance = scatter.sum(axis=0) / freedom.sum(axis=0).clip(min=1)
-    variance = (scatter + PRIOR_PRODUCTS * common_variance) / (freedom + PRIOR_PRODUCTS) + MIN_VARIANCE
-
-    presence = -(mean**2 / variance + np.log(variance)) / 2
-    return moments[CATEGORY].to_numpy(), np.c_[np.log(moments["products"]), presence, mean / variance, -0.5 / variance]
+    logarithms = (F.when(F.col(name) > 0, F.log(name)).alias(name) for name in PRODUCT_MEASURES)
+    points = products.select("product_id", CATEGORY, *logarithms)
+    placed = points.select("product_id", CATEGORY, F.explode(_cells()).alias("cell"))
+
+    votes = balanced_lookup(placed, _leaders_by_cell(placed), "cell").select("product_id", F.inline(_votes()))
+    tallied = votes.groupBy("product_id", "category").agg((-F.sum("share")).alias("rank"))
+    winners = first_per_key(tallied, "product_id", ["rank"])
+    proposal = F.coalesce("category", _any_other_category(products)).alias("predicted_category")
+    return points.join(winners, "product_id", "left").select("product_id", CATEGORY, proposal)
+
+
+def _cells() -> Column:
+    """A product's cell in each grid. A missing measure is a step of its own."""
+    draw = random.Random(1)
+
+    def step(name: str, ratio: float) -> Column:
+        return F.coalesce(F.floor(F.col(name) / F.log(F.lit(ratio)) + draw.random()), F.lit(2**31))
+
+    grids = enumerate(zip(GRIDS, cycle(CELL_RATIOS)))
+    return F.array(*(F.xxhash64(F.lit(grid), *(step(name, ratio) for name in names)) for grid, (names, ratio) in grids))
+
+
+def _leaders_by_cell(placed: DataFrame) -> DataFrame:
+    """The model: each cell's categorised ``members``, and enough ``leaders`` to vote with any one product left out."""
+    counts = materialize(placed.dropna(subset=CATEGORY).groupBy("cell", F.col(CATEGORY).alias("category")).count())
+    leading = top_per_key(counts, "cell", [F.desc("count"), "category"], VOTES_PER_CELL + 1)
+    leaders = leading.groupBy("cell").agg(F.collect_list(F.struct("count", "category")).alias("leaders"))
+    return leaders.join(counts.groupBy("cell").agg(F.sum("count").alias("members")), "cell")
+
+
+def _votes() -> Column:
+    """The leading categories among a cell's other products, with their shares of it, as decimals that sum exactly."""
+    others = F.col("members") - F.isnotnull(CATEGORY).cast("int")
+
+    def without_own(leader: Column) -> Column:
+        rank = leader["category"].eqNullSafe(F.col(CATEGORY)).cast("int") - leader["count"]
+        return F.struct(rank.alias("rank"), leader["category"].alias("category"))
+
+    def vote(leader: Column) -> Column:
+        share = (-leader["rank"] / (others + 1)).cast("decimal(7,6)")
+        return F.struct(leader["category"].alias("category"), share.alias("share"))
+
+    ranked = F.sort_array(F.filter(F.transform("leaders", without_own), lambda leader: leader["rank"] < 0))
+    return F.transform(F.slice(ranked, 1, VOTES_PER_CELL), vote)
 
 
 def _any_other_category(products: DataFrame) -> Column:
-    """For a catalogue so small that a fold has nothing to learn from: the category of any other product."""
+    """For a product that is alone in all its cells: the category of any other product."""
     examples = products.select("product_id", CATEGORY).dropna().orderBy("product_id").take(2)
     choices = (F.when(F.col("product_id") != product_id, category) for product_id, category in examples)
     return F.coalesce(*choices, F.lit(None).cast("string"))

@@ -23,6 +23,8 @@ EVERYONE = 0
 PRIOR_MEMBERS = 5
 
 FIRST_PAGE = 16
+# Every buyer reads the top of the best-sellers. These pages of it, 16,368 rows at most, are broadcast.
+BROADCAST_PAGES = 10
 
 
 def purchases(tables: Tables) -> DataFrame:
@@ -43,7 +45,10 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     # Joining page by page lets each buyer read just that far, however long a list is.
     depth = F.col("owned") + count
     readers = members.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
-    offers = readers.join(lists.withColumn("page", _page_of(F.col("position"))), ["peer_group", "page"])
+    pages, page_key = lists.withColumn("page", _page_of(F.col("position"))), ["peer_group", "page"]
+    widely_read = (F.col("peer_group") == EVERYONE) & (F.col("page") < BROADCAST_PAGES)
+    best_sellers = readers.where(widely_read).join(F.broadcast(pages.where(widely_read)), page_key)
+    offers = readers.where(~widely_read).join(pages, page_key).unionByName(best_sellers)
     scored = offers.where(F.col("position") <= depth).groupBy(BUYER, "product_id").agg(F.max("score").alias("score"))
     new = scored.join(bought, [BUYER, "product_id"], "left_anti")
     best = top_per_key(new, BUYER, [F.desc("score"), "product_id"], count)

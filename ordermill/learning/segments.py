@@ -14,10 +14,6 @@ from ordermill.storage import Scratch, materialize
 AXES = ["recency", "frequency", "monetary"]
 SEEDS = (1, 2, 3)
 
-# Buyers within a twentieth of a standard deviation of each other are fitted as one weighted point.
-CELLS_PER_DEVIATION = 20
-MIN_CELLS = 100
-
 
 def buyer_activity(tables: Tables) -> DataFrame:
     """Each buyer's last purchase date, number of orders and spend on lines with a positive price."""
@@ -64,20 +60,12 @@ def _standardized(rows: DataFrame, axes: dict[str, Column]) -> DataFrame:
 def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
     """Fit from several starts and keep the tightest result.
 
-    The iterations run over the occupied cells of a fine grid, whose number hardly grows with the buyers. If a few
-    extreme buyers squeeze all the others into a handful of cells, they run over the distinct points instead.
+    The iterations run over the distinct points, each weighted by its buyers, so a common point costs only one row.
     """
-
-    def weighted_means(*cell: Column) -> DataFrame:
-        means = (F.avg(axis).alias(axis) for axis in AXES)
-        return points.groupBy(F.struct(*cell).alias("cell")).agg(*means, F.count("*").alias("buyers")).drop("cell")
-
     with Scratch(points.sparkSession) as scratch:
-        cells = scratch.store(weighted_means(*(F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in AXES)))
-        if cells.count() < MIN_CELLS:
-            cells = scratch.store(weighted_means(*map(F.col, AXES)))
+        distinct = _vectors(scratch.store(points.groupBy(*AXES).agg(F.count("*").alias("buyers"))))
         starts = {seed: KMeans(k=clusters, seed=seed, weightCol="buyers", tol=0.01) for seed in SEEDS}
-        fits = for_each(points.sparkSession, SEEDS, lambda seed: starts[seed].fit(_vectors(cells)))
+        fits = for_each(points.sparkSession, SEEDS, lambda seed: starts[seed].fit(distinct))
     return min(fits.values(), key=lambda model: model.summary.trainingCost)
 
 

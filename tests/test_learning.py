@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.definitions import Definitions
-from ordermill.learning import baskets, categories, delivery, demand, queries, recommendations, tariff
+from ordermill.learning import baskets, categories, delivery, demand, queries, recommendations, segments, tariff
 from ordermill.learning.queries import FORECAST_START, TRAINING_CUTOFF
 from ordermill.plans.orders import timed_orders
 from ordermill.sources.parquet import ParquetTables
 from ordermill.sources.schemas import DELIVERY, PURCHASE
-from tests.samples import TIDY, frame, frames, product, rows_of, table
+from tests.samples import TIDY, customer, frame, frames, line, order, product, rows_of, table
 from tests.sql_comparison import assert_same_rows, run_sql
 
 
@@ -92,6 +92,15 @@ def test_a_proposal_is_null_only_if_no_other_product_has_a_category(spark):
     assert Counter(rows_of(proposals.drop("product_id"))) == {("toys", None): 1, (None, "toys"): 30}
 
 
+def test_proposals_cope_with_nearly_as_many_categories_as_products(spark):
+    sizes = (f"pow(5, floor(id / {2 * 10**axis}) % 10) AS {name}" for axis, name in enumerate(categories.PHYSICAL))
+    listing = (f"int(NULL) AS {name}" for name in categories.LISTING)
+    names = "string(id) AS product_id", f"string(id div 2) AS {categories.CATEGORY}"
+    twins = spark.range(20_000).selectExpr(*names, *sizes, *listing)
+    proposals = categories.propose_categories(twins)
+    assert proposals.where(F.col(categories.CATEGORY) == F.col("predicted_category")).count() == 20_000
+
+
 def test_the_forecast_beats_repeating_the_last_week_and_ignores_later_purchases(spark, data_dirs):
     tables = ParquetTables(spark, data_dirs["medium"])
     sold = {(category, day): lines for category, day, lines in demand.daily_lines(tables).collect()}
@@ -116,17 +125,31 @@ def test_a_forecast_from_a_single_day_repeats_that_day(spark):
     assert rows_of(forecast, "forecast_lines") == [(pytest.approx(1),)] * 14
 
 
-def test_segments_are_tight_and_describe_each_buyer(spark, data_dirs):
-    result = queries.buyer_segments(spark, data_dirs["medium"])
-    assert_same_rows(result.drop("segment"), run_sql(Definitions()["buyer_activity"], data_dirs["medium"]))
+def assert_five_tight_segments(result):
     recency, orders, spend, segment = np.array(rows_of(result.drop("customer_unique_id")), dtype=float).T
     points = np.c_[recency, np.log(orders), np.log1p(spend)]
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    points = (points - points.mean(axis=0)) / points.std(axis=0).clip(min=1e-12)
     groups = [points[segment == number] for number in range(1, 6)]
     assert all(map(len, groups)) and sum(map(len, groups)) == len(points)
     assert sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups) < 0.3 * (points**2).sum()
 
 
+def test_segments_are_tight_and_describe_each_buyer(spark, data_dirs):
+    result = queries.buyer_segments(spark, data_dirs["medium"])
+    assert_same_rows(result.drop("segment"), run_sql(Definitions()["buyer_activity"], data_dirs["medium"]))
+    assert_five_tight_segments(result)
+
+
+def test_a_few_extreme_buyers_leave_no_segment_empty(spark):
+    prices = [f"{100 + cents / 100:.2f}" for cents in range(120)] + ["999999999999.00", "0.00"]
+    tables = {
+        "customers": [customer(price, price) for price in prices],
+        "shop_orders": [order(price, price) for price in prices],
+        "order_items": [line(price, price=price) for price in prices],
+    }
+    assert_five_tight_segments(segments.segment_buyers(frames(spark, tables)))
+
+
 def test_sets_on_the_threshold_count_and_those_below_do_not(spark):
     bought = [(["a", "b", "c"],)] * 5 + [(["a", "d"],)] * 4 + [(["d"],)]
     found = baskets.frequent_sets(table(spark, "items array<string>", bought))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.errors import MissingColumnsError, RepeatedKeyError
-from ordermill.operators import joins, numbering, reshape, unique_keys, versions
+from ordermill.operators import joins, numbering, reshape, skew, unique_keys, versions
 from ordermill.operators.components import connected_components
 from ordermill.operators.histograms import histograms
 from ordermill.operators.quantiles import exact_quantiles
@@ -127,6 +127,10 @@ def _chain(length):
     return [(step, f"c{(step + 1) // 2}", f"u{step // 2}") for step in range(length)]
 
 
+def _many_chains():
+    return [(6 * chain + step, f"{a}.{chain}", f"{b}.{chain}") for chain in range(300) for step, a, b in _chain(6)]
+
+
 def _tangle():
     draw = random.Random(3)
     keys = [None, *(f"k{number}" for number in range(60))]
@@ -135,8 +139,8 @@ def _tangle():
 
 @pytest.mark.parametrize(
     "rows, replay_rows",
-    [(_chain(3), 1_000), (_chain(900) + _tangle(), 1_000), (_chain(60) + _tangle(), 25)],
-    ids=["three rows", "long chain", "more than one task may replay"],
+    [(_chain(3), 1_000), (_chain(900) + _tangle(), 1_000), (_chain(60) + _tangle(), 25), (_many_chains(), 25)],
+    ids=["three rows", "long chain", "more than one task may replay", "many chains"],
 )
 def test_unique_keys_keep_what_inserting_one_by_one_keeps(spark, rows, replay_rows):
     offered = table(spark, "seq bigint, a string, b string", rows)
@@ -148,3 +152,20 @@ def test_unique_keys_keep_what_inserting_one_by_one_keeps(spark, rows, replay_ro
         assert rows_of(verdicts, "seq", "inserted", "blocked_by") == [
             (seq, blocker is None, blocker) for seq, blocker in blocked_by.items()
         ]
+
+
+@pytest.mark.parametrize("how, match_nulls", [("left", False), ("left", True), ("inner", False), ("left_anti", True)])
+def test_spreading_hot_keys_changes_no_result(spark, how, match_nulls):
+    rows = spark.range(9_000).selectExpr("CASE WHEN id < 4000 THEN 1 WHEN id >= 8000 THEN id END AS k", "id % 2 AS v")
+    names = table(spark, "k int, name string", [(1, "hot"), (None, "null"), (8_500, "cold"), (7, "unused")])
+    assert skew.hot_key_tests(rows, "k")[0] is not None
+    assert rows_of(skew.balanced_lookup(rows, names, "k", how, match_nulls)) == rows_of(
+        joins.lookup(rows, names, "k", how, match_nulls)
+    )
+
+
+def test_the_running_total_of_a_hot_group_equals_that_of_one_window(spark):
+    rows = spark.range(6_000).selectExpr("if(id < 5000, NULL, id % 300) AS k", "id", "id % 7 AS weight")
+    plain = F.expr("sum(weight) OVER (PARTITION BY k ORDER BY xxhash64(id)) - weight")
+    totals = skew.with_total_before(rows, "k", "id", F.col("weight"), "before")
+    assert rows_of(totals) == rows_of(rows.select("*", plain))
