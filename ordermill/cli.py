@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import DataError
-from ordermill.jobs import etl, studies
+from ordermill.jobs import etl, studies, upkeep
 from ordermill.quality.profiles import column_profile
 from ordermill.queries import QUERIES
 from ordermill.session import build_session
@@ -18,7 +18,7 @@ from ordermill.sources import csv
 from ordermill.sources.parquet import ParquetTables, Tables
 from ordermill.sources.schemas import SNAPSHOT_TABLES, STAR_SOURCES
 from ordermill.storage import Scratch, save_table
-from ordermill.streaming.lines import DailySales, FactAppend, UploadIngest
+from ordermill.streaming.lines import DailySales, FactAppend, PendingRelease, UploadIngest
 from ordermill.streaming.orders import OrderState, ReviewMatch, StatusCounts
 from ordermill.warehouse.catalog import Warehouse
 from ordermill.warehouse.database import DEFAULT_BATCH_SIZE, Database
@@ -27,7 +27,7 @@ from ordermill.warehouse.loading import load_star
 SHOWN_ROWS = 60
 
 STREAMS = {"uploads": UploadIngest, "order-state": OrderState, "status-counts": StatusCounts, "reviews": ReviewMatch}
-STREAMS_WITH_LOOKUPS = {"fact": FactAppend, "daily-sales": DailySales}
+STREAMS_WITH_LOOKUPS = {"fact": FactAppend, "release": PendingRelease, "daily-sales": DailySales}
 
 # Credentials come from the environment, so that they stay out of the process list.
 CREDENTIAL_VARIABLES = {"user": "ORDERMILL_DB_USER", "password": "ORDERMILL_DB_PASSWORD"}
@@ -64,9 +64,21 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_star(database, star, all_or_nothing=args.rejected is None).to_frame(spark)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the warehouse up to date with later deliveries, and count the fact rows by what happened to them."""
+    folders = args.source, args.deliveries, args.warehouse
+    changes = upkeep.refresh_warehouse(spark, *folders, args.namespace, dict(args.file))
+    return changes.groupBy("action").count()
+
+
+def _warehouse_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save the warehouse's two views, and reconcile them with its fact month by month."""
+    return upkeep.report_warehouse(spark, args.warehouse, args.reports, args.mode).orderBy("month")
+
+
 def _quality_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the profiling and data-quality reports."""
-    return studies.quality_study(_exports(spark, args, SNAPSHOT_TABLES), args.reports, args.mode)
+    return studies.quality_study(_exports(spark, args, SNAPSHOT_TABLES, keep_extra=True), args.reports, args.mode)
 
 
 def _business_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,16 +118,17 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-def _exports(spark: SparkSession, args: argparse.Namespace, tables: Sequence[str]) -> Tables:
+def _exports(spark: SparkSession, args: argparse.Namespace, tables: Sequence[str], keep_extra: bool = False) -> Tables:
     if args.format == "parquet":
-        return ParquetTables(spark, args.source, tables)
-    return csv.land_sources(Scratch(spark), args.source, tables, dict(args.file))
+        return ParquetTables(spark, args.source, tables, keep_extra)
+    return csv.land_sources(Scratch(spark), args.source, tables, dict(args.file), keep_extra)
 
 
 _QUERY_LIST = "\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in QUERIES.items()).replace("%", "%%")
 
 ARGUMENTS = {
     "source": {"help": "folder of the marketplace's exports"},
+    "deliveries": {"help": "folder of the order feed, the customer feed and the uploads, as Parquet"},
     "processed": {"help": "folder of the five processed CSV tables"},
     "warehouse": {"help": "folder of the warehouse"},
     "reports": {"help": "folder for the reports"},
@@ -149,6 +162,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], DataFrame
     "create-model": (_create_model, ["warehouse", "--namespace"]),
     "load": (_load, ["processed", "warehouse", "--namespace"]),
     "load-database": (_load_database, ["processed", "url", "--batch-size", "--rejected"]),
+    "refresh": (_refresh, ["source", "deliveries", "warehouse", "--namespace", "--file"]),
+    "warehouse-report": (_warehouse_report, ["warehouse", "reports", "--mode"]),
     "quality-report": (_quality_report, ["source", "reports", "--format", "--mode", "--file"]),
     "business-report": (_business_report, ["source", "reports", "--format", "--mode", "--file"]),
     "profile": (_profile, ["path"]),

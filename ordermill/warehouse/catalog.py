@@ -2,16 +2,22 @@
 
 Parquet has no transactions, so a load writes each table's new rows to a partition of its own in
 ``<table>_loads`` and, last of all, adds one row to ``published_loads``. The names that readers query show only
-the published partitions. A load that fails or is killed is thus never seen and needs no clean-up. Run one load
-at a time per warehouse.
+the published partitions, and so do the rows set aside. A load that fails or is killed is thus never seen and needs
+no clean-up. A load may supersede earlier ones, whose dimension rows stay while their facts and the rows they set
+aside drop out of view. Run one load at a time per warehouse.
 """
 
+from collections.abc import Sequence
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Database
 
 from ordermill import storage
+from ordermill.errors import ModelError
+from ordermill.functions.values import sql_string
 from ordermill.operators.reshape import union_all
 from ordermill.plans.views import VIEWS
 from ordermill.session import for_each
@@ -21,7 +27,8 @@ from ordermill.warehouse import layout
 from ordermill.warehouse.model import FACT_SALES, TABLES, Table
 
 LOAD_LOG = "published_loads"
-MODEL_OBJECTS = {**dict.fromkeys(TABLES, "table"), **dict.fromkeys(VIEWS, "view")}
+LOG_COLUMNS = {"load_id": "string", "published_at": "timestamp", "supersedes": "array<string>"}
+MODEL_OBJECTS = (*TABLES, *VIEWS)
 
 
 class Warehouse:
@@ -34,21 +41,43 @@ class Warehouse:
         self.location = storage.qualified(spark, location)
         self.namespace = namespace
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """The complete warehouse at a location, for reading; fails naming what is missing or of the wrong kind.
+
+        If the catalog has no namespace for the location, the stored tables are attached under a new one. No file
+        is written either way.
+        """
+        place = storage.qualified(spark, location)
+        known = [entry.name for entry in spark.catalog.listDatabases() if _location_of(spark, entry) == place]
+        warehouse = cls(spark, place, known[0] if known else f"analytics_{uuid4().hex}")
+        if known:
+            missing = warehouse.missing_objects()
+        else:
+            stored = {path.rpartition("/")[2] for path in storage.glob(spark, f"{place}/*")}
+            missing = [name for name in TABLES if not {_files_of(name), LOAD_LOG} <= stored]
+        if missing:
+            raise ModelError(f"The warehouse at {place} lacks {', '.join(missing)}")
+        warehouse.create_model()
+        warehouse.snapshot()
+        return warehouse
+
     def missing_objects(self) -> list[str]:
-        """The model's tables and views that the catalog lacks."""
-        return _missing_from(self._catalog_names())
+        """The model's tables and views that the catalog lacks. Fails, naming them, if any is of the wrong kind."""
+        return _missing_from(self._catalog_kinds())
 
     def create_model(self) -> list[str]:
         """Create whatever is missing, leaving stored rows as they are, and return the names created.
 
-        In a new catalog this attaches the loads that are already at the location.
+        In a new catalog this attaches the loads that are already at the location. Objects of the wrong kind are
+        somebody else's, so they are an error and are not replaced.
         """
-        present = self._catalog_names()
+        present = self._catalog_kinds()
         missing = _missing_from(present)
         if missing:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.location)}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {sql_string(self.location)}")
         if LOAD_LOG not in present:
-            self._create_files(LOAD_LOG, {"load_id": "string", "published_at": "timestamp"}, {}, {})
+            self._create_files(LOAD_LOG, LOG_COLUMNS, {}, {})
         for name in missing:
             if name in VIEWS:
                 self._create_view(name, VIEWS[name].format_map({table: self._name(table) for table in TABLES}))
@@ -61,12 +90,12 @@ class Warehouse:
         return self.spark.table(self._name(name))
 
     def describe(self) -> DataFrame:
-        """Each of the model's objects with its kind and its numbers of columns and visible rows."""
-        objects = {name: self.read(name) for name in MODEL_OBJECTS}
+        """Each of the model's objects, the catalog's kind of the entry that holds its rows, and its size."""
+        objects, kinds = {name: self.read(name) for name in MODEL_OBJECTS}, self._catalog_kinds()
         return union_all(
             rows.agg(
                 F.lit(name).alias("object_name"),
-                F.lit(MODEL_OBJECTS[name]).alias("object_type"),
+                F.lit(kinds.get(_files_of(name), kinds[name])).alias("object_type"),
                 F.lit(len(rows.columns)).alias("column_count"),
                 F.count("*").alias("row_count"),
             )
@@ -74,18 +103,21 @@ class Warehouse:
         )
 
     def published_loads(self) -> list[str]:
-        """The ids of the loads that readers see, oldest first."""
-        self.spark.catalog.refreshTable(self._name(LOAD_LOG))
-        loads = self.read(LOAD_LOG).select(F.unix_micros("published_at"), "load_id").collect()
-        return [load_id for _, load_id in sorted(loads)]
+        """The ids of the loads that have been published, oldest first."""
+        return list(self._log())
+
+    def current_loads(self) -> list[str]:
+        """The published loads that no later one has superseded."""
+        return _not_superseded(self._log())
 
     def snapshot(self) -> Tables:
         """The five tables as published now, with their partition columns; later loads don't change them."""
-        published = self.published_loads()
-        if published:
+        log = self._log()
+        if log:
             # A load may have come from an application that doesn't share this catalog.
             for_each(self.spark, TABLES, lambda name: self.spark.catalog.recoverPartitions(self._name(_files_of(name))))
-        return {name: self.read(_files_of(name)).where(F.col("load_id").isin(published)) for name in TABLES}
+        loads = dict.fromkeys(TABLES, list(log)) | {FACT_SALES.name: _not_superseded(log)}
+        return {name: self.read(_files_of(name)).where(F.col("load_id").isin(loads[name])) for name in TABLES}
 
     def stage(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
         """Write a load's new rows where no reader sees them yet, and return them as written."""
@@ -95,48 +127,61 @@ class Warehouse:
         labelled.select(*self.read(files).columns).write.insertInto(self._name(files))
         return self.read(files).where(F.col("load_id") == load_id)
 
-    def publish(self, load_id: str) -> None:
-        """Make a load's five tables visible together, by writing a single one-row file."""
-        entry = self.spark.range(1, numPartitions=1).select(F.lit(load_id), F.current_timestamp())
-        entry.write.insertInto(self._name(LOAD_LOG))
+    def publish(self, load_id: str, supersedes: Sequence[str] = ()) -> None:
+        """Make all that a load has written visible together, by writing a single one-row file."""
+        entry = F.lit(load_id), F.current_timestamp(), F.lit(list(supersedes)).cast(LOG_COLUMNS["supersedes"])
+        self.spark.range(1, numPartitions=1).select(*entry).write.insertInto(self._name(LOAD_LOG))
 
-    def set_aside(self, table: Table, rejected: DataFrame, load_id: str) -> None:
+    def set_aside(self, name: str, rejected: DataFrame, load_id: str) -> None:
         """Keep a load's rejected rows with their reasons."""
-        rejected.write.parquet(f"{self.location}/rejected/{table.name}/load_id={load_id}")
+        rejected.write.parquet(f"{self.location}/rejected/{name}/load_id={load_id}")
+
+    def rejected(self, name: str, load_id: str | None = None) -> DataFrame | None:
+        """The rows of a table that the current loads have set aside, each with its ``load_id``; None if there are none.
 
-    def rejected(self, name: str) -> DataFrame | None:
-        """The rows of a table that loads have set aside, each with its ``load_id``; None if there are none."""
+        Give the ``load_id`` of a refused load to see the rows that it was refused for.
+        """
         folder = f"{self.location}/rejected/{name}"
-        return self.spark.read.parquet(folder) if storage.exists(self.spark, folder) else None
+        loads = storage.glob(self.spark, f"{folder}/*")
+        wanted = {load_id} if load_id or not loads else set(self.current_loads())
+        chosen = [path for path in loads if path.rpartition("=")[2] in wanted]
+        return self.spark.read.option("basePath", folder).parquet(*chosen) if chosen else None
 
     def _name(self, name: str) -> str:
         return f"{self.namespace}.{name}"
 
-    def _catalog_names(self) -> set[str]:
+    def _log(self) -> dict[str, list[str]]:
+        """Each published load, oldest first, with the loads that it supersedes."""
+        self.spark.catalog.refreshTable(self._name(LOAD_LOG))
+        entries = self.read(LOAD_LOG).select(F.unix_micros("published_at"), "load_id", "supersedes").collect()
+        return {load_id: supersedes or [] for _, load_id, supersedes in sorted(entries)}
+
+    def _catalog_kinds(self) -> dict[str, str]:
+        """Whether each entry of the namespace is a 'table' or a 'view'."""
         if not self.spark.catalog.databaseExists(self.namespace):
-            return set()
-        registered = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
-        if storage.qualified(self.spark, registered) != self.location:
+            return {}
+        registered = _location_of(self.spark, self.spark.catalog.getDatabase(self.namespace))
+        if registered != self.location:
             raise ValueError(f"Namespace {self.namespace} belongs to the warehouse at {registered}")
-        listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
-        return {row["tableName"] for row in listed if not row["isTemporary"]}
+        listings = {kind: self.spark.sql(f"SHOW {kind}s IN {self.namespace}").collect() for kind in ("table", "view")}
+        return {name: kind for kind, listed in listings.items() for _, name, is_temporary in listed if not is_temporary}
 
     def _create_table(self, table: Table) -> None:
         is_fact = table is FACT_SALES
         partitions = {"load_id": "string"} | ({layout.MONTH: "int"} if is_fact else {})
         self._create_files(_files_of(table.name), table.columns, partitions, layout.PARQUET_OPTIONS if is_fact else {})
         columns = ", ".join(f"`{column}`" for column in table.columns)
-        self._create_view(
-            table.name,
-            f"SELECT {columns} FROM {self._name(_files_of(table.name))} "
-            f"WHERE load_id IN (SELECT load_id FROM {self._name(LOAD_LOG)})",
-        )
+        loads = f"SELECT load_id FROM {self._name(LOAD_LOG)}"
+        if is_fact:
+            loads += f" EXCEPT SELECT explode(supersedes) FROM {self._name(LOAD_LOG)}"
+        files = self._name(_files_of(table.name))
+        self._create_view(table.name, f"SELECT {columns} FROM {files} WHERE load_id IN ({loads})")
 
     def _create_files(self, name: str, columns: dict, partitions: dict, options: dict) -> None:
         folder = f"{self.location}/{name}"
         holds_loads = storage.exists(self.spark, folder)
         storage.make_folder(self.spark, folder)
-        settings = ", ".join(f"{_quoted(key)} {_quoted(value)}" for key, value in {**options, "path": folder}.items())
+        settings = ", ".join(" ".join(map(sql_string, setting)) for setting in {**options, "path": folder}.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(name)} ({ddl(columns | partitions)}) USING parquet "
             f"OPTIONS ({settings})" + (f" PARTITIONED BY ({', '.join(partitions)})" if partitions else "")
@@ -152,10 +197,20 @@ def _files_of(name: str) -> str:
     return f"{name}_loads"
 
 
-def _missing_from(present: set[str]) -> list[str]:
-    needs = {name: {name, _files_of(name), LOAD_LOG} if name in TABLES else {name} for name in MODEL_OBJECTS}
-    return [name for name in MODEL_OBJECTS if not needs[name] <= present]
+def _location_of(spark: SparkSession, database: Database) -> str:
+    return storage.qualified(spark, unquote(database.locationUri))
+
+
+def _not_superseded(log: dict[str, list[str]]) -> list[str]:
+    superseded = set().union(*log.values())
+    return [load_id for load_id in log if load_id not in superseded]
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _missing_from(present: dict[str, str]) -> list[str]:
+    needs = {name: {name: "view", _files_of(name): "table", LOAD_LOG: "table"} for name in TABLES}
+    needs |= {name: {name: "view"} for name in VIEWS}
+    missing = [name for name in MODEL_OBJECTS if not needs[name].keys() <= present.keys()]
+    wrong = [name for name in needs if any(present.get(part, kind) != kind for part, kind in needs[name].items())]
+    if wrong:
+        raise ModelError(f"Of the wrong kind: {', '.join(wrong)}; missing: {', '.join(missing) or 'nothing'}")
+    return missing

@@ -65,12 +65,16 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows match on the natural ``key``; the warehouse itself assigns the ``surrogate_key``."""
+    """A stored table. Rows match on the natural ``key``; the warehouse itself assigns the ``surrogate_key``.
+
+    A table with a key of one column may have a ``second_key``, another column that must be unique.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     surrogate_key: str | None = None
+    second_key: str | None = None
     checks: tuple[Check, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
 
@@ -153,6 +157,7 @@ DIM_DATE = Table(
         _text("day_name", 20),
     ),
     key=("date_key",),
+    second_key="date",
     checks=(
         Check("quarter", low=1, high=4),
         Check("month", low=1, high=12),

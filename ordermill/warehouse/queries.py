@@ -15,6 +15,7 @@ from ordermill.sources.parquet import ParquetTables
 from ordermill.storage import Scratch, or_scratch
 from ordermill.warehouse import audit, feeds, layout, violations
 from ordermill.warehouse.database import DEFAULT_BATCH_SIZE, embedded_database
+from ordermill.warehouse.history import CustomerHistory
 from ordermill.warehouse.loading import load_star
 
 
@@ -86,6 +87,15 @@ def dim_customer_append(spark: SparkSession, data_dir: str, location: str | None
     return dimension.read()
 
 
+def dim_customer_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Every version of every customer with its period of validity, after the feed has been applied to the snapshot."""
+    tables = ParquetTables(spark, data_dir)
+    history = CustomerHistory(spark, or_scratch(spark, location))
+    history.start(tables["customers"])
+    history.apply(tables["customer_feed"])
+    return history.read()
+
+
 def append_two_unique_keys(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """For each customer feed row, whether a table with unique customer and buyer ids took it, or what blocked it."""
     feed = ParquetTables(spark, data_dir)["customer_feed"]

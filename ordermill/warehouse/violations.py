@@ -1,15 +1,17 @@
-"""Rule-by-rule counts of what the warehouse would refuse, to read before a load."""
+"""Counts of what the warehouse would refuse, to read before a load, and controls to run after one."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.values import or_zero
-from ordermill.operators.joins import aligned_counts
+from ordermill.functions.times import month_of
+from ordermill.functions.values import money_total, or_zero
+from ordermill.operators.joins import aligned_counts, lookup
 from ordermill.operators.reshape import constant_rows, summary_rows, union_all
 from ordermill.plans.facts import require_grain
 from ordermill.sources.parquet import Tables, session_of
+from ordermill.sources.schemas import PURCHASE
 from ordermill.warehouse.audit import foreign_key_usage
 from ordermill.warehouse.model import FACT_SALES, TABLES
 from ordermill.warehouse.rules import Offer, Rule
@@ -80,3 +82,36 @@ def control_totals(fact: DataFrame, items: DataFrame, products: DataFrame) -> Da
         F.count_if(F.col("copies") > 1).alias("duplicate_line_keys"),
         or_zero(F.sum("lines")).alias("orphan_products"),
     )
+
+
+def monthly_controls(stored: Tables) -> DataFrame:
+    """Per purchase month, controls on the stored fact beside the totals of its two views.
+
+    After a sound load there are no ``duplicate_line_keys`` or ``orphan_products``, ``category_lines`` equals
+    ``fact_rows``, and ``category_sales`` equals ``sales_value``.
+    """
+    fact = stored[FACT_SALES.name].withColumn("month", month_of(PURCHASE))
+    per_product = fact.groupBy("month", "product_id").agg(F.count("*").alias("orphans"))
+    amounts = ("sales_value", "freight_value", "payment_value_total")
+    figures = union_all(
+        [
+            fact.groupBy("month", *FACT_SALES.key).agg(F.count("*").alias("copies")).select("month", "copies"),
+            lookup(per_product, stored["dim_product"], "product_id", "left_anti").select("month", "orphans"),
+            stored["v_order_metrics"].select(month_of(PURCHASE).alias("month"), "order_id", "is_late", *amounts),
+            stored["v_sales_by_date_category"].select(
+                month_of("date").alias("month"), "orders", "item_lines", F.col("sales_value").alias("category_sales")
+            ),
+        ]
+    )
+    return figures.groupBy("month").agg(
+        or_zero(F.sum("copies")).alias("fact_rows"),
+        F.count_if(F.col("copies") > 1).alias("duplicate_line_keys"),
+        or_zero(F.sum("orphans")).alias("orphan_products"),
+        F.count("order_id").alias("orders"),
+        F.count_if("is_late").alias("late_orders"),
+        *(money_total(amount).alias(amount) for amount in amounts),
+        F.count("orders").alias("category_days"),
+        or_zero(F.sum("orders")).alias("category_orders"),
+        or_zero(F.sum("item_lines")).alias("category_lines"),
+        money_total("category_sales").alias("category_sales"),
+    )

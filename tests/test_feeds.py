@@ -4,6 +4,7 @@ from datetime import date
 
 from ordermill.sources.parquet import ParquetTables
 from ordermill.warehouse import feeds, queries
+from ordermill.warehouse.history import CustomerHistory
 from tests import brute_force
 from tests.samples import AWKWARD, TIDY, customer, frame, order, rows_of
 
@@ -50,3 +51,14 @@ def test_neither_a_repeated_nor_an_older_version_changes_an_order(spark, tmp_pat
     again = orders.merge(frame(spark, "order_feed", [newer[1], older]))
     assert rows_of(again.select("action").distinct()) == [("unchanged",)]
     assert rows_of(orders.read()) == rows_of(merged.drop("action"))
+
+
+def test_the_history_is_the_same_in_several_loads_and_a_repeated_feed_writes_nothing(spark, data_dirs, tmp_path):
+    tables, history = ParquetTables(spark, data_dirs["medium"]), CustomerHistory(spark, str(tmp_path))
+    history.start(tables["customers"])
+    for part in ("received_at < '2025-01-20'", "received_at >= '2025-01-20'"):
+        history.apply(tables["customer_feed"].where(part))
+    files = set(tmp_path.rglob("*"))
+    history.apply(tables["customer_feed"])
+    assert set(tmp_path.rglob("*")) == files
+    assert rows_of(history.read()) == rows_of(queries.dim_customer_history(spark, data_dirs["medium"]))

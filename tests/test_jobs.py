@@ -4,10 +4,13 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.cli import main
 from ordermill.definitions import Definitions
+from ordermill.errors import MissingColumnsError
 from ordermill.jobs import etl
+from ordermill.queries import QUERIES
 from ordermill.sources import csv
 from ordermill.streaming.lines import FactAppend
 from ordermill.warehouse.catalog import Warehouse
@@ -135,6 +138,31 @@ def test_every_saved_report_equals_its_definition(spark, data_dirs, tmp_path, ca
         assert_same_rows(spark.read.parquet(str(report)), expected)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_the_quality_study_covers_undeclared_columns(spark, tmp_path, file_format):
+    exports = frames(spark, {**TIDY, "geolocation": []})
+    phones = F.explode(F.array(F.lit("555 0100"), F.lit(None)))
+    exports["sellers"] = exports["sellers"].select(phones.alias("phone no."), "*")
+    if file_format == "csv":
+        csv.write_tables(exports, str(tmp_path))
+    else:
+        for name, rows in exports.items():
+            rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert run("quality-report", tmp_path, tmp_path / "reports", "--format", file_format) == 0
+
+    saved = f"{tmp_path}/reports"
+    profile, repeats = spark.read.parquet(f"{saved}/profile_columns"), spark.read.parquet(f"{saved}/exact_duplicates")
+    assert rows_of(profile.where("column_name = 'phone no.'"), "null_count", "unique_count") == [(2, 2)]
+    assert rows_of(repeats.where("table_name = 'sellers'"), "row_count", "exact_duplicate_rows") == [(4, 0)]
+
+
+def test_a_parquet_export_without_a_required_column_is_refused(spark, tmp_path):
+    payments = frame(spark, "order_payments", TIDY["order_payments"]).withColumnRenamed("payment_value", "amount")
+    payments.write.parquet(str(tmp_path / "order_payments.parquet"))
+    with pytest.raises(MissingColumnsError, match="order_payments.parquet lacks required columns: payment_value"):
+        QUERIES["payments_by_order"](spark, str(tmp_path))
+
+
 def test_a_query_is_saved_whole_and_any_file_can_be_profiled(spark, data_dirs, processed, tmp_path, capsys):
     assert run("query", "value_histogram", data_dirs["small"], "--output", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 120
