@@ -101,8 +101,8 @@ def _is_phone(match: str) -> bool:
 
 
 def _scan(batch: pa.RecordBatch) -> Columns:
-    suspects = pc.if_else(pc.match_substring_regex(batch["text"], "[0-9@]"), batch["text"], None)
-    return [[find_entities(text) if text else [] for text in suspects.to_pylist()]]
+    is_suspect = pc.match_substring_regex(batch["text"], "[0-9@]").to_pylist()
+    return [[find_entities(text.as_py()) if suspect else [] for text, suspect in zip(batch["text"], is_suspect)]]
 
 
 def _revealing_terms(texts: DataFrame, exposed: DataFrame, threshold: float, context: int, min_texts: int) -> DataFrame:

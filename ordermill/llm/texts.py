@@ -30,7 +30,7 @@ class Texts(NamedTuple):
     @classmethod
     def of(cls, column: pa.Array | pa.ChunkedArray) -> "Texts":
         """Lay out a column of strings."""
-        values = pc.fill_null(column.cast(pa.large_binary()), b"").to_pylist()
+        values = [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
         return cls(b"\n".join([*values, b""]), bounds_of(np.array([len(value) + 1 for value in values], np.int64)))
 
     @property
