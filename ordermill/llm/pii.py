@@ -46,13 +46,14 @@ STEM_LETTERS = 3
 COUNTING_SLICE_BYTES = 4 << 20
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.9, context: int = 25, min_texts: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.9, context: int = 10, min_texts: int = 1) -> DataFrame:
     """Add ``spans``, everything masked, and ``sanitised_text``; they replace columns of the same name.
 
     A span has a ``kind``, one of ``ENTITY_KINDS`` or ``term``, and counts code points, end exclusive. Spans come by
     start and then kind, and those of different entity kinds may overlap. A term co-occurs with an entity if it is
-    within ``context`` words of it. It is judged only if it does so in ``min_texts`` different texts, since a single
-    meeting says nothing, and is then masked throughout those texts. A document without an entity is never changed.
+    within ``context`` words of it, and a revealing term is masked throughout the texts where it does. Most people
+    are mentioned only once, so by default one such text is evidence enough; a higher ``min_texts`` spares rare
+    words that stand there by chance. A document without an entity is never changed.
 
     A null text is empty, and texts of any length are read whole. Repeated rows all count in the probabilities and
     are treated alike; a disclosure equal to the threshold is masked. Ids are not read, so they may be null. An
@@ -121,7 +122,8 @@ def _revealing_terms(texts: DataFrame, exposed: DataFrame, threshold: float, con
         )
         pairs = scratch.store(pairs.where(F.col("texts") >= min_texts))
 
-        partial_counts = narrowed(texts.mapInArrow(_count_terms, "term string, docs bigint"), pairs, "term")
+        wanted = scratch.store(pairs.select("term").distinct())
+        partial_counts = narrowed(texts.mapInArrow(_count_terms, "term string, docs bigint"), wanted, "term")
         terms = scratch.store(partial_counts.groupBy("term").agg(F.sum("docs").alias("with_term")))
         information = F.log(F.lit(texts.count()) / F.col("with_entity"))
         disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)

@@ -47,11 +47,12 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     result = {row.doc_id: row for row in sanitise(frame(spark, enumerate(texts))).collect()}
     assert result[0].sanitised_text == "😀 Ask Kow* of [TERM] at [EMAIL] today"
     assert result[0].spans == [("term", 6, 15), ("term", 19, 24), ("email", 28, 42)]
-    assert result[1].sanitised_text == "kow*, [TERM]: [EMAIL] or [IP] lonely"
+    assert result[1].sanitised_text == "kow*, [TERM]: [EMAIL] or [IP] [TERM]"
     assert all(row.sanitised_text == row.text and not row.spans for doc_id, row in result.items() if doc_id > 1)
 
 
-def test_disclosure_matches_brute_force(spark):
+@pytest.mark.parametrize("min_texts", [1, 2])
+def test_disclosure_matches_brute_force(spark, min_texts):
     rng = random.Random(8)
     owners = [rng.choice([None, None, *range(6)]) for _ in range(300)]
     bodies = [prose(rng, 8, 400).split() + [f"hint{rng.choice([owner, owner, 0])}"] for owner in owners]
@@ -60,9 +61,10 @@ def test_disclosure_matches_brute_force(spark):
     def reveals(term, owner):
         holders = [other for body, other in zip(bodies, owners) if term in body]
         prior = owners.count(owner) / len(owners)
-        return holders.count(owner) > 1 and math.log(holders.count(owner) / len(holders) / prior, 1 / prior) >= 0.7
+        together = holders.count(owner)
+        return together >= min_texts and math.log(together / len(holders) / prior, 1 / prior) >= 0.7
 
-    result = sanitise(frame(spark, enumerate(texts)), threshold=0.7).orderBy("doc_id").collect()
+    result = sanitise(frame(spark, enumerate(texts)), threshold=0.7, min_texts=min_texts).orderBy("doc_id").collect()
     masked = [[row.text[span.start : span.end] for span in row.spans if span.kind == "term"] for row in result]
     expected = [
         [term for term in body if owner is not None and reveals(term, owner)] for body, owner in zip(bodies, owners)
@@ -74,8 +76,9 @@ def test_odd_rows_and_clashing_columns(spark):
     overlapping, far = "+4111111111111111@example.com x", f"{'word ' * 100_000}1.2.3.4"
     texts = [*ODD_TEXTS, overlapping, overlapping, far]
     docs = with_clashes(frame(spark, [(None, text) for text in texts]), "spans", "content", "revealing")
+    sanitised = sanitise(docs, min_texts=2)
     expected = [text or "" for text in ODD_TEXTS] + ["[EMAIL] x", "[EMAIL] x", far.replace("1.2.3.4", "[IP]")]
-    assert bag(sanitise(docs), "sanitised_text", "content") == Counter((text, "mine") for text in expected)
+    assert bag(sanitised, "sanitised_text", "content") == Counter((text, "mine") for text in expected)
 
 
 @pytest.mark.parametrize("texts", [[], ["one a@b.c x", "two a@b.c x"]])
