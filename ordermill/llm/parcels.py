@@ -1,8 +1,9 @@
 """Shuffling very many small records: those that go from one task to one bucket travel as a single row.
 
-A row per word or byte would cost Spark more in bookkeeping than the record holds. A parcel is a compressed NumPy
-record array with an address. Spark groups the parcels by address, and the number of addresses grows with the
-input, so a group has the same size at any scale.
+A row per word or byte would cost Spark more in bookkeeping than the record holds. A parcel is a NumPy record array
+with an address. Spark groups the parcels by address, and the number of addresses grows with the input, so a group
+has the same size at any scale. Parcels then shrink, down to single records. Only large ones are worth compressing;
+small ones are cut from one buffer without any Python running per parcel.
 """
 
 import math
@@ -10,15 +11,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import runs
 from ordermill.llm.frames import ROW_OVERHEAD_BYTES
+from ordermill.llm.texts import binary_array
 from ordermill.session import shuffle_partitions
 
-PARCELS = "address bigint, sender bigint, records bigint, payload binary"
+PARCELS = "address bigint, sender bigint, records bigint, compressed boolean, payload binary"
 BLOCK_BYTES = 4 << 20
+COMPRESS_FROM_BYTES = 512
 
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
@@ -31,21 +35,23 @@ def pack(records: np.ndarray, addresses: np.ndarray, sender: int = 0) -> pa.Tabl
     order = np.argsort(addresses, kind="stable")
     addresses = addresses[order].astype(np.int64)
     first, lengths = runs(addresses)
-    codec = pa.Codec("zstd")
-    parcels = (records.take(order[start : start + length]) for start, length in zip(first, lengths))
-    payloads = pa.array([codec.compress(parcel.tobytes(), asbytes=True) for parcel in parcels], pa.binary())
-    columns = [addresses[first], np.full(len(first), sender), lengths, payloads]
-    return pa.table(columns, names=["address", "sender", "records", "payload"])
+    payloads = binary_array(records.take(order).view(np.uint8), lengths * records.itemsize).cast(pa.binary())
+    compressed = records.nbytes >= COMPRESS_FROM_BYTES * len(first)
+    if compressed:
+        codec = pa.Codec("zstd")
+        payloads = pa.array([codec.compress(payload, asbytes=True) for payload in payloads.to_pylist()], pa.binary())
+    columns = [addresses[first], np.full(len(first), sender), lengths, np.full(len(first), compressed), payloads]
+    return pa.table(columns, names=["address", "sender", "records", "compressed", "payload"])
 
 
 def unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All records of the parcels, and the sender of each."""
-    codec = pa.Codec("zstd")
-    lengths = parcels["records"].to_numpy()
-    content = bytearray()
-    for payload, length in zip(parcels["payload"].to_pylist(), lengths.tolist()):
+    plain, compressed = parcels.filter(pc.invert(parcels["compressed"])), parcels.filter(parcels["compressed"])
+    codec, content = pa.Codec("zstd"), bytearray().join(plain["payload"].to_numpy())
+    for payload, length in zip(compressed["payload"].to_numpy(), compressed["records"].to_pylist()):
         content += codec.decompress(payload, length * record.itemsize, asbytes=True)
-    return np.frombuffer(content, record), np.repeat(parcels["sender"].to_numpy(), lengths)
+    in_order = pa.concat_tables([plain, compressed])
+    return np.frombuffer(content, record), np.repeat(in_order["sender"].to_numpy(), in_order["records"].to_numpy())
 
 
 def per_address(parcels: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str = PARCELS) -> DataFrame:
@@ -77,7 +83,7 @@ class Blocks:
         both = self._grouped().cogroup(parcels.groupBy("address"))
         return both.applyInArrow(lambda key, docs, post: handle(key[0].as_py(), _in_order(docs), post), schema)
 
-    def _grouped(self):
+    def _grouped(self) -> GroupedData:
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
         return self._docs.select("doc_id", "text", block).toDF("doc_id", "text", "block").groupBy("block")
 
