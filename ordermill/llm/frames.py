@@ -1,6 +1,7 @@
 """DataFrame plumbing that the operators share: vectorised columns, row identities and carried columns."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ Columns = Sequence[np.ndarray | pa.Array | pa.ChunkedArray | list]
 
 SLICE_BYTES = 1 << 19
 ROW_OVERHEAD_BYTES = 16
+ROWS_AT_ONCE = 10_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -37,9 +39,12 @@ def arrow_table(columns: Columns, schema: pa.Schema) -> pa.Table:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A DataFrame of rows that the application has worked out itself."""
-    schema = arrow_schema(ddl)
-    return spark.createDataFrame(arrow_table(list(zip(*rows)) or [[]] * len(schema), schema))
+    """A DataFrame of rows that the application has worked out itself. Few of them are Python objects at any time."""
+    schema, remaining = arrow_schema(ddl), iter(rows)
+    tables = [schema.empty_table()]
+    while some := list(islice(remaining, ROWS_AT_ONCE)):
+        tables.append(arrow_table(list(zip(*some)), schema))
+    return spark.createDataFrame(pa.concat_tables(tables).combine_chunks())
 
 
 def with_computed(

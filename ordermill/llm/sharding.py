@@ -10,7 +10,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import Carried, digest, repeated, small_table
@@ -72,7 +72,7 @@ def schedule(shapes: Iterable[tuple[int, int]], shards: int) -> Iterator[Counter
         yield dealt
 
 
-def _content():
+def _content() -> Column:
     return digest(F.coalesce("text", F.lit("")))
 
 
@@ -104,12 +104,15 @@ def _deals(groups: DataFrame, shards: int) -> DataFrame:
     """Per shape of group, the rank from which its groups go to each shard, and the slot of the first of them."""
     counted = groups.groupBy("size", "rows").count().select((F.col("size") * F.col("rows")).alias("bytes"), "*")
     shapes = counted.toArrow().sort_by([("bytes", "descending"), ("rows", "ascending")]).to_pydict()
-    next_slots, planned = [0] * shards, []
     dealings = schedule(zip(shapes["bytes"], shapes["count"]), shards)
-    for size, rows, dealt in zip(shapes["size"], shapes["rows"], dealings):
-        rank, deals = 0, []
-        for shard, count in dealt.items():
-            deals.append((rank, shard, next_slots[shard]))
-            rank, next_slots[shard] = rank + count, next_slots[shard] + count * rows
-        planned.append((size, rows, deals))
-    return small_table(groups.sparkSession, planned, DEALS)
+
+    def numbered() -> Iterator[tuple]:
+        next_slots = [0] * shards
+        for size, rows, dealt in zip(shapes["size"], shapes["rows"], dealings):
+            rank, deals = 0, []
+            for shard, count in dealt.items():
+                deals.append((rank, shard, next_slots[shard]))
+                rank, next_slots[shard] = rank + count, next_slots[shard] + count * rows
+            yield size, rows, deals
+
+    return small_table(groups.sparkSession, numbered(), DEALS)
