@@ -20,15 +20,16 @@ class ChatTemplate(NamedTuple):
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
     """Render the longest common turn prefix of each pair once, as the prompt, and the rest as two masked completions.
 
-    Both tables have a row per turn: ``conv_id``, which pairs them, ``turn``, counting from 0, ``role`` and ``text``.
-    Turns are equal if role and text are. The result has ``conv_id``, ``shared_turns``, ``prompt``, and per side the
-    completion (``chosen``, ``rejected``) and its mask (``chosen_mask``, ``rejected_mask``). A mask lists the spans
-    to train on, in code points, end exclusive: the text and end marker of the trained role's turns. Prompt plus
-    completion is the whole conversation. A pair is ``usable`` if both sides have something to train on.
+    ``turns`` has ``conv_id``, ``side``, ``turn`` (counting from 0), ``role`` and ``text``. The side is 'chosen' or
+    'rejected'; a turn with a null side belongs to both, and one with any other side to neither. Turns are equal if
+    role and text are. The result has ``conv_id``, ``shared_turns``, ``prompt``, and per side the completion
+    (``chosen``, ``rejected``) and its mask (``chosen_mask``, ``rejected_mask``). A mask lists the spans to train
+    on, in code points, end exclusive: the text and end marker of the trained role's turns. Prompt plus completion
+    is the whole conversation. A pair is ``usable`` if both sides have something to train on.
 
     No conversation is gathered whole: every ``turns_per_part`` turn numbers make a row of their own, numbered by
     ``part`` out of ``parts``. The texts of a longer pair are those of its parts, concatenated in order.
@@ -36,9 +37,9 @@ def format_preferences(
     A null text is empty, a null role is ``unknown``, a null turn comes first, and the rows without an id are one
     conversation. Repeated rows count once, and different rows with one turn number all stay, ordered by role and
     text. If one side is missing, equal to the other or a prefix of it, its completion is empty. Texts are never
-    cut, other columns are ignored, and empty tables give an empty result.
+    cut, other columns are ignored, and an empty table gives an empty result.
     """
-    pairs = _compared(_side_by_side(chosen, rejected, turns_per_part), template)
+    pairs = _compared(_side_by_side(turns, turns_per_part), template)
     conversation = Window.partitionBy("key.conv_id")
     in_order = conversation.orderBy("key.section")
     diverged_before = F.max("diverges").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -65,20 +66,15 @@ def format_preferences(
     )
 
 
-def _side_by_side(chosen: DataFrame, rejected: DataFrame, turns_per_part: int) -> DataFrame:
+def _side_by_side(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Per conversation and section of turn numbers, the ordered turns of each side."""
     number = F.col("turn").cast("long")
     section = F.floor(F.greatest(number, F.lit(0)) / turns_per_part)
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     key = F.struct("conv_id", section.alias("section")).alias("key")
     turn = F.struct(number.alias("number"), F.struct(role.alias("role"), text.alias("text")).alias("message"))
-    first, second = (
-        turns.select(key, F.lit(side).alias("side"), turn.alias("turn"))
-        for side, turns in zip(SIDES, (chosen, rejected))
-    )
-    of_side = (F.collect_set(F.when(F.col("side") == side, F.col("turn"))) for side in SIDES)
-    messages = (F.sort_array(turns).getField("message").alias(side) for side, turns in zip(SIDES, of_side))
-    return first.unionByName(second).groupBy("key").agg(*messages)
+    of_side = {side: F.collect_set(F.when(F.coalesce("side", F.lit(side)) == side, turn)) for side in SIDES}
+    return turns.groupBy(key).agg(*(F.sort_array(of_side[side]).getField("message").alias(side) for side in SIDES))
 
 
 def _compared(pairs: DataFrame, template: ChatTemplate) -> DataFrame:

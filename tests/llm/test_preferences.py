@@ -6,14 +6,14 @@ from os.path import commonprefix
 
 import pytest
 
-from ordermill.llm.preferences import ChatTemplate, format_preferences
+from ordermill.llm.preferences import SIDES, ChatTemplate, format_preferences
 from tests.llm.corpora import bag, with_clashes
 
 BRIEF = ChatTemplate("[", "]", ".", " ", "a")
 
 
 def turns(spark, rows):
-    return spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    return spark.createDataFrame(rows, "side string, conv_id bigint, turn bigint, role string, text string")
 
 
 def rendered(messages):
@@ -33,12 +33,10 @@ def test_pairs_match_brute_force(spark, turns_per_part):
         return [(rng.choice(["user", "assistant"]), rng.choice(texts)) for _ in range(rng.randint(0, most))]
 
     pairs = [(start + messages(6), start + messages(6)) for start in (messages(7) for _ in range(150))]
-    chosen, rejected = (
-        turns(spark, [(conv, at, *turn) for conv, pair in enumerate(pairs) for at, turn in enumerate(pair[side])])
-        for side in (0, 1)
-    )
+    conversations = ((side, conv, whole) for conv, pair in enumerate(pairs) for side, whole in zip(SIDES, pair))
+    both = turns(spark, [(*owner, at, *turn) for *owner, whole in conversations for at, turn in enumerate(whole)])
     parts = defaultdict(list)
-    for row in format_preferences(chosen, rejected, turns_per_part=turns_per_part).orderBy("part").collect():
+    for row in format_preferences(both, turns_per_part=turns_per_part).orderBy("part").collect():
         parts[row.conv_id].append(row)
 
     for conv_id, pair in enumerate(pairs):
@@ -47,20 +45,21 @@ def test_pairs_match_brute_force(spark, turns_per_part):
         assert "".join(row.prompt for row in rows) == rendered(pair[0][:shared])
         usable = all(replies(side[shared:]) for side in pair)
         assert all((row.parts, row.usable) == (len(rows), usable) for row in rows)
-        for side, whole in zip(("chosen", "rejected"), pair):
+        for side, whole in zip(SIDES, pair):
             assert "".join(row[side] for row in rows) == rendered(whole[shared:])
             trained = [row[side][span.start : span.end] for row in rows for span in row[f"{side}_mask"]]
             assert trained == replies(whole[shared:])
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    start = [(None, None, None, None), (None, 0, "u", "q"), (None, 0, "u", "q"), (None, 0, "s", "z")]
-    chosen = with_clashes(turns(spark, [*start, (None, 1, "a", "good"), (1, 0, "a", "alone")]), "key", "side", "chosen")
-    result = format_preferences(chosen, turns(spark, [*start, (None, 5, "a", "bad")]), BRIEF)
+    start = [(None,) * 5, ("chosen", None, 0, "u", "q"), (None, None, 0, "u", "q"), (None, None, 0, "s", "z")]
+    ends = [("chosen", None, 1, "a", "good"), ("rejected", None, 5, "a", "bad"), ("draft", None, 1, "a", "unused")]
+    rows = turns(spark, [*start, *ends, ("chosen", 1, 0, "a", "alone")])
+    result = format_preferences(with_clashes(rows, "key", "part", "chosen"), BRIEF)
     assert bag(result, "conv_id", "prompt", "chosen", "rejected", "usable") == Counter(
         [(None, "[unknown]. [s]z. [u]q. ", "[a]good. ", "[a]bad. ", True), (1, "", "[a]alone. ", "", False)]
     )
 
 
-def test_empty_tables(spark):
-    assert format_preferences(turns(spark, []), turns(spark, [])).collect() == []
+def test_empty_table(spark):
+    assert format_preferences(turns(spark, [])).collect() == []
