@@ -3,24 +3,26 @@
 Sources overlap where they hold the same text, and sampling each on its own would repeat such texts the most. So:
 
 1. Spark pools the documents by membership pattern, the set of sources that hold their text.
-2. A flow over those pools fills every source's quota with as little repetition as possible.
+2. A flow over those pools fills every source's quota with as little repetition as possible. Very many pools are
+   dealt over several networks, which get their share of every quota and are solved in parallel.
 3. Spark turns each flow into whole passes over its documents, and a seeded choice of documents for the remainder.
 
-Only the pools' totals leave the cluster.
+Only one row per source leaves the cluster.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.flow import Pool, route_words
-from ordermill.llm.frames import Carried, digest, repeated, small_table
+from ordermill.llm.frames import Carried, arrow_schema, arrow_table, digest, repeated, small_table
 from ordermill.operators.joins import lookup
 from ordermill.operators.skew import balanced_lookup
 from ordermill.storage import Scratch, materialize
@@ -29,8 +31,9 @@ Weights = Mapping[str | None, float]
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_SOURCES = 100_000
-MAX_PATTERNS = 50_000
+POOLS_PER_NETWORK = 20_000
 MIN_BIN_ROWS = 1024
+FLOWS = "pool bigint, source_no int, offered bigint, flow bigint"
 
 
 def cyclic_weights(docs: DataFrame, weights: Sequence[float] = (1, 2, 3)) -> Weights:
@@ -47,28 +50,27 @@ def plan_mix(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    max_patterns: int = MAX_PATTERNS,
+    network_pools: int = POOLS_PER_NETWORK,
 ) -> DataFrame:
     """Decide how often the mix takes each whole document, at most ``max_repeats`` times.
 
     The sources split ``share`` of their words by weight, as ``source_targets`` describes, and each comes within
     half a document of its target. Returns, per input row, ``doc_id``, ``source``, ``size`` in words,
-    ``source_size``, ``target`` and ``copies``. The result depends on the rows and the seed alone. The
-    ``max_patterns`` largest overlaps get pools of their own; the documents of any others join their own source's
-    pool, where they remain candidates and count towards the same quota.
+    ``source_size``, ``target`` and ``copies``. Reruns agree, however the rows are partitioned. One task solves a
+    network of about ``network_pools`` pools; with several networks, each one's flow is the cheapest for its share.
 
     A null source has the weight of the key None, and a source without a weight gives nothing. A null or blank text
     has size 0 and no copies; texts of any length count whole. Rows equal in id (which may be null), source and text
     all count and get the same number of copies. Other columns are ignored; an empty table gives an empty result.
     """
-    plan = _plan(docs, weights, share, max_repeats, seed, max_patterns)
+    plan = _plan(docs, weights, share, max_repeats, seed, network_pools)
     return repeated(plan, "rows").select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """Every row as often as ``plan_mix`` takes it, with its columns unchanged."""
     carried = Carried(docs, "doc_id", "text", "source")
-    plan = _plan(carried.docs, weights, share, max_repeats, seed, MAX_PATTERNS)
+    plan = _plan(carried.docs, weights, share, max_repeats, seed, POOLS_PER_NETWORK)
     taken = materialize(plan.where(F.col("copies") > 0).select("identity", "copies"))
     identified = carried.docs.withColumn("identity", digest("doc_id", "source", F.hex(digest("text"))))
     return carried.restore(repeated(lookup(identified, taken, "identity", "inner"), "copies"))
@@ -85,71 +87,99 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
     return targets
 
 
-def _plan(docs: DataFrame, weights: Weights, share: float, max_repeats: int, seed: int, max_patterns: int) -> DataFrame:
+def _plan(docs: DataFrame, weights: Weights, share: float, repeats: int, seed: int, network_pools: int) -> DataFrame:
     """``plan_mix`` with one row per ``identity``, which stands for ``rows`` input rows."""
-    if share < 0 or max_repeats < 1 or any(weight < 0 for weight in weights.values()):
+    if share < 0 or repeats < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("share and weights must not be negative, and max_repeats must be positive")
-    spark = docs.sparkSession
-    pooled = _pooled(docs, weights, max_patterns)
-    offers, pass_words, source_rows = _totals(pooled)
-    sizes = [0] * len(weights)
-    for offer in offers.values():
-        for source, words in offer.items():
-            sizes[source] += words
-    targets = source_targets(sizes, list(weights.values()), share, max_repeats)
-
-    remainders, rates = [round(target) for target in targets], []
-    pools = [
-        Pool(pass_words[pool], {source: max_repeats * words for source, words in offer.items()})
-        for pool, offer in offers.items()
-    ]
-    for (pool, offer), flows in zip(offers.items(), route_words(pools, remainders)):
-        for source, words in offer.items():
-            passes, rest = divmod(flows[source], words)
-            rates.append((pool, source, passes, rest / words))
-            remainders[source] -= passes * words
-
-    bins = (math.ceil(min(math.sqrt(source_rows[at]), source_rows[at] / MIN_BIN_ROWS)) for at in range(len(sizes)))
-    sources = small_table(
-        spark,
-        zip(range(len(sizes)), sizes, map(float, targets), remainders, bins),
-        "source_no int, source_size bigint, target double, remainder bigint, bins bigint",
-    )
-    routed = small_table(spark, rates, "pool int, source_no int, copies int, chance double")
-    rated = lookup(lookup(pooled, F.broadcast(sources), "source_no"), F.broadcast(routed), ["pool", "source_no"])
-    return _top_up(rated.fillna({"copies": 0, "target": 0.0}), max_repeats, seed)
-
-
-def _pooled(docs: DataFrame, weights: Weights, max_patterns: int) -> DataFrame:
+    with Scratch(docs.sparkSession) as scratch:
+        pooled = _pooled(docs, weights, scratch)
+        sizes, rows = _per_source(pooled, len(weights), F.sum("words"), F.count("*"))
+        targets = source_targets(sizes, list(weights.values()), share, repeats)
+
+        flows = scratch.store(_flows(_pools(pooled, scratch), sizes, targets, repeats, network_pools))
+        (in_whole_passes,) = _per_source(flows, len(weights), F.sum(F.col("copies") * F.col("offered")))
+        remainders = (round(target) - taken for target, taken in zip(targets, in_whole_passes))
+        bins = (math.ceil(min(math.sqrt(count), count / MIN_BIN_ROWS)) for count in rows)
+        sources = small_table(
+            docs.sparkSession,
+            zip(range(len(weights)), sizes, map(float, targets), remainders, bins),
+            "source_no int, source_size bigint, target double, remainder bigint, bins bigint",
+        )
+        routed = materialize(balanced_lookup(pooled, flows, ["pool", "source_no"]).drop("content", "pool", "offered"))
+    rated = lookup(routed, F.broadcast(sources), "source_no").fillna({"copies": 0, "target": 0.0})
+    return _top_up(rated, repeats, seed)
+
+
+def _per_source(rows: DataFrame, sources: int, *figures: Column) -> list[list[int]]:
+    """Each figure for every source by its number; 0 for a source without rows."""
+    found = {source: values for source, *values in rows.groupBy("source_no").agg(*figures).collect()}
+    return [[found[source][at] if source in found else 0 for source in range(sources)] for at in range(len(figures))]
+
+
+def _pooled(docs: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
     """The distinct rows, without their texts, and the ``pool`` of those that can be taken."""
-    spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", digest("text").alias("content"), size.alias("size"))
     distinct = sized.groupBy(*sized.columns).agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
-    numbers = small_table(spark, enumerate(weights), "source_no int, source string")
-    with Scratch(spark) as scratch:
-        numbered = lookup(distinct, F.broadcast(numbers), "source", match_nulls=True)
-        rows = scratch.store(numbered.withColumn("identity", digest("doc_id", "source", F.hex("content"))))
-        patterns = rows.groupBy("content", "size").agg(F.array_sort(F.collect_set("source_no")).alias("pattern"))
-        overlaps = scratch.store(patterns.where(F.size("pattern") > 1))
-        largest = overlaps.groupBy("pattern").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "pattern")
-        chosen = (row["pattern"] for row in largest.take(max_patterns))
-        pools = small_table(spark, enumerate(chosen, len(weights)), "pool int, pattern array<int>")
-        shared = overlaps.join(F.broadcast(pools), "pattern").select("content", "pool")
-        pool = F.when((F.col("size") > 0) & F.isnotnull("source_no"), F.coalesce("pool", "source_no"))
-        return materialize(balanced_lookup(rows, shared, "content").withColumn("pool", pool))
-
-
-def _totals(pooled: DataFrame) -> tuple[dict[int, dict[int, int]], dict[int, int], dict[int, int]]:
-    """The words that each pool has in each source, the words of its distinct texts, and the rows of each source."""
+    numbers = small_table(docs.sparkSession, enumerate(weights), "source_no int, source string")
+    numbered = lookup(distinct, F.broadcast(numbers), "source", match_nulls=True)
+    rows = scratch.store(numbered.withColumn("identity", digest("doc_id", "source", F.hex("content"))))
+
+    patterns = rows.groupBy("content").agg(F.sort_array(F.collect_set("source_no")).alias("pattern"))
+    overlaps = patterns.where(F.size("pattern") > 1).select("content", F.xxhash64("pattern").alias("pool"))
+    pool = F.when((F.col("size") > 0) & F.isnotnull("source_no"), F.coalesce("pool", "source_no"))
+    return scratch.store(balanced_lookup(rows, overlaps, "content").withColumn("pool", pool))
+
+
+def _pools(pooled: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per pool, the ``words`` of all its rows, those of its distinct texts (``size``), and its ``offers`` by source."""
     usable = pooled.where(F.isnotnull("pool"))
-    offers, source_rows = defaultdict(dict), defaultdict(int)
-    cells = usable.groupBy("pool", "source_no").agg(F.sum("words"), F.count("*")).collect()
-    for pool, source, words, rows in sorted(cells):
-        offers[pool][source] = words
-        source_rows[source] += rows
-    pass_words = usable.select("pool", "content", "size").distinct().groupBy("pool").sum("size").collect()
-    return offers, dict(pass_words), source_rows
+    by_source = usable.groupBy("pool", "source_no").agg(F.sum("words").alias("words"))
+    offers = F.sort_array(F.collect_list(F.struct("source_no", "words"))).alias("offers")
+    one_pass = usable.select("pool", "content", "size").distinct().groupBy("pool").agg(F.sum("size").alias("size"))
+    return scratch.store(by_source.groupBy("pool").agg(F.sum("words").alias("words"), offers).join(one_pass, "pool"))
+
+
+def _flows(pools: DataFrame, sizes: list[int], targets: list[Fraction], repeats: int, network_pools: int) -> DataFrame:
+    """Per pool and source, the flow as whole ``copies`` of the ``offered`` words and the ``chance`` of one more.
+
+    A small pool goes to one network. A large one, of which there are at most ``network_pools``, gives a slice to
+    each, so that every network has the same alternatives to its small pools.
+    """
+    networks = max(math.ceil(pools.count() / network_pools), 1)
+    is_large = F.col("words") >= sum(sizes) / network_pools
+    homes = F.when(is_large, F.lit(list(range(networks)))).otherwise(F.array(F.pmod("pool", F.lit(networks))))
+    dealt = pools.select("*", F.size(homes).alias("slices"), F.posexplode(homes).alias("slice", "network"))
+    rates = [target / max(size, 1) for target, size in zip(targets, sizes)]
+    solve = partial(_solve_network, rates, repeats, arrow_schema(FLOWS))
+    solved = dealt.groupBy("network").applyInArrow(lambda network: solve(network), FLOWS)
+
+    totals = solved.groupBy("pool", "source_no").agg(F.sum("offered").alias("offered"), F.sum("flow").alias("flow"))
+    rate = "int(flow DIV offered) AS copies", "flow % offered / offered AS chance"
+    return totals.selectExpr("pool", "source_no", "offered", *rate)
+
+
+def _solve_network(rates: list[Fraction], repeats: int, schema: pa.Schema, network: pa.Table) -> pa.Table:
+    """Route one network's pools. A source's quota there is its overall rate times the words on offer."""
+    members, pools, offered = network.sort_by("pool").to_pylist(), [], Counter()
+    for member in members:
+        sliced = ((offer["source_no"], _slice_of(offer["words"], member)) for offer in member["offers"])
+        offers = {source: words for source, words in sliced if words}
+        offered.update(offers)
+        capacities = {source: repeats * words for source, words in offers.items()}
+        pools.append(Pool(max(_slice_of(member["size"], member), 1), capacities))
+    flows = route_words(pools, [round(rate * offered[source]) for source, rate in enumerate(rates)])
+    arcs = [
+        (member["pool"], source, pool.capacities[source] // repeats, words)
+        for member, pool, flow in zip(members, pools, flows)
+        for source, words in flow.items()
+    ]
+    return arrow_table(list(zip(*arcs)), schema) if arcs else schema.empty_table()
+
+
+def _slice_of(words: int, member: dict) -> int:
+    """One of a pool's nearly equal slices of a number of words; together they make up the number exactly."""
+    return (words + member["slice"]) // member["slices"]
 
 
 def _top_up(rated: DataFrame, max_repeats: int, seed: int) -> DataFrame:

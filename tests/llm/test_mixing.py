@@ -46,8 +46,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit():
     assert source_targets([10, 10], [1, 0], 5.0, 3) == [30, 0]
 
 
-@pytest.mark.parametrize("max_patterns", [1000, 1])
-def test_sources_meet_their_targets_and_reruns_agree(spark, max_patterns):
+@pytest.mark.parametrize("network_pools", [1000, 8])
+def test_sources_meet_their_targets_and_reruns_agree(spark, network_pools):
     rng = random.Random(5)
     texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 40)) for _ in range(4000))]
     sources = ["hot"] * 12 + ["é", "Z", "a", "a", None]
@@ -58,7 +58,7 @@ def test_sources_meet_their_targets_and_reruns_agree(spark, max_patterns):
     weights = cyclic_weights(docs)
     assert weights == {"Z": 1, "a": 2, "blank": 3, "hot": 1, "long": 2, "é": 3, None: 1}
 
-    plan = plan_mix(docs, weights, max_patterns=max_patterns).collect()
+    plan = plan_mix(docs, weights, network_pools=network_pools).collect()
     assert {row.doc_id: row.size for row in plan} == {row[0]: len(words_of(row[1])) for row in rows}
     assert {row.copies for row in plan} == {0, 1, 2, 3}
     by_source = defaultdict(list)
@@ -68,7 +68,7 @@ def test_sources_meet_their_targets_and_reruns_agree(spark, max_patterns):
     for own in by_source.values():
         assert own[0].source_size == sum(row.size for row in own) >= own[0].target / 3
         assert abs(sum(row.size * row.copies for row in own) - own[0].target) <= max(row.size for row in own) / 2 + 1
-    assert Counter(plan) == Counter(plan_mix(docs.repartition(7), weights, max_patterns=max_patterns).collect())
+    assert Counter(plan) == Counter(plan_mix(docs.repartition(7), weights, network_pools=network_pools).collect())
 
 
 def test_shared_texts_go_to_the_source_that_has_no_others(spark):
