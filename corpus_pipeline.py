@@ -5,14 +5,17 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 return the columns they were given, whatever their names. The last one adds ``shard`` and ``slot``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm.decontamination import drop_contaminated
 from ordermill.llm.mixing import cyclic_weights, mix
 from ordermill.llm.quality import drop_low_quality
 from ordermill.llm.queries import read_table
-from ordermill.llm.sharding import assign_shards
+from ordermill.llm.sharding import assign_shards, write_shards
 from ordermill.llm.simhash import drop_near_duplicates
+from ordermill.session import build_session
 from ordermill.storage import Scratch
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = current.store(stage(spark, docs, sf_dir))
         previous = current
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus"), args.tables), args.shards)
+
+
+if __name__ == "__main__":
+    main()

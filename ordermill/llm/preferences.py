@@ -34,7 +34,7 @@ def format_preferences(
     No conversation is gathered whole: every ``turns_per_part`` turn numbers make a row of their own, numbered by
     ``part`` out of ``parts``. The texts of a longer pair are those of its parts, concatenated in order.
 
-    A null text is empty, a null role is ``unknown``, a null turn comes first, and the rows without an id are one
+    A null text is empty, a null role is ``unknown``, a null turn comes first, and a row without an id belongs to no
     conversation. Repeated rows count once, and different rows with one turn number all stay, ordered by role and
     text. If one side is missing, equal to the other or a prefix of it, its completion is empty. Texts are never
     cut, other columns are ignored, and an empty table gives an empty result.
@@ -74,7 +74,8 @@ def _side_by_side(turns: DataFrame, turns_per_part: int) -> DataFrame:
     key = F.struct("conv_id", section.alias("section")).alias("key")
     turn = F.struct(number.alias("number"), F.struct(role.alias("role"), text.alias("text")).alias("message"))
     of_side = {side: F.collect_set(F.when(F.coalesce("side", F.lit(side)) == side, turn)) for side in SIDES}
-    return turns.groupBy(key).agg(*(F.sort_array(of_side[side]).getField("message").alias(side) for side in SIDES))
+    messages = (F.sort_array(of_side[side]).getField("message").alias(side) for side in SIDES)
+    return turns.where(F.isnotnull("conv_id")).groupBy(key).agg(*messages)
 
 
 def _compared(pairs: DataFrame, template: ChatTemplate) -> DataFrame:

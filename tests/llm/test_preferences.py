@@ -52,12 +52,12 @@ def test_pairs_match_brute_force(spark, turns_per_part):
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    start = [(None,) * 5, ("chosen", None, 0, "u", "q"), (None, None, 0, "u", "q"), (None, None, 0, "s", "z")]
-    ends = [("chosen", None, 1, "a", "good"), ("rejected", None, 5, "a", "bad"), ("draft", None, 1, "a", "unused")]
+    start = [(None, 2, None, None, None), ("chosen", 2, 0, "u", "q"), (None, 2, 0, "u", "q"), (None, 2, 0, "s", "z")]
+    ends = [("chosen", 2, 1, "a", "good"), ("rejected", 2, 5, "a", "bad"), ("draft", 2, 1, "a", "unused"), (None,) * 5]
     rows = turns(spark, [*start, *ends, ("chosen", 1, 0, "a", "alone")])
     result = format_preferences(with_clashes(rows, "key", "part", "chosen"), BRIEF)
     assert bag(result, "conv_id", "prompt", "chosen", "rejected", "usable") == Counter(
-        [(None, "[unknown]. [s]z. [u]q. ", "[a]good. ", "[a]bad. ", True), (1, "", "[a]alone. ", "", False)]
+        [(2, "[unknown]. [s]z. [u]q. ", "[a]good. ", "[a]bad. ", True), (1, "", "[a]alone. ", "", False)]
     )
 
 
