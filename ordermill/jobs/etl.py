@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.values import MONEY_TOTAL, money_total
 from ordermill.operators.reshape import union_all
-from ordermill.plans.facts import require_grain
+from ordermill.plans.facts import require_planned_grain
 from ordermill.plans.star import build_star, with_surrogate_keys
 from ordermill.quality.profiles import null_cells
-from ordermill.session import for_each
+from ordermill.session import for_each, together
 from ordermill.sources import csv
 from ordermill.sources.parquet import Tables
 from ordermill.sources.schemas import STAR_SOURCES
@@ -51,9 +51,10 @@ def transform(
     """
     with Scratch(spark) as scratch:
         tables = csv.land_sources(scratch, source_dir, STAR_SOURCES, file_names)
-        star = build_star(tables)
-        require_grain(star[FACT_SALES.name], tables["order_items"])
-        csv.write_tables(with_surrogate_keys(star), output_dir, mode)
+        star, _ = together(
+            spark, lambda: with_surrogate_keys(build_star(tables)), lambda: require_planned_grain(tables)
+        )
+        csv.write_tables(star, output_dir, mode)
 
 
 def read_processed(spark: SparkSession, processed_dir: str) -> Tables:

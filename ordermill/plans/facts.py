@@ -36,10 +36,23 @@ def sales_fact(tables: Tables) -> DataFrame:
 
     The lines, by far the largest input, take part in a single join, in which those of a huge order are spread out.
     """
-    items = tables["order_items"]
-    per_order = with_order_measures(items.groupBy("order_id").agg(F.count("*").alias("item_count")), tables)
+    lines = balanced_lookup(tables["order_items"], _order_side(tables), "order_id")
     amounts = {"sales_value": F.col("price"), "freight_total": F.col("freight_value")}
-    return balanced_lookup(items, per_order, "order_id").withColumns(amounts).select(*FACT_SALES.columns)
+    return lines.withColumns(amounts).select(*FACT_SALES.columns)
+
+
+def _order_side(tables: Tables) -> DataFrame:
+    return with_order_measures(tables["order_items"].groupBy("order_id").agg(F.count("*").alias("item_count")), tables)
+
+
+def require_planned_grain(tables: Tables) -> None:
+    """Fail unless ``sales_fact`` will have one row per line, without running its join on the lines.
+
+    Each row on the order side of that join meets as many lines as its ``item_count`` says.
+    """
+    planned = _order_side(tables).agg(or_zero(F.sum("item_count")))
+    (fact_rows,), item_rows = together(planned.sparkSession, planned.first, tables["order_items"].count)
+    check_grain(fact_rows, item_rows)
 
 
 def require_grain(fact: DataFrame, items: DataFrame) -> int:

@@ -10,7 +10,8 @@ from ordermill.operators.skew import balanced_lookups
 from ordermill.plans.dimensions import product_members, translated_products
 from ordermill.plans.orders import parse_order_times, purchased_orders, timed_orders
 from ordermill.plans.star import require_unique_keys
-from ordermill.sources.parquet import Tables
+from ordermill.session import together
+from ordermill.sources.parquet import Tables, session_of
 from ordermill.sources.schemas import COLUMNS, LINE_KEY, PRODUCT_MEASURES, PURCHASE
 
 
@@ -67,7 +68,11 @@ def enriched_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def enriched_items(tables: Tables) -> DataFrame:
     """Every ``order_items`` row with its order, seller, product and both regions; null where nothing matches."""
-    require_unique_keys(tables, ["shop_orders", "customers", "sellers", "products", "category_translation"])
+    parents = ["shop_orders", "customers", "sellers", "products", "category_translation"]
+    return together(session_of(tables), lambda: require_unique_keys(tables, parents), lambda: _widened(tables))[1]
+
+
+def _widened(tables: Tables) -> DataFrame:
     orders = lookup(parse_order_times(tables["shop_orders"]), customer_regions(tables["customers"]), "customer_id")
     sellers = tables["sellers"].withColumn("seller_region", region_of("seller_state"))
     products = translated_products(tables["products"], tables["category_translation"])

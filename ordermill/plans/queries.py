@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans import dimensions, facts, lines, orders, views
 from ordermill.plans.star import require_unique_keys
+from ordermill.session import together
 from ordermill.sources.parquet import ParquetTables
 from ordermill.storage import or_scratch, save_table
 
@@ -51,12 +52,15 @@ def reviews_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.reviews_by_order(ParquetTables(spark, data_dir)["order_reviews"])
 
 
-def fact_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """The sales fact, stored as a table; fails if an order repeats or the fact gains or loses a line."""
+def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact; fails if an order repeats or the fact would gain or lose a line."""
     tables = ParquetTables(spark, data_dir)
-    require_unique_keys(tables, ["shop_orders"])
-    fact = save_table(facts.sales_fact(tables), or_scratch(spark, location))
-    facts.require_grain(fact, tables["order_items"])
+    *_, fact = together(
+        spark,
+        lambda: require_unique_keys(tables, ["shop_orders"]),
+        lambda: facts.require_planned_grain(tables),
+        lambda: facts.sales_fact(tables),
+    )
     return fact
 
 

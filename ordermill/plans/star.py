@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from ordermill.operators.joins import require_unique
 from ordermill.plans import dimensions, facts
-from ordermill.session import for_each
+from ordermill.session import for_each, together
 from ordermill.sources.parquet import Tables, session_of
 from ordermill.sources.schemas import DECLARED_KEYS
 
@@ -19,13 +19,17 @@ def require_unique_keys(tables: Tables, names: Iterable[str]) -> None:
 
 def build_star(tables: Tables) -> Tables:
     """Check the join keys, and plan the four dimensions, still without surrogate keys, and the sales fact."""
-    require_unique_keys(tables, ["shop_orders", "category_translation"])
+    _, fact = together(
+        session_of(tables),
+        lambda: require_unique_keys(tables, ["shop_orders", "category_translation"]),
+        lambda: facts.sales_fact(tables),
+    )
     return {
         "dim_customer": dimensions.customer_members(tables["customers"]),
         "dim_product": dimensions.product_members(tables["products"], tables["category_translation"]),
         "dim_seller": dimensions.seller_members(tables["sellers"]),
         "dim_date": dimensions.calendar(tables["shop_orders"]),
-        "fact_sales": facts.sales_fact(tables),
+        "fact_sales": fact,
     }
 
 

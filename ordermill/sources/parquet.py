@@ -4,9 +4,8 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.functions.values import named
 from ordermill.operators.reshape import conform_columns
-from ordermill.sources.schemas import COLUMNS
+from ordermill.sources.schemas import COLUMNS, ddl
 
 Tables = Mapping[str, DataFrame]
 
@@ -31,12 +30,13 @@ class ParquetTables(Tables):
         return self._opened[name]
 
     def _open(self, path: str, declared: Mapping[str, str]) -> DataFrame:
+        table = self._spark.read.schema(ddl(declared)).parquet(path)
+        if _columns_of_first_file(table) == set(declared):
+            return table
         stored = self._spark.read.parquet(path)
-        if stored.dtypes == list(declared.items()):
-            return stored
-        extra = [column for column in stored.columns if column not in declared and self._keep_extra]
-        casts = {column: named(column).cast(data_type) for column, data_type in declared.items()}
-        return conform_columns(stored, [*declared, *extra], path).withColumns(casts)
+        extra = {name: data_type for name, data_type in stored.dtypes if name not in declared and self._keep_extra}
+        columns = conform_columns(stored, [*declared, *extra], path).columns
+        return conform_columns(self._spark.read.schema(ddl({**declared, **extra})).parquet(path), columns, path)
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._opened)
@@ -45,6 +45,17 @@ class ParquetTables(Tables):
         return len(self._opened)
 
 
+def _columns_of_first_file(table: DataFrame) -> set[str]:
+    """Read one footer directly. Letting Spark infer the schema does the same, but takes a job for it."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return set(table.columns)
+    classes = "org.apache.parquet.hadoop.ParquetFileReader", "org.apache.hadoop.fs.Path", "java.net.URI"
+    reader, path, uri = (getattr(spark._jvm, name) for name in classes)
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path(uri(files[0])))
+    return {field.getName() for field in footer.getFileMetaData().getSchema().getFields()}
+
+
 def session_of(tables: Tables) -> SparkSession:
     """The session that a set of tables belongs to."""
     return next(iter(tables.values())).sparkSession

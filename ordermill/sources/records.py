@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.errors import MalformedFileError
-from ordermill.storage import materialize
 
 _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf'(?>{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
@@ -57,11 +56,10 @@ def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     lines = spark.read.text(path, lineSep="\n").select(*place, "value").toDF(*PLACE, "text")
     first_line, names = _header(_trimmed(lines), path)
-    splits = _survey(lines, first_line)
+    surveyed = _with_fixed_splits(lines)
+    splits = _survey(surveyed, first_line)
     if any(split["unbalanced"] for split in splits) or _header_recurs(splits):
-        # Stored, the lines keep their places however Spark cuts up later scans.
-        lines = materialize(lines)
-        records = _trimmed(_stitched(lines, _survey(lines, first_line)))
+        records = _trimmed(_stitched(surveyed, splits))
         if first_line.count('"') % 2:
             _, names = _header(records.where("is_header"), path)
         records = records.where(~F.col("is_header")).drop("is_header")
@@ -72,6 +70,12 @@ def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     return names, records.where(_is_sound(len(names)))
 
 
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """Plan a scan once. Spark sizes splits by the cores it has, so two queries could cut a file differently."""
+    spark = lines.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+
+
 def _without_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
