@@ -46,6 +46,7 @@ SIGNALS = (
     Signal("capitals", "n_capitals", "word_chars", 0.06),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.125),
     Signal("repeated_words", "n_repeat_words", "n_words", 0.075),
+    Signal("doubled_words", "n_doubled_words", "n_words", 0.075),
 )
 # The bytes that each character count looks for.
 COUNTED_BYTES = {
@@ -55,7 +56,7 @@ COUNTED_BYTES = {
     "n_capitals": bytes(chr(value) in string.ascii_uppercase for value in range(256)),
 }
 IN_LINE = bytes(chr(value) != "\n" for value in range(256))
-COUNTS = ("n_words", *COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", *COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words", "n_doubled_words")
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -89,7 +90,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Add the ``COUNTS``, and ``base_failed`` for texts that are too short or too repetitive to be judged further.
 
     Words are separated by ASCII white space. Only lines with a word count, and a duplicate line equals an earlier
-    one. A repeated word lies in a window of eight words that its text holds at least twice.
+    one. A repeated word lies in a window of eight words that its text holds at least twice, and a doubled word
+    equals the word before it.
     """
     counted = with_computed(docs, _count, ", ".join(f"{name} bigint" for name in COUNTS))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -164,7 +166,7 @@ def _count(batch: pa.RecordBatch) -> Columns:
     words, lines = texts.words(), texts.words(IN_LINE)
     lines = lines.only(np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends))
     characters = (texts.totals(texts.marks(byte_class)) for byte_class in COUNTED_BYTES.values())
-    return np.diff(words.bounds), *characters, np.diff(lines.bounds), _duplicates(lines), _repeated_words(words)
+    return np.diff(words.bounds), *characters, np.diff(lines.bounds), _duplicates(lines), *_repetition(words)
 
 
 def _duplicates(lines: Words) -> np.ndarray:
@@ -174,10 +176,13 @@ def _duplicates(lines: Words) -> np.ndarray:
     return np.bincount(owners[order[~run_heads(names[order])]], minlength=len(lines.bounds) - 1)
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    starts = np.flatnonzero(window_starts(words.bounds, REPEAT_WINDOW))
-    names = name_pair(words.owners()[starts].view(np.uint64), name_windows(words.names(), REPEAT_WINDOW)[starts])
-    order = np.argsort(names)
-    _, occurrences = runs(names[order])
+def _repetition(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The repeated words and the doubled words of each text."""
+    owners, starts = words.owners(), np.flatnonzero(window_starts(words.bounds, REPEAT_WINDOW))
+    names = name_pair(owners.view(np.uint64), words.names())
+    windows = name_windows(names, REPEAT_WINDOW)[starts]
+    order = np.argsort(windows)
+    _, occurrences = runs(windows[order])
     repeats = starts[order[np.repeat(occurrences > 1, occurrences)]]
-    return Spans.merged(repeats, repeats + REPEAT_WINDOW, words.bounds).lengths()
+    doubled = np.bincount(owners[~run_heads(names)], minlength=len(words.bounds) - 1)
+    return Spans.merged(repeats, repeats + REPEAT_WINDOW, words.bounds).lengths(), doubled

@@ -50,6 +50,20 @@ def test_thresholds_adapt_and_small_groups_borrow(spark, monkeypatch, broadcast_
     assert bag(judged.where("NOT kept"), "doc_id") == Counter([(1,), (2,), (3,), (6,)])
 
 
+def test_each_kind_of_junk_fails_its_own_rule(spark):
+    rng = random.Random(8)
+    junk = {
+        "word_length": " ".join(prose(rng, 9).replace(" ", "") for _ in range(30)),
+        "punctuation": prose(rng, 40).replace(" ", "!!! "),
+        "capitals": prose(rng, 40).upper(),
+        "duplicate_lines": prose(rng, 40) + "\nmore" * 7,
+        "doubled_words": " ".join(word for word in prose(rng, 9).split() for _ in range(6)),
+    }
+    judged = judge_quality(frame(spark, enumerate([*junk.values(), *(prose(rng, 50) for _ in range(100))])))
+    rejected = judged.where("NOT kept").orderBy("doc_id").collect()
+    assert [row.failed_rules for row in rejected] == [[rule] for rule in junk]
+
+
 def test_sketched_quartiles_are_within_one_percent(spark):
     rng = random.Random(6)
     texts = [" ".join(f"{at}{'x' * size}" for at in range(30)) for size in (rng.randrange(50) for _ in range(201))]
