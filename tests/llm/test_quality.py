@@ -54,7 +54,7 @@ def test_each_kind_of_junk_fails_its_own_rule(spark):
     rng = random.Random(8)
     junk = {
         "word_length": " ".join(prose(rng, 9).replace(" ", "") for _ in range(30)),
-        "punctuation": prose(rng, 40).replace(" ", "!!! "),
+        "punctuation": re.sub("[aei]", "!", prose(rng, 40)),
         "capitals": prose(rng, 40).upper(),
         "duplicate_lines": prose(rng, 40) + "\nmore" * 7,
         "doubled_words": " ".join(word for word in prose(rng, 9).split() for _ in range(6)),
