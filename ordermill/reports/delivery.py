@@ -3,21 +3,25 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import SECONDS_PER_DAY, date_of, each_day, in_days, month_of, seconds_between
+from ordermill.functions.times import SECONDS_PER_DAY, date_of, each_day, in_days, month_of, parse_time, seconds_between
 from ordermill.functions.values import exact_mean, not_null, or_unknown, or_zero, percent
 from ordermill.operators.histograms import histograms
 from ordermill.operators.joins import lookup
+from ordermill.operators.numbering import with_position_in_group
 from ordermill.operators.quantiles import exact_quantiles
 from ordermill.operators.reshape import stack_measures, union_all
+from ordermill.operators.versions import last_per_key
 from ordermill.plans.lines import customer_regions
 from ordermill.plans.orders import parse_order_times, timed_orders
 from ordermill.reports.distributions import BINS
 from ordermill.sources.schemas import APPROVAL, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
+from ordermill.storage import Scratch, materialize
 
 DURATION_CELL_SECONDS = 6 * 3_600
 
 STEPS = {"purchased": PURCHASE, "approved": APPROVAL, "handed_over": HANDOVER, "delivered": DELIVERY, "due": ESTIMATE}
 NEVER_OPEN_STATUSES = ("canceled", "unavailable")
+STATUS_PAIR = ("from_status", "to_status")
 
 
 def _comparable_seconds() -> dict[str, Column]:
@@ -94,3 +98,40 @@ def order_flow(orders: DataFrame) -> DataFrame:
     return eventful_days.withColumn("date", each_day("event_date", "quiet_until")).select(
         "date", *(or_zero(F.when(on_the_day, F.col(step))).alias(step) for step in steps), *backlogs
     )
+
+
+def lateness_causes(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per purchase month and cause, the orders that came late and their mean days past the estimate.
+
+    The cause is 'carrier' if the parcel was handed over by the latest deadline of its lines, 'seller' if missing
+    that deadline explains the whole delay, 'both' if it explains only part, and 'unknown' without the two times.
+    """
+    late = timed_orders(orders).where(F.col("is_late") & not_null(PURCHASE))
+    deadlines = items.groupBy("order_id").agg(F.max(parse_time("shipping_limit_date")).alias("deadline"))
+    delay, overrun = seconds_between(ESTIMATE, DELIVERY), seconds_between("deadline", HANDOVER)
+    cause = F.when(overrun <= 0, "carrier").when(overrun >= delay, "seller").when(overrun < delay, "both")
+    return (
+        late.join(deadlines, "order_id", "left")
+        .groupBy(month_of(PURCHASE).alias("month"), or_unknown(cause).alias("cause"))
+        .agg(F.count("*").alias("late_orders"), in_days(F.avg(delay)).alias("mean_days_late"))
+    )
+
+
+def status_steps(feed: DataFrame) -> DataFrame:
+    """For each pair of statuses in consecutive versions of an order, how often it occurs and how many days it takes.
+
+    Versions follow ``changed_at``, and of those with the same time the last one sent counts. Null is a status.
+    Neighbours meet through their positions, so one order may hold any share of the feed.
+    """
+    sent = feed.select("order_id", "changed_at", "feed_seq", F.col("order_status").alias("to_status"))
+    versions = last_per_key(sent, ["order_id", "changed_at"], ["feed_seq"])
+    with Scratch(feed.sparkSession) as scratch:
+        after = with_position_in_group(versions, "order_id", ["changed_at"], scratch)
+        before = after.selectExpr("order_id", "position + 1 AS position", "changed_at since", "to_status from_status")
+        seconds = seconds_between("since", "changed_at").alias("seconds")
+        steps = materialize(after.join(before, ["order_id", "position"]).select(*STATUS_PAIR, seconds))
+    mean_days = in_days(F.avg("seconds")).alias("mean_days")
+    means = steps.groupBy(*STATUS_PAIR).agg(F.count("*").alias("transitions"), mean_days)
+    medians = exact_quantiles(steps, STATUS_PAIR, "seconds", {"median": 0.5}, DURATION_CELL_SECONDS)
+    both = lookup(means, medians, STATUS_PAIR, match_nulls=True)
+    return both.select(*means.columns, in_days("median").alias("median_days"))

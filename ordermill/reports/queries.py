@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.reports import buyers, delivery, distributions, freight, sales, satisfaction
+from ordermill.reports import buyers, concentration, delivery, distributions, freight, sales, satisfaction
 from ordermill.sources.parquet import ParquetTables
 from ordermill.storage import or_scratch, save_table
 
@@ -133,3 +133,24 @@ def buyer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that belong to one person after account merges."""
     tables = ParquetTables(spark, data_dir)
     return buyers.identity_groups(tables["customers"], tables["customer_feed"])
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's class: A for those that make the first 80% of sales, B up to 95%, C for the long tail."""
+    return concentration.abc_classes(ParquetTables(spark, data_dir)["order_items"])
+
+
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each category's sales depend on a few sellers."""
+    return concentration.sellers_by_category(ParquetTables(spark, data_dir))
+
+
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month's late orders were made late by the seller, the carrier or both."""
+    tables = ParquetTables(spark, data_dir)
+    return delivery.lateness_causes(tables["shop_orders"], tables["order_items"])
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often orders in the feed move from one status to another, and how long that takes."""
+    return delivery.status_steps(ParquetTables(spark, data_dir)["order_feed"])
