@@ -7,6 +7,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import DataError
@@ -191,6 +192,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.run(build_session(), args).show(SHOWN_ROWS, truncate=False)
     except (argparse.ArgumentError, DataError, FileNotFoundError) as error:
-        print(f"ordermill: {error}", file=sys.stderr)
-        return 1
-    return 0
+        complaint = str(error)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        complaint = error.getMessageParameters()["errorMessage"]
+    else:
+        return 0
+    print(f"ordermill: {complaint}", file=sys.stderr)
+    return 1

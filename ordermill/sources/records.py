@@ -137,7 +137,12 @@ def _stitched(lines: DataFrame, splits: list[dict]) -> DataFrame:
     so_far = Window.partitionBy("file", "split").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     counted = placed.withColumn("toggled", F.col("earlier") + F.count_if("toggles").over(so_far))
 
-    is_part = F.col("toggles") | (F.col("toggled") % 2 == 1)
+    # Two stray quotes far apart must fail here, before all that lies between them is gathered as one record.
+    ends_inside, quote, text = F.col("toggled") % 2 == 1, F.lit('"'), _without_line_end(F.col("text"))
+    completed = F.when(ends_inside, F.concat(text, quote)).otherwise(F.concat(quote, text))
+    counted = counted.where(_or_fail(~F.col("toggles") | completed.rlike(WELL_QUOTED_FILE)))
+
+    is_part = F.col("toggles") | ends_inside
     line = F.struct("split", "number", "is_header", "text")
     parts = counted.where(is_part).groupBy("file", F.ceil(F.col("toggled") / 2))
     gathered = parts.agg(F.sort_array(F.collect_list(line)).alias("lines"))
@@ -151,6 +156,9 @@ def _is_sound(width: int) -> Column:
     text = F.col("text")
     short_enough = F.octet_length(F.substring_index(text, ",", width)) == F.octet_length(text)
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z")
+    return _or_fail(F.when(text.contains('"'), well_formed).otherwise(short_enough))
+
+
+def _or_fail(is_sound: Column) -> Column:
     complaint = F.lit(" is malformed: a record has a misplaced quote or is longer than the header: ")
-    is_sound = F.when(text.contains('"'), well_formed).otherwise(short_enough)
-    return F.assert_true(is_sound, F.concat("file", complaint, F.left(text, F.lit(200)))).isNull()
+    return F.assert_true(is_sound, F.concat("file", complaint, F.left("text", F.lit(200)))).isNull()

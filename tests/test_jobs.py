@@ -107,8 +107,10 @@ def test_load_converts_text_drops_extra_columns_and_lets_the_first_row_win(spark
     [
         ("seller_state,seller_id,seller_key,seller_zip_code_prefix\n", "columns: seller_city, seller_region"),
         (SELLER_HEADER + "x,1,s1,none,Ita,SP,Sudeste\nx,2,s2,1,Ita,SP,Atlantis\n", "2 in dim_seller, 3 in fact_sales"),
+        (SELLER_HEADER + 'x,1,s1,1,"Ita,SP,Sudeste\nx,2,s2,1,Ita,SP,Sudeste\n', "dim_seller.csv is malformed"),
+        (SELLER_HEADER + "x,1,s1,1,Ita,Upper,SP,Sudeste\n", "dim_seller.csv is malformed"),
     ],
-    ids=["missing columns", "invalid values"],
+    ids=["missing columns", "invalid values", "unclosed quote", "long record"],
 )
 def test_load_refuses_damaged_files(spark, processed, tmp_path, capsys, sellers, complaint):
     warehouse, into_warehouse = new_warehouse(spark, tmp_path)
