@@ -28,6 +28,8 @@ CHECK_BITS = CODE_BITS - MESSAGE_BITS
 REPLICA = np.dtype([("fingerprint", "u8"), ("tile", "u8"), ("at_home", "?")])
 ANCHOR_LOAD = 500_000
 PAIRS_AT_ONCE = 1 << 20
+# A full anchor may be home to one in this many of its replicas. With more, as among near copies, it is crowded sooner.
+VISITS_PER_HOME = 64
 
 
 class GolayCover:
@@ -78,7 +80,8 @@ def spanning_links(fingerprints: DataFrame, threshold: int, anchor_load: int = A
         cover = GolayCover(2, threshold)
     buckets = bucket_count(fingerprints.sparkSession, math.ceil(total * cover.replication()), anchor_load)
     dealt = fingerprints.select("fingerprint").repartition(buckets, "fingerprint")
-    tilings = _tilings(dealt, cover, anchor_load) if total > anchor_load else np.zeros((2, 0), np.int64)
+    may_crowd = total * math.sqrt(VISITS_PER_HOME) > anchor_load
+    tilings = _tilings(dealt, cover, anchor_load) if may_crowd else np.zeros((2, 0), np.int64)
     replicas = dealt.mapInArrow(partial(_replicate, cover, tilings, buckets), PARCELS)
     return per_address(replicas, partial(_link_bucket, threshold), "node bigint, root bigint")
 
@@ -97,10 +100,12 @@ def _tilings(fingerprints: DataFrame, cover: GolayCover, anchor_load: int) -> np
 
     def count_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for visits in _visits(cover, batches):
-            yield pa.record_batch(list(tally(visits["tile"].astype(np.int64))), ["anchor", "visits"])
+            kinds, counts = tally(2 * visits["tile"].astype(np.int64) + visits["at_home"])
+            yield pa.record_batch([kinds // 2, counts, kinds % 2 * counts], ["anchor", "visits", "homes"])
 
-    visits = fingerprints.mapInArrow(count_visits, "anchor bigint, visits bigint")
-    sides = visits.groupBy("anchor").agg(F.ceil(F.sum("visits") / anchor_load).alias("side"))
+    visits = fingerprints.mapInArrow(count_visits, "anchor bigint, visits bigint, homes bigint")
+    load = F.greatest(F.sum("visits"), F.sqrt(F.sum("visits")) * F.sqrt(VISITS_PER_HOME * F.sum("homes")))
+    sides = visits.groupBy("anchor").agg(F.ceil(load / anchor_load).alias("side"))
     crowded = sides.where(F.col("side") > 1).toArrow().sort_by("anchor")
     return np.stack([column.to_numpy() for column in crowded.columns])
 
