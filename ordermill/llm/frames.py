@@ -88,6 +88,7 @@ class Carried:
         self.docs = docs.toDF(*self._names)
 
     def restore(self, result: DataFrame, *added: str) -> DataFrame:
-        """The original columns, followed by the ``added`` ones, which replace any of the same name."""
-        own = (F.col(alias).alias(name) for alias, name in self._names.items() if name.lower() not in added)
+        """The original columns that ``result`` still has, then the ``added`` ones, which replace any of their name."""
+        remaining = ((alias, name) for alias, name in self._names.items() if alias in result.columns)
+        own = (F.col(alias).alias(name) for alias, name in remaining if name.lower() not in added)
         return result.select(*own, *added)

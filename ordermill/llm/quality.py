@@ -74,9 +74,9 @@ def judge_quality(docs: DataFrame, reach: float = 4.0, min_docs: int = 100) -> D
     threshold passes. The new columns replace any of the same name. An empty table gives an empty result.
     """
     carried = Carried(docs, "text", "lang", "source")
-    measured = materialize(measure(carried.docs).withColumn("text", F.lit("")))
+    measured = materialize(measure(carried.docs).drop("text"))
     judged = apply_thresholds(measured, fit_thresholds(measured, reach, min_docs))
-    return carried.restore(judged, *COUNTS, "base_failed", "failed_rules", "kept").drop("text")
+    return carried.restore(judged, *COUNTS, "base_failed", "failed_rules", "kept")
 
 
 def drop_low_quality(docs: DataFrame, reach: float = 4.0, min_docs: int = 100) -> DataFrame:
