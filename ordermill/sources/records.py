@@ -56,10 +56,10 @@ def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     lines = spark.read.text(path, lineSep="\n").select(*place, "value").toDF(*PLACE, "text")
     first_line, names = _header(_trimmed(lines), path)
-    surveyed = _with_fixed_splits(lines)
-    splits = _survey(surveyed, first_line)
+    fixed = _with_fixed_splits(lines)
+    splits = _count_per_split(fixed, first_line)
     if any(split["unbalanced"] for split in splits) or _header_recurs(splits):
-        records = _trimmed(_stitched(surveyed, splits))
+        records = _trimmed(_stitched(fixed, splits))
         if first_line.count('"') % 2:
             _, names = _header(records.where("is_header"), path)
         records = records.where(~F.col("is_header")).drop("is_header")
@@ -97,7 +97,7 @@ def _header(records: DataFrame, path: str) -> tuple[str, list[str] | None]:
     return first
 
 
-def _survey(lines: DataFrame, first_line: str) -> list[dict]:
+def _count_per_split(lines: DataFrame, first_line: str) -> list[dict]:
     """One entry per split, as many as Spark itself plans tasks for.
 
     It has the number of ``unbalanced`` lines, with an odd number of quotes, the number of those ``earlier`` in the
