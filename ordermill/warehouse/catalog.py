@@ -49,7 +49,7 @@ class Warehouse:
         is written either way.
         """
         place = storage.qualified(spark, location)
-        known = [entry.name for entry in spark.catalog.listDatabases() if _location_of(spark, entry) == place]
+        known = [entry.name for entry in spark.catalog.listDatabases() if _location_of(entry) == place]
         warehouse = cls(spark, place, known[0] if known else f"analytics_{uuid4().hex}")
         if known:
             missing = warehouse.missing_objects()
@@ -59,7 +59,7 @@ class Warehouse:
         if missing:
             raise ModelError(f"The warehouse at {place} lacks {', '.join(missing)}")
         warehouse.create_model()
-        warehouse.snapshot()
+        warehouse._recover_loads()
         return warehouse
 
     def missing_objects(self) -> list[str]:
@@ -114,8 +114,7 @@ class Warehouse:
         """The five tables as published now, with their partition columns; later loads don't change them."""
         log = self._log()
         if log:
-            # A load may have come from an application that doesn't share this catalog.
-            for_each(self.spark, TABLES, lambda name: self.spark.catalog.recoverPartitions(self._name(_files_of(name))))
+            self._recover_loads()
         loads = dict.fromkeys(TABLES, list(log)) | {FACT_SALES.name: _not_superseded(log)}
         return {name: self.read(_files_of(name)).where(F.col("load_id").isin(loads[name])) for name in TABLES}
 
@@ -150,6 +149,10 @@ class Warehouse:
     def _name(self, name: str) -> str:
         return f"{self.namespace}.{name}"
 
+    def _recover_loads(self) -> None:
+        """A load may have come from an application that doesn't share this catalog."""
+        for_each(self.spark, TABLES, lambda name: self.spark.catalog.recoverPartitions(self._name(_files_of(name))))
+
     def _log(self) -> dict[str, list[str]]:
         """Each published load, oldest first, with the loads that it supersedes."""
         self.spark.catalog.refreshTable(self._name(LOAD_LOG))
@@ -160,7 +163,7 @@ class Warehouse:
         """Whether each entry of the namespace is a 'table' or a 'view'."""
         if not self.spark.catalog.databaseExists(self.namespace):
             return {}
-        registered = _location_of(self.spark, self.spark.catalog.getDatabase(self.namespace))
+        registered = _location_of(self.spark.catalog.getDatabase(self.namespace))
         if registered != self.location:
             raise ValueError(f"Namespace {self.namespace} belongs to the warehouse at {registered}")
         listings = {kind: self.spark.sql(f"SHOW {kind}s IN {self.namespace}").collect() for kind in ("table", "view")}
@@ -197,8 +200,8 @@ def _files_of(name: str) -> str:
     return f"{name}_loads"
 
 
-def _location_of(spark: SparkSession, database: Database) -> str:
-    return storage.qualified(spark, unquote(database.locationUri))
+def _location_of(database: Database) -> str:
+    return unquote(database.locationUri).rstrip("/")
 
 
 def _not_superseded(log: dict[str, list[str]]) -> list[str]:
