@@ -126,7 +126,9 @@ def _revealing_terms(texts: DataFrame, exposed: DataFrame, threshold: float, con
         partial_counts = narrowed(texts.mapInArrow(_count_terms, "term string, docs bigint"), wanted, "term")
         terms = scratch.store(partial_counts.groupBy("term").agg(F.sum("docs").alias("with_term")))
         information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-        disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
+        # A term that is written onto an entity, as in "Ann10.0.0.1", is missing from the corpus counts.
+        given_term = F.col("with_both") / F.greatest("with_term", "with_both")
+        disclosure = 1 + F.try_divide(F.log(given_term), information)
         revealing = balanced_lookup(pairs, terms, "term").where(disclosure >= threshold).select("entity", "term")
         met = balanced_lookup(meetings, revealing, ["entity", "term"], "left_semi")
         return materialize(met.groupBy("content").agg(F.collect_set("term").alias("revealing")))

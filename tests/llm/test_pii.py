@@ -42,12 +42,13 @@ def test_long_runs_take_linear_time():
 
 def test_revealing_terms_are_generalised_or_removed(spark):
     rng = random.Random(7)
-    texts = ["😀 Ask Kowalczyk of Zyxwv at JK@example.com today", "kowalczyk, zyxwv: jk@example.com or 10.0.0.1 lonely"]
+    texts = ["😀 Ask Kowalczyk of Zyxwv at JK@example.com today"]
+    texts += ["kowalczyk, zyxwv: jk@example.com or Ann10.0.0.1 lonely"]
     texts += [f"😀 ask of at today or kowtow {prose(rng, 5)}" for _ in range(50)]
     result = {row.doc_id: row for row in sanitise(frame(spark, enumerate(texts))).collect()}
     assert result[0].sanitised_text == "😀 Ask Kow* of [TERM] at [EMAIL] today"
     assert result[0].spans == [("term", 6, 15), ("term", 19, 24), ("email", 28, 42)]
-    assert result[1].sanitised_text == "kow*, [TERM]: [EMAIL] or [IP] [TERM]"
+    assert result[1].sanitised_text == "kow*, [TERM]: [EMAIL] or [TERM][IP] [TERM]"
     assert all(row.sanitised_text == row.text and not row.spans for doc_id, row in result.items() if doc_id > 1)
 
 
