@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ordermill.functions.values import any_of
 from ordermill.operators.joins import Keys, key_list, lookup
 from ordermill.session import shuffle_partitions
+from ordermill.storage import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
+MIN_HOT_ROWS = 1000
 
 
 def hot_key_tests(rows: DataFrame, *keys: Keys) -> list[Column | None]:
@@ -82,3 +84,24 @@ def with_total_before(rows: DataFrame, by: Keys, id_column: str, weight: Column,
     inside = F.sum(weight).over(Window.partitionBy(*keys, "_range").orderBy(order, id_column)) - weight
     summed = lookup(ranged.withColumn(name, inside), offsets, [*keys, "_range"], match_nulls=True)
     return summed.withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0))).drop("_range", "_earlier")
+
+
+def numbered_lookup(rows: DataFrame, table: DataFrame, on: str, count: str, order: Column, name: str) -> DataFrame:
+    """Inner join to a stored ``table`` that gives each key's ``count`` of rows, and number each key's rows from 0.
+
+    An ordinary key is numbered by ``order``, in the join's own shuffle. A key with more rows than an average task,
+    of which there are fewer than tasks, is numbered in parallel and in no particular order. Its rows may be identical,
+    so they are stored with serial numbers, which a retried task then finds unchanged.
+    """
+    per_task = (table.agg(F.sum(count)).first()[0] or 0) / shuffle_partitions(rows.sparkSession)
+    crowded = table.where(F.col(count) > max(per_task, MIN_HOT_ROWS))
+    hashes = [key_hash for (key_hash,) in crowded.select(F.xxhash64(on)).collect()]
+    is_hot = F.xxhash64(on).isin(hashes)
+
+    number = F.row_number().over(Window.partitionBy(on).orderBy(order)).cast("long") - 1
+    ordinary = rows.where(~is_hot).join(table, on).withColumn(name, number)
+    if not hashes:
+        return ordinary
+    copies = materialize(rows.where(is_hot).withColumn("_serial", F.monotonically_increasing_id()))
+    numbered = with_total_before(copies, on, "_serial", F.lit(1), name).drop("_serial")
+    return ordinary.unionByName(numbered.join(F.broadcast(crowded), on))

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.operators.skew import numbered_lookup
 from ordermill.plans import facts, lines
 from ordermill.queries import QUERIES
 from ordermill.sources.parquet import ParquetTables
@@ -48,6 +49,18 @@ def test_identical_copies_that_are_a_third_of_all_lines_are_spread_over_tasks(cl
     assert max(per_task.values()) < 3 * per_task.total() / 64
 
 
+def test_the_identical_rows_of_a_hot_key_are_numbered_by_many_tasks(cluster):
+    cluster.conf.set("spark.sql.adaptive.enabled", False)
+    rows = cluster.range(30_000).selectExpr("if(id < 10000, -1, id DIV 2) AS key", "if(id < 10000, 0, id % 2) AS value")
+    table = materialize(rows.where("key != 5000").groupBy("key").count())
+    numbered = numbered_lookup(rows, table, "key", "count", F.col("value"), "number")
+    result = numbered.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(-1, 0, number) for number in range(10_000)]
+    expected += [(key, value, value) for key in range(5001, 15_000) for value in (0, 1)]
+    assert sorted((row.key, row.value, row.number) for row in result) == expected
+    assert max(Counter(row.task for row in result).values()) < 2 * len(result) / 16
+
+
 def test_order_metrics_scan_the_lines_once_and_join_only_orders(cluster, data_dirs):
     plan = executed_plan(QUERIES["v_order_metrics"](cluster, data_dirs["small"]))
     assert len(re.findall(r"FileScan parquet \[order_id#\d+,order_item_id", plan)) == 1 and plan.count("FileScan") == 4
