@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill.llm.arrays import portions
+from ordermill.session import shuffle_partitions
 
 Columns = Sequence[np.ndarray | pa.Array | pa.ChunkedArray | list]
 
@@ -70,9 +71,16 @@ def digest(*columns: str | Column) -> Column:
 
 
 def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Every row as many times as its column ``times`` says, numbered from 0 in ``copy``."""
-    numbers = F.when(F.col(times) > 0, F.sequence(F.lit(0), F.col(times) - 1))
-    return rows.withColumn("copy", F.explode(numbers))
+    """Every row as many times as its column ``times`` says, numbered from 0 in ``copy``.
+
+    Copies are made ``ROWS_AT_ONCE`` at a time, and the batches of a row that needs several are dealt over all tasks.
+    """
+    total, first = F.col(times), F.col("copy")
+    batch_starts = F.explode(F.sequence(F.lit(0), total - 1, F.lit(ROWS_AT_ONCE)))
+    few = rows.where(total.between(1, ROWS_AT_ONCE)).withColumn("copy", F.lit(0))
+    many = rows.where(total > ROWS_AT_ONCE).withColumn("copy", batch_starts)
+    batches = few.unionByName(many.repartition(shuffle_partitions(rows.sparkSession), "copy"))
+    return batches.withColumn("copy", F.explode(F.sequence(first, F.least(first + ROWS_AT_ONCE, total) - 1)))
 
 
 def span_total(spans: str) -> Column:
@@ -87,6 +95,10 @@ class Carried:
         self._names = {name if name in used else f"_carried_{at}": name for at, name in enumerate(docs.columns)}
         self.docs = docs.toDF(*self._names)
 
+    def tie_order(self) -> Column:
+        """An order among rows with equal texts, whatever the types of their other columns."""
+        return F.struct(*self.docs.drop("text").columns).cast("string")
+
     def restore(self, result: DataFrame, *added: str) -> DataFrame:
         """The original columns that ``result`` still has, then the ``added`` ones, which replace any of their name."""
         remaining = ((alias, name) for alias, name in self._names.items() if alias in result.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.flow import Pool, route_words
 from ordermill.llm.frames import Carried, arrow_schema, arrow_table, digest, repeated, small_table
 from ordermill.operators.joins import lookup
-from ordermill.operators.skew import balanced_lookup
+from ordermill.operators.skew import balanced_lookup, numbered_lookup
 from ordermill.storage import Scratch, materialize
 
 Weights = Mapping[str | None, float]
@@ -33,6 +33,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_SOURCES = 100_000
 POOLS_PER_NETWORK = 20_000
 MIN_BIN_ROWS = 1024
+# The share of its target that a source may miss before short documents are repeated to close the gap.
+TOLERANCE = 0.01
 FLOWS = "pool bigint, source_no int, offered bigint, flow bigint"
 
 
@@ -61,19 +63,20 @@ def plan_mix(
 
     A null source has the weight of the key None, and a source without a weight gives nothing. A null or blank text
     has size 0 and no copies; texts of any length count whole. Rows equal in id (which may be null), source and text
-    all count and get the same number of copies. Other columns are ignored; an empty table gives an empty result.
+    all count, and their copies differ by at most one. Other columns are ignored; an empty table gives no rows.
     """
-    plan = _plan(docs, weights, share, max_repeats, seed, network_pools)
-    return repeated(plan, "rows").select("doc_id", "source", "size", "source_size", "target", "copies")
+    plan = materialize(_plan(docs, weights, share, max_repeats, seed, network_pools).drop("identity"))
+    return repeated(plan, "rows").select("doc_id", "source", "size", "source_size", "target", _copies().alias("copies"))
 
 
 def mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """Every row as often as ``plan_mix`` takes it, with its columns unchanged."""
     carried = Carried(docs, "doc_id", "text", "source")
     plan = _plan(carried.docs, weights, share, max_repeats, seed, POOLS_PER_NETWORK)
-    taken = materialize(plan.where(F.col("copies") > 0).select("identity", "copies"))
+    taken = materialize(plan.where(F.col("takes") > 0).select("identity", "rows", "takes"))
     identified = carried.docs.withColumn("identity", digest("doc_id", "source", F.hex(digest("text"))))
-    return carried.restore(repeated(lookup(identified, taken, "identity", "inner"), "copies"))
+    numbered = numbered_lookup(identified, taken, "identity", "rows", carried.tie_order(), "copy")
+    return carried.restore(numbered.withColumn("take", F.explode(F.array_repeat(F.lit(True), _copies()))))
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float, max_repeats: int) -> list[Fraction]:
@@ -87,8 +90,13 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
     return targets
 
 
+def _copies() -> Column:
+    """The part of an identity's ``takes`` that falls to the one of its ``rows`` with the number ``copy``."""
+    return F.expr("int((takes + copy) DIV `rows`)")
+
+
 def _plan(docs: DataFrame, weights: Weights, share: float, repeats: int, seed: int, network_pools: int) -> DataFrame:
-    """``plan_mix`` with one row per ``identity``, which stands for ``rows`` input rows."""
+    """``plan_mix`` with one row per ``identity``, whose ``rows`` input rows are taken ``takes`` times in all."""
     if share < 0 or repeats < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("share and weights must not be negative, and max_repeats must be positive")
     with Scratch(docs.sparkSession) as scratch:
@@ -107,7 +115,8 @@ def _plan(docs: DataFrame, weights: Weights, share: float, repeats: int, seed: i
         )
         routed = materialize(balanced_lookup(pooled, flows, ["pool", "source_no"]).drop("content", "pool", "offered"))
     rated = lookup(routed, F.broadcast(sources), "source_no").fillna({"copies": 0, "target": 0.0})
-    return _top_up(rated, repeats, seed)
+    plan = _top_up(rated.withColumn("takes", F.col("copies") * F.col("rows")), repeats, seed)
+    return plan.select("identity", "doc_id", "source", "size", "source_size", "target", "rows", "takes")
 
 
 def _per_source(rows: DataFrame, sources: int, *figures: Column) -> list[list[int]]:
@@ -200,20 +209,37 @@ def _top_up(rated: DataFrame, max_repeats: int, seed: int) -> DataFrame:
 
     placed = lookup(placed, F.broadcast(limits), "source_no")
     in_last_bin = F.coalesce(F.col("bin") == F.col("last_bin"), F.lit(False))
-    one_more = F.when(F.col("bin") < F.col("last_bin"), 1).otherwise(0)
-    decided = placed.where(~in_last_bin).withColumn("copies", F.col("copies") + one_more)
-    return decided.unionByName(placed.where(in_last_bin).groupBy("source_no").applyInArrow(_fill, placed.schema))
+    one_more = F.when(F.col("bin") < F.col("last_bin"), F.col("rows")).otherwise(0)
+    decided = placed.where(~in_last_bin).withColumn("takes", F.col("takes") + one_more)
+    undecided = placed.where(in_last_bin).groupBy("source_no")
+    return decided.unionByName(undecided.applyInArrow(lambda rows: _fill(max_repeats, rows), placed.schema))
 
 
-def _fill(candidates: pa.Table) -> pa.Table:
-    """Take each document that still fits, and finally the smallest of the others if that comes nearer."""
+def _fill(max_repeats: int, candidates: pa.Table) -> pa.Table:
+    """Take each row that still fits, and finally the smallest of the others if that comes nearer.
+
+    Where a few long documents make up a source, both choices may miss its target by more than ``TOLERANCE``. The
+    short documents then make up for it: they are taken more often, or give way to the long one.
+    """
     candidates = candidates.sort_by([("place", "ascending"), ("identity", "ascending")])
-    room, copies, passed_over = candidates["room"][0].as_py(), candidates["copies"].to_pylist(), []
-    for at, words in enumerate(candidates["words"].to_pylist()):
-        if words <= room:
-            room, copies[at] = room - words, copies[at] + 1
-        else:
-            passed_over.append((words, at))
-    if passed_over and min(passed_over)[0] < 2 * room:
-        copies[min(passed_over)[1]] += 1
-    return candidates.set_column(candidates.schema.get_field_index("copies"), "copies", pa.array(copies, pa.int32()))
+    sizes, rows, before = (candidates[name].to_pylist() for name in ("size", "rows", "takes"))
+
+    def sweep(room: int, takes: list[int]) -> tuple[int, list[int]]:
+        """One more copy of each row that fits into the room, or one fewer of each that fits into the excess."""
+        takes, step = list(takes), 1 if room > 0 else -1
+        for at, size in enumerate(sizes):
+            movable = max_repeats * rows[at] - takes[at] if step > 0 else takes[at]
+            moved = step * min(movable, rows[at], abs(room) // size)
+            room, takes[at] = room - moved * size, takes[at] + moved
+        return room, takes
+
+    room, takes = sweep(candidates["room"][0].as_py(), before)
+    choices = [(room, takes)]
+    if passed_over := [(size, at) for at, size in enumerate(sizes) if takes[at] < before[at] + rows[at]]:
+        size, at = min(passed_over)
+        choices.append((room - size, [*takes[:at], takes[at] + 1, *takes[at + 1 :]]))
+    for _ in range(max_repeats):
+        if all(abs(miss) > TOLERANCE * candidates["target"][0].as_py() for miss, _ in choices):
+            choices = [sweep(*choice) for choice in choices]
+    _, takes = min(choices, key=lambda choice: abs(choice[0]))
+    return candidates.set_column(candidates.schema.get_field_index("takes"), "takes", pa.array(takes, pa.int64()))

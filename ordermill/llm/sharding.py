@@ -10,11 +10,11 @@ import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import Carried, digest, repeated, small_table
-from ordermill.operators.skew import balanced_lookup, with_total_before
+from ordermill.operators.skew import balanced_lookup, numbered_lookup, with_total_before
 from ordermill.storage import Scratch, materialize
 
 DEALS = "size bigint, rows bigint, deals array<struct<first_group: bigint, shard: int, first_slot: bigint>>"
@@ -35,13 +35,16 @@ def shard_manifest(docs: DataFrame, shards: int = 16) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """Add ``shard_manifest``'s ``shard`` and ``slot`` to the documents, replacing columns of those names."""
+    """Add ``shard_manifest``'s ``shard`` and ``slot`` to the documents, replacing columns of those names.
+
+    Rows equal in id and text take their slots in the order of their other columns, or in any order if they are too
+    many for one task.
+    """
     carried = Carried(docs, "doc_id", "text")
-    places = _place(carried.docs, shards).select("identity", "shard", "first_slot")
-    placed = carried.docs.withColumn("identity", digest("doc_id", F.hex(_content()))).join(places, "identity")
-    copies = Window.partitionBy("identity").orderBy(F.struct(*carried.docs.drop("text").columns).cast("string"))
-    slot = F.col("first_slot") + F.row_number().over(copies) - 1
-    return carried.restore(placed.withColumn("slot", slot), "shard", "slot")
+    places = _place(carried.docs, shards).select("identity", "rows", "shard", "first_slot")
+    identified = carried.docs.withColumn("identity", digest("doc_id", F.hex(_content())))
+    placed = numbered_lookup(identified, places, "identity", "rows", carried.tie_order(), "copy")
+    return carried.restore(placed.withColumn("slot", F.col("first_slot") + F.col("copy")), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

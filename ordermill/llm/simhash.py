@@ -9,7 +9,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -20,6 +20,7 @@ from ordermill.llm.texts import Texts
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
 from ordermill.operators.skew import balanced_lookup
+from ordermill.operators.versions import top_per_key
 from ordermill.storage import Scratch, materialize
 
 HASH_SEED = 42
@@ -49,16 +50,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each of ``near_duplicate_groups``' groups, with its columns unchanged.
 
-    The smallest id stays, null ids coming last. A hash of the text and then the other columns break ties.
+    The smallest id stays, null ids coming last. A hash of the text and then the other columns break ties. Each input
+    task cuts its rows of equal id and text down to one, so no number of them crowds the shuffle.
     """
     carried = Carried(docs, "doc_id", "text")
     identity = digest("doc_id", "text").alias("identity")
     members = _fingerprinted(carried.docs, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", identity), shingle)
     groups = _grouped_fingerprints(members, max_distance, ANCHOR_LOAD).groupBy("root")
     leaders = groups.agg(F.min("member")["identity"].alias("identity"))
-    kept = carried.docs.select("*", identity).join(leaders, "identity", "left_semi")
-    copies = Window.partitionBy("identity").orderBy(F.struct(*kept.drop("text").columns).cast("string"))
-    return carried.restore(kept.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1))
+    distinct = top_per_key(carried.docs.select("*", identity), "identity", [carried.tie_order()], 1)
+    # Spark would move a semi join below the cut, where it would meet every copy.
+    return carried.restore(distinct.join(leaders, "identity"))
 
 
 def _fingerprinted(docs: DataFrame, member: Column, shingle: int) -> DataFrame:

@@ -80,6 +80,17 @@ def test_shared_texts_go_to_the_source_that_has_no_others(spark):
     assert bag(mixed, "text", "source") == Counter(rows[:200] + rows[400:])
 
 
+@pytest.mark.parametrize("share", [0.5, 0.9, 1.5, 2.6])
+def test_short_documents_make_up_for_a_long_one(spark, share):
+    rng = random.Random(7)
+    docs = frame(spark, enumerate([prose(rng, 800), *(prose(rng, 10) for _ in range(20))]))
+    plan = plan_mix(docs, {None: 1}, share).collect()
+    target = 1000 * share
+    least_miss = min(abs(800 * long + 10 * short - target) for long in range(4) for short in range(61))
+    assert abs(sum(row.size * row.copies for row in plan) - target) == pytest.approx(least_miss)
+    assert {row.copies for row in plan} <= {0, 1, 2, 3}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a b", None, None), (1, "a b", "en", None), (None, "c", None, None), (2, None, None, None)]
     docs = with_clashes(frame(spark, [*rows, (3, "a b", "en", "unweighted")]), "copies", "size", "identity", "copy")
