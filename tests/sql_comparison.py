@@ -1,6 +1,7 @@
 """Comparing a Spark result with its SQL definition, run by DuckDB over the same Parquet files."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame
 from ordermill.sources.schemas import COLUMNS
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement with the tables of ``data_dir`` as views."""
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = COLUMNS) -> pa.Table:
+    """Run a statement with the ``tables`` of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for table in COLUMNS:
+        for table in tables:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
