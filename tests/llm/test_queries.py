@@ -1,17 +1,20 @@
-"""The reports on a generated corpus, large enough to be cut into many slices and blocks, against brute force."""
+"""The reports on a generated corpus that is cut into many slices and blocks, against brute force and SQL."""
 
 from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pyarrow.parquet as pq
+import pytest
 
+from ordermill.definitions import Definitions
 from ordermill.llm import queries
-from tests.llm.corpora import bag
+from tests.llm.corpora import ODD_TEXTS, bag, frame
 from tests.llm.test_decontamination import tokens
 from tests.llm.test_pii import found_plainly
 from tests.llm.test_quality import counted_by_hand
 from tests.llm.test_repeats import without_later_repeats, without_repeated_windows
 from tests.llm.test_simhash import fingerprint, smallest_reachable
+from tests.sql_comparison import assert_same_rows, run_sql
 
 
 def texts_in(folder, table="documents", key="doc_id"):
@@ -22,6 +25,17 @@ def digest(content):
     return sha256(content if isinstance(content, bytes) else content.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("report", [queries.repeated_word_windows, queries.benchmark_overlap])
+def test_report_equals_its_definition(spark, data_dirs, tmp_path, report):
+    passage = " ".join(f"Word{number}" for number in range(40))
+    odd = [*enumerate(ODD_TEXTS), (None, passage), (None, passage), (20, f"{passage}, é"), (20, "ha " * 50)]
+    frame(spark, odd).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, odd[::2]).withColumnRenamed("doc_id", "item_id").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for folder in (data_dirs["medium"], str(tmp_path)):
+        expected = run_sql(Definitions()[report.__name__], folder, ["documents", "benchmark"])
+        assert_same_rows(report(spark, folder), expected)
+
+
 def test_repeated_word_windows(spark, data_dirs):
     cut = without_repeated_windows(texts_in(data_dirs["medium"]), 35)
     expected = Counter((doc_id, words, len(removed), digest(kept)) for doc_id, (words, removed, kept) in cut)
