@@ -91,10 +91,13 @@ def numbered_lookup(rows: DataFrame, table: DataFrame, on: str, count: str, orde
 
     An ordinary key is numbered by ``order``, in the join's own shuffle. A key with more rows than an average task,
     of which there are fewer than tasks, is numbered in parallel and in no particular order. Its rows may be identical,
-    so they are stored with serial numbers, which a retried task then finds unchanged.
+    so they are stored with serial numbers, which a retried task then finds unchanged. If no key repeats, this is a
+    plain join, which a small ``table`` spares the shuffle.
     """
-    per_task = (table.agg(F.sum(count)).first()[0] or 0) / shuffle_partitions(rows.sparkSession)
-    crowded = table.where(F.col(count) > max(per_task, MIN_HOT_ROWS))
+    total, keys = table.agg(F.sum(count), F.count("*")).first()
+    if not keys or total == keys:
+        return rows.join(table, on).withColumn(name, F.lit(0).cast("long"))
+    crowded = table.where(F.col(count) > max(total / shuffle_partitions(rows.sparkSession), MIN_HOT_ROWS))
     hashes = [key_hash for (key_hash,) in crowded.select(F.xxhash64(on)).collect()]
     is_hot = F.xxhash64(on).isin(hashes)
 

@@ -61,6 +61,14 @@ def test_the_identical_rows_of_a_hot_key_are_numbered_by_many_tasks(cluster):
     assert max(Counter(row.task for row in result).values()) < 2 * len(result) / 16
 
 
+def test_rows_whose_keys_never_repeat_are_numbered_without_a_shuffle(spark):
+    rows = spark.range(1000)
+    table = materialize(rows.where("id < 10").groupBy("id").count())
+    numbered = numbered_lookup(rows, table, "id", "count", F.col("id"), "number")
+    assert "Exchange hashpartitioning" not in executed_plan(numbered)
+    assert sorted(numbered.collect()) == [(key, 1, 0) for key in range(10)]
+
+
 def test_order_metrics_scan_the_lines_once_and_join_only_orders(cluster, data_dirs):
     plan = executed_plan(QUERIES["v_order_metrics"](cluster, data_dirs["small"]))
     assert len(re.findall(r"FileScan parquet \[order_id#\d+,order_item_id", plan)) == 1 and plan.count("FileScan") == 4
