@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import runs
-from ordermill.llm.frames import ROW_OVERHEAD_BYTES
+from ordermill.llm.frames import ROW_OVERHEAD_BYTES, Columns, arrow_schema, arrow_table, repeated
 from ordermill.llm.texts import binary_array
 from ordermill.session import shuffle_partitions
 
 PARCELS = "address bigint, sender bigint, records bigint, compressed boolean, payload binary"
 BLOCK_BYTES = 4 << 20
 COMPRESS_FROM_BYTES = 512
+# The share of a block from which the copies of one row are worth an extra shuffle to fold them.
+CROWDING_SHARE = 0.25
 
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
@@ -65,12 +67,17 @@ class Blocks:
     Copies of a text spread over all blocks. A block always presents its documents in the same order, by id with
     nulls last and then by text, so a position in it means the same on every visit and in every retried task.
     All visits within one query read the same shuffle.
+
+    Rows equal in both id and text can't be dealt apart. If they would crowd their block, it gets only the first
+    and the second of them, and the second one's result stands for all the later ones.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self._docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES
-        self.count = bucket_count(docs.sparkSession, self._docs.agg(F.sum(size)).first()[0] or 0, block_bytes)
+        rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).toDF("doc_id", "text")
+        total, surplus, largest_surplus = _measure(rows)
+        self._is_folded = largest_surplus > CROWDING_SHARE * block_bytes
+        self._docs = _folded(rows) if self._is_folded else rows.withColumn("times", F.lit(1).cast("long"))
+        self.count = bucket_count(docs.sparkSession, total - surplus if self._is_folded else total, block_bytes)
 
     def visit(self, handle: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
         """The parcels that ``handle(block number, documents)`` sends."""
@@ -83,10 +90,35 @@ class Blocks:
         both = self._grouped().cogroup(parcels.groupBy("address"))
         return both.applyInArrow(lambda key, docs, post: handle(key[0].as_py(), _in_order(docs), post), schema)
 
+    def conclude(self, parcels: DataFrame, handle: Callable[[pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
+        """One row per input row, from the columns that ``handle(documents, parcels)`` gives for each block."""
+        counted = f"{schema}, times bigint"
+        types = arrow_schema(counted)
+
+        def with_times(_block: int, docs: pa.Table, post: pa.Table) -> pa.Table:
+            return arrow_table([*handle(docs, post), docs["times"]], types)
+
+        rows = self.deliver(parcels, with_times, counted)
+        return (repeated(rows, "times") if self._is_folded else rows).drop("times", "copy")
+
     def _grouped(self) -> GroupedData:
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
-        return self._docs.select("doc_id", "text", block).toDF("doc_id", "text", "block").groupBy("block")
+        return self._docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))).groupBy("block")
+
+
+def _measure(rows: DataFrame) -> list[int]:
+    """The bytes of all rows, of the copies of a row beyond its second, and the most that one row has of the latter."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
+    alike = rows.groupBy(F.xxhash64("doc_id", "text"), size.alias("size")).count()
+    surplus = F.col("size") * F.greatest(F.col("count") - 2, F.lit(0))
+    figures = alike.agg(F.sum(F.col("size") * F.col("count")), F.sum(surplus), F.max(surplus)).first()
+    return [figure or 0 for figure in figures]
+
+
+def _folded(rows: DataFrame) -> DataFrame:
+    """At most two copies of each row, with the number of input rows that each stands for as ``times``."""
+    times = F.explode(F.array_remove(F.array(F.lit(1), F.col("count") - 1), 0)).alias("times")
+    return rows.groupBy("doc_id", "text").count().select("doc_id", "text", times)
 
 
 def _in_order(docs: pa.Table) -> pa.Table:
-    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("times", "ascending")])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.llm.arrays import GOLDEN, SPANS_TYPE, Spans, name_pair, run_heads
 from ordermill.llm.census import SHARED, STRETCH, chunks_of, report, shared_stretches, stretches_of
-from ordermill.llm.frames import arrow_schema, arrow_table
+from ordermill.llm.frames import Columns
 from ordermill.llm.parcels import BLOCK_BYTES, Blocks, unpack
 from ordermill.llm.texts import Texts, window_starts
 
@@ -47,7 +47,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, block_bytes: int
     blocks = Blocks(docs, block_bytes)
     anchors = blocks.visit(partial(_report_anchors, window, blocks.count))
     spellings = blocks.deliver(shared_stretches(anchors), partial(_report_spellings, window, blocks.count))
-    return blocks.deliver(shared_stretches(spellings), partial(_cut, window, arrow_schema(RESULT)), RESULT)
+    return blocks.conclude(shared_stretches(spellings), partial(_cut, window), RESULT)
 
 
 def parse_windows(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,9 +132,9 @@ def _report_spellings(window: int, buckets: int, block: int, docs: pa.Table, par
     return report(windows, name_pair(anchors, spellings), block, buckets)
 
 
-def _cut(window: int, schema: pa.Schema, _block: int, docs: pa.Table, parcels: pa.Table) -> pa.Table:
+def _cut(window: int, docs: pa.Table, parcels: pa.Table) -> Columns:
     words = Texts.of(docs["text"]).words()
     starts = unpack(parcels, SHARED)[0]["start"]
     removed = Spans.merged(starts, starts + window, words.bounds)
     kept = words.only(~removed.mask()).joined()
-    return arrow_table([docs["doc_id"], np.diff(words.bounds), removed.to_arrow(), kept], schema)
+    return docs["doc_id"], np.diff(words.bounds), removed.to_arrow(), kept

@@ -34,7 +34,7 @@ from ordermill.llm.arrays import (
 )
 from ordermill.llm.census import SHARED, STRETCH, chunks_of, report, shared_stretches, stretches_of
 from ordermill.llm.deep_shallow import suffix_ranks
-from ordermill.llm.frames import arrow_schema, arrow_table
+from ordermill.llm.frames import Columns
 from ordermill.llm.parcels import BLOCK_BYTES, Blocks, pack, per_address, unpack
 from ordermill.llm.texts import Texts, window_starts
 
@@ -89,7 +89,7 @@ def remove_later_repeats(
     minimizers = blocks.visit(partial(_report_minimizers, layout))
     pieces = blocks.deliver(shared_stretches(minimizers), partial(_send_pieces, layout))
     repeats = per_address(pieces, partial(_sort_bucket, layout))
-    return blocks.deliver(repeats, partial(_cut, length, arrow_schema(RESULT)), RESULT)
+    return blocks.conclude(repeats, partial(_cut, length), RESULT)
 
 
 def _name_strings(data: np.ndarray, length: int) -> np.ndarray:
@@ -229,7 +229,7 @@ def _set_bits(masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found >> 6, found & 63
 
 
-def _cut(length: int, schema: pa.Schema, _block: int, docs: pa.Table, parcels: pa.Table) -> pa.Table:
+def _cut(length: int, docs: pa.Table, parcels: pa.Table) -> Columns:
     texts = Texts.of(docs["text"])
     repeats, _ = unpack(parcels, LATER)
     marked = repeats["suffixes"]
@@ -237,4 +237,4 @@ def _cut(length: int, schema: pa.Schema, _block: int, docs: pa.Table, parcels: p
     _, last = _set_bits(marked & ~(marked >> 1))
     removed = Spans.merged(repeats["start"][owners] + first, repeats["start"][owners] + last + length, texts.bounds)
     kept = texts.without(removed.mask())
-    return arrow_table([docs["doc_id"], np.diff(texts.bounds) - 1, removed.to_arrow(), kept], schema)
+    return docs["doc_id"], np.diff(texts.bounds) - 1, removed.to_arrow(), kept

@@ -2,13 +2,18 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import ROWS_AT_ONCE, repeated
 from ordermill.llm.mixing import mix, plan_mix
+from ordermill.llm.parcels import PARCELS, Blocks
+from ordermill.llm.recompression import remove_repeated_windows
 from ordermill.llm.sharding import assign_shards, shard_manifest
 from ordermill.llm.simhash import drop_near_duplicates
-from tests.llm.corpora import bag
+from ordermill.llm.suffix_dedup import remove_later_repeats
+from tests.llm.corpora import bag, frame
+from tests.llm.test_repeats import without_later_repeats, without_repeated_windows
 from tests.llm.test_sharding import assert_gapless
 
 ROWS, COPIES, TASKS = 12_000, 4000, 12
@@ -66,3 +71,22 @@ def test_near_dedup_drops_them_before_any_shuffle(spark):
     assert bag(kept, "doc_id") == Counter([(None,), *((doc_id,) for doc_id in range(COPIES, ROWS))])
     above_the_scan = kept._jdf.queryExecution().executedPlan().toString().partition("Range (")[0]
     assert "WindowGroupLimit" in above_the_scan.rpartition("Exchange")[2]
+
+
+def test_no_block_is_crowded_by_them(spark):
+    docs = corpus(spark)
+    no_parcels = docs.sparkSession.createDataFrame([], PARCELS)
+    sizes = Blocks(docs, 30_000).conclude(no_parcels, lambda block, _: [[len(block)] * len(block)], "rows bigint")
+    rows, largest_block = sizes.agg(F.count("*"), F.max("rows")).first()
+    assert rows == ROWS and largest_block < ROWS / TASKS
+
+
+@pytest.mark.parametrize("block_bytes", [2000, 1 << 22])
+def test_repeat_removers_give_each_of_them_its_result(spark, block_bytes):
+    times = {(5, "one two three four"): ROWS_AT_ONCE + 2, (6, "five six seven"): 2, (7, "tiny"): 3, (8, None): 400}
+    rows = [(1, "zero one two three"), *Counter(times).elements(), (9, "five six seven eight"), (10, "all on its own")]
+    docs = frame(spark, rows)
+    words = bag(remove_repeated_windows(docs, 3, block_bytes), "doc_id", "kept_text")
+    assert words == Counter((doc_id, cut[-1]) for doc_id, cut in without_repeated_windows(rows, 3))
+    kept = bag(remove_later_repeats(docs, 12, block_bytes).selectExpr("doc_id", "string(kept)"))
+    assert kept == Counter((doc_id, cut[-1].decode()) for doc_id, cut in without_later_repeats(rows, 12))
