@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
+from ordermill.operators.skew import balanced_lookup
 from ordermill.storage import materialize
 
 
 def category_baskets(items: DataFrame, products: DataFrame) -> DataFrame:
     """The set of categories (``items``) of each order that has any; no basket is larger than the list of categories."""
     categories = products.select("product_id", "product_category_name").dropna()
-    lines = lookup(items, categories, "product_id", "inner")
+    lines = balanced_lookup(items, categories, "product_id", "inner")
     return lines.groupBy("order_id").agg(F.collect_set("product_category_name").alias("items")).select("items")
 
 

@@ -18,6 +18,7 @@ from ordermill.functions.places import great_circle_km
 from ordermill.functions.times import date_of
 from ordermill.functions.values import or_zero
 from ordermill.operators.joins import lookup
+from ordermill.operators.skew import balanced_lookup
 from ordermill.plans.dimensions import zip_positions
 from ordermill.plans.lines import with_position
 from ordermill.plans.orders import timed_orders
@@ -92,7 +93,7 @@ def order_features(tables: Tables, cutoff: date) -> DataFrame:
 def _shipments(tables: Tables, orders: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per order and seller. ``pace``, the time taken against the time promised, is for training orders only."""
     parcels = (
-        lookup(tables["order_items"], tables["products"], "product_id")
+        balanced_lookup(tables["order_items"], tables["products"], "product_id")
         .groupBy("order_id", "seller_id")
         .agg(F.max(_log_scale("product_weight_g")).alias("heaviest_item"))
     )
@@ -114,7 +115,7 @@ def _with_seller_record(shipments: DataFrame) -> DataFrame:
     other_orders = or_zero("orders") - delay.isNotNull().cast("int")
     record = (or_zero("delays") - or_zero(delay)) / (other_orders + SELLER_PRIOR_ORDERS)
     known_seller = F.col("seller_id").isNotNull()
-    return lookup(shipments, records, "seller_id").withColumn("seller_record", F.when(known_seller, record))
+    return balanced_lookup(shipments, records, "seller_id").withColumn("seller_record", F.when(known_seller, record))
 
 
 def _log_scale(column: str) -> Column:

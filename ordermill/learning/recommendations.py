@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.operators.numbering import with_position_in_group
+from ordermill.operators.skew import balanced_lookups
 from ordermill.operators.versions import top_per_key
 from ordermill.sources.parquet import Tables
 from ordermill.storage import Scratch
@@ -29,9 +30,9 @@ BROADCAST_PAGES = 10
 
 def purchases(tables: Tables) -> DataFrame:
     """The distinct pairs of a buyer and a listed product that they bought."""
-    lines = lookup(tables["order_items"], tables["products"].select("product_id"), "product_id", "left_semi")
     buyers = lookup(tables["shop_orders"], tables["customers"].dropna(subset=BUYER), "customer_id", "inner")
-    return lookup(lines, buyers, "order_id", "inner").select(BUYER, "product_id").distinct()
+    parents = [(tables["products"].select("product_id"), "product_id"), (buyers, "order_id")]
+    return balanced_lookups(tables["order_items"], parents, "inner").select(BUYER, "product_id").distinct()
 
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:

@@ -8,6 +8,7 @@ from ordermill.functions.times import in_days, seconds_between
 from ordermill.functions.values import exact_mean, money_total, percent
 from ordermill.operators.joins import lookup
 from ordermill.operators.quantiles import exact_quantiles
+from ordermill.operators.skew import balanced_lookups
 from ordermill.plans.dimensions import zip_positions
 from ordermill.plans.lines import customer_regions, distinct_lines, with_position
 from ordermill.plans.orders import comparable_orders
@@ -22,15 +23,16 @@ ROUTE = ["seller_state", "customer_state"]
 def by_state_and_region(tables: Tables) -> DataFrame:
     """Mean line freight with one row per seller state and one column per customer region."""
     destinations = lookup(tables["shop_orders"], customer_regions(tables["customers"]).dropna(), "customer_id", "inner")
-    lines = tables["order_items"].where(F.col("freight_value").isNotNull())
-    lines = lookup(lines, tables["sellers"].select("seller_id", "seller_state").dropna(), "seller_id", "inner")
+    origins = tables["sellers"].select("seller_id", "seller_state").dropna()
+    lines = tables["order_items"].select("order_id", "seller_id", "freight_value").dropna()
+    routed = balanced_lookups(lines, [(origins, "seller_id"), (destinations, "order_id")], "inner")
     means = (
         exact_mean(F.when(F.col("customer_region") == region, F.col("freight_value"))).alias(
             region.lower().replace("-", "_")
         )
         for region in REPORT_REGIONS
     )
-    return lookup(lines, destinations, "order_id", "inner").groupBy("seller_state").agg(*means)
+    return routed.groupBy("seller_state").agg(*means)
 
 
 def by_route(tables: Tables) -> DataFrame:
