@@ -1,13 +1,15 @@
 """How prices, freight, payments, customers and sellers are distributed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.places import REPORT_REGIONS, region_of
 from ordermill.operators.histograms import histograms
 from ordermill.operators.joins import aligned_counts
+from ordermill.operators.numbering import with_dense_key, with_position_in_group
 from ordermill.operators.reshape import constant_rows, union_all
 from ordermill.sources.schemas import LINE_AMOUNTS
+from ordermill.storage import Scratch, materialize
 
 BINS = 60
 
@@ -20,9 +22,10 @@ def amount_histograms(items: DataFrame, logarithmic: bool = False, bins: int = B
 
 
 def payment_types(payments: DataFrame) -> DataFrame:
-    """Payment records per type, numbered from the most frequent. The numbering sees one row per type."""
+    """Payment records per type, numbered from the most frequent. Types are free text, so there may be many."""
     counts = payments.dropna(subset="payment_type").groupBy("payment_type").agg(F.count("*").alias("payments"))
-    return counts.withColumn("position", F.row_number().over(Window.orderBy(F.desc("payments"), "payment_type")))
+    sortable = materialize(counts.withColumn("order", F.struct((-F.col("payments")).alias("rarity"), "payment_type")))
+    return with_dense_key(sortable, "order", "position").select(*counts.columns, F.col("position").cast("int"))
 
 
 def _states(customers: DataFrame, sellers: DataFrame) -> dict[str, DataFrame]:
@@ -36,7 +39,8 @@ def by_state(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Customers per state and sellers per state, as written, each numbered from the rarest state."""
     states = union_all(rows.withColumn("entity", F.lit(entity)) for entity, rows in _states(customers, sellers).items())
     counts = states.dropna().groupBy("entity", "state").agg(F.count("*").alias("records"))
-    return counts.withColumn("position", F.row_number().over(Window.partitionBy("entity").orderBy("records", "state")))
+    numbered = with_position_in_group(counts, "entity", ["records", "state"], Scratch(customers.sparkSession))
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def by_region(customers: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -73,33 +73,31 @@ def leading_products(tables: Tables, count: int = 5) -> DataFrame:
 def monthly_trend(tables: Tables) -> DataFrame:
     """Each category's sales in every month of the whole period, against earlier months and the other categories."""
     lines = with_purchase_date(distinct_lines(tables["order_items"], "product_id", "price"), tables["shop_orders"])
-    monthly = (
+    monthly = materialize(
         with_category(lines, tables, known_products_only=False)
         .groupBy("product_category", month_of("date").alias("month"))
         .agg(money_total("price").alias("sales"))
     )
     # From here on there is one row per category and month, however many lines there were.
-    period = Window.partitionBy()
+    period = monthly.agg(F.unix_date(F.min("month")), F.unix_date(F.max("month"))).first()
+    first, last = (F.date_from_unix_date(F.lit(day or 0)) for day in period)
+    totals = monthly.groupBy("month").agg(F.sum("sales").alias("month_sales"))
     gapless = (
         monthly.groupBy("product_category")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("month", "sales"))).alias("sales_by_month"),
-            F.min(F.min("month")).over(period).alias("first"),
-            F.max(F.max("month")).over(period).alias("last"),
-        )
-        .withColumn("month", each_month("first", "last"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "sales"))).alias("sales_by_month"))
+        .withColumn("month", each_month(first, last))
         .withColumn("sales_value", or_zero(F.try_element_at("sales_by_month", F.col("month"))).cast(MONEY_TOTAL))
     )
     history = Window.partitionBy("product_category").orderBy("month")
     this_year = Window.partitionBy("product_category", F.year("month")).orderBy("month")
-    return gapless.select(
+    return lookup(gapless, totals, "month").select(
         "product_category",
         "month",
         "sales_value",
         F.lag("sales_value", 1).over(history).alias("previous_month_value"),
         F.lag("sales_value", 12).over(history).alias("previous_year_value"),
         F.sum("sales_value").over(this_year).cast(MONEY_TOTAL).alias("year_to_date"),
-        ratio("sales_value", F.sum("sales_value").over(Window.partitionBy("month"))).alias("month_share"),
+        ratio("sales_value", "month_sales").alias("month_share"),
     )
 
 

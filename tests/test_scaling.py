@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.learning import baskets, recommendations
 from ordermill.operators.skew import numbered_lookup
 from ordermill.plans import facts, lines
 from ordermill.queries import QUERIES
+from ordermill.reports import distributions, freight
 from ordermill.sources.parquet import ParquetTables
 from ordermill.storage import materialize
 from ordermill.warehouse import layout
@@ -49,6 +51,30 @@ def test_identical_copies_that_are_a_third_of_all_lines_are_spread_over_tasks(cl
     assert max(per_task.values()) < 3 * per_task.total() / 64
 
 
+def sorted_baskets(tables):
+    return baskets.category_baskets(tables["order_items"], tables["products"]).select(F.sort_array("items"))
+
+
+@pytest.mark.parametrize("summarise", [freight.by_state_and_region, recommendations.purchases, sorted_baskets])
+def test_summaries_of_raw_lines_salt_a_hot_line_and_keep_their_result(cluster, data_dirs, summarise):
+    tables = ParquetTables(cluster, data_dirs["medium"])
+    items = tables["order_items"]
+    copies = items.dropna().limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(items.count() // 2))))
+    skewed = {**tables, "order_items": materialize(items.union(copies.drop("col")))}
+    salted = summarise(skewed)
+    assert re.search(r"Exchange hashpartitioning\(.*_salt", executed_plan(salted))
+    # With a single task, no key has more rows than the average task.
+    cluster.conf.set("spark.sql.shuffle.partitions", 1)
+    assert sorted(salted.collect()) == sorted(summarise(skewed).collect())
+
+
+def test_very_many_payment_types_are_numbered_in_order(cluster):
+    types = [f"type {number % 3000}" for number in range(7000)]
+    ranking = sorted(Counter(types).items(), key=lambda entry: (-entry[1], entry[0]))
+    numbered = distributions.payment_types(cluster.createDataFrame(zip(types), "payment_type string"))
+    assert numbered.orderBy("position").collect() == [(*entry, at) for at, entry in enumerate(ranking, start=1)]
+
+
 def test_the_identical_rows_of_a_hot_key_are_numbered_by_many_tasks(cluster):
     cluster.conf.set("spark.sql.adaptive.enabled", False)
     rows = cluster.range(30_000).selectExpr("if(id < 10000, -1, id DIV 2) AS key", "if(id < 10000, 0, id % 2) AS value")
@@ -86,7 +112,13 @@ def test_no_table_is_broadcast_unless_spark_finds_it_small(cluster, data_dirs, n
     assert "Broadcast" not in executed_plan(QUERIES[name](cluster, data_dirs["small"]))
 
 
-@pytest.mark.parametrize("name", ["dim_customer", "dim_geolocation", "fact_sales", "route_performance"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("dim_customer", "dim_geolocation", "fact_sales", "route_performance"),
+        *("payment_type_distribution", "state_distribution", "category_monthly_trend"),
+    ],
+)
 def test_no_step_gathers_a_table_in_one_task(cluster, data_dirs, name):
     assert "SinglePartition" not in executed_plan(QUERIES[name](cluster, data_dirs["small"]))
 
