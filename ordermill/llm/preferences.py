@@ -5,6 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.numbering import with_position_in_group
+from ordermill.operators.skew import balanced_lookup
+from ordermill.storage import Scratch
+
 SIDES = ("chosen", "rejected")
 MASK = "array<struct<start: int, end: int>>"
 
@@ -24,22 +28,25 @@ def format_preferences(
 ) -> DataFrame:
     """Render the longest common turn prefix of each pair once, as the prompt, and the rest as two masked completions.
 
-    ``turns`` has ``conv_id``, ``side``, ``turn`` (counting from 0), ``role`` and ``text``. The side is 'chosen' or
+    ``turns`` has ``conv_id``, ``side``, ``turn`` (giving the order), ``role`` and ``text``. The side is 'chosen' or
     'rejected'; a turn with a null side belongs to both, and one with any other side to neither. Turns are equal if
     role and text are. The result has ``conv_id``, ``shared_turns``, ``prompt``, and per side the completion
     (``chosen``, ``rejected``) and its mask (``chosen_mask``, ``rejected_mask``). A mask lists the spans to train
     on, in code points, end exclusive: the text and end marker of the trained role's turns. Prompt plus completion
     is the whole conversation. A pair is ``usable`` if both sides have something to train on.
 
-    No conversation is gathered whole: every ``turns_per_part`` turn numbers make a row of their own, numbered by
-    ``part`` out of ``parts``. The texts of a longer pair are those of its parts, concatenated in order.
+    No conversation is gathered whole: every ``turns_per_part`` turns of each side make a row of their own, numbered
+    by ``part`` out of ``parts``, whatever gaps or ties the turn numbers have. The texts of a longer pair are those
+    of its parts, concatenated in order.
 
     A null text is empty, a null role is ``unknown``, a null turn comes first, and a row without an id belongs to no
     conversation. Repeated rows count once, and different rows with one turn number all stay, ordered by role and
     text. If one side is missing, equal to the other or a prefix of it, its completion is empty. Texts are never
     cut, other columns are ignored, and an empty table gives an empty result.
     """
-    pairs = _compared(_side_by_side(turns, turns_per_part), template)
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
+    pairs = _compared(_side_by_side(_sectioned(turns, turns_per_part)), template)
     conversation = Window.partitionBy("key.conv_id")
     in_order = conversation.orderBy("key.section")
     diverged_before = F.max("diverges").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -66,16 +73,32 @@ def format_preferences(
     )
 
 
-def _side_by_side(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Per conversation and section of turn numbers, the ordered turns of each side."""
-    number = F.col("turn").cast("long")
-    section = F.floor(F.greatest(number, F.lit(0)) / turns_per_part)
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    key = F.struct("conv_id", section.alias("section")).alias("key")
-    turn = F.struct(number.alias("number"), F.struct(role.alias("role"), text.alias("text")).alias("message"))
-    of_side = {side: F.collect_set(F.when(F.coalesce("side", F.lit(side)) == side, turn)) for side in SIDES}
+def _sectioned(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with the ``section`` that their position falls into. Only long conversations need to be counted off."""
+    role, text = F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    number, message = F.col("turn").cast("long").alias("number"), F.struct(role, text).alias("message")
+    rows = turns.where(F.isnotnull("conv_id")).select("conv_id", "side", number, message, F.lit(0).alias("section"))
+    scratch = Scratch(turns.sparkSession)
+    long_ids = scratch.store(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+    if long_ids.isEmpty():
+        return rows
+
+    short, long = (balanced_lookup(rows, long_ids, "conv_id", how) for how in ("left_anti", "left_semi"))
+    sided = long.withColumn("side", F.explode(F.filter(F.lit(list(SIDES)), _is_on))).distinct()
+    placed = with_position_in_group(sided, ["conv_id", "side"], ["number", "message"], scratch)
+    section = F.floor((F.col("position") - 1) / turns_per_part)
+    return short.unionByName(placed.withColumn("section", section).drop("position"))
+
+
+def _is_on(side: Column) -> Column:
+    return F.coalesce("side", side) == side
+
+
+def _side_by_side(turns: DataFrame) -> DataFrame:
+    """Per conversation and section, the ordered turns of each side."""
+    of_side = {side: F.collect_set(F.when(_is_on(F.lit(side)), F.struct("number", "message"))) for side in SIDES}
     messages = (F.sort_array(of_side[side]).getField("message").alias(side) for side in SIDES)
-    return turns.where(F.isnotnull("conv_id")).groupBy(key).agg(*messages)
+    return turns.groupBy(F.struct("conv_id", "section").alias("key")).agg(*messages)
 
 
 def _compared(pairs: DataFrame, template: ChatTemplate) -> DataFrame:

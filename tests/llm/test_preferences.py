@@ -51,6 +51,25 @@ def test_pairs_match_brute_force(spark, turns_per_part):
             assert trained == replies(whole[shared:])
 
 
+@pytest.mark.parametrize("number", [None, 7])
+def test_many_turns_with_one_number_are_cut_into_parts(spark, number):
+    texts = [f"{at:04}" for at in range(950)]
+    crowded = [(None, 1, number, "a", text) for text in texts * 2]
+    ends = [("chosen", 1, 9, "a", "good"), ("rejected", 1, 9, "a", "bad")]
+    rows = turns(spark, [*crowded, *ends, (None, 2, 0, "u", "q")])
+    *parts, other = format_preferences(rows, BRIEF, turns_per_part=100).orderBy("conv_id", "part").collect()
+    assert [part.shared_turns for part in parts] == [100] * 9 + [50]
+    assert "".join(part.prompt for part in parts) == "".join(f"[a]{text}. " for text in texts)
+    assert (parts[-1].chosen, parts[-1].rejected, other.prompt) == ("[a]good. ", "[a]bad. ", "[u]q. ")
+
+
+def test_sides_that_are_numbered_differently_share_their_prefix(spark):
+    chosen = [("chosen", 1, at, "a", text) for at, text in enumerate(["x", "y", "good"])]
+    rejected = [("rejected", 1, 5000 * at, "a", text) for at, text in enumerate(["x", "y", "bad"])]
+    result = format_preferences(turns(spark, chosen + rejected), BRIEF)
+    assert bag(result, "prompt", "chosen", "rejected") == {("[a]x. [a]y. ", "[a]good. ", "[a]bad. "): 1}
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     start = [(None, 2, None, None, None), ("chosen", 2, 0, "u", "q"), (None, 2, 0, "u", "q"), (None, 2, 0, "s", "z")]
     ends = [("chosen", 2, 1, "a", "good"), ("rejected", 2, 5, "a", "bad"), ("draft", 2, 1, "a", "unused"), (None,) * 5]
