@@ -1,7 +1,7 @@
 """Sanitising personal data, and the terms that give it away (Sánchez and Batet, "C-sanitized", 2016).
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card numbers and phone numbers. Masking those
-is not enough if a nearby term, such as a surname, hardly occurs without one of them. Over all documents,
+is not enough if another term, such as a surname, hardly occurs without one of them. Over all documents,
 
     disclosure(entity, term) = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
@@ -32,6 +32,7 @@ Span = tuple[str, int, int]
 
 ENTITY_KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+VOCABULARY = "terms array<string>, nearby map<string, array<string>>"
 
 # An address is found from its "@" outwards, and an IP address only from the start of a number, so that no long run
 # of letters or digits is scanned more than once.
@@ -46,14 +47,19 @@ STEM_LETTERS = 3
 COUNTING_SLICE_BYTES = 4 << 20
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.9, context: int = 10, min_texts: int = 1) -> DataFrame:
+def sanitise(
+    docs: DataFrame, threshold: float = 0.9, context: int = 10, min_texts: int = 1, min_far_texts: int = 2
+) -> DataFrame:
     """Add ``spans``, everything masked, and ``sanitised_text``; they replace columns of the same name.
 
     A span has a ``kind``, one of ``ENTITY_KINDS`` or ``term``, and counts code points, end exclusive. Spans come by
-    start and then kind, and those of different entity kinds may overlap. A term co-occurs with an entity if it is
-    within ``context`` words of it, and a revealing term is masked throughout the texts where it does. Most people
-    are mentioned only once, so by default one such text is evidence enough; a higher ``min_texts`` spares rare
-    words that stand there by chance. A document without an entity is never changed.
+    start and then kind, and those of different entity kinds may overlap. A term co-occurs with an entity if one
+    document holds both, however far apart, and a revealing term is masked throughout every such document.
+
+    Most people are mentioned only once, so for a term that is ever within ``context`` words of the entity, one text
+    is by default evidence enough; a higher ``min_texts`` asks for more. Any other term must also share
+    ``min_far_texts`` distinct texts with it, which spares the rare words that a text holds by chance. A document
+    without an entity is never changed.
 
     A null text is empty, and texts of any length are read whole. Repeated rows all count in the probabilities and
     are treated alike; a disclosure equal to the threshold is masked. Ids are not read, so they may be null. An
@@ -62,7 +68,7 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, context: int = 10, min_tex
     carried = Carried(docs, "text")
     scanned = with_computed(carried.docs, _scan, f"spans {SPANS}")
     exposed = materialize(scanned.where(F.size("spans") > 0).withColumn("content", digest("text")))
-    terms = _revealing_terms(carried.docs.select("text"), exposed, threshold, context, min_texts)
+    terms = _revealing_terms(carried.docs.select("text"), exposed, threshold, context, min_texts, min_far_texts)
     masked = with_computed(balanced_lookup(exposed, terms, "content"), _mask, f"spans {SPANS}, sanitised_text string")
     clean = scanned.where(F.size("spans") == 0).withColumn("sanitised_text", F.coalesce("text", F.lit("")))
     return carried.restore(clean.unionByName(masked.select(*clean.columns)), "spans", "sanitised_text")
@@ -106,42 +112,68 @@ def _scan(batch: pa.RecordBatch) -> Columns:
     return [[find_entities(text.as_py()) if suspect else [] for text, suspect in zip(batch["text"], is_suspect)]]
 
 
-def _revealing_terms(texts: DataFrame, exposed: DataFrame, threshold: float, context: int, min_texts: int) -> DataFrame:
-    """For each ``content`` that has any, the terms and stems near its entities that reveal too much of them."""
+def _revealing_terms(
+    texts: DataFrame, exposed: DataFrame, threshold: float, context: int, min_texts: int, min_far_texts: int
+) -> DataFrame:
+    """For each ``content`` that has any, the terms and stems in it that reveal too much of its entities."""
     with Scratch(texts.sparkSession) as scratch:
-        mentions = exposed.select("content", "text", "spans")
-        nearby = with_computed(mentions, partial(_surroundings, context), "nearby map<string, array<string>>")
-        listed = nearby.select("content", F.explode("nearby").alias("value", "terms"))
-        contexts = scratch.store(listed.groupBy("content", digest("value").alias("entity"), "terms").count())
-
-        entities = contexts.groupBy("entity").agg(F.sum("count").alias("with_entity"), F.count("*").alias("texts"))
-        supported = balanced_lookup(contexts, entities.where(F.col("texts") >= min_texts), "entity", "inner")
-        meetings = scratch.store(supported.select("*", F.explode("terms").alias("term")).drop("terms", "texts"))
-        pairs = meetings.groupBy("entity", "with_entity", "term").agg(
-            F.sum("count").alias("with_both"), F.count("*").alias("texts")
+        meetings = scratch.store(_meetings(exposed, context, min_texts, min_far_texts, scratch))
+        pairs = meetings.groupBy("cohort", "with_entity", "term").agg(
+            F.sum("count").alias("with_both"), F.count("*").alias("texts"), F.bool_or("is_near").alias("is_near")
         )
-        pairs = scratch.store(pairs.where(F.col("texts") >= min_texts))
+        support = F.when(F.col("is_near"), min_texts).otherwise(max(min_texts, min_far_texts))
+        pairs = scratch.store(pairs.where(F.col("texts") >= support))
 
         wanted = scratch.store(pairs.select("term").distinct())
         partial_counts = narrowed(texts.mapInArrow(_count_terms, "term string, docs bigint"), wanted, "term")
         terms = scratch.store(partial_counts.groupBy("term").agg(F.sum("docs").alias("with_term")))
         information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-        # A term that is written onto an entity, as in "Ann10.0.0.1", is missing from the corpus counts.
-        given_term = F.col("with_both") / F.greatest("with_term", "with_both")
-        disclosure = 1 + F.try_divide(F.log(given_term), information)
-        revealing = balanced_lookup(pairs, terms, "term").where(disclosure >= threshold).select("entity", "term")
-        met = balanced_lookup(meetings, revealing, ["entity", "term"], "left_semi")
+        disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
+        revealing = balanced_lookup(pairs, terms, "term").where(disclosure >= threshold).select("cohort", "term")
+        met = balanced_lookup(meetings, revealing, ["cohort", "term"], "left_semi")
         return materialize(met.groupBy("content").agg(F.collect_set("term").alias("revealing")))
 
 
+def _meetings(exposed: DataFrame, context: int, min_texts: int, min_far_texts: int, scratch: Scratch) -> DataFrame:
+    """A row per distinct text, ``cohort`` and ``term``, with the ``count`` of documents that have that text.
+
+    Entities that occur in exactly the same texts have the same counts with every term. They are judged once, as a
+    cohort, so that the versions of a long address list do not pair each address with each name.
+    """
+    distinct = exposed.groupBy("content").agg(
+        F.count("*").alias("count"), F.first("text").alias("text"), F.first("spans").alias("spans")
+    )
+    read = scratch.store(with_computed(distinct, partial(_vocabulary, context), VOCABULARY).drop("text", "spans"))
+    listed = read.select("content", "count", F.explode("nearby").alias("value", "near"))
+    mentions = listed.withColumn("entity", digest("value")).drop("value")
+
+    cohort = digest(*(F.bit_xor(F.xxhash64(F.lit(half), "content")) for half in range(2)))
+    entities = mentions.groupBy("entity").agg(
+        cohort.alias("cohort"), F.sum("count").alias("with_entity"), F.count("*").alias("texts")
+    )
+    supported = balanced_lookup(mentions, entities.where(F.col("texts") >= min_texts), "entity", "inner")
+    near = F.array_distinct(F.flatten(F.collect_list("near")))
+    cohorts = supported.groupBy("content", "cohort", "with_entity", "texts").agg(near.alias("near"))
+
+    # The far terms of a cohort's only text are near in no other, so they matter only if one text is enough for them.
+    far_terms_count = F.col("texts") >= min(min_far_texts, 2)
+    near_first = F.when(far_terms_count, F.concat("near", F.array_except("terms", "near"))).otherwise(F.col("near"))
+    joined = cohorts.join(read, "content").withColumn("n_near", F.size("near"))
+    met = joined.select("*", F.posexplode(near_first).alias("at", "term"))
+    return met.select("content", "count", "cohort", "with_entity", "term", F.expr("at < n_near AS is_near"))
+
+
 def _stem(term: str) -> str:
     return f"{term[:STEM_LETTERS]}*"
 
 
 def _terms(text: str, entities: Sequence[Span]) -> list[re.Match]:
     """The words outside the entities, with A to Z in lower case."""
-    blanked = _replace(text, [(start, end, None) for _, start, end in entities])
-    return list(TERM.finditer(blanked.encode().lower().decode()))
+    return list(TERM.finditer(_blanked(text, entities).encode().lower().decode()))
+
+
+def _blanked(text: str, entities: Sequence[Span]) -> str:
+    return _replace(text, [(start, end, None) for _, start, end in entities])
 
 
 def _replace(text: str, replacements: Sequence[tuple[int, int, str | None]]) -> str:
@@ -159,23 +191,30 @@ def _entities_of(batch: pa.RecordBatch) -> Iterator[tuple[str, list[Span]]]:
         yield text, [(span["kind"], span["start"], span["end"]) for span in spans]
 
 
-def _surroundings(context: int, batch: pa.RecordBatch) -> Columns:
-    """Per document, each entity in a standard spelling, with the terms and stems near any mention of it."""
-    surroundings = []
+def _vocabulary(context: int, batch: pa.RecordBatch) -> Columns:
+    """Per document, all its terms and stems, and each entity in a standard spelling with those near a mention of it."""
+
+    def with_stems(terms: set[str]) -> list[str]:
+        return sorted(terms | set(map(_stem, terms)))
+
+    vocabularies, surroundings = [], []
     for text, entities in _entities_of(batch):
         terms, nearby = _terms(text, entities), defaultdict(set)
         for kind, start, end in entities:
             value = text[start:end].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:end])
             at = bisect_left(terms, start, key=re.Match.start)
             nearby[f"{kind}:{value}"].update(term[0] for term in terms[max(at - context, 0) : at + context])
-        surroundings.append([(value, sorted(near | set(map(_stem, near)))) for value, near in nearby.items()])
-    return [surroundings]
+        vocabularies.append(with_stems({term[0] for term in terms}))
+        surroundings.append([(value, with_stems(near)) for value, near in nearby.items()])
+    return vocabularies, surroundings
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of the corpus, the number of documents that hold each term and each stem."""
+    """For each slice of the corpus, the number of documents that hold each term and each stem outside entities."""
     for batch in text_slices(batches, COUNTING_SLICE_BYTES):
-        words = Texts.of(batch["text"]).lowered().words(ALPHANUMERIC)
+        (entities,) = _scan(batch)
+        blanked = [_blanked(text or "", spans) for text, spans in zip(batch["text"].to_pylist(), entities)]
+        words = Texts.of(pa.array(blanked, batch["text"].type)).lowered().words(ALPHANUMERIC)
         terms = words.to_arrow().cast(pa.string()).dictionary_encode()
         beginnings = pc.utf8_slice_codeunits(terms.dictionary, 0, STEM_LETTERS)
         stems = pc.binary_join_element_wise(beginnings, "*", "").dictionary_encode()

@@ -73,6 +73,46 @@ def test_disclosure_matches_brute_force(spark, min_texts):
     assert masked == expected and any(masked)
 
 
+def masked_terms(spark, texts, **settings):
+    """The terms masked in each of the texts, among 200 more that have only the common words."""
+    docs = frame(spark, enumerate(texts + ["word and so on"] * 200))
+    result = sanitise(docs, **settings).orderBy("doc_id").take(len(texts))
+    return [[row.text[span.start : span.end] for span in row.spans if span.kind == "term"] for row in result]
+
+
+def test_a_name_hundreds_of_words_from_its_address_is_masked(spark):
+    # Made-up letters, each with a rare word of its own.
+    letters = [f"Kowalczyk chance{at} {'word ' * 400}jk@example.com" for at in range(2)]
+    assert masked_terms(spark, letters) == [["Kowalczyk"]] * 2
+
+
+@pytest.mark.parametrize("far_texts", [1, 9])
+def test_far_mentions_count_for_a_name_that_is_near_once(spark, far_texts):
+    # Made-up letters.
+    letters = [f"Kowalczyk {'word ' * (300 + at)}jk@example.com" for at in range(far_texts)]
+    assert masked_terms(spark, [*letters, "Kowalczyk jk@example.com"]) == [["Kowalczyk"]] * (far_texts + 1)
+
+
+@pytest.mark.parametrize(("min_far_texts", "masked"), [(2, []), (1, ["Zyxwv"])])
+def test_copies_of_a_text_support_a_far_term_once(spark, min_far_texts, masked):
+    # A made-up letter.
+    copies = [f"Zyxwv {'word ' * 300}jk@example.com"] * 5
+    assert masked_terms(spark, copies, min_far_texts=min_far_texts) == [masked] * 5
+
+
+def test_a_name_inside_its_address_does_not_count_against_it(spark):
+    # A made-up name and address.
+    texts = ["Kowalczyk kowalczyk@example.com"] + ["word kowalczyk@example.com"] * 9
+    assert masked_terms(spark, texts) == [["Kowalczyk"]] + [[]] * 9
+
+
+def test_versions_of_a_long_address_list(spark):
+    # A made-up list, with all names before all addresses.
+    names = [f"name{at}" for at in range(5000)]
+    listing = " ".join(names + [f"p{at}@example.org" for at in range(5000)])
+    assert masked_terms(spark, [f"{listing} {ending}" for ending in ("and", "so", "on")]) == [names] * 3
+
+
 def test_odd_rows_and_clashing_columns(spark):
     overlapping, far = "+4111111111111111@example.com x", f"{'word ' * 100_000}1.2.3.4"
     texts = [*ODD_TEXTS, overlapping, overlapping, far]
