@@ -4,12 +4,14 @@ Every signal is summarised per language and source in a quantile sketch of logar
 et al., 2019). Such sketches merge by adding counts, so Spark builds them with an ordinary pre-aggregated count, the
 result never depends on the order of rows, and a small group can borrow the merged sketch of its language or of
 the corpus. A document is rejected if a signal lies far outside its group's quartiles. Unlike a cut at a fixed
-percentile, that takes nothing from a group that is clean throughout.
+percentile, that takes nothing from a group that is clean throughout. Where the quartiles nearly coincide, as for a
+signal that is 0 in most documents, the group's upper tail tells how far is far. The ratios of a short text vary by
+chance, so it gets wider limits, which close in on the group's with the square root of its length.
 """
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,12 +28,12 @@ from ordermill.storage import Scratch, materialize
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts. ``least_spread`` stands in for the quartile range where nearly all values are equal."""
+    """A ratio of two counts. ``chance_spread`` is how much it varies among short texts, however uniform their group."""
 
     name: str
     part: str
     whole: str
-    least_spread: float
+    chance_spread: float
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -63,6 +65,13 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 BUCKET_GROWTH = 1.02
 SMALLEST_VALUE = 1e-4
+TAIL_QUANTILE = 0.95
+# How many quartile ranges that quantile lies above the third quartile, in an exponential distribution.
+TAIL_RANGES = math.log(0.25 / (1 - TAIL_QUANTILE), 3)
+# The least spread of a group, as a share of the chance spread, so that the slightest deviation is not an outlier.
+LEAST_SPREAD = 0.25
+# Up to these counts, a text gets the whole chance spread.
+SHORT_TEXT = {"n_words": 100, "word_chars": 500, "n_lines": 3}
 MAX_BROADCAST_GROUPS = 200_000
 
 
@@ -107,8 +116,9 @@ def sketch(measured: DataFrame) -> DataFrame:
 
 
 def fit_thresholds(measured: DataFrame, reach: float = 4.0, min_docs: int = 100) -> DataFrame:
-    """Per ``lang`` and ``source``, the ``limits`` of each signal: ``reach`` quartile ranges beyond its quartiles.
+    """Per ``lang`` and ``source``, the ``limits`` of each signal: ``reach`` times its spread beyond its quartiles.
 
+    The wider limits for short texts stand beside them, as ``short_<signal>``.
     A group of fewer than ``min_docs`` documents takes its language's limits, or failing that the corpus's.
     """
     with Scratch(measured.sparkSession) as scratch:
@@ -135,8 +145,10 @@ def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
         joined = balanced_lookup(materialize(rows), table, "group")
 
     def failure(signal: Signal) -> Column:
-        limits = F.col("limits")[signal.name]
-        return F.when(~signal.value().between(limits["low"], limits["high"]), signal.name)
+        own, short = F.col("limits")[signal.name], F.col("limits")[f"short_{signal.name}"]
+        certainty = 1 - F.sqrt(F.least(F.try_divide(F.lit(SHORT_TEXT[signal.whole]), signal.whole), F.lit(1.0)))
+        low, high = (short[side] + certainty * (own[side] - short[side]) for side in ("low", "high"))
+        return F.when(~signal.value().between(low, high), signal.name)
 
     failed = F.array_compact(F.array(*map(failure, SIGNALS)))
     kept = ~F.col("base_failed") & F.isnull(F.coalesce(*map(failure, SIGNALS)))
@@ -150,15 +162,26 @@ def _limits(sketches: DataFrame, by: Sequence[str], reach: float, min_docs: int)
     share = F.sum("docs").over(one_sketch.orderBy("bucket")) / F.sum("docs").over(one_sketch)
     value = 2 * F.pow(F.lit(BUCKET_GROWTH), "bucket") / (BUCKET_GROWTH + 1)
 
-    def limits_of(index: int, signal: Signal) -> Column:
-        first, third = (F.min(F.when((F.col("signal") == index) & (F.col("share") >= q), value)) for q in (0.25, 0.75))
-        margin = reach * F.greatest(third - first, F.lit(signal.least_spread))
-        low = first - margin if signal.two_sided else F.lit(0.0)
-        return F.struct(low.alias("low"), (third + margin).alias("high")).alias(signal.name)
+    def quantile(q: float | Column) -> Column:
+        return F.min(F.when(F.col("share") >= q, value)).over(one_sketch)
 
-    limits = F.struct(*(limits_of(index, signal) for index, signal in enumerate(SIGNALS)))
+    quartiles = merged.withColumn("share", share).withColumns({"first": quantile(0.25), "third": quantile(0.75)})
+    # Documents that fail even the widest limits are no part of the tail.
+    widest = F.greatest(F.col("third") - F.col("first"), F.get(F.lit([s.chance_spread for s in SIGNALS]), "signal"))
+    passable = F.max(F.when(value <= F.col("third") + reach * widest, F.col("share"))).over(one_sketch)
+    read = quartiles.withColumn("passable", passable).withColumn("tail", quantile(TAIL_QUANTILE * F.col("passable")))
+
+    def limits_of(index: int, signal: Signal) -> Iterator[Column]:
+        first, third, tail = (F.min(F.when(F.col("signal") == index, F.col(q))) for q in ("first", "third", "tail"))
+        tail_spread = F.least((tail - third) / TAIL_RANGES, F.lit(signal.chance_spread))
+        for name, least in ((signal.name, LEAST_SPREAD), (f"short_{signal.name}", 1)):
+            margin = reach * F.greatest(third - first, tail_spread, F.lit(least * signal.chance_spread))
+            low = first - margin if signal.two_sided else F.lit(0.0)
+            yield F.struct(low.alias("low"), (third + margin).alias("high")).alias(name)
+
+    limits = F.struct(*(limit for index, signal in enumerate(SIGNALS) for limit in limits_of(index, signal)))
     enough = F.sum("docs") >= min_docs * len(SIGNALS)
-    return merged.withColumn("share", share).groupBy(*by).agg(F.when(enough, limits).alias("limits"))
+    return read.groupBy(*by).agg(F.when(enough, limits).alias("limits"))
 
 
 def _count(batch: pa.RecordBatch) -> Columns:

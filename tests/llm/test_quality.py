@@ -64,6 +64,29 @@ def test_each_kind_of_junk_fails_its_own_rule(spark):
     assert [row.failed_rules for row in rejected] == [[rule] for rule in junk]
 
 
+def with_duplicate_lines(rng, duplicates):
+    """A made-up text of 20 lines, of which ``duplicates`` repeat an earlier short one."""
+    return "\n".join([*(prose(rng, 12) for _ in range(19 - duplicates)), *["more"] * (duplicates + 1)])
+
+
+def test_the_tail_sets_the_limit_where_the_quartiles_coincide(spark):
+    rng = random.Random(9)
+    duplicates = {"plain": [0] * 148 + [1] * 2, "lists": [0] * 125 + [4] * 25, "littered": [0] * 125 + [11] * 25}
+    rows = [(None, with_duplicate_lines(rng, n), "en", source) for source, own in duplicates.items() for n in own]
+    rows += [(1, with_duplicate_lines(rng, 9), "en", source) for source in duplicates]
+    failed = {row.source: row.failed_rules for row in judge_quality(frame(spark, rows)).where("doc_id = 1").collect()}
+    assert failed == {"plain": ["duplicate_lines"], "lists": [], "littered": ["duplicate_lines"]}
+
+
+def test_a_repeated_passage_fails_below_the_base_rule_but_a_repeated_sentence_does_not(spark):
+    rng = random.Random(10)
+    # Made-up texts in which a quarter of the words are repeated.
+    texts = [f"{part} {prose(rng, 6 * len(part.split()))} {part}" for part in (prose(rng, 50), prose(rng, 10))]
+    judged = judge_quality(frame(spark, enumerate(texts + [prose(rng, 80) for _ in range(100)])))
+    rejected = [(row.doc_id, row.base_failed, row.failed_rules) for row in judged.where("NOT kept").collect()]
+    assert rejected == [(0, False, ["repeated_words"])]
+
+
 def test_sketched_quartiles_are_within_one_percent(spark):
     rng = random.Random(6)
     texts = [" ".join(f"{at}{'x' * size}" for at in range(30)) for size in (rng.randrange(50) for _ in range(201))]
