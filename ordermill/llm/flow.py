@@ -8,7 +8,7 @@ step with room, so opening the steps in order and pushing a maximum flow each ti
 
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
+from itertools import count, takewhile
 from typing import NamedTuple
 
 STEPS_PER_DOUBLING = 4
@@ -28,6 +28,12 @@ def cost_steps() -> Iterator[float]:
     return (2 ** (step / STEPS_PER_DOUBLING) for step in count(FIRST_STEP))
 
 
+def steps_climbed(pool: Pool, words: int) -> int:
+    """The cost steps below each of the words that a pool gives, summed. The cheapest flows have the fewest in all."""
+    beyond = (words - int(passes * pool.words) for passes in cost_steps())
+    return sum(takewhile(lambda left: left > 0, beyond))
+
+
 def route_words(pools: Sequence[Pool], quotas: Sequence[int]) -> list[dict[int, int]]:
     """For each pool, the words it gives to each of its sources, which are positions in ``quotas``."""
     first_source, first_pool = 2, 2 + len(quotas)

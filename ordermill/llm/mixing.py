@@ -4,7 +4,8 @@ Sources overlap where they hold the same text, and sampling each on its own woul
 
 1. Spark pools the documents by membership pattern, the set of sources that hold their text.
 2. A flow over those pools fills every source's quota with as little repetition as possible. Very many pools are
-   dealt over several networks, which get their share of every quota and are solved in parallel.
+   dealt over several networks, which get their share of every quota and are solved in parallel. Words then move
+   between their pools until the flow is the cheapest overall.
 3. Spark turns each flow into whole passes over its documents, and a seeded choice of documents for the remainder.
 
 Only one row per source leaves the cluster.
@@ -15,13 +16,14 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import cycle
+from itertools import cycle, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.flow import Pool, route_words
+from ordermill.llm.flow import Pool, route_words, steps_climbed
 from ordermill.llm.frames import Carried, arrow_schema, arrow_table, digest, repeated, small_table
 from ordermill.operators.joins import lookup
 from ordermill.operators.skew import balanced_lookup, numbered_lookup
@@ -32,6 +34,10 @@ Weights = Mapping[str | None, float]
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_SOURCES = 100_000
 POOLS_PER_NETWORK = 20_000
+# Spark ranks up to so many rows of a group without gathering the group in one task.
+MAX_POOLS_PER_MOVE = 1000
+# A pool of more sources always takes part in rebalancing, which is cheaper than ranking it for each pair of them.
+MAX_PAIRED_SOURCES = 64
 MIN_BIN_ROWS = 1024
 # The share of its target that a source may miss before short documents are repeated to close the gap.
 TOLERANCE = 0.01
@@ -59,7 +65,7 @@ def plan_mix(
     The sources split ``share`` of their words by weight, as ``source_targets`` describes, and each comes within
     half a document of its target. Returns, per input row, ``doc_id``, ``source``, ``size`` in words,
     ``source_size``, ``target`` and ``copies``. Reruns agree, however the rows are partitioned. One task solves a
-    network of about ``network_pools`` pools; with several networks, each one's flow is the cheapest for its share.
+    network of about ``network_pools`` pools; several networks are rebalanced until they cost as little as one.
 
     A null source has the weight of the key None, and a source without a weight gives nothing. A null or blank text
     has size 0 and no copies; texts of any length count whole. Rows equal in id (which may be null), source and text
@@ -164,6 +170,9 @@ def _flows(pools: DataFrame, sizes: list[int], targets: list[Fraction], repeats:
     solved = dealt.groupBy("network").applyInArrow(lambda network: solve(network), FLOWS)
 
     totals = solved.groupBy("pool", "source_no").agg(F.sum("offered").alias("offered"), F.sum("flow").alias("flow"))
+    if networks > 1:
+        arcs = totals.join(pools.select("pool", "size", F.size("offers").alias("sources")), "pool")
+        totals = _rebalanced(arcs, list(map(round, targets)), repeats, network_pools)
     rate = "int(flow DIV offered) AS copies", "flow % offered / offered AS chance"
     return totals.selectExpr("pool", "source_no", "offered", *rate)
 
@@ -191,6 +200,65 @@ def _slice_of(words: int, member: dict) -> int:
     return (words + member["slice"]) // member["slices"]
 
 
+def _rebalanced(arcs: DataFrame, quotas: list[int], repeats: int, network_pools: int) -> DataFrame:
+    """Solve the best-placed pools of all networks together, again and again, until that gains nothing.
+
+    Any saving is a chain of moves: a pool gives a source more, others pass words from source to source, and one
+    gives less. The best pool for every move takes part, so when they gain nothing, no cheaper flow exists.
+    """
+    previous = Scratch(arcs.sparkSession)
+    while True:
+        with previous:
+            current = Scratch(arcs.sparkSession)
+            arcs = current.store(arcs)
+        (routed,) = _per_source(arcs, len(quotas), F.sum("flow"))
+        reroute = partial(_reroute, [quota - words for quota, words in zip(quotas, routed)], repeats)
+        network = arcs.join(_best_placed(arcs, len(quotas), repeats, network_pools), "pool", "left_semi")
+        moved = current.store(network.groupBy().applyInArrow(lambda rows: reroute(rows), arcs.schema))
+        if moved.isEmpty():
+            return arcs
+        arcs, previous = arcs.join(moved, "pool", "left_anti").unionByName(moved), current
+
+
+def _best_placed(arcs: DataFrame, sources: int, repeats: int, network_pools: int) -> DataFrame:
+    """Per source, the pools cheapest to draw on and dearest to keep; per pair of sources, those that can pass most."""
+
+    def best(moves: DataFrame, by: list[str], order: Column) -> DataFrame:
+        wanted = min(math.ceil(network_pools / 3 / sources ** len(by)), MAX_POOLS_PER_MOVE)
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(order, "pool"))
+        return moves.withColumn("rank", rank).where(F.col("rank") <= wanted).select("pool")
+
+    given, room = F.sum("flow").over(Window.partitionBy("pool")), repeats * F.col("offered") - F.col("flow")
+    is_wide = F.col("sources") > MAX_PAIRED_SOURCES
+    ranked = arcs.where(~is_wide).withColumns({"given": given, "room": room})
+    unfilled, used = ranked.where(F.col("room") > 0), ranked.where(F.col("flow") > 0)
+    pairs = unfilled.select("pool", F.col("source_no").alias("to"), "room").join(used.drop("room"), "pool")
+    return (
+        best(unfilled, ["source_no"], (F.col("given") + 1) / F.col("size"))
+        .union(best(used, ["source_no"], -F.col("given") / F.col("size")))
+        .union(best(pairs.where(F.col("source_no") != F.col("to")), ["source_no", "to"], -F.least("flow", "room")))
+        .union(arcs.where(is_wide).select("pool"))
+    )
+
+
+def _reroute(missing: list[int], repeats: int, network: pa.Table) -> pa.Table:
+    """Route what these pools give, and the words that rounding left ``missing``, anew. No rows if nothing is gained."""
+    network = network.sort_by([("pool", "ascending"), ("source_no", "ascending")])
+    pools, steps, routed, most = [], 0, Counter(), Counter()
+    for _, rows in groupby(network.to_pylist(), itemgetter("pool")):
+        arcs = list(rows)
+        pools.append(Pool(arcs[0]["size"], {arc["source_no"]: repeats * arc["offered"] for arc in arcs}))
+        steps += steps_climbed(pools[-1], sum(arc["flow"] for arc in arcs))
+        routed.update({arc["source_no"]: arc["flow"] for arc in arcs})
+        most.update(pools[-1].capacities)
+    added = [min(max(words, -routed[source]), most[source] - routed[source]) for source, words in enumerate(missing)]
+    flows = route_words(pools, [routed[source] + words for source, words in enumerate(added)])
+    if not any(added) and sum(steps_climbed(pool, sum(flow.values())) for pool, flow in zip(pools, flows)) >= steps:
+        return network.schema.empty_table()
+    words = pa.array([words for flow in flows for words in flow.values()], pa.int64())
+    return network.set_column(network.schema.get_field_index("flow"), "flow", words)
+
+
 def _top_up(rated: DataFrame, max_repeats: int, seed: int) -> DataFrame:
     """Add one more copy of documents, in a seeded order, until each source's ``remainder`` is filled.
 

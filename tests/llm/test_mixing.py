@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
+from ordermill.llm import mixing
 from ordermill.llm.flow import Pool, cost_steps, route_words
 from ordermill.llm.mixing import cyclic_weights, mix, plan_mix, source_targets
 from tests.llm.corpora import ODD_TEXTS, bag, frame, prose, with_clashes, words_of
@@ -71,6 +72,27 @@ def test_sources_meet_their_targets_and_reruns_agree(spark, network_pools):
     assert Counter(plan) == Counter(plan_mix(docs.repartition(7), weights, network_pools=network_pools).collect())
 
 
+@pytest.mark.parametrize(("seed", "paired_sources"), [(0, 64), (1, 64), (2, 3)])
+def test_several_networks_cost_as_little_as_one(spark, monkeypatch, seed, paired_sources):
+    monkeypatch.setattr(mixing, "MAX_PAIRED_SOURCES", paired_sources)
+    rng = random.Random(seed)
+    words = {pattern: rng.randint(5, 200) for members in range(1, 5) for pattern in combinations(range(6), members)}
+    sizes = [sum(size for pattern, size in words.items() if source in pattern) for source in range(6)]
+    targets = source_targets(sizes, [1, 2, 8, 1, 4, 2], 1.0, 3)
+    pools = [Pool(size, dict.fromkeys(pattern, 3 * size)) for pattern, size in words.items()]
+    table = spark.createDataFrame(
+        [(at, size * len(own), [(source, size) for source in own], size) for at, (size, own) in enumerate(pools)],
+        "pool bigint, words bigint, offers array<struct<source_no: int, words: bigint>>, size bigint",
+    )
+
+    flows = [Counter() for _ in pools]
+    for arc in mixing._flows(table, sizes, targets, repeats=3, network_pools=8).collect():
+        flows[arc.pool][arc.source_no] = round((arc.copies + arc.chance) * arc.offered)
+    quotas = list(map(round, targets))
+    assert cost(pools, flows) == pytest.approx(cost(pools, route_words(pools, quotas)), rel=1e-9)
+    assert [sum(flow[source] for flow in flows) for source in range(6)] == quotas
+
+
 def test_shared_texts_go_to_the_source_that_has_no_others(spark):
     rng = random.Random(6)
     shared, own = ([prose(rng, 10) for _ in range(200)] for _ in range(2))
