@@ -72,13 +72,13 @@ def test_sources_meet_their_targets_and_reruns_agree(spark, network_pools):
     assert Counter(plan) == Counter(plan_mix(docs.repartition(7), weights, network_pools=network_pools).collect())
 
 
-@pytest.mark.parametrize(("seed", "paired_sources"), [(0, 64), (1, 64), (2, 3)])
-def test_several_networks_cost_as_little_as_one(spark, monkeypatch, seed, paired_sources):
-    monkeypatch.setattr(mixing, "MAX_PAIRED_SOURCES", paired_sources)
+@pytest.mark.parametrize(("seed", "sources"), [(0, 6), (1, 6), (2, 70)])
+def test_several_networks_cost_as_little_as_one(spark, seed, sources):
     rng = random.Random(seed)
     words = {pattern: rng.randint(5, 200) for members in range(1, 5) for pattern in combinations(range(6), members)}
-    sizes = [sum(size for pattern, size in words.items() if source in pattern) for source in range(6)]
-    targets = source_targets(sizes, [1, 2, 8, 1, 4, 2], 1.0, 3)
+    words[tuple(range(sources))] = 20
+    sizes = [sum(size for pattern, size in words.items() if source in pattern) for source in range(sources)]
+    targets = source_targets(sizes, [1, 2, 8, 1, 4, 2] + [0.001] * (sources - 6), 1.0, 3)
     pools = [Pool(size, dict.fromkeys(pattern, 3 * size)) for pattern, size in words.items()]
     table = spark.createDataFrame(
         [(at, size * len(own), [(source, size) for source in own], size) for at, (size, own) in enumerate(pools)],
@@ -90,7 +90,7 @@ def test_several_networks_cost_as_little_as_one(spark, monkeypatch, seed, paired
         flows[arc.pool][arc.source_no] = round((arc.copies + arc.chance) * arc.offered)
     quotas = list(map(round, targets))
     assert cost(pools, flows) == pytest.approx(cost(pools, route_words(pools, quotas)), rel=1e-9)
-    assert [sum(flow[source] for flow in flows) for source in range(6)] == quotas
+    assert [sum(flow[source] for flow in flows) for source in range(sources)] == quotas
 
 
 def test_shared_texts_go_to_the_source_that_has_no_others(spark):
