@@ -11,7 +11,7 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.versions import first_per_new_key, last_per_key
 from ordermill.plans.star import build_star
 from ordermill.plans.views import VIEWS
-from ordermill.session import for_each
+from ordermill.session import for_each, together
 from ordermill.sources import csv, uploads
 from ordermill.sources.parquet import ParquetTables, Tables
 from ordermill.sources.schemas import DELIVERY_TABLES, LINE_KEY, STAR_SOURCES
@@ -44,15 +44,18 @@ def refresh_warehouse(
     }
     with Scratch(spark) as scratch:
         exports = csv.land_sources(scratch, source_dir, STAR_SOURCES, file_names)
-        pending = {**updated_sources(exports, deliveries), **unusable}
-        tables = {**exports, **for_each(spark, pending, lambda name: scratch.store(pending[name]))}
+        updated, set_aside = together(
+            spark,
+            lambda: updated_sources(exports, deliveries, scratch),
+            lambda: for_each(spark, unusable, lambda name: scratch.store(unusable[name])),
+        )
+        tables = {**exports, **updated}
         warehouse = Warehouse(spark, warehouse_dir, namespace)
-        set_aside = {name: tables[name] for name in unusable}
         return refresh_star(warehouse, build_star(tables), tables["order_items"], set_aside)
 
 
-def updated_sources(exports: Tables, deliveries: Tables) -> Tables:
-    """The five source tables that deliveries change, as they stand now.
+def updated_sources(exports: Tables, deliveries: Tables, scratch: Scratch) -> Tables:
+    """The five source tables that deliveries change, as they stand now; ``scratch`` holds the parts that are new.
 
     An order's newest version replaces it. Customers, lines and products are only ever added, each from the first
     row that brings its key, and every uploaded review counts. Null tokens in the feeds are null, as in the exports.
@@ -72,9 +75,11 @@ def updated_sources(exports: Tables, deliveries: Tables) -> Tables:
         "products": first_uploaded("products", "product_id"),
         "order_reviews": uploads.review_records(files),
     }
-    unchanged_orders = lookup(exports["shop_orders"], versions, "order_id", "left_anti", match_nulls=True)
-    staying = {**exports, "shop_orders": unchanged_orders}
-    return {name: staying[name].unionByName(rows.select(*staying[name].columns)) for name, rows in additions.items()}
+    conformed = {name: rows.select(*exports[name].columns) for name, rows in additions.items()}
+    added = for_each(scratch.spark, conformed, lambda name: scratch.store(conformed[name]))
+    unchanged_orders = lookup(exports["shop_orders"], added["shop_orders"], "order_id", "left_anti", match_nulls=True)
+    staying = {**exports, "shop_orders": scratch.store(unchanged_orders)}
+    return {name: staying[name].unionByName(rows) for name, rows in added.items()}
 
 
 def report_warehouse(

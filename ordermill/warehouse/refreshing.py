@@ -1,6 +1,6 @@
 """Bringing a loaded star up to date. Unlike a load, a refresh may change and remove fact rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import aligned_counts
@@ -33,16 +33,17 @@ def refresh_star(warehouse: Warehouse, star: Tables, lines: DataFrame, unusable:
         require_grain(audited[FACT], lines)
 
         def rows_to_write(name: str) -> DataFrame:
-            return scratch.store(new_rows(TABLES[name], audit.accepted(audited[name]), staying[name], scratch))
+            rows = new_rows(TABLES[name], audited[name], staying[name], scratch)
+            return rows if name == FACT else scratch.store(rows)
 
         written = for_each(spark, TABLES, rows_to_write)
         aside = {**{name: audit.rejected(rows) for name, rows in audited.items()}, **unusable}
         old_and_new = [
-            (stored[FACT], written[FACT]),
             *((None, written[name]) for name in DIMENSIONS),
             *((warehouse.rejected(name), rows) for name, rows in aside.items()),
         ]
-        if any(for_each(spark, old_and_new, lambda pair: _differ(*pair)).values()):
+        changed = any(for_each(spark, old_and_new, lambda pair: _differ(*pair)).values())
+        if changed or _differ(stored[FACT].select(_line_digest()), written[FACT].select(_line_digest())):
             filled = [name for name, rows in aside.items() if not rows.isEmpty()]
             together(
                 spark,
@@ -56,11 +57,19 @@ def refresh_star(warehouse: Warehouse, star: Tables, lines: DataFrame, unusable:
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every line of either fact, its values ``after``, and its ``action``: inserted, removed, updated or unchanged."""
     key = list(FACT_SALES.key)
-    values = F.struct(*(column for column in FACT_SALES.columns if column not in key))
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "removed").when(old != new, "updated")
-    paired = before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), key, "full")
-    return paired.select(*key, "new.*", action.otherwise("unchanged").alias("action"))
+    old, new = before.select(*key, _line_digest()), after.select(*FACT_SALES.columns, F.lit(True).alias("stays"))
+    action = (
+        F.when(F.isnull("digest"), "inserted")
+        .when(F.isnull("stays"), "removed")
+        .when(F.col("digest") != _line_digest(), "updated")
+    )
+    return old.join(new, key, "full").select(*FACT_SALES.columns, action.otherwise("unchanged").alias("action"))
+
+
+def _line_digest() -> Column:
+    """The SHA-256 of a line's values, which is shuffled in their place where lines only need comparing."""
+    values = F.to_json(F.struct(*FACT_SALES.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(values, 256)).alias("digest")
 
 
 def _differ(old: DataFrame | None, new: DataFrame) -> bool:
