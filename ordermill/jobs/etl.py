@@ -31,7 +31,7 @@ def run_etl(
 
     Run it again after a failure or with a larger extract: only keys that aren't stored yet are added.
     """
-    with Scratch(spark) as scratch:
+    with Scratch(spark, compact=True) as scratch:
         tables = csv.land_sources(scratch, source_dir, STAR_SOURCES, file_names)
         warehouse = Warehouse(spark, warehouse_dir, namespace)
         return load_star(warehouse, build_star(tables), all_or_nothing=False, lines=tables["order_items"])
@@ -49,7 +49,7 @@ def transform(
     Nothing is written unless the join keys are unique and the grain holds. ``mode`` is Spark's save mode; pass
     'overwrite' to replace the outputs of an earlier run.
     """
-    with Scratch(spark) as scratch:
+    with Scratch(spark, compact=True) as scratch:
         tables = csv.land_sources(scratch, source_dir, STAR_SOURCES, file_names)
         star, _ = together(
             spark, lambda: with_surrogate_keys(build_star(tables)), lambda: require_planned_grain(tables)

@@ -42,7 +42,7 @@ def refresh_warehouse(
         "csv_files": uploads.check_files(files).where(F.col("status") != "ok"),
         "keyless_lines": uploads.typed_records(files, "order_items").where(~not_null(*LINE_KEY)),
     }
-    with Scratch(spark) as scratch:
+    with Scratch(spark, compact=True) as scratch:
         exports = csv.land_sources(scratch, source_dir, STAR_SOURCES, file_names)
         updated, set_aside = together(
             spark,

@@ -184,7 +184,8 @@ class Warehouse:
         folder = f"{self.location}/{name}"
         holds_loads = storage.exists(self.spark, folder)
         storage.make_folder(self.spark, folder)
-        settings = ", ".join(" ".join(map(sql_string, setting)) for setting in {**options, "path": folder}.items())
+        options = {**options, "compression": storage.PARQUET_CODEC, "path": folder}
+        settings = ", ".join(" ".join(map(sql_string, setting)) for setting in options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(name)} ({ddl(columns | partitions)}) USING parquet "
             f"OPTIONS ({settings})" + (f" PARTITIONED BY ({', '.join(partitions)})" if partitions else "")

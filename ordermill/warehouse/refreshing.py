@@ -28,7 +28,7 @@ def refresh_star(warehouse: Warehouse, star: Tables, lines: DataFrame, unusable:
     stored = warehouse.snapshot()
     staying = {**stored, FACT: stored[FACT].limit(0)}
 
-    with Scratch(spark) as scratch, job_settings(spark):
+    with Scratch(spark, compact=True) as scratch, job_settings(spark):
         audited = audit.audit_star(star, scratch, stored)
         require_grain(audited[FACT], lines)
 
