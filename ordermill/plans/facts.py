@@ -1,42 +1,53 @@
 """The facts: sales at the grain of an order line, fulfilment at that of an order, and payments at their own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.errors import GrainError
 from ordermill.functions.times import date_key, days_between
 from ordermill.functions.values import or_zero, ratio
 from ordermill.operators.joins import join_one_to_one, lookup
-from ordermill.operators.skew import balanced_lookup
+from ordermill.operators.skew import hot_key_tests
 from ordermill.plans.orders import items_by_order, parse_order_times, payments_by_order, reviews_by_order, timed_orders
-from ordermill.session import together
+from ordermill.session import shuffle_partitions, together
 from ordermill.sources.parquet import Tables
 from ordermill.sources.schemas import APPROVAL, COLUMNS, DELIVERY, HANDOVER, ORDER_TIMES, PURCHASE
 from ordermill.warehouse.model import FACT_SALES
 
 MILESTONES = dict(zip(("purchase", "approval", "carrier", "delivery", "estimated_delivery"), ORDER_TIMES))
 STAGES = {"approval": (PURCHASE, APPROVAL), "handling": (APPROVAL, HANDOVER), "transit": (HANDOVER, DELIVERY)}
+ORDER_TABLES = ("order_items", "shop_orders", "order_payments", "order_reviews")
 
 
-def with_order_measures(per_order: DataFrame, tables: Tables) -> DataFrame:
-    """Add to one row per order the times, payments and reviews that the sales fact repeats on each of its lines.
+def with_order_measures(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add to orders or their lines the times, payments and reviews that the sales fact repeats on each line.
 
-    Every side has one row per order before it is joined, so nothing multiplies, no key is hot, and all four
-    sides share one partitioning.
+    Every other side has one row per order before it is joined, so nothing multiplies and all four sides share one
+    partitioning. No order may be hot in ``rows``. What follows from the times is worked out after the shuffle.
     """
-    return (
-        per_order.join(timed_orders(tables["shop_orders"]), "order_id", "left")
+    joined = (
+        rows.join(parse_order_times(tables["shop_orders"]).withColumn("_known", F.lit(True)), "order_id", "left")
         .join(payments_by_order(tables["order_payments"]), "order_id", "left")
         .join(reviews_by_order(tables["order_reviews"]), "order_id", "left")
     )
+    return timed_orders(joined).withColumn("is_late", F.when(F.col("_known"), F.col("is_late"))).drop("_known")
 
 
 def sales_fact(tables: Tables) -> DataFrame:
     """One row per ``order_items`` row, repeats and orphans included, before any warehouse rule applies.
 
-    The lines, by far the largest input, take part in a single join, in which those of a huge order are spread out.
+    The lines, by far the largest input, are counted and joined in one shuffle by order. Those of huge orders, of
+    which there are fewer than tasks, are dealt out evenly instead and meet their orders in a broadcast.
     """
-    lines = balanced_lookup(tables["order_items"], _order_side(tables), "order_id")
+    items = tables["order_items"]
+    (is_hot,) = hot_key_tests(items, "order_id")
+    item_count = F.when(F.isnotnull("order_id"), F.count("*").over(Window.partitionBy("order_id")))
+    ordinary = items if is_hot is None else items.where(~is_hot)
+    lines = with_order_measures(ordinary.withColumn("item_count", item_count), tables)
+    if is_hot is not None:
+        huge = {name: tables[name].where(is_hot) for name in ORDER_TABLES}
+        dealt = huge["order_items"].repartition(shuffle_partitions(items.sparkSession))
+        lines = lines.unionByName(lookup(dealt, F.broadcast(_order_side(huge)), "order_id"))
     amounts = {"sales_value": F.col("price"), "freight_total": F.col("freight_value")}
     return lines.withColumns(amounts).select(*FACT_SALES.columns)
 
