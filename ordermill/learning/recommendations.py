@@ -9,7 +9,7 @@ any of their groups that bought it. The work is linear in the purchases: no pair
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import broadcast_if_few, lookup, narrowed
 from ordermill.operators.numbering import with_position_in_group
 from ordermill.operators.skew import balanced_lookups
 from ordermill.operators.versions import top_per_key
@@ -23,6 +23,9 @@ EVERYONE = 0
 # Shares are taken as if each group had this many more members, so that a single peer doesn't count as certainty.
 PRIOR_MEMBERS = 5
 
+# The head of a list that is kept as one array. Up to this length, Spark cuts a list down before it shuffles it.
+SHORT_LIST = 1000
+
 FIRST_PAGE = 16
 # Every buyer reads the top of the best-sellers. These pages of it, 16,368 rows at most, are broadcast.
 BROADCAST_PAGES = 10
@@ -36,15 +39,51 @@ def purchases(tables: Tables) -> DataFrame:
 
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
-    """For each buyer in ``bought``, the ``count`` best-scoring products that they don't have, by ``position``."""
-    scratch = Scratch(bought.sparkSession)
-    bought = scratch.store(bought)
-    members = scratch.store(peer_groups(bought))
-    lists = scratch.store(_ranked_lists(bought, members, scratch))
+    """For each buyer in ``bought``, the ``count`` best-scoring products that they don't have, by ``position``.
 
-    # A buyer's best new products are sure to be among the first ``owned + count`` of one of their groups' lists.
-    # Joining page by page lets each buyer read just that far, however long a list is.
-    depth = F.col("owned") + count
+    These are sure to be among the first ``owned + count`` of one of their groups' lists, so no buyer reads further.
+    """
+    scratch = Scratch(bought.sparkSession, compact=True)
+    bought = scratch.store(bought)
+    members = scratch.store(peer_groups(bought)).withColumn("depth", F.col("owned") + count)
+    sizes = members.groupBy("peer_group").agg(F.count("*").alias("members"))
+    tallies = scratch.store(_tallies(bought, members))
+    heads = scratch.store(_heads(tallies, sizes))
+    reads_far = F.col("depth") > SHORT_LIST
+    far = members.where(reads_far)
+    if far.isEmpty():
+        return _from_heads(bought, members, heads, count)
+
+    lists = scratch.store(_ranked_lists(narrowed(tallies, far, "peer_group"), sizes, scratch))
+    far_buyers = broadcast_if_few(far.select(BUYER))
+    many, few = (bought.join(far_buyers, BUYER, how) for how in ("left_semi", "left_anti"))
+    return _from_heads(few, members.where(~reads_far), heads, count).unionByName(_from_pages(many, far, lists, count))
+
+
+def _from_heads(bought: DataFrame, members: DataFrame, heads: DataFrame, count: int) -> DataFrame:
+    """Serve buyers who read at most ``SHORT_LIST`` entries: their few short lists meet in one row and are merged."""
+    arrays, is_everyone = ("costs", "products"), F.col("peer_group") == EVERYONE
+    read = (F.slice(name, 1, F.col("depth").cast("int")).alias(name) for name in arrays)
+    offers = lookup(members.where(~is_everyone), heads, "peer_group", "inner").select(BUYER, *read)
+    # Gathering before the shuffle would sort every offer and save nothing.
+    by_buyer = offers.unionByName(bought, allowMissingColumns=True).repartition(BUYER).groupBy(BUYER)
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in arrays)
+    buyers = by_buyer.agg(F.collect_list("product_id").alias("basket"), *gathered)
+
+    best_sellers = heads.where(is_everyone).select(*(F.col(name).alias(f"top_{name}") for name in arrays))
+    merged = (F.concat(name, F.slice(f"top_{name}", 1, F.size("basket") + count)).alias(name) for name in arrays)
+    offered = buyers.crossJoin(F.broadcast(best_sellers)).select(BUYER, "basket", *merged)
+    ranked = offered.select(BUYER, "basket", F.sort_array(F.arrays_zip(*arrays)).alias("offers"))
+    ranked = ranked.select(BUYER, "basket", "offers.products", "offers.costs")
+    new = F.posexplode(F.slice(F.array_except("products", "basket"), 1, count)).alias("index", "product_id")
+    score = -F.element_at("costs", F.array_position("products", F.col("product_id")).cast("int"))
+    position = F.col("index") + 1
+    return ranked.select("*", new).select(BUYER, position.alias("position"), "product_id", score.alias("score"))
+
+
+def _from_pages(bought: DataFrame, members: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """Serve buyers with any number of products. Joining page by page lets each read just as far as they need."""
+    depth = F.col("depth")
     readers = members.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
     pages, page_key = lists.withColumn("page", _page_of(F.col("position"))), ["peer_group", "page"]
     widely_read = (F.col("peer_group") == EVERYONE) & (F.col("page") < BROADCAST_PAGES)
@@ -64,15 +103,32 @@ def peer_groups(bought: DataFrame) -> DataFrame:
     return buyers.select(BUYER, "owned", F.explode(F.array_distinct("groups")).alias("peer_group"))
 
 
-def _ranked_lists(bought: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each peer group's products by ``position``, with their ``score``: the share of its members that bought them."""
-    sizes = members.groupBy("peer_group").agg(F.count("*").alias("members"))
-    counts = bought.join(members, BUYER).groupBy("peer_group", "product_id").agg(F.count("*").alias("buyers"))
-    ranked = with_position_in_group(counts, "peer_group", [-F.col("buyers"), "product_id"], scratch)
-    score = F.col("buyers") / (F.col("members") + PRIOR_MEMBERS)
+def _tallies(bought: DataFrame, members: DataFrame) -> DataFrame:
+    """Each peer group's products with their number of ``buyers`` in the group."""
+    return bought.join(members, BUYER).groupBy("peer_group", "product_id").agg(F.count("*").alias("buyers"))
+
+
+def _heads(tallies: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each peer group's best ``products`` in order, and their ``costs``: negated scores, so the best sort first."""
+    entries = F.sort_array(F.collect_list(F.struct("position", "product_id", "buyers"))).alias("entries")
+    best = top_per_key(tallies, "peer_group", [F.desc("buyers"), "product_id"], SHORT_LIST)
+    heads = best.groupBy("peer_group").agg(entries).join(sizes, "peer_group")
+    costs = F.transform("entries.buyers", lambda buyers: -_score(buyers))
+    return heads.select("peer_group", F.col("entries.product_id").alias("products"), costs.alias("costs"))
+
+
+def _ranked_lists(tallies: DataFrame, sizes: DataFrame, scratch: Scratch) -> DataFrame:
+    """All of each peer group's products by ``position``, with their ``score``."""
+    ranked = with_position_in_group(tallies, "peer_group", [-F.col("buyers"), "product_id"], scratch)
+    score = _score(F.col("buyers"))
     return lookup(ranked, sizes, "peer_group").select("peer_group", "position", "product_id", score.alias("score"))
 
 
+def _score(buyers: Column) -> Column:
+    """The share of a group's ``members`` that bought a product."""
+    return buyers / (F.col("members") + PRIOR_MEMBERS)
+
+
 def _page_of(position: Column) -> Column:
     """Each page is twice as long as the one before, so that even the longest list has only a few dozen."""
     return F.floor(F.log2((position - 1) / FIRST_PAGE + 1))
