@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import month_of
 from ordermill.functions.values import money_total, or_zero
-from ordermill.operators.joins import aligned_counts, lookup
+from ordermill.operators.joins import aligned_counts, broadcast_if_few, lookup
 from ordermill.operators.reshape import constant_rows, summary_rows, union_all
 from ordermill.plans.facts import require_grain
+from ordermill.session import together
 from ordermill.sources.parquet import Tables, session_of
 from ordermill.sources.schemas import PURCHASE
+from ordermill.storage import materialize
 from ordermill.warehouse.audit import foreign_key_usage
 from ordermill.warehouse.model import FACT_SALES, TABLES
 from ordermill.warehouse.rules import Offer, Rule
@@ -91,12 +93,22 @@ def monthly_controls(stored: Tables) -> DataFrame:
     ``fact_rows``, and ``category_sales`` equals ``sales_value``.
     """
     fact = stored[FACT_SALES.name].withColumn("month", month_of(PURCHASE))
-    per_product = fact.groupBy("month", "product_id").agg(F.count("*").alias("orphans"))
+    line = ["month", *FACT_SALES.key]
+    hashed = fact.withColumn("_line", F.xxhash64(*line))
+    # A sound fact has no suspects, so finding them first leaves next to nothing to count by month and exact key.
+    shared_hashes, unlisted = together(
+        fact.sparkSession,
+        lambda: materialize(hashed.groupBy("_line").count().where(F.col("count") > 1).select("_line")),
+        lambda: materialize(fact.select("product_id").distinct().join(stored["dim_product"], "product_id", "anti")),
+    )
+    suspects = hashed.join(broadcast_if_few(shared_hashes), "_line", "left_semi")
+    orphans = lookup(fact, broadcast_if_few(unlisted), "product_id", "left_semi", match_nulls=True)
     amounts = ("sales_value", "freight_value", "payment_value_total")
     figures = union_all(
         [
-            fact.groupBy("month", *FACT_SALES.key).agg(F.count("*").alias("copies")).select("month", "copies"),
-            lookup(per_product, stored["dim_product"], "product_id", "left_anti").select("month", "orphans"),
+            fact.groupBy("month").agg(F.count("*").alias("lines")),
+            suspects.groupBy(*line).agg(F.count("*").alias("copies")).select("month", "copies"),
+            orphans.groupBy("month").agg(F.count("*").alias("orphans")),
             stored["v_order_metrics"].select(month_of(PURCHASE).alias("month"), "order_id", "is_late", *amounts),
             stored["v_sales_by_date_category"].select(
                 month_of("date").alias("month"), "orders", "item_lines", F.col("sales_value").alias("category_sales")
@@ -104,7 +116,7 @@ def monthly_controls(stored: Tables) -> DataFrame:
         ]
     )
     return figures.groupBy("month").agg(
-        or_zero(F.sum("copies")).alias("fact_rows"),
+        or_zero(F.sum("lines")).alias("fact_rows"),
         F.count_if(F.col("copies") > 1).alias("duplicate_line_keys"),
         or_zero(F.sum("orphans")).alias("orphan_products"),
         F.count("order_id").alias("orders"),
