@@ -82,7 +82,7 @@ class IncrementalTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         arranged = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-        arranged.write.parquet(folder, partitionBy=self.partition_by)
+        arranged.write.parquet(folder, partitionBy=self.partition_by, compression=storage.PARQUET_CODEC)
 
 
 class BucketedTable(IncrementalTable):

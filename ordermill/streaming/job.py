@@ -69,7 +69,7 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # Once stored, the batch is an ordinary table: its state is updated only once however often it is read, and
         # its joins get the size-checked broadcasts and skew splitting that stateful streaming plans go without.
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark, compact=True) as scratch:
             self.apply_batch(scratch.store(rows), number)
 
 

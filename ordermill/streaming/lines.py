@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import date_key
 from ordermill.functions.values import MONEY_TOTAL, all_of, not_null
-from ordermill.operators.joins import lookup, narrowed
+from ordermill.operators.joins import broadcast_if_few, lookup, narrowed
 from ordermill.operators.reshape import union_all
 from ordermill.operators.versions import first_per_key, unless_preceded
 from ordermill.plans.lines import distinct_lines, with_category, with_purchase_date
 from ordermill.plans.orders import timed_orders
-from ordermill.session import together
+from ordermill.session import for_each, together
 from ordermill.sources import uploads
 from ordermill.sources.increments import INCREMENT, BucketedTable
 from ordermill.sources.parquet import Tables
@@ -107,21 +107,24 @@ class FactAppend(FactJob):
     inputs = ("order_items",)
 
     def apply_batch(self, rows: DataFrame, number: int) -> None:
-        with Scratch(self.spark) as scratch:
-            resolved = _resolve(scratch.store(rows.distinct()), self.tables)
+        key = list(LINE_KEY)
+        with Scratch(self.spark, compact=True) as scratch:
+            resolved = _resolve(scratch.store(rows.distinct()), self.tables, scratch)
             lines = scratch.store(resolved.withColumn(MONTH, month_key("purchase_date_key")))
             # A copy that came before its order was known is stored without a month.
             in_reach = F.col(MONTH).isin(periods_of(lines, MONTH)) | F.isnull(MONTH)
             seen = union_all(table.read(before=number).where(in_reach) for table in (self._fact, self._held))
-            arrivals = scratch.store(lines.join(narrowed(seen, lines, LINE_KEY), list(LINE_KEY), "left_anti"))
+            repeats = scratch.store(narrowed(seen, lines, key).select(*key).join(lines, key, "left_semi"))
+            arrivals = lines.join(broadcast_if_few(repeats), key, "left_anti")
             held = self._held.append(arrivals.where(~F.col("resolved")), number)
             # The fact takes whatever wasn't held, so a replay loses no line even if the tables changed meanwhile.
-            self._fact.append(arrivals.join(held, list(LINE_KEY), "left_anti"), number)
+            self._fact.append(arrivals.join(broadcast_if_few(held.select(*key)), key, "left_anti"), number)
 
     def release(self, tables: Tables) -> int:
         """Move the pending lines that newer ``tables`` resolve into the fact, and return their number."""
         with Scratch(self.spark) as scratch:
-            return self._released.append(_resolve(scratch.store(self.pending()), tables).where("resolved")).count()
+            lines = _resolve(scratch.store(self.pending()), tables, scratch)
+            return self._released.append(lines.where("resolved")).count()
 
 
 class PendingRelease(FactJob):
@@ -146,21 +149,27 @@ class PendingRelease(FactJob):
             )
             parents = {"shop_orders": orders, "products": self.tables["products"], "sellers": self.tables["sellers"]}
             releases = orders.selectExpr("order_id", "feed_seq released_by")
-            released = lookup(_resolve(waiting, parents).where("resolved"), releases, "order_id")
+            released = lookup(_resolve(waiting, parents, scratch).where("resolved"), releases, "order_id")
             self._released_by_feed.append(released, number)
 
 
-def _resolve(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Add each line's customer and purchase date, and whether all three of its parents exist (``resolved``)."""
-    parents = {
-        "order_id": timed_orders(tables["shop_orders"]).select("order_id", "customer_id", "purchase_date_key"),
-        "product_id": tables["products"].select("product_id"),
-        "seller_id": tables["sellers"].select("seller_id"),
-    }
-    widened = lines.select(*LINE_COLUMNS)
-    for key, parent in parents.items():
-        widened = lookup(widened, narrowed(parent, lines, key).withColumn(f"has_{key}", F.lit(True)), key)
-    return widened.withColumn("resolved", all_of(F.col(f"has_{key}").isNotNull() for key in parents))
+def _resolve(lines: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
+    """Add each line's customer and purchase date, and whether all three of its parents exist (``resolved``).
+
+    Unknown products and sellers are found from the ids alone. While they are few, the lines are shuffled only by order.
+    """
+    catalogues = {"product_id": tables["products"], "seller_id": tables["sellers"]}
+
+    def unknown_ids(key: str) -> DataFrame:
+        return broadcast_if_few(scratch.store(lines.select(key).distinct().join(catalogues[key], key, "left_anti")))
+
+    orders = timed_orders(tables["shop_orders"]).select("order_id", "customer_id", "purchase_date_key")
+    orders = narrowed(orders, lines, "order_id").withColumn("has_order", F.lit(True))
+    widened = lookup(lines.select(*LINE_COLUMNS), orders, "order_id")
+    for key, ids in for_each(scratch.spark, catalogues, unknown_ids).items():
+        widened = lookup(widened, ids.withColumn(f"unknown_{key}", F.lit(True)), key, match_nulls=True)
+    listed = all_of(F.isnull(f"unknown_{key}") for key in catalogues)
+    return widened.withColumn("resolved", F.isnotnull("has_order") & listed)
 
 
 class DailySales(StreamJob):
